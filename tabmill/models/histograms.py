@@ -1,0 +1,130 @@
+"""The search for splits in deep trees, whose many small nodes each occupy only a few bins."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from tabmill.functions.draws import remix
+from tabmill.models.bins import Bins
+from tabmill.models.splits import COUNT, SCORE_TOLERANCE, SPLIT, describe_splits, split_scores
+
+
+class SparseRows(NamedTuple):
+    """Each row's cells, starting with cell 0 and leaving out the bins that hold the value 0."""
+
+    starts: np.ndarray
+    channels: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, binned: np.ndarray, bins: Bins) -> SparseRows:
+        listed = binned.T != bins.zero_bin
+        listed[:, 0] = True
+        row, channel = np.divmod(np.flatnonzero(listed), bins.channels)
+        starts = np.append(np.flatnonzero(channel == 0), len(channel))
+        return cls(starts, channel, bins.first_cell[channel] + binned[channel, row])
+
+
+class Histogram(NamedTuple):
+    """``sums`` for each occupied ``node * cells + cell``, in ascending order of that key."""
+
+    cells: int
+    keys: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, cells: int, keys: np.ndarray, amounts: Iterable[np.ndarray | None]) -> Histogram:
+        """Add up amounts per key; ``None`` counts, and the last amount must be positive."""
+        lowest = keys.min() if len(keys) else 0
+        if len(keys) and keys.max() - lowest > 8 * len(keys):
+            occupied, index = np.unique(keys, return_inverse=True)
+            return cls(cells, occupied, np.array([np.bincount(index, part) for part in amounts], float))
+        index = keys - lowest
+        sums = [np.bincount(index, part) for part in amounts]
+        occupied = np.flatnonzero(sums[COUNT] > 0)
+        return cls(cells, occupied + lowest, np.array([part[occupied] for part in sums], float))
+
+    def plus(self, others: Sequence[Histogram]) -> Histogram:
+        _, keys, sums = zip(self, *others)
+        return Histogram.of(self.cells, np.concatenate(keys), np.hstack(sums))
+
+    def pieces(self, first_nodes: np.ndarray) -> list[Histogram]:
+        places = np.searchsorted(self.keys, first_nodes * self.cells)
+        parts = zip(np.split(self.keys, places), np.split(self.sums, places, axis=1))
+        return [Histogram(self.cells, *part) for part in parts]
+
+
+def count_rows(
+    rows: SparseRows,
+    bins: Bins,
+    nodes: np.ndarray,
+    tried: np.ndarray,
+    place: np.ndarray,
+    row: np.ndarray,
+    amounts: Sequence[np.ndarray | None],
+) -> Histogram:
+    """The histogram of ``nodes`` over their ``tried`` channels.
+
+    ``place``, ``row`` and ``amounts`` list the pairs of a node, by its place, and one of its rows.
+    """
+    first = rows.starts[row]
+    lengths = rows.starts[row + 1] - first
+    entry = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    wanted = np.flatnonzero(tried.ravel()[np.repeat(place * bins.channels, lengths) + rows.channels[entry]])
+    pair = np.repeat(np.arange(len(row)), lengths)[wanted]
+    keys = (nodes * bins.cells)[place][pair] + rows.cells[entry[wanted]]
+    return Histogram.of(bins.cells, keys, [None if part is None else part[pair] for part in amounts])
+
+
+def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of equal labels."""
+    starts = np.flatnonzero(np.diff(labels, prepend=-1) != 0)
+    return starts, np.diff(starts, append=len(labels))
+
+
+def best_splits(
+    histogram: Histogram, bins: Bins, min_leaf_rows: np.ndarray, seeds: np.ndarray, random_cuts: bool
+) -> np.ndarray:
+    """Each node's best least-squares split; ``min_leaf_rows`` and ``seeds`` are indexed by node.
+
+    An occupied cell offers one split: itself and all cells further from zero against the rest.
+    That needs no sums for the zero bin. With ``random_cuts`` a feature competes with one random
+    split instead of its best.
+    """
+    _, keys, sums = histogram
+    if not len(keys):
+        return np.empty(0, SPLIT)
+    node = keys // bins.cells
+    cell = keys - node * bins.cells
+    channel = bins.channel_of[cell]
+    is_above = cell > (bins.first_cell + bins.zero_bin)[channel]
+    node_starts, node_lengths = _runs(node)
+    run_starts, run_lengths = _runs(node * bins.channels + channel)
+
+    entry = np.arange(len(keys))
+    side_start = np.where(is_above, entry, np.repeat(run_starts, run_lengths))
+    side_end = np.where(is_above, np.repeat(run_starts + run_lengths, run_lengths), entry + 1)
+    running = [np.concatenate([[0], np.cumsum(part)]) for part in sums]
+    side = np.array([part[side_end] - part[side_start] for part in running])
+    totals = sums[:, node_starts]
+    rest = np.repeat(totals, node_lengths, axis=1) - side
+
+    score = split_scores(side, rest, {"min_leaf_rows": min_leaf_rows[node]})
+    lots = remix(~seeds[node], cell)
+    if random_cuts:
+        lots *= score > 0
+        score *= lots == np.repeat(np.maximum.reduceat(lots, run_starts), run_lengths)
+
+    # In a small node many features tie; the first would gain an importance that it has not earned.
+    top = np.repeat(np.maximum.reduceat(score, node_starts), node_lengths)
+    lots *= score >= top * (1 - SCORE_TOLERANCE)
+    winners = np.flatnonzero(lots == np.repeat(np.maximum.reduceat(lots, node_starts), node_lengths))
+    best = winners[np.searchsorted(winners, node_starts)]
+
+    bin_no = cell[best] - bins.first_cell[channel[best]] - is_above[best]
+    left = np.where(is_above[best], rest[:, best], side[:, best])
+    rules = {"min_leaf_rows": min_leaf_rows[node[best]]}
+    return describe_splits(node[best], channel[best], bin_no, totals, left, rules)
