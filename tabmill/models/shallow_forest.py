@@ -33,7 +33,9 @@ def fit_shallow_forest(
         weightCol="weight",
     )
     weight = F.lit(1.0) if weight is None else weight
-    return classifier.fit(vectors.select("features", column(label).alias("label"), weight.alias("weight")))
+    rows = vectors.select("features", column(label).alias("label"), weight.alias("weight"))
+    # The copy sheds the training summary, which would drag the session into every scoring task.
+    return classifier.fit(rows).copy()
 
 
 def with_probability(model: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:

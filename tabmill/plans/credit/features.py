@@ -82,9 +82,9 @@ def credit_feature_build(
 
     def write_merged(dataset: str) -> list[Shape]:
         table, merged = applications[dataset], history.attach(applications[dataset])
-        written = csv_tables.write_csv(merged, outputs.path(MERGED_TABLES[dataset]))
-        loaded = Shape("loaded", table.count(), len(table.columns))
-        return [loaded, Shape("joined", written, len(merged.columns))]
+        csv_tables.write_csv(merged, outputs.path(MERGED_TABLES[dataset]))
+        rows = table.count()
+        return [Shape("loaded", rows, len(table.columns)), Shape("joined", rows, len(merged.columns))]
 
     joined = run_together(spark, [partial(write_merged, dataset) for dataset in applications])
     shapes = {f"application_{dataset}": steps for dataset, steps in zip(applications, joined)}

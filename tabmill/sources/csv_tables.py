@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tabmill.functions.columns import quote, rewrite_columns, value_sql
@@ -27,20 +26,17 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder ``path`` by CSV files and, last of all, a file with their schema.
 
-    Returns the number of rows written. ``single_file`` sends them all through one task, so ask
-    for it only when they are few.
+    ``single_file`` sends all rows through one task, so ask for it only when they are few.
     """
     texts = rewrite_columns(df, {c: f"CAST({sql} AS STRING)" for c, sql in value_sql(df).items()})
     # A lone empty field would be a blank line, which readers skip.
     missing = "NA" if len(df.columns) == 1 else ""
-    written = Observation()
-    counted = (texts.repartition(1) if single_file else texts).observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_DIALECT, nullValue=missing).csv(path)
+    writer = (texts.repartition(1) if single_file else texts).write.mode("overwrite")
+    writer.options(**_DIALECT, nullValue=missing).csv(path)
     files.publish_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())
-    return written.get["rows"]
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
