@@ -136,7 +136,7 @@ def _grow_trees(shards: Shards, current: _Pass, models: np.ndarray, max_depth: i
         nodes["is_open"] = False
         nodes = trees.apply_splits(nodes, splits)
     nodes["value"] = current.centre + leaf_values(nodes["sums"], {})
-    return nodes
+    return trees.fitted(nodes)
 
 
 def fit_adaboost(

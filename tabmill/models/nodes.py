@@ -11,7 +11,7 @@ from tabmill.functions.draws import remix
 LEAF = -1
 
 # A row goes to the node ``left`` if its bin is at most ``bin``, and else to the node after that.
-NODE = np.dtype(
+FITTED_NODE = np.dtype(
     [
         ("tree", "<i4"),
         ("left", "<i4"),
@@ -19,12 +19,11 @@ NODE = np.dtype(
         ("depth", "<i2"),
         ("bin", "u1"),
         ("is_open", "?"),
-        ("seed", "<u8"),
         ("gain", "<f8"),
         ("value", "<f8"),
-        ("sums", "<f8", 3),
     ]
 )
+NODE = np.dtype([*FITTED_NODE.descr, ("seed", "<u8"), ("sums", "<f8", 3)])
 
 _BITS_AT_ONCE = 1 << 17
 
@@ -54,6 +53,11 @@ def apply_splits(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
     return grown
 
 
+def fitted(nodes: np.ndarray) -> np.ndarray:
+    """The nodes without the fields that only growing needs."""
+    return nodes[list(FITTED_NODE.names)].astype(FITTED_NODE)
+
+
 def select(nodes: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The marked nodes; one whose children are not marked becomes a leaf."""
     new_index = np.append(np.where(kept, np.cumsum(kept) - 1, LEAF), LEAF)
@@ -65,7 +69,7 @@ def select(nodes: np.ndarray, kept: np.ndarray) -> np.ndarray:
 def join(tables: Sequence[np.ndarray]) -> np.ndarray:
     """Several node tables as one."""
     sizes = np.array([len(table) for table in tables], np.int32)
-    joined = np.concatenate([np.empty(0, NODE), *tables])
+    joined = np.concatenate(tables or [np.empty(0, FITTED_NODE)])
     joined["left"] += np.repeat(np.cumsum(sizes) - sizes, sizes) * (joined["left"] != LEAF)
     return joined
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,23 @@ def balancing_weight(label: str, positives: int, negatives: int) -> Column:
     return F.try_divide(F.lit((positives + negatives) / 2), class_rows)
 
 
+@dataclass(frozen=True)
+class ShallowForest:
+    """A fitted forest. One that had no rows to learn from has no ``model`` and says 0.5."""
+
+    model: RandomForestClassificationModel | None
+
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1."""
+        if self.model is None:
+            return vectors.withColumn("probability", F.lit(0.5))
+        scored = self.model.transform(vectors).drop("rawPrediction", "prediction")
+        return scored.withColumn("probability", positive_probability("probability"))
+
+
 def fit_shallow_forest(
     vectors: DataFrame, label: str, settings: ForestSettings, weight: Column | None = None
-) -> RandomForestClassificationModel:
+) -> ShallowForest:
     """Fit on the vector column ``features``. Use ``fit_forests`` for what MLlib cannot express."""
     if settings.random_cuts or settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib has neither random cuts nor a limit on the rows per split")
@@ -35,10 +51,4 @@ def fit_shallow_forest(
     weight = F.lit(1.0) if weight is None else weight
     rows = vectors.select("features", column(label).alias("label"), weight.alias("weight"))
     # The copy sheds the training summary, which would drag the session into every scoring task.
-    return classifier.fit(rows).copy()
-
-
-def with_probability(model: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``probability`` of label 1."""
-    scored = model.transform(vectors).withColumn("probability", positive_probability("probability"))
-    return scored.drop("features", "rawPrediction", "prediction")
+    return ShallowForest(None if rows.isEmpty() else classifier.fit(rows).copy())

@@ -29,11 +29,11 @@ from tabmill.runtime import materialize, ship_package, task_slots
 NO_FOLD = -1
 
 MIN_ROWS_PER_SHARD = 3_000
-MAX_ROWS_PER_SHARD = 4_000_000
+MAX_BYTES_PER_SHARD = 256 * 1024 * 1024
 # The sums of a pass are merged without a shuffle if all tasks together cannot send more than this.
 COLLECTED_BYTES = 24 * 1024 * 1024
+BYTES_PER_REDUCER = 16 * 1024 * 1024
 
-_BYTES_PER_REDUCER = 16 * 1024 * 1024
 _MERGED_AT_ONCE = 8
 
 
@@ -183,7 +183,8 @@ class Shards:
     ) -> None:
         self._spark, bins = data.table.sparkSession, data.bins
         useful = min(slots or task_slots(self._spark), data.rows() // min_rows)
-        self._count = max(2, useful, math.ceil(data.rows() / MAX_ROWS_PER_SHARD))
+        row_bytes = bins.channels + 8 * (3 + len(start))
+        self._count = max(2, useful, math.ceil(data.rows() * row_bytes / MAX_BYTES_PER_SHARD))
 
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(Block.of(batch, bins, start)) for batch in filter(len, batches))
@@ -226,7 +227,7 @@ class Shards:
         """
         size = self._count * len(open_nodes) * bytes_per_node
         is_small = size <= COLLECTED_BYTES
-        reducers = 1 if is_small else min(math.ceil(size / _BYTES_PER_REDUCER), len(open_nodes))
+        reducers = 1 if is_small else min(math.ceil(size / BYTES_PER_REDUCER), len(open_nodes))
         first_nodes = open_nodes[np.arange(1, reducers) * len(open_nodes) // reducers]
 
         with _broadcast(self._spark, search) as shared:

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import io
 import json
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tabmill.models.nodes import NODE
+from tabmill.sources import files
 from tabmill.sources.reports import small_table
 
 FORMAT_VERSION = 1
 
 
 def save_trees(spark: SparkSession, path: str, details: dict, nodes: np.ndarray) -> None:
-    """Replace the folder ``path`` by a node table and the details that go with it."""
-    record = (FORMAT_VERSION, json.dumps(details), nodes.tobytes())
+    """Store a node table and the details that go with it below ``path``."""
+    packed = io.BytesIO()
+    np.save(packed, nodes, allow_pickle=False)
+    record = (FORMAT_VERSION, json.dumps(details), packed.getvalue())
     table = small_table(spark, [record], "version int, details string, nodes binary")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").parquet(f"{path}/trees")
 
 
 def load_trees(spark: SparkSession, path: str) -> tuple[dict, np.ndarray]:
     """Read what :func:`save_trees` wrote."""
-    version, details, nodes = spark.read.parquet(path).first()
+    version, details, nodes = spark.read.parquet(f"{path}/trees").first()
     if version != FORMAT_VERSION:
         raise ValueError(f"{path} has model format {version}, not {FORMAT_VERSION}")
-    return json.loads(details), np.frombuffer(nodes, NODE)
+    return json.loads(details), np.load(io.BytesIO(nodes), allow_pickle=False)
+
+
+def has_trees(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`save_trees` has completed at ``path``."""
+    return files.exists(spark, f"{path}/trees/_SUCCESS")

@@ -19,7 +19,7 @@ from tabmill.functions.arrays import to_matrix
 from tabmill.functions.columns import doubles_array, name_at
 from tabmill.operators.ordering import number_report_rows
 from tabmill.operators.reshaping import slot_table, stack
-from tabmill.runtime import ship_package, task_slots
+from tabmill.runtime import ship_package, shuffle_partitions, task_slots
 
 # Columns are paired tile by tile, which bounds a task's memory whatever the table's width.
 TILE_COLUMNS = 1_024
@@ -112,7 +112,8 @@ def _moments_per_task(df: DataFrame, columns: Sequence[str], left: range, right:
     arrays = [doubles_array([columns[i] for i in t]).alias(f"tile{t.start}") for t in tiles]
     schema = "slot_a int, slot_b int, " + ", ".join(f"{name} double" for name in _Moments._fields)
     # Every task emits a row per pair, so tasks are made few and long.
-    return df.select(*arrays).coalesce(task_slots(df.sparkSession)).mapInArrow(summarize, schema)
+    tasks = max(task_slots(df.sparkSession), shuffle_partitions(df.sparkSession))
+    return df.select(*arrays).coalesce(tasks).mapInArrow(summarize, schema)
 
 
 def correlate_slots(df: DataFrame, columns: Sequence[str]) -> DataFrame:

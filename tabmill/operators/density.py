@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import number
-from tabmill.runtime import shuffle_partitions
+from tabmill.runtime import task_slots
 
 # Both are in kernel standard deviations.
 CELL_WIDTH = 0.3
@@ -91,7 +91,7 @@ def _spread_over_nodes(merged: DataFrame, kernel: _Kernel, nodes: int) -> DataFr
     chord = f"sqrt(greatest({reach**2}D - du * du, 0))"
     up = indices(f"centre_v - {kernel.v_per_ix}D * ix", chord, kernel.v_per_iy)
     return (
-        merged.repartition(shuffle_partitions(merged.sparkSession), "centre_u", "centre_v")
+        merged.repartition(task_slots(merged.sparkSession), "centre_u", "centre_v")
         .selectExpr("*", f"{across} AS ix")
         .selectExpr("*", f"{kernel.u_sql} - centre_u AS du")
         .selectExpr("*", f"{up} AS iy")

@@ -38,15 +38,19 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_frequencies(counted: DataFrame) -> DataFrame:
-    """Add ``average_rank`` to a materialized table of frequencies; ties share their mean rank."""
+    """Add ranks to a materialized table of frequencies.
+
+    Tied values share their ``average_rank``; ``centred_rank`` is that minus the column's mean rank.
+    """
     running = running_totals(counted, ["value"], {"rows": "frequency"}, ["slot"])
-    ranked = running.withColumn("average_rank", F.expr("rows_so_far - (frequency - 1) / 2"))
-    return ranked.drop("rows_so_far", "rows_total")
+    rank = F.expr("rows_so_far - (frequency - 1) / 2")
+    ranks = {"average_rank": rank, "centred_rank": rank - F.expr("(rows_total + 1) / 2")}
+    return running.withColumns(ranks).drop("rows_so_far", "rows_total")
 
 
 def average_ranks(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and column with a value: the ``value`` and its ``average_rank``."""
-    ranks = rank_frequencies(materialize(frequencies(df, columns))).drop("frequency")
+    ranks = rank_frequencies(materialize(frequencies(df, columns))).drop("frequency", "centred_rank")
     values = cells(df, columns, [key]).where("value IS NOT NULL")
     return name_slots(lookup_join(values, ranks, ["slot", "value"]), columns)
 

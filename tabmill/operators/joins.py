@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabmill.functions.columns import column, quote, select_columns
+from tabmill.functions.columns import column, constant, quote, select_columns
 from tabmill.operators.reshaping import widen_to_match
-from tabmill.runtime import materialize, shuffle_partitions
+from tabmill.runtime import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType)
 
 
-def _bytes_sql(field: T.StructField) -> str:
-    if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
-        return "8"
-    return f"8 + coalesce(octet_length(CAST({quote(field.name)} AS STRING)), 0)"
-
-
-def measure_bytes(df: DataFrame) -> int:
-    """The size of ``df`` in memory, counted from its rows rather than estimated by the planner."""
-    row_bytes = " + ".join(["16", *map(_bytes_sql, df.schema)])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+def fits_in(df: DataFrame, limit_bytes: int) -> bool:
+    """Whether ``df`` is that small, counted from its rows rather than estimated by the planner."""
+    spare = limit_bytes - df.count() * 8 * (2 + len(df.columns))
+    lengths = [
+        f"zeroifnull(sum(octet_length(CAST({quote(field.name)} AS STRING))))"
+        for field in df.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    return spare >= 0 and (not lengths or sum(df.selectExpr(*lengths).first()) <= spare)
 
 
 def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
@@ -66,14 +68,14 @@ def lookup_join(
     facts, lookup = widen_to_match(facts, lookup, keys)
     lookup = materialize(lookup)
 
-    if measure_bytes(lookup) <= broadcast_bytes:
+    if fits_in(lookup, broadcast_bytes):
         joined = facts.join(F.broadcast(lookup), keys, how)
     elif facts.isStreaming:
         joined = facts.join(lookup, keys, how)
     else:
         hot = _is_hot(facts, keys)
         hot_lookup = lookup.where(hot)
-        if measure_bytes(hot_lookup) <= BROADCAST_BYTES:
+        if fits_in(hot_lookup, BROADCAST_BYTES):
             hot_lookup = F.broadcast(hot_lookup)
         joined = (
             facts.where(hot)
@@ -106,20 +108,24 @@ def apply_in_slices(
     """Call ``answer(work rows, shared rows)`` per key, on about ``slice_rows`` work rows at most.
 
     A key with more work is cut into slices by ``row_hash``, and its shared rows are sent to each
-    slice. The caller must bound the number of keys and the shared rows per key.
+    slice. Every slice gets a task of its own. Keys are small numbers from 0 upwards, and the
+    caller must bound the shared rows per key.
     """
     work = materialize(work)
-    slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
-    one_per_key = F.broadcast(work.groupBy(key).agg(slices))
+    rows = dict(work.groupBy(key).count().collect())
+    slices = [math.ceil(rows.get(i, 0) / slice_rows) for i in range(max(rows, default=0) + 1)]
+    first, count = (
+        F.get(constant(per_key, "array<int>"), F.col(key))
+        for per_key in (list(accumulate(slices, initial=0)), slices)
+    )
 
-    def by_slice(rows: DataFrame, slice_no: Column) -> GroupedData:
-        sliced = rows.join(one_per_key, key).withColumn("_slice", slice_no)
-        spread = sliced.repartition(shuffle_partitions(work.sparkSession), key, "_slice")
+    def by_task(df: DataFrame, task: Column) -> GroupedData:
         # Both sides may come from one table; fresh columns let the cogroup tell them apart.
-        return spread.toDF(*spread.columns).groupBy(key, "_slice")
+        numbered = df.toDF(*df.columns).withColumn("_task", task)
+        return numbered.repartitionById(max(sum(slices), 1), "_task").groupBy("_task")
 
-    asked = by_slice(work, F.pmod(row_hash, F.col("_slices")).cast("int"))
-    offered = by_slice(shared, F.expr("explode(sequence(0, _slices - 1))"))
+    asked = by_task(work, first + F.pmod(row_hash, count).cast("int"))
+    offered = by_task(shared, F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
     return asked.cogroup(offered).applyInArrow(lambda left, right: answer(left, right), schema)
 
 

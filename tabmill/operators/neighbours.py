@@ -24,7 +24,7 @@ from tabmill.functions.arrays import to_lists, to_matrix
 from tabmill.functions.draws import random_share
 from tabmill.operators.joins import apply_in_slices
 from tabmill.operators.regions import Regions
-from tabmill.runtime import materialize, ship_package, shuffle_partitions
+from tabmill.runtime import materialize, ship_package, tasks_for
 
 POINTS_PER_REGION = 50_000
 MAX_REGIONS = 16_384
@@ -117,7 +117,7 @@ def nearest_neighbours(
     contenders = materialize(numbered.where(f"copy_no <= {k + 1}").drop("copy_no"))
 
     size = max(contenders.count(), 1)
-    wanted = min(max(shuffle_partitions(spark), size // POINTS_PER_REGION), MAX_REGIONS)
+    wanted = min(tasks_for(spark, size, POINTS_PER_REGION), MAX_REGIONS)
     share = min(0.25, wanted * SAMPLED_POINTS_PER_REGION / size)
     sample = contenders.where(random_share(0, "regions", "tier", "id") < share).toArrow()
     regions = Regions(to_matrix(sample["features"]), max(math.ceil(len(sample) / wanted), k))

@@ -106,10 +106,9 @@ def with_position(
 ) -> DataFrame:
     """Add each row's 0-based ``position`` in its group and, if named, the group's size."""
     counted = running_totals(df, order_by, {"_rows": F.lit(1)}, group_by)
-    placed = counted.withColumn("position", F.expr("_rows_so_far - 1")).drop("_rows_so_far")
-    if size_as is None:
-        return placed.drop("_rows_total")
-    return placed.withColumnRenamed("_rows_total", size_as)
+    size = {size_as: F.col("_rows_total")} if size_as else {}
+    placed = counted.withColumns({"position": F.expr("_rows_so_far - 1")} | size)
+    return placed.drop("_rows_so_far", "_rows_total")
 
 
 def forward_fill(

@@ -6,12 +6,13 @@ non-zero cells are ever joined or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import number
+from tabmill.functions.columns import column, constant, doubles_array, number
 from tabmill.operators.correlation import COMPARED_DECIMALS, correlate_slots, name_pairs
 from tabmill.operators.frequencies import frequencies, rank_frequencies
 from tabmill.operators.joins import lookup_join
@@ -19,6 +20,7 @@ from tabmill.operators.ordering import number_report_rows
 from tabmill.operators.reshaping import cells, every_slot, name_slots, nonzero_cells, slot_table, stack
 from tabmill.operators.selection import beyond
 from tabmill.runtime import materialize
+from tabmill.sources.reports import small_table
 
 
 def spearman_with_target(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -28,11 +30,10 @@ def spearman_with_target(df: DataFrame, features: Sequence[str], target: str) ->
     """
     labelled = df.withColumn("_target", number(target)).where("_target IS NOT NULL")
     rows = labelled.count()
-    centred_rank = f"(average_rank - {(rows + 1) / 2}D)"
 
     target_ranks = materialize(
         rank_frequencies(materialize(frequencies(labelled, ["_target"]))).selectExpr(
-            "value AS _target", "frequency", f"{centred_rank} AS target_rank"
+            "value AS _target", "frequency", "centred_rank AS target_rank"
         )
     )
     target_spread = target_ranks.selectExpr("sum(frequency * target_rank * target_rank)").first()[0]
@@ -55,8 +56,8 @@ def spearman_with_target(df: DataFrame, features: Sequence[str], target: str) ->
         .withColumn("value", F.lit(0.0))
     )
 
-    spread = F.expr(f"sum(frequency * pow({centred_rank}, 2))") * F.lit(target_spread)
-    rho = F.try_divide(F.expr(f"sum({centred_rank} * target_ranks)"), F.sqrt(spread))
+    spread = F.expr("sum(frequency * centred_rank * centred_rank)") * F.lit(target_spread)
+    rho = F.try_divide(F.expr("sum(centred_rank * target_ranks)"), F.sqrt(spread))
     per_feature = rank_frequencies(materialize(stack([nonzero, zeros]))).groupBy("slot")
     screened = per_feature.agg(F.when(F.expr("every(value IS NOT NULL)"), rho).alias("rho"))
     return name_slots(screened, features, "feature")
@@ -68,29 +69,70 @@ def screen_features(correlations: DataFrame, threshold: float = 0.1) -> DataFram
     return number_report_rows(strong, F.round("rho", COMPARED_DECIMALS), "feature")
 
 
+def _pairs_without_gaps(
+    df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame, zero_ranks: Mapping[int, float]
+) -> DataFrame:
+    """Correlate the slots in ``zero_ranks``, whose ranks over all rows serve every pair."""
+    # Shifting a column's ranks leaves its correlations alone, and keeps its zeros at zero.
+    shift = constant([zero_ranks.get(slot) for slot in range(len(columns))], "array<double>")
+    shifted = ranks.select("slot", "value", (F.col("average_rank") - shift[F.col("slot")]).alias("rank"))
+    # The first cell always stays, so that rows of only zeros are counted too.
+    listed = cells(df, columns, [key]).where("slot = 0 OR value != 0")
+    side_by_side = {
+        f"rank{slot}": f"sum(IF(slot = {slot}, rank, 0))" if slot in zero_ranks else "double(NULL)"
+        for slot in range(len(columns))
+    }
+    per_row = lookup_join(listed, shifted, ["slot", "value"]).groupBy(column(key))
+    ranked = per_row.agg(*[F.expr(sql).alias(name) for name, sql in side_by_side.items()])
+    return correlate_slots(ranked, list(side_by_side)).drop("pair_rows")
+
+
+def _pairs_with_gaps(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Correlate pairs of slots that must each be ranked anew, over the rows that have both."""
+    listed = constant(pairs, "array<array<int>>")
+    both = df.select(doubles_array(columns).alias("row"), F.posexplode(listed).alias("pair", "slots"))
+    values = both.selectExpr("pair", "row[slots[0]] AS x", "row[slots[1]] AS y")
+    joint = materialize(values.dropna().groupBy("pair", "x", "y").count())
+
+    sides = joint.selectExpr("count", "stack(2, 2 * pair, x, 2 * pair + 1, y) AS (slot, value)")
+    counted = materialize(sides.groupBy("slot", "value").agg(F.sum("count").alias("frequency")))
+    ranks = materialize(rank_frequencies(counted))
+    for side, name in enumerate("xy"):
+        own = ranks.where(f"slot & 1 = {side}")
+        lookup = own.selectExpr("slot >> 1 AS pair", f"value AS {name}", f"centred_rank AS rank_{name}")
+        joint = lookup_join(joint, lookup, ["pair", name])
+
+    spreads = "sum(count * rank_x * rank_x) * sum(count * rank_y * rank_y)"
+    r = F.expr(f"try_divide(sum(count * rank_x * rank_y), sqrt({spreads})) AS r")
+    per_pair = every_slot(joint.groupBy(F.col("pair").alias("slot")).agg(r), pairs)
+    slots = listed[F.col("slot")]
+    return per_pair.select(slots[0].alias("slot_a"), slots[1].alias("slot_b"), "r")
+
+
 def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``pair_rho`` for every ordered pair of columns, the diagonal included.
+    """``pair_rho`` for every ordered pair of columns, over the rows that have both.
 
-    As in :func:`spearman_with_target`, it is null for a column that has a gap or is constant.
+    The diagonal is included, and ``pair_rho`` is null where a side does not vary. A column with
+    gaps costs one more cell per row for every other column.
     """
-    ranks = materialize(rank_frequencies(materialize(frequencies(df, columns))))
-    one_per_column = ranks.groupBy("slot").agg(
+    rows, ranks = df.count(), materialize(rank_frequencies(materialize(frequencies(df, columns))))
+    per_column = ranks.groupBy("slot").agg(
+        F.expr("count(*) > 1 AS varies"),
+        F.expr("sum(frequency) AS present"),
         F.expr("sum(IF(value = 0, average_rank, 0)) AS zero_rank"),
-        F.expr(f"count(*) > 1 AND sum(frequency) = {df.count()} AS usable"),
-    )
-    # Shifting a column's ranks leaves its correlations alone, and keeps its zeros at zero.
-    shifted = ranks.join(F.broadcast(one_per_column.where("usable")), "slot").selectExpr(
-        "slot", "value", "average_rank - zero_rank AS rank"
-    )
-    # The first cell always stays, so that rows of only zeros are counted too.
-    listed = cells(df, columns, [key]).where("slot = 0 OR value != 0")
-    names = [f"rank{slot}" for slot in range(len(columns))]
-    spread_out = [F.expr(f"sum(IF(slot = {i}, zeroifnull(rank), 0)) AS rank{i}") for i in range(len(names))]
-    ranked = lookup_join(listed, shifted, ["slot", "value"]).groupBy(key)
-    pairs = correlate_slots(ranked.agg(F.count("*"), *spread_out), names)
-
-    mirrored = "inline(array(struct(slot_a, slot_b), struct(slot_b AS slot_a, slot_a AS slot_b)))"
-    diagonal = every_slot(one_per_column, columns).selectExpr(
-        "slot AS slot_a", "slot AS slot_b", "IF(usable, 1D, NULL) AS pair_rho"
+    ).collect()
+    varying = {row.slot for row in per_column if row.varies}
+    zero_ranks = {row.slot: row.zero_rank for row in per_column if row.present == rows}
+    slots = range(len(columns))
+    with_gaps = [pair for pair in combinations(slots, 2) if not zero_ranks.keys() >= set(pair)]
+
+    halves = [_pairs_with_gaps(df, columns, with_gaps)] if with_gaps else []
+    if len(zero_ranks) > 1:
+        halves.append(_pairs_without_gaps(df, key, columns, ranks, zero_ranks))
+    mirrored = "stack(2, slot_a, slot_b, slot_b, slot_a) AS (slot_a, slot_b)"
+    diagonal = small_table(
+        df.sparkSession,
+        [(slot, slot, 1.0 if slot in varying else None) for slot in slots],
+        "slot_a int, slot_b int, pair_rho double",
     )
-    return name_pairs(stack([pairs.selectExpr(mirrored, "r AS pair_rho"), diagonal]), columns)
+    return name_pairs(stack([diagonal, *[half.selectExpr(mirrored, "r AS pair_rho") for half in halves]]), columns)

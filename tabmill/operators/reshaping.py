@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Sized
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
@@ -102,7 +102,7 @@ def slot_table(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(0, count, 1, 1).selectExpr("CAST(id AS INT) AS slot")
 
 
-def every_slot(per_slot: DataFrame, columns: Sequence[str]) -> DataFrame:
+def every_slot(per_slot: DataFrame, columns: Sized) -> DataFrame:
     """Add a row of nulls for each column that ``per_slot`` has no row for."""
     return slot_table(per_slot.sparkSession, len(columns)).join(per_slot, "slot", "left")
 

@@ -77,7 +77,7 @@ class RandomOrder:
         candidates = (
             self._keys.where(F.col("bucket").isin([bucket for _, bucket, _ in wanted]))
             .select("class", "bucket", rank.alias("rank"), "place")
-            .where(F.col("rank").isin([rank for *_, rank in wanted]))
+            .where(F.expr("bucket || ':' || rank").isin([f"{b}:{r}" for _, b, r in wanted]))
         )
         places = {tuple(where): place for *where, place in candidates.collect()}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import other_columns
 from tabmill.models.forest import ForestSettings
-from tabmill.models.shallow_forest import balancing_weight, fit_shallow_forest, with_probability
+from tabmill.models.shallow_forest import balancing_weight, fit_shallow_forest
 from tabmill.operators import sampling, synthetic
 from tabmill.operators.cleaning import SparseColumnDropper, prune_table
 from tabmill.operators.components import principal_components
@@ -132,11 +132,9 @@ def rebalancing_comparison(
     def judge(method: str) -> tuple:
         rows = materialize(methods[method]().select("label", array_to_vector("features").alias("features")))
         positives, negatives = rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        area = None
-        if positives + negatives:
-            weight = balancing_weight("label", positives, negatives) if method == "class_weight" else None
-            forest = fit_shallow_forest(rows, "label", settings, weight)
-            area = roc_auc(with_probability(forest, holdout), "label", "probability").first().auc
+        weight = balancing_weight("label", positives, negatives) if method == "class_weight" else None
+        forest = fit_shallow_forest(rows, "label", settings, weight)
+        area = roc_auc(forest.transform(holdout), "label", "probability").first().auc
         return method, sum(split.quotas.values()), positives, negatives, area
 
     return small_table(

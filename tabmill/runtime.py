@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -79,6 +80,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, rows: float, rows_per_task: int) -> int:
+    """Enough tasks to fill the cluster and to keep each within ``rows_per_task``."""
+    return max(task_slots(spark), math.ceil(rows / rows_per_task))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

@@ -186,6 +186,6 @@ def infer_train_test_schema(lines: DataFrame) -> DataFrame:
         types.append(data_type.alias(f"{dataset}_type"))
         gaps.append(F.when(is_there, F.zeroifnull(seen["missing"])).alias(f"{dataset}_missing"))
     found = F.array_intersect(constant(INFERRED_TYPES, "array<string>"), F.array(*types))
-    widest = F.element_at(found, -1).alias("common_type")
+    widest = F.try_element_at(found, F.lit(-1)).alias("common_type")
     joined = listed.join(per_column, "column_name", "left")
     return joined.select("column_name", "position", *types, widest, *gaps)

@@ -6,6 +6,7 @@ Use :mod:`tabmill.sources.csv_lines` for deliveries that may contain bad lines.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,7 @@ from tabmill.sources.csv_values import infer_field_types, present_text_sql
 
 SCHEMA_FILE = "_schema.json"
 
+_OWN_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|_schema\.json(\.draft)?")
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -27,10 +29,13 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the folder ``path`` by CSV files and, last of all, a file with their schema.
+    """Write a folder of CSV files and, last of all, a file with their schema.
 
+    An earlier output of this function is replaced; anything else at ``path`` is an error.
     ``single_file`` sends all rows through one task, so ask for it only when they are few.
     """
+    if foreign := [n for n in files.names_in(df.sparkSession, path) if not _OWN_FILE.fullmatch(n)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a CSV output")
     texts = rewrite_columns(df, {c: f"CAST({sql} AS STRING)" for c, sql in value_sql(df).items()})
     # A lone empty field would be a blank line, which readers skip.
     missing = "NA" if len(df.columns) == 1 else ""

@@ -16,6 +16,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, a file's own name, or nothing if the location does not exist."""
+    storage, path = _resolve(spark, location)
+    entries = storage.listStatus(path) if storage.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     storage, path = _resolve(spark, pattern)

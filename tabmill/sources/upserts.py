@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabmill.functions.columns import column, select_columns
+from tabmill.functions.columns import column, quote, select_columns
 from tabmill.sources import files
 
 CHANGES_BETWEEN_SNAPSHOTS = 16
@@ -80,6 +80,8 @@ class UpsertTable:
 
     def add(self, increments: DataFrame, version: int) -> bool:
         """Like :meth:`upsert`, but add the numbers in ``increments`` to the stored ones."""
-        touched = self.read().join(increments, self.keys, "left_semi")
+        stored = self.read()
+        same_key = [stored[quote(key)].eqNullSafe(increments[quote(key)]) for key in self.keys]
+        touched = stored.join(increments, same_key, "left_semi")
         sums = [F.sum(column(c)).alias(c) for c in self.schema.names if c not in self.keys]
         return self.upsert(touched.unionByName(increments).groupBy(*self.keys).agg(*sums), version)

@@ -95,6 +95,13 @@ def test_tables_come_back_from_csv_unchanged(spark, table, tmp_path, single_file
     assert not single_file or len(list((tmp_path / "table").glob("*.csv"))) == 1
 
 
+def test_a_folder_with_other_files_is_not_replaced(table, tmp_path):
+    (tmp_path / "train.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(table("n int", [(1,)]), str(tmp_path))
+    assert (tmp_path / "train.csv").read_text() == "keep me"
+
+
 def test_missing_values_of_a_lone_column_keep_their_rows(spark, table, tmp_path):
     write_csv(table("t string", [("NA",), ("",), (None,), ("x",)]), str(tmp_path / "table"))
     assert rows_of(read_csv(spark, str(tmp_path / "table"))) == [(None,)] * 3 + [("x",)]

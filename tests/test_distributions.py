@@ -74,7 +74,8 @@ def test_shapiro_wilk_per_group(frame):
     df = frame(id=np.arange(len(names)), g=names, x=values)
     found = {name: tuple(rest) for name, *rest in shapiro_wilk(df, "x", "id", ["g"]).collect()}
     for name, xs in groups.items():
-        assert found[name] == pytest.approx(_shapiro_by_definition(xs), rel=1e-7)
+        own, expected = np.array([found[name], _shapiro_by_definition(xs)], float)
+        np.testing.assert_allclose(own, expected, rtol=1e-7)
     for name, xs in untestable.items():
         assert found[name] == (len(xs), None, None)
 

@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabmill.operators.joins import apply_in_slices, lookup_join, measure_bytes
+from tabmill.operators.joins import apply_in_slices, fits_in, lookup_join
 from tabmill.operators.rollup import roll_up, sum_by_key
 from tests.tables import rows_of
 
@@ -21,7 +21,8 @@ def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, facts, how):
 
 
 def test_size_check_sees_long_text(table):
-    assert measure_bytes(table("k int, note string", [(1, "é" * 5000), (2, None)])) > 10_000
+    notes = table("k int, note string", [(1, "é" * 5000), (2, None)])
+    assert fits_in(notes, 11_000) and not fits_in(notes, 10_000)
 
 
 def test_a_hot_key_is_answered_in_bounded_slices(spark, facts):
