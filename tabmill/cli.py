@@ -23,7 +23,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for all that the job writes")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         if "single_file" in inspect.signature(job).parameters:
-            command.add_argument("--single-file", action="store_true", help="predictions as one file")
+            command.add_argument(
+                "--single-file", action="store_true", help="predictions as one file"
+            )
     return parser
 
 

@@ -31,7 +31,7 @@ def random_index(size: int | Column, seed: int, purpose: str, *key: str | Column
 
 
 def remix(bits: np.ndarray | int, salt: np.ndarray | int) -> np.ndarray:
-    """Inside a task, fresh random bits for each combination of ``bits`` and ``salt`` (SplitMix64)."""
+    """In a task, fresh random bits for each pair of ``bits`` and ``salt`` (SplitMix64)."""
     bits, salt = (np.atleast_1d(part).astype(np.uint64) for part in (bits, salt))
     mixed = bits + (salt + 1) * 0x9E3779B97F4A7C15
     mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9

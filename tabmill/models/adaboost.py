@@ -26,7 +26,7 @@ from tabmill.runtime import ship_package
 
 TREES_BETWEEN_CHECKPOINTS = 16
 
-# Sums are in single precision, so smaller shares of a node's weight or of the labels' range are noise.
+# In single precision, smaller shares of a node's weight or of the labels' range are noise.
 _LEAST_LEAF_SHARE = 1e-5
 _NEGLIGIBLE_ERROR = 1e-6
 
@@ -100,21 +100,30 @@ class _Pass:
     growing: np.ndarray
 
     def log_weights(self, block: Block) -> np.ndarray:
-        changes = (slope[:, None] * _errors(nodes, block) + shift[:, None] for nodes, slope, shift in self.updates)
+        changes = (
+            slope[:, None] * _errors(nodes, block) + shift[:, None]
+            for nodes, slope, shift in self.updates
+        )
         return sum(changes, block.state)
 
     def _weights(self, block: Block) -> np.ndarray:
-        return np.exp(np.where(block.fold != self.held_out[:, None], self.log_weights(block), -np.inf))
+        return np.exp(
+            np.where(block.fold != self.held_out[:, None], self.log_weights(block), -np.inf)
+        )
 
     def measure(self, block: Block) -> tuple[CutSums, tuple]:
         weights = self._weights(block)
         amounts = np.array([weights * (block.label - self.centre), weights])
         members = trees.memberships(self.growing, block.binned)
         is_open = np.flatnonzero(self.growing["is_open"])
-        return sum_by_cut(block.binned, self.bins, members, is_open, amounts, self.growing["tree"]), ()
+        return sum_by_cut(
+            block.binned, self.bins, members, is_open, amounts, self.growing["tree"]
+        ), ()
 
     def choose(self, sums: CutSums) -> np.ndarray:
-        return best_cuts(sums, self.bins, {"min_leaf_weight": _LEAST_LEAF_SHARE * sums.sums[WEIGHT, :, 0]})
+        return best_cuts(
+            sums, self.bins, {"min_leaf_weight": _LEAST_LEAF_SHARE * sums.sums[WEIGHT, :, 0]}
+        )
 
     def judge(self, blocks: Iterator[Block]) -> np.ndarray:
         """Per model: the total weight, the weighted error and the largest error of its new tree."""
@@ -148,7 +157,9 @@ def fit_adaboost(
     ends it too, and is kept with weight 1.
     """
     low, high = np.array([data.label_range(fold) for fold in held_out]).T
-    current = _Pass(data.bins, fold_numbers(held_out), np.mean(data.label_range()), (), trees.join([]))
+    current = _Pass(
+        data.bins, fold_numbers(held_out), np.mean(data.label_range()), (), trees.join([])
+    )
     is_active = np.array([data.rows(fold) > 0 for fold in held_out])
     kept: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in held_out]
 
@@ -184,5 +195,7 @@ def fit_adaboost(
     models = []
     for fold, history in zip(held_out, kept):
         grown, losses, weights = ([entry[i] for entry in history] for i in range(3))
-        models.append(AdaBoostModel(data.bins, trees.join(grown), losses, weights, data.label_mean(fold)))
+        models.append(
+            AdaBoostModel(data.bins, trees.join(grown), losses, weights, data.label_mean(fold))
+        )
     return models

@@ -38,7 +38,9 @@ class Bins:
         self.first_cell = np.cumsum(sizes) - sizes
         self.channel_of = np.repeat(np.arange(self.channels), sizes)
         self.cut_channel = np.repeat(np.arange(self.channels), [1, *self.edge_counts])
-        self.cut_bin = np.arange(len(self.cut_channel)) - np.searchsorted(self.cut_channel, self.cut_channel)
+        self.cut_bin = (
+            np.arange(len(self.cut_channel)) - np.searchsorted(self.cut_channel, self.cut_channel)
+        )
         negative_cuts = self.cut_channel[1:][self.edges < 0]
         self.zero_bin = np.bincount(negative_cuts, minlength=self.channels).astype(np.uint8)
 

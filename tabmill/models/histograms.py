@@ -41,7 +41,9 @@ class Histogram(NamedTuple):
         lowest = keys.min() if len(keys) else 0
         if len(keys) and keys.max() - lowest > 8 * len(keys):
             occupied, index = np.unique(keys, return_inverse=True)
-            return cls(cells, occupied, np.array([np.bincount(index, part) for part in amounts], float))
+            return cls(
+                cells, occupied, np.array([np.bincount(index, part) for part in amounts], float)
+            )
         index = keys - lowest
         sums = [np.bincount(index, part) for part in amounts]
         occupied = np.flatnonzero(sums[COUNT] > 0)
@@ -73,10 +75,14 @@ def count_rows(
     first = rows.starts[row]
     lengths = rows.starts[row + 1] - first
     entry = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    wanted = np.flatnonzero(tried.ravel()[np.repeat(place * bins.channels, lengths) + rows.channels[entry]])
+    wanted = np.flatnonzero(
+        tried.ravel()[np.repeat(place * bins.channels, lengths) + rows.channels[entry]]
+    )
     pair = np.repeat(np.arange(len(row)), lengths)[wanted]
     keys = (nodes * bins.cells)[place][pair] + rows.cells[entry[wanted]]
-    return Histogram.of(bins.cells, keys, [None if part is None else part[pair] for part in amounts])
+    return Histogram.of(
+        bins.cells, keys, [None if part is None else part[pair] for part in amounts]
+    )
 
 
 def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +92,11 @@ def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_splits(
-    histogram: Histogram, bins: Bins, min_leaf_rows: np.ndarray, seeds: np.ndarray, random_cuts: bool
+    histogram: Histogram,
+    bins: Bins,
+    min_leaf_rows: np.ndarray,
+    seeds: np.ndarray,
+    random_cuts: bool,
 ) -> np.ndarray:
     """Each node's best least-squares split; ``min_leaf_rows`` and ``seeds`` are indexed by node.
 
@@ -121,7 +131,9 @@ def best_splits(
     # In a small node many features tie; the first would gain an importance that it has not earned.
     top = np.repeat(np.maximum.reduceat(score, node_starts), node_lengths)
     lots *= score >= top * (1 - SCORE_TOLERANCE)
-    winners = np.flatnonzero(lots == np.repeat(np.maximum.reduceat(lots, node_starts), node_lengths))
+    winners = np.flatnonzero(
+        lots == np.repeat(np.maximum.reduceat(lots, node_starts), node_lengths)
+    )
     best = winners[np.searchsorted(winners, node_starts)]
 
     bin_no = cell[best] - bins.first_cell[channel[best]] - is_above[best]

@@ -81,7 +81,9 @@ def inner_levels(nodes: np.ndarray) -> list[np.ndarray]:
     return [inner[depths == depth] for depth in np.unique(depths)]
 
 
-def graft(crowns: np.ndarray, stems: Sequence[np.ndarray], branches: Sequence[np.ndarray]) -> np.ndarray:
+def graft(
+    crowns: np.ndarray, stems: Sequence[np.ndarray], branches: Sequence[np.ndarray]
+) -> np.ndarray:
     """Whole trees: each table of ``branches`` starts with the nodes that replace its ``stems``."""
     whole, start = join([crowns, *branches]), len(crowns)
     for replaced, branch in zip(stems, branches):
@@ -109,7 +111,9 @@ def descent(
     return descend
 
 
-def memberships(nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | None = None) -> np.ndarray:
+def memberships(
+    nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | None = None
+) -> np.ndarray:
     """Each node's rows as a bitmap; ``entering`` marks, for each root, the rows that take part.
 
     A split moves eight rows per byte, which for small trees is much faster than :func:`descent`.
@@ -125,7 +129,9 @@ def memberships(nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | No
     return members
 
 
-def rows_of(members: np.ndarray, nodes: np.ndarray, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def rows_of(
+    members: np.ndarray, nodes: np.ndarray, rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of one of ``nodes`` and a row in it, a batch of nodes at a time."""
     step = max(_BITS_AT_ONCE // max(rows, 1), 1)
     for start in range(0, len(nodes), step):

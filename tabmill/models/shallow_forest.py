@@ -44,7 +44,9 @@ def fit_shallow_forest(
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         bootstrap=settings.bootstrap,
-        featureSubsetStrategy=str(float(settings.feature_share)) if settings.feature_share else "sqrt",
+        featureSubsetStrategy=str(
+            float(settings.feature_share)
+        ) if settings.feature_share else "sqrt",
         seed=settings.seed,
         weightCol="weight",
     )

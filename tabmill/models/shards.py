@@ -179,7 +179,9 @@ class Shards:
     """A training set as cached blocks, backed by a checkpoint in the shared folder."""
 
     def __init__(
-        self, data: TrainingSet, start: Sequence[float] = (), slots: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD
+        self, data: TrainingSet, start: Sequence[
+            float
+        ] = (), slots: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD
     ) -> None:
         self._spark, bins = data.table.sparkSession, data.bins
         useful = min(slots or task_slots(self._spark), data.rows() // min_rows)
@@ -243,7 +245,9 @@ class Shards:
 
             measured = self._blocks.mapInArrow(measure, "packed binary, reducer int")
             if is_small:
-                results = [(search.choose(s), figures) for s, figures in _add_up(_collect(measured))]
+                results = [
+                    (search.choose(s), figures) for s, figures in _add_up(_collect(measured))
+                ]
             else:
                 merged = measured.repartitionById(reducers, "reducer")
                 results = list(_collect(merged.mapInArrow(choose, "packed binary")))

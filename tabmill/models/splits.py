@@ -65,7 +65,12 @@ def split_scores(one: np.ndarray, other: np.ndarray, rules: Rules) -> np.ndarray
 
 
 def describe_splits(
-    node: np.ndarray, channel: np.ndarray, bin_no: np.ndarray, sums: np.ndarray, left: np.ndarray, rules: Rules
+    node: np.ndarray,
+    channel: np.ndarray,
+    bin_no: np.ndarray,
+    sums: np.ndarray,
+    left: np.ndarray,
+    rules: Rules,
 ) -> np.ndarray:
     """Chosen splits as ``SPLIT`` records; one that is forbidden or useless has gain 0."""
     score = split_scores(left, sums - left, rules)
@@ -128,7 +133,9 @@ def sum_by_cut(
             weights = tile[:, lines].take(rows, axis=2).take(line_no, axis=1)
             weights *= np.unpackbits(bitmaps, axis=1).take(rows, axis=1)
             products = weights.reshape(len(tile) * len(batch), len(rows)) @ above[rows]
-            sums[:, np.searchsorted(ascending, batch)] += products.reshape(len(tile), len(batch), -1)
+            sums[:, np.searchsorted(ascending, batch)] += products.reshape(
+                len(tile), len(batch), -1
+            )
     return CutSums(ascending, sums)
 
 

@@ -59,7 +59,9 @@ def _balanced(terms: list[str], operator: str) -> str:
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({_balanced(terms[:middle], operator)} {operator} {_balanced(terms[middle:], operator)})"
+    return (
+        f"({_balanced(terms[:middle], operator)} {operator} {_balanced(terms[middle:], operator)})"
+    )
 
 
 def present_count(df: DataFrame) -> Column:

@@ -95,7 +95,9 @@ def _moments(left: np.ndarray, right: np.ndarray) -> _Moments:
     return moments
 
 
-def _moments_per_task(df: DataFrame, columns: Sequence[str], left: range, right: range) -> DataFrame:
+def _moments_per_task(
+    df: DataFrame, columns: Sequence[str], left: range, right: range
+) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in filter(len, batches):

@@ -133,6 +133,10 @@ def density_grid(df: DataFrame, x: str, y: str, nodes: int = 300) -> DataFrame:
         .groupBy("ix", "iy")
         .agg((F.sum("mass") * scale).alias("density"))
         .selectExpr(
-            "ix", "iy", f"{low_x}D + ix * {step_x}D AS x", f"{low_y}D + iy * {step_y}D AS y", "density"
+            "ix",
+            "iy",
+            f"{low_x}D + ix * {step_x}D AS x",
+            f"{low_y}D + iy * {step_y}D AS y",
+            "density",
         )
     )

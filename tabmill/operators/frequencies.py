@@ -50,7 +50,9 @@ def rank_frequencies(counted: DataFrame) -> DataFrame:
 
 def average_ranks(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and column with a value: the ``value`` and its ``average_rank``."""
-    ranks = rank_frequencies(materialize(frequencies(df, columns))).drop("frequency", "centred_rank")
+    ranks = rank_frequencies(materialize(frequencies(df, columns))).drop(
+        "frequency", "centred_rank"
+    )
     values = cells(df, columns, [key]).where("value IS NOT NULL")
     return name_slots(lookup_join(values, ranks, ["slot", "value"]), columns)
 

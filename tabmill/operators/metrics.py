@@ -61,12 +61,16 @@ def classification_report(
     classes: Sequence[int] = (0, 1),
 ) -> DataFrame:
     """Precision, recall, F1 and support per class and ``weighted`` by support; 0 if undefined."""
-    judged = df.select(*map(column, by), column(label).alias("_is"), column(prediction).alias("_said"))
+    judged = df.select(
+        *map(column, by), column(label).alias("_is"), column(prediction).alias("_said")
+    )
     measures = ("precision", "recall", "f1")
 
     def line_of(value: int) -> Column:
         is_true, is_said = F.col("_is") == value, F.col("_said") == value
-        hits, support, said = F.count_if(is_true & is_said), F.count_if(is_true), F.count_if(is_said)
+        hits, support, said = F.count_if(
+            is_true & is_said
+        ), F.count_if(is_true), F.count_if(is_said)
         return F.struct(
             F.lit(str(value)).alias("label"),
             ratio_or_zero(hits, said).alias("precision"),
@@ -91,7 +95,9 @@ def regression_metrics(
     df: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """``scored_rows``, RMSE, RMSE of ``ln(1 + x)``, and R-squared as ``1 - SSE / SST``."""
-    pairs = df.select(*map(column, by), number(truth).alias("_is"), number(prediction).alias("_said"))
+    pairs = df.select(
+        *map(column, by), number(truth).alias("_is"), number(prediction).alias("_said")
+    )
     squared_error = "avg(pow(_said - _is, 2))"
     log_error = "sqrt(avg(pow(log1p(_said) - log1p(_is), 2)))"
     return (

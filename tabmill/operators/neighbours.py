@@ -43,7 +43,7 @@ _QUERIES_AT_ONCE = 65_536
 def _closest(
     queries: pa.Table, candidates: pa.Table, boxes: Regions, k: int, shrink: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distance and index of each query's ``k`` closest candidates, by the same two steps."""
+    """Squared distance and index of each query's ``k`` closest candidates, box by box."""
     asked, offered = to_matrix(queries["features"]), to_matrix(candidates["features"])
     identity = [(queries[c].to_numpy(), candidates[c].to_numpy()) for c in ("tier", "id")]
     limits = queries["squared_radius"].to_numpy()
@@ -75,7 +75,9 @@ def _closest(
 
 
 def _answer_slice(k: int, shrink: float, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    candidates = candidates.select(POINT_COLUMNS).sort_by([("tier", "ascending"), ("id", "ascending")])
+    candidates = candidates.select(POINT_COLUMNS).sort_by(
+        [("tier", "ascending"), ("id", "ascending")]
+    )
     distances, found = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
     if len(candidates):
         boxes = Regions(to_matrix(candidates["features"]), _COMPARED_AT_ONCE)
@@ -84,7 +86,9 @@ def _answer_slice(k: int, shrink: float, queries: pa.Table, candidates: pa.Table
             distances[part], found[part] = _closest(queries[part], candidates, boxes, k, shrink)
 
     hit = np.isfinite(distances)
-    entries = candidates.take(found[hit]).add_column(0, "squared_distance", pa.array(distances[hit]))
+    entries = candidates.take(found[hit]).add_column(
+        0, "squared_distance", pa.array(distances[hit])
+    )
     fields = [field.combine_chunks() for field in entries.columns]
     neighbours = to_lists(pa.StructArray.from_arrays(fields, entries.column_names), hit.sum(axis=1))
     return queries.select(POINT_COLUMNS).append_column("neighbours", neighbours)

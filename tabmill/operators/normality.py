@@ -27,7 +27,7 @@ SMALLEST_P_VALUE = 1e-9
 
 
 def _order_statistics(df: DataFrame, value: str, key: str, by: Sequence[str]) -> DataFrame:
-    """``x``, its 1-based place ``i`` among the ``n`` values of its ``owner``, and their ``mean``."""
+    """``x``, its 1-based place ``i`` among its ``owner``'s ``n`` values, and their ``mean``."""
     owner = F.struct(*map(column, by)).alias("owner")
     values = df.select(owner, number(value).alias("x"), column(key).alias("key")).dropna(subset="x")
     running = running_totals(
@@ -43,7 +43,9 @@ def _p_value(w: Column, rows: Column) -> Column:
     z = (F.log(1 - w) - polynomial(log_rows, _LOG_GAP_MEAN)) / F.exp(
         polynomial(log_rows, _LOG_GAP_LOG_STD)
     )
-    tail = F.when(w < 1, F.greatest(normal_upper_tail(z), F.lit(SMALLEST_P_VALUE))).when(w >= 1, 1.0)
+    tail = F.when(
+        w < 1, F.greatest(normal_upper_tail(z), F.lit(SMALLEST_P_VALUE))
+    ).when(w >= 1, 1.0)
     return F.when(rows.between(*ROWS_FOR_P_VALUE), tail)
 
 
@@ -71,13 +73,16 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
     root = F.expr("1 / sqrt(row_count)")
     weighted = sums.withColumns(
         {
-            "outer": F.try_divide("outer_score", "score_norm") + polynomial(root, _OUTERMOST_WEIGHT),
+            "outer": F.try_divide("outer_score", "score_norm") + polynomial(
+                root, _OUTERMOST_WEIGHT
+            ),
             "next": F.try_divide("next_score", "score_norm") + polynomial(root, _NEXT_WEIGHT),
         }
     )
     inner_scale = "sqrt((1 - 2 * pow(`outer`, 2) - 2 * pow(next, 2)) / inner_squares)"
     projection = f"`outer` * outer_span + next * next_span + {inner_scale} * inner_products"
-    w = f"IF(varies AND row_count >= {MIN_ROWS_FOR_W}, least(pow({projection}, 2) / spread, 1), NULL)"
+    explained = f"least(pow({projection}, 2) / spread, 1)"
+    w = f"IF(varies AND row_count >= {MIN_ROWS_FOR_W}, {explained}, NULL)"
     tested = weighted.selectExpr("owner.*", "row_count", f"{w} AS w")
     return tested.withColumn("p_value", _p_value(F.col("w"), F.col("row_count")))
 
@@ -91,7 +96,12 @@ def qq_points(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> Da
     points = materialize(
         _order_statistics(df, value, key, by)
         .withColumn("share", F.expr(share))
-        .select("owner", F.expr("i AS position"), F.expr("x AS observed"), theoretical.alias("theoretical"))
+        .select(
+            "owner",
+            F.expr("i AS position"),
+            F.expr("x AS observed"),
+            theoretical.alias("theoretical"),
+        )
     )
     lines = points.groupBy("owner").agg(
         F.regr_slope("observed", "theoretical").alias("slope"),

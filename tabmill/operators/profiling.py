@@ -31,7 +31,9 @@ def aggregate_numbers(df: DataFrame, columns: Sequence[str], **figures: str) ->
         return name_slots(cells(df, columns).groupBy("slot").agg(*aggregates), columns)
 
     def row_of(slot: int, name: str) -> str:
-        fields = [f"{sql.format(x=number_sql(name))} AS {figure}" for figure, sql in figures.items()]
+        fields = [
+            f"{sql.format(x=number_sql(name))} AS {figure}" for figure, sql in figures.items()
+        ]
         return f"struct({slot} AS slot, {', '.join(fields)})"
 
     rows = ", ".join(row_of(slot, name) for slot, name in enumerate(columns))

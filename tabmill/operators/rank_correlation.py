@@ -17,7 +17,14 @@ from tabmill.operators.correlation import COMPARED_DECIMALS, correlate_slots, na
 from tabmill.operators.frequencies import frequencies, rank_frequencies
 from tabmill.operators.joins import lookup_join
 from tabmill.operators.ordering import number_report_rows
-from tabmill.operators.reshaping import cells, every_slot, name_slots, nonzero_cells, slot_table, stack
+from tabmill.operators.reshaping import (
+    cells,
+    every_slot,
+    name_slots,
+    nonzero_cells,
+    slot_table,
+    stack,
+)
 from tabmill.operators.selection import beyond
 from tabmill.runtime import materialize
 from tabmill.sources.reports import small_table
@@ -70,12 +77,16 @@ def screen_features(correlations: DataFrame, threshold: float = 0.1) -> DataFram
 
 
 def _pairs_without_gaps(
-    df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame, zero_ranks: Mapping[int, float]
+    df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame, zero_ranks: Mapping[
+        int, float
+    ]
 ) -> DataFrame:
     """Correlate the slots in ``zero_ranks``, whose ranks over all rows serve every pair."""
     # Shifting a column's ranks leaves its correlations alone, and keeps its zeros at zero.
     shift = constant([zero_ranks.get(slot) for slot in range(len(columns))], "array<double>")
-    shifted = ranks.select("slot", "value", (F.col("average_rank") - shift[F.col("slot")]).alias("rank"))
+    shifted = ranks.select(
+        "slot", "value", (F.col("average_rank") - shift[F.col("slot")]).alias("rank")
+    )
     # The first cell always stays, so that rows of only zeros are counted too.
     listed = cells(df, columns, [key]).where("slot = 0 OR value != 0")
     side_by_side = {
@@ -87,10 +98,14 @@ def _pairs_without_gaps(
     return correlate_slots(ranked, list(side_by_side)).drop("pair_rows")
 
 
-def _pairs_with_gaps(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+def _pairs_with_gaps(
+    df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
+) -> DataFrame:
     """Correlate pairs of slots that must each be ranked anew, over the rows that have both."""
     listed = constant(pairs, "array<array<int>>")
-    both = df.select(doubles_array(columns).alias("row"), F.posexplode(listed).alias("pair", "slots"))
+    both = df.select(
+        doubles_array(columns).alias("row"), F.posexplode(listed).alias("pair", "slots")
+    )
     values = both.selectExpr("pair", "row[slots[0]] AS x", "row[slots[1]] AS y")
     joint = materialize(values.dropna().groupBy("pair", "x", "y").count())
 
@@ -99,7 +114,9 @@ def _pairs_with_gaps(df: DataFrame, columns: Sequence[str], pairs: Sequence[tupl
     ranks = materialize(rank_frequencies(counted))
     for side, name in enumerate("xy"):
         own = ranks.where(f"slot & 1 = {side}")
-        lookup = own.selectExpr("slot >> 1 AS pair", f"value AS {name}", f"centred_rank AS rank_{name}")
+        lookup = own.selectExpr(
+            "slot >> 1 AS pair", f"value AS {name}", f"centred_rank AS rank_{name}"
+        )
         joint = lookup_join(joint, lookup, ["pair", name])
 
     spreads = "sum(count * rank_x * rank_x) * sum(count * rank_y * rank_y)"
@@ -135,4 +152,6 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         [(slot, slot, 1.0 if slot in varying else None) for slot in slots],
         "slot_a int, slot_b int, pair_rho double",
     )
-    return name_pairs(stack([diagonal, *[half.selectExpr(mirrored, "r AS pair_rho") for half in halves]]), columns)
+    return name_pairs(
+        stack([diagonal, *[half.selectExpr(mirrored, "r AS pair_rho") for half in halves]]), columns
+    )

@@ -142,7 +142,7 @@ def shuffled_folds(
 
 
 def consecutive_folds(df: DataFrame, key: str, folds: int) -> DataFrame:
-    """Add a ``fold`` that cuts the ``key`` order into near-equal stretches; only keys are sorted."""
+    """Add a ``fold`` that cuts the ``key`` order into near-equal stretches, sorting only keys."""
     placed = with_position(df.select(column(key).alias("key")), ["key"])
     first_keys = placed.where(F.col("position").isin(_fold_starts(df.count(), folds))).collect()
     reached = [(column(key) >= row.key).cast("int") for row in first_keys]

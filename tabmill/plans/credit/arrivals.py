@@ -57,7 +57,9 @@ def stream_column_profile(
     return _keep_current(outputs, "profile", profile, ["column_name"])
 
 
-def _train_once(spark: SparkSession, data_dir: str, path: str, settings: BoostingSettings) -> Scorer:
+def _train_once(
+    spark: SparkSession, data_dir: str, path: str, settings: BoostingSettings
+) -> Scorer:
     if Scorer.is_saved(spark, path):
         return Scorer.load(spark, path)
     matrix = training_matrix(tables.read_applications(spark, data_dir), APPLICANT, TARGET)
@@ -78,7 +80,11 @@ def stream_default_scoring(
     trained = _train_once(spark, data_dir, outputs.path("model"), settings)
     new = tables.read_new_applications(spark, data_dir)
 
-    saved, arriving = Scorer.load(spark, outputs.path("model")), replay(new, outputs.path("landing"))
-    drain(saved.score_stream(arriving, APPLICANT, outputs.path("scores"), outputs.path("checkpoint")))
+    saved, arriving = Scorer.load(spark, outputs.path("model")), replay(
+        new, outputs.path("landing")
+    )
+    drain(
+        saved.score_stream(arriving, APPLICANT, outputs.path("scores"), outputs.path("checkpoint"))
+    )
     at_once = trained.score(new, APPLICANT, "batch_probability")
     return spark.read.parquet(outputs.path("scores")).join(at_once, APPLICANT, "left")

@@ -11,7 +11,14 @@ from tabmill.operators import cleaning, imputation
 from tabmill.operators.census import take_census
 from tabmill.operators.preparation import clean_table, resolve_missing
 from tabmill.operators.stages import DropColumns
-from tabmill.plans.credit.tables import APPLICANT, CREDIT, TARGET, read_applications, read_balances, read_credits
+from tabmill.plans.credit.tables import (
+    APPLICANT,
+    CREDIT,
+    TARGET,
+    read_applications,
+    read_balances,
+    read_credits,
+)
 from tabmill.runtime import run_together
 from tabmill.sources.reports import Outputs, shape_table, small_table
 
@@ -46,7 +53,8 @@ def drop_sparse_columns(
     return small_table(
         spark,
         [(c, i, n, required, c not in sparse) for i, (c, n) in enumerate(census.present.items())],
-        "column_name string, position int, present_count bigint, required_count bigint, kept boolean",
+        "column_name string, position int, present_count bigint, required_count bigint, "
+        "kept boolean",
     )
 
 

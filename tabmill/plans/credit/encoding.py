@@ -20,18 +20,26 @@ def one_hot_credits(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the credit reports with a 0/1 column per category; return the indicators as arrays."""
     credits = tables.read_credits(spark, data_dir)
     encoder = OneHotEncoder(prefixes=tables.CREDIT_PREFIXES).fit(credits)
-    encoded = Outputs(spark, output_dir, "one_hot_credits").write("credits", encoder.transform(credits))
+    encoded = Outputs(spark, output_dir, "one_hot_credits").write(
+        "credits", encoder.transform(credits)
+    )
 
     flags = ", ".join(quote(indicator.name) for indicator in encoder.indicators)
     names = constant([indicator.feature for indicator in encoder.indicators], "array<string>")
-    packed = encoded.selectExpr(APPLICANT, CREDIT, f"CAST(array({flags}) AS ARRAY<INT>) AS indicators")
+    packed = encoded.selectExpr(
+        APPLICANT, CREDIT, f"CAST(array({flags}) AS ARRAY<INT>) AS indicators"
+    )
     return packed.withColumn("set_names", F.filter(names, lambda _, i: F.col("indicators")[i] == 1))
 
 
 def label_encode_centered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications' categories as sorted codes, centred on each column's median code."""
-    categories = tables.read_applications(spark, data_dir).select(APPLICANT, *APPLICATION_CATEGORIES)
-    return CenteredLabelEncoder(columns=APPLICATION_CATEGORIES).fit(categories).transform(categories)
+    categories = tables.read_applications(spark, data_dir).select(
+        APPLICANT, *APPLICATION_CATEGORIES
+    )
+    return CenteredLabelEncoder(
+        columns=APPLICATION_CATEGORIES
+    ).fit(categories).transform(categories)
 
 
 def prepare_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:

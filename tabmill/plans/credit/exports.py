@@ -16,7 +16,10 @@ UNINFORMED_PROBABILITY = 0.5
 
 def union_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled and new applications in one table; the target of the new ones is null."""
-    both = {"train": read_applications(spark, data_dir), "test": read_new_applications(spark, data_dir)}
+    both = {
+        "train": read_applications(spark, data_dir),
+        "test": read_new_applications(spark, data_dir),
+    }
     return nan_to_null(stack_labelled(both, "dataset"))
 
 
@@ -34,7 +37,9 @@ def prediction_sink(
 ) -> DataFrame:
     """Write a baseline prediction file from an outside score, and return what was written."""
     path = Outputs(spark, output_dir, "prediction_sink").path("predictions")
-    scores = read_new_applications(spark, data_dir).selectExpr(f"ext_source_2 AS {TARGET}", APPLICANT)
+    scores = read_new_applications(spark, data_dir).selectExpr(
+        f"ext_source_2 AS {TARGET}", APPLICANT
+    )
     filled = resolve_missing(scores, "impute", [APPLICANT]).fillna(UNINFORMED_PROBABILITY, TARGET)
     write_csv(filled, path, single_file)
     return read_csv(spark, path)

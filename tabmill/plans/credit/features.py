@@ -42,7 +42,9 @@ class CreditHistory:
             partial(_encode_and_clean, credits, tables.CREDIT_PREFIXES, [APPLICANT, CREDIT]),
             partial(_encode_and_clean, balances, tables.BALANCE_PREFIXES, [CREDIT]),
         ]
-        (clean_credits, kinds), (clean_balances, statuses) = run_together(credits.sparkSession, steps)
+        (clean_credits, kinds), (clean_balances, statuses) = run_together(
+            credits.sparkSession, steps
+        )
         self.sums = materialize(
             roll_up(clean_credits.table, clean_balances.table.drop(MONTH), APPLICANT, CREDIT)
         )
@@ -84,7 +86,10 @@ def credit_feature_build(
         table, merged = applications[dataset], history.attach(applications[dataset])
         csv_tables.write_csv(merged, outputs.path(MERGED_TABLES[dataset]))
         rows = table.count()
-        return [Shape("loaded", rows, len(table.columns)), Shape("joined", rows, len(merged.columns))]
+        return [
+            Shape("loaded", rows, len(table.columns)),
+            Shape("joined", rows, len(merged.columns)),
+        ]
 
     joined = run_together(spark, [partial(write_merged, dataset) for dataset in applications])
     shapes = {f"application_{dataset}": steps for dataset, steps in zip(applications, joined)}
@@ -107,7 +112,9 @@ def credit_training_matrix(
 ) -> DataFrame:
     """Write the null-free numeric matrix of applications and history; return it in long form."""
     outputs = Outputs(spark, output_dir, "credit_training_matrix")
-    history = CreditHistory(tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir))
+    history = CreditHistory(
+        tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir)
+    )
     merged = materialize(history.attach(tables.read_applications(spark, data_dir)))
     matrix = training_matrix(merged, APPLICANT, TARGET)
     stored = outputs.write("training_matrix", matrix.table)

@@ -45,8 +45,11 @@ WITH train_numbers AS (
         coalesce(number, mean) AS number, coalesce(text, mode) AS text
     FROM test JOIN features USING (column_name) JOIN fills USING (column_name)
 ), coded AS (
-    SELECT *, if(is_text, place - median(place) OVER (PARTITION BY column_name), number) AS value
-    FROM (SELECT *, dense_rank() OVER (PARTITION BY column_name ORDER BY text) AS place FROM complete)
+    SELECT *,
+        if(text IS NULL, number, place - median(place) OVER (PARTITION BY column_name)) AS value
+    FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY column_name ORDER BY text) AS place FROM complete
+    )
 )
 SELECT sk_id_curr, column_name AS feature, if(is_text, coalesce(code, 0), number) AS value
 FROM filled

@@ -22,7 +22,9 @@ def balance_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every credit, the number of its monthly reports in each status, zeros included."""
     balances = tables.read_balances(spark, data_dir)
     statuses = find_categories(balances, [STATUS])[STATUS]
-    return category_counts(with_keys_present(balances, [MONTH]), CREDIT, STATUS, statuses, "reports")
+    return category_counts(
+        with_keys_present(balances, [MONTH]), CREDIT, STATUS, statuses, "reports"
+    )
 
 
 def merge_repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,9 @@ def merge_repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's totals over all raw credit reports; null means no credit history."""
-    totals = sum_by_key(tables.read_credits(spark, data_dir).drop(CREDIT), [APPLICANT], "credit_rows")
+    totals = sum_by_key(
+        tables.read_credits(spark, data_dir).drop(CREDIT), [APPLICANT], "credit_rows"
+    )
     applicants = tables.read_applications(spark, data_dir).select(APPLICANT, TARGET)
     return applicants.join(totals, APPLICANT, "left")
 
@@ -67,13 +71,17 @@ def rollup_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         [tables.read_applications(spark, data_dir), tables.read_new_applications(spark, data_dir)]
     )
     lower = join_coverage(balances, credits, CREDIT, ("balance_to_credit", "credit_to_balance"))
-    upper = join_coverage(credits, applicants, APPLICANT, ("credit_to_applicant", "applicant_to_credit"))
+    upper = join_coverage(
+        credits, applicants, APPLICANT, ("credit_to_applicant", "applicant_to_credit")
+    )
     return stack([lower, upper])
 
 
 def reports_per_applicant(balances: DataFrame, credits: DataFrame) -> DataFrame:
     """``reports`` per applicant and status; a report counts for each holder of its credit."""
-    per_credit = with_keys_present(balances, [CREDIT, MONTH, STATUS]).groupBy(CREDIT, STATUS).count()
+    per_credit = with_keys_present(
+        balances, [CREDIT, MONTH, STATUS]
+    ).groupBy(CREDIT, STATUS).count()
     holders = with_keys_present(credits, [APPLICANT]).select(APPLICANT, CREDIT).distinct()
     held = lookup_join(holders, per_credit, [CREDIT], "inner")
     return held.groupBy(APPLICANT, STATUS).agg(F.sum("count").alias("reports"))

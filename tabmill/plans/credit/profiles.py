@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tabmill.functions.columns import numeric_columns, text_columns
 from tabmill.operators import frequencies, profiling
 from tabmill.operators.reshaping import stack_labelled
-from tabmill.plans.credit.tables import APPLICANT, CREDIT, TARGET, read_applications, read_balances, read_credits
+from tabmill.plans.credit.tables import (
+    APPLICANT,
+    CREDIT,
+    TARGET,
+    read_applications,
+    read_balances,
+    read_credits,
+)
 from tabmill.runtime import run_together
 
 
@@ -20,7 +27,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, completeness and exact statistics of every column of the two history tables."""
-    history = {"bureau": read_credits(spark, data_dir), "bureau_balance": read_balances(spark, data_dir)}
+    history = {
+        "bureau": read_credits(spark, data_dir),
+        "bureau_balance": read_balances(spark, data_dir),
+    }
     profiles = run_together(spark, [partial(profiling.profile, df) for df in history.values()])
     return stack_labelled(dict(zip(history, profiles)), "table_name")
 

@@ -37,7 +37,9 @@ _RECIPE = ("base_id", "neighbour_id", "gap", "features")
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthetic.as_points(read_applications(spark, data_dir), APPLICANT, TARGET, NEIGHBOUR_FEATURES)
+    return synthetic.as_points(
+        read_applications(spark, data_dir), APPLICANT, TARGET, NEIGHBOUR_FEATURES
+    )
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,9 @@ def smote(spark: SparkSession, data_dir: str, output_dir: str | None = None) ->
 def smote_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic minority applicants over all dense numeric features, by approximate neighbours."""
     numeric = select_numeric(read_applications(spark, data_dir))
-    features = other_columns(SparseColumnDropper().fit(numeric).transform(numeric), [APPLICANT, TARGET])
+    features = other_columns(
+        SparseColumnDropper().fit(numeric).transform(numeric), [APPLICANT, TARGET]
+    )
     points = synthetic.as_points(numeric, APPLICANT, TARGET, features)
     added = synthetic.smote(points, SEED, slack=NEIGHBOUR_SLACK)
     return added.selectExpr("sample_no", _LABEL_AS_TARGET, *_RECIPE)
@@ -94,7 +98,9 @@ def adasyn(spark: SparkSession, data_dir: str, output_dir: str | None = None) ->
     """Add synthetic minority applicants, most of them where the majority crowds the minority."""
     points, outputs = _points(spark, data_dir), Outputs(spark, output_dir, "adasyn")
     added = _write_balanced(outputs, points, synthetic.adasyn(points, SEED))
-    return added.selectExpr("base_id", "copy_no", _LABEL_AS_TARGET, "majority_neighbours", *_RECIPE[1:])
+    return added.selectExpr(
+        "base_id", "copy_no", _LABEL_AS_TARGET, "majority_neighbours", *_RECIPE[1:]
+    )
 
 
 def smote_enn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +112,9 @@ def smote_enn(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         *_RECIPE,
         "kept",
     )
-    Outputs(spark, output_dir, "smote_enn").write("training_rows", marked.where("kept").drop("kept"))
+    Outputs(spark, output_dir, "smote_enn").write(
+        "training_rows", marked.where("kept").drop("kept")
+    )
     return marked
 
 
@@ -130,9 +138,13 @@ def rebalancing_comparison(
     }
 
     def judge(method: str) -> tuple:
-        rows = materialize(methods[method]().select("label", array_to_vector("features").alias("features")))
+        rows = materialize(
+            methods[method]().select("label", array_to_vector("features").alias("features"))
+        )
         positives, negatives = rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        weight = balancing_weight("label", positives, negatives) if method == "class_weight" else None
+        weight = (
+            balancing_weight("label", positives, negatives) if method == "class_weight" else None
+        )
         forest = fit_shallow_forest(rows, "label", settings, weight)
         area = roc_auc(forest.transform(holdout), "label", "probability").first().auc
         return method, sum(split.quotas.values()), positives, negatives, area

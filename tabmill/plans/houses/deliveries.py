@@ -58,7 +58,9 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_train_test_schema(read_house_lines(spark, data_dir))
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the lines into a typed table and a quarantine, and return a ledger per file.
 
     Run again with the same ``output_dir``, it resumes and takes up lines that have landed since.

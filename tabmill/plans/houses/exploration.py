@@ -34,10 +34,11 @@ def _price_summary(houses: DataFrame) -> DataFrame:
     inliers = houses.where(is_inlier(logged.zscore(log_target(PRICE)), prices.OUTLIER_LIMIT))
     markers = prices.price_markers(houses)
     decimals = [*markers, "skewness", "kurtosis", "z_min", "z_max", "log_z_min", "log_z_max"]
+    fields = ", ".join(f"{name} double" for name in decimals)
     return small_table(
         houses.sparkSession,
         [(raw.count, *markers.values(), *shape, *raw.z_range, *logged.z_range, inliers.count())],
-        f"row_count bigint, {', '.join(f'{name} double' for name in decimals)}, inlier_count bigint",
+        f"row_count bigint, {fields}, inlier_count bigint",
     )
 
 
@@ -47,7 +48,9 @@ def house_price_exploration(
     """Write the table behind every chart of prices and correlations; return a one-row summary."""
     outputs = Outputs(spark, output_dir, "house_price_exploration")
     charts = {job.__name__: partial(job, spark, data_dir) for job in CHART_TABLES}
-    written = outputs.write_all({"price_summary": partial(_price_summary, read_houses(spark, data_dir))} | charts)
+    written = outputs.write_all(
+        {"price_summary": partial(_price_summary, read_houses(spark, data_dir))} | charts
+    )
 
     matrix = written["pearson_matrix"]
     strong = outputs.write("top_correlated_pairs", rank_pairs(matrix, columns.STRONG_CORRELATION))

@@ -11,7 +11,8 @@ WITH points AS (
 ), histogram AS (
     SELECT *, low + bin * (high - low) / bins AS lower_edge,
         low + (bin + 1) * (high - low) / bins AS upper_edge, coalesce(hits, 0) AS row_count
-    FROM (SELECT *, unnest(range(bins))::INT AS bin FROM ranges) LEFT JOIN counts USING (series, bin)
+    FROM (SELECT *, unnest(range(bins))::INT AS bin FROM ranges)
+    LEFT JOIN counts USING (series, bin)
 )
 SELECT bin, lower_edge, upper_edge, row_count, row_count / sum(row_count) OVER () AS share,
     mean AS price_mean, (SELECT quantile_cont(x, 0.25) FROM points) AS price_q1,

@@ -47,7 +47,9 @@ def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
     houses = read_houses(spark, data_dir)
     named = houses.withColumnRenamed("neighborhood", "group_name").dropna(subset="group_name")
     test = partial(normality.shapiro_wilk, value=PRICE, key=HOUSE)
-    local, whole = run_together(spark, [partial(test, named, by=["group_name"]), partial(test, houses)])
+    local, whole = run_together(
+        spark, [partial(test, named, by=["group_name"]), partial(test, houses)]
+    )
     scopes = {"neighborhood": local, "table": whole.withColumn("group_name", F.lit("all"))}
     return stack_labelled(scopes, "scope")
 
@@ -55,7 +57,9 @@ def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted raw and log prices against normal quantiles, with the fitted lines."""
     prices = read_houses(spark, data_dir).withColumn("log_price", log_target(PRICE))
-    points = normality.qq_points(cells(prices, [PRICE, "log_price"], [HOUSE]), "value", HOUSE, ["slot"])
+    points = normality.qq_points(
+        cells(prices, [PRICE, "log_price"], [HOUSE]), "value", HOUSE, ["slot"]
+    )
     return name_slots(points, ["raw", "log"], "series")
 
 
@@ -64,7 +68,9 @@ def price_relative_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     houses = read_houses(spark, data_dir)
     markers = {name: F.lit(value).cast("double") for name, value in price_markers(houses).items()}
     share = F.try_divide("row_count", F.lit(houses.count()))
-    return distributions.histogram(houses, PRICE, PRICE_BINS).withColumns({"share": share} | markers)
+    return distributions.histogram(houses, PRICE, PRICE_BINS).withColumns(
+        {"share": share} | markers
+    )
 
 
 def price_zscore_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,9 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in (*QUARTILES, "whisker_low", "whisker_high")
     }
     measure = F.when(is_area, f"{LIVING_AREA}_m2").otherwise(F.col("column_name"))
-    return boxes.withColumns(metric | {"column_name": measure}).withColumnRenamed("column_name", "measure")
+    return boxes.withColumns(metric | {"column_name": measure}).withColumnRenamed(
+        "column_name", "measure"
+    )
 
 
 def price_area_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,19 +45,28 @@ def house_price_cross_validation(
     output_dir: str | None = None,
     settings: AdaBoostSettings = PRICE_MODEL,
 ) -> DataFrame:
-    """Predict each stretch of the forward-filled houses from the others, with R-squared per fold."""
+    """Predict each stretch of the forward-filled houses from the others, with its R-squared."""
     outputs = Outputs(spark, output_dir, "house_price_cross_validation")
     houses, filled = read_houses(spark, data_dir), materialize(forward_fill(spark, data_dir))
     folded = sampling.consecutive_folds(filled, HOUSE, FOLDS)
-    data = training_set(folded, HOUSE, PRICE, other_columns(filled, [HOUSE, PRICE]), "fold", FEATURE_BINS)
-    shapes = [Shape("loaded", data.rows(), len(houses.columns)), Shape("numeric", data.rows(), len(filled.columns))]
+    data = training_set(
+        folded, HOUSE, PRICE, other_columns(filled, [HOUSE, PRICE]), "fold", FEATURE_BINS
+    )
+    shapes = [
+        Shape("loaded", data.rows(), len(houses.columns)),
+        Shape("numeric", data.rows(), len(filled.columns)),
+    ]
     outputs.report("shapes", shape_table(spark, {"houses": shapes}))
     outputs.write("price_histogram", histogram(houses, PRICE, HISTOGRAM_BINS))
 
     models = fit_adaboost(data, settings, range(FOLDS))
-    unseen = stack(model.transform(sampling.fold_rows(folded, fold)[1]) for fold, model in enumerate(models))
+    unseen = stack(
+        model.transform(sampling.fold_rows(folded, fold)[1]) for fold, model in enumerate(models)
+    )
     predicted = outputs.write("predictions", unseen.select(HOUSE, "fold", PRICE, "prediction"))
-    scores = outputs.report("fold_scores", score_regression(predicted, PRICE, "prediction", ["fold"]))
+    scores = outputs.report(
+        "fold_scores", score_regression(predicted, PRICE, "prediction", ["fold"])
+    )
     return lookup_join(predicted, scores.selectExpr("fold", "r2 AS fold_r2"), ["fold"])
 
 
@@ -80,4 +89,6 @@ def adaboost_rounds(
         zip(numbers, model.average_losses, model.tree_weights),
         "round_no int, average_loss double, tree_weight double",
     )
-    return trace.join(scores.selectExpr("stage + 1 AS round_no", "r2 AS holdout_r2"), "round_no", "left")
+    return trace.join(
+        scores.selectExpr("stage + 1 AS round_no", "r2 AS holdout_r2"), "round_no", "left"
+    )

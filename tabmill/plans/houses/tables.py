@@ -33,7 +33,9 @@ def split_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the numeric and the text columns as two tables; return both sides as arrays."""
     houses = read_houses(spark, data_dir)
     numeric, text = reshaping.split_by_type(houses, HOUSE)
-    Outputs(spark, output_dir, "split_by_type").write_all({"numeric": lambda: numeric, "text": lambda: text})
+    Outputs(spark, output_dir, "split_by_type").write_all(
+        {"numeric": lambda: numeric, "text": lambda: text}
+    )
     return houses.selectExpr(
         HOUSE,
         f"array({', '.join(map(number_sql, numeric.columns[1:]))}) AS numeric_values",
@@ -48,7 +50,9 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def houses_by_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """All houses sorted by price per square metre, dearest first and unknown areas last."""
-    sized = read_houses(spark, data_dir).select(HOUSE, PRICE, square_metres(LIVING_AREA).alias("area_m2"))
+    sized = read_houses(spark, data_dir).select(
+        HOUSE, PRICE, square_metres(LIVING_AREA).alias("area_m2")
+    )
     priced = sized.withColumn("price_per_m2", F.try_divide(PRICE, "area_m2"))
     return selection.sort_values(priced, "price_per_m2", HOUSE, ascending=False)
 

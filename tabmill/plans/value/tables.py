@@ -38,7 +38,7 @@ def varying_features(customers: DataFrame) -> list[str]:
 def drop_constant_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write both tables without the features that are constant in training; return each decision."""
+    """Write both tables without the features constant in training; return each decision."""
     customers = read_customers(spark, data_dir)
     features = all_features(customers)
     constants = take_census(select_columns(customers, features), find_constants=True).constants
@@ -49,7 +49,9 @@ def drop_constant_columns(
             "value_test": lambda: dropper.transform(read_new_customers(spark, data_dir)),
         }
     )
-    decisions = [(c, True, float(constants[c])) if c in constants else (c, False, None) for c in features]
+    decisions = [
+        (c, True, float(constants[c])) if c in constants else (c, False, None) for c in features
+    ]
     return small_table(spark, decisions, "feature string, dropped boolean, constant_value double")
 
 
@@ -63,4 +65,6 @@ def feature_label_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "test": sparse_rows(new, features, [CUSTOMER]),
     }
     label, width = log_target(TARGET).alias("label"), F.lit(len(features)).alias("feature_count")
-    return stack_labelled(vectors, "dataset").select("dataset", CUSTOMER, label, width, "positions", "amounts")
+    return stack_labelled(vectors, "dataset").select(
+        "dataset", CUSTOMER, label, width, "positions", "amounts"
+    )

@@ -37,7 +37,9 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's defaults; without ``master`` spark-submit decides."""
-    builder = SparkSession.builder.appName("tabmill").config(map=SESSION_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("tabmill").config(
+        map=SESSION_DEFAULTS | (settings or {})
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

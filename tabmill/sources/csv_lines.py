@@ -143,7 +143,9 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 def line_ledger(outcomes: DataFrame, by: Sequence[str] = ("dataset", "file_name")) -> DataFrame:
     """How many lines there were, and how many of them had each ``outcome``."""
-    counts = [F.count_if(F.col("outcome") == o).alias(f"{o}_lines") for o in (SKIPPED, LOADED, REJECTED)]
+    counts = [
+        F.count_if(F.col("outcome") == o).alias(f"{o}_lines") for o in (SKIPPED, LOADED, REJECTED)
+    ]
     return outcomes.groupBy(*by).agg(F.count("*").alias("line_count"), *counts)
 
 

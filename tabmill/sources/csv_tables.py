@@ -64,7 +64,9 @@ def read_csv(
     from all values. If no field holds a line break, ``multiline=False`` lets Spark split large
     files among tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(
+        **_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False
+    )
     if is_finished(spark, path):
         stored = files.read_text(spark, f"{path}/{SCHEMA_FILE}")
         schema = schema or T.StructType.fromJson(json.loads(stored))

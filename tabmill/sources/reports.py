@@ -55,7 +55,9 @@ class Outputs:
         """Like :meth:`write`, for a short table that also belongs in the log."""
         stored = self.write(name, df)
         if log.isEnabledFor(logging.INFO):
-            log.info("%s\n%s", name, stored.limit(LOGGED_REPORT_ROWS).toPandas().to_string(index=False))
+            log.info(
+                "%s\n%s", name, stored.limit(LOGGED_REPORT_ROWS).toPandas().to_string(index=False)
+            )
         return stored
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

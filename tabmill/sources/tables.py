@@ -33,7 +33,9 @@ def read_table(
         table = spark.read.parquet(parquet)
     elif files.exists(spark, csv):
         parsed = read_csv(spark, csv)
-        table = Outputs(spark, None, "csv").write(name, parsed.toDF(*map(snake_case, parsed.columns)))
+        table = Outputs(spark, None, "csv").write(
+            name, parsed.toDF(*map(snake_case, parsed.columns))
+        )
     else:
         raise FileNotFoundError(f"found neither {parquet} nor {csv}")
     return require_columns(table, required, name)

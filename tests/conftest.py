@@ -31,7 +31,9 @@ AWKWARD_CATEGORIES = ["a.b`c", "A.B`C", " ", "${env:HOME}", "two\nlines", "it's
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

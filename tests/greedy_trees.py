@@ -3,16 +3,38 @@
 import numpy as np
 
 
-def grow(x, pull, weight, rows, depth=99, leaves=10**6, l1=0, l2=0, cap=np.inf, leaf_rows=1, leaf_weight=0, split_rows=2):
+def grow(
+    x,
+    pull,
+    weight,
+    rows,
+    depth=99,
+    leaves=10**6,
+    l1=0,
+    l2=0,
+    cap=np.inf,
+    leaf_rows=1,
+    leaf_weight=0,
+    split_rows=2,
+):
     """Best-first growth on ``rows``; returns every row's value and each feature's total gain."""
 
     def step(inside):
         total = pull[inside & rows].sum()
-        return np.clip(np.sign(total) * max(abs(total) - l1, 0) / (weight[inside & rows].sum() + l2), -cap, cap)
+        return np.clip(
+            np.sign(total) * max(abs(total) - l1, 0) / (weight[inside & rows].sum() + l2), -cap, cap
+        )
 
     def loss(inside):
         value, used = step(inside), inside & rows
-        return (weight[used].sum() + l2) * value**2 - 2 * pull[used].sum() * value + 2 * l1 * abs(value)
+        return (
+            (weight[used].sum() + l2)
+            * value**2 - 2
+            * pull[used].sum()
+            * value + 2
+            * l1
+            * abs(value)
+        )
 
     def best_split(inside, level):
         offers = [(1e-9, None, None)]
@@ -20,7 +42,10 @@ def grow(x, pull, weight, rows, depth=99, leaves=10**6, l1=0, l2=0, cap=np.inf,
             for feature, values in enumerate(x.T):
                 for cut in np.unique(values[inside & rows])[:-1]:
                     halves = inside & (values <= cut), inside & (values > cut)
-                    if all((h & rows).sum() >= leaf_rows and weight[h & rows].sum() >= leaf_weight for h in halves):
+                    if all(
+                        (h & rows).sum() >= leaf_rows and weight[h & rows].sum() >= leaf_weight
+                        for h in halves
+                    ):
                         offers.append((loss(inside) - sum(map(loss, halves)), feature, halves))
         return *max(offers, key=lambda offer: offer[0]), inside, level
 
@@ -36,14 +61,20 @@ def grow(x, pull, weight, rows, depth=99, leaves=10**6, l1=0, l2=0, cap=np.inf,
 
 
 def planted_data(rows=600, seed=10):
-    """Few distinct values per feature, so that binning loses nothing; only three features matter."""
+    """Few distinct values per feature, so binning loses nothing; only three features matter."""
     random = np.random.default_rng(seed)
     x = random.integers(-3, 5, size=(rows, 5)).astype(float)
     x[:, 2] *= random.random(rows) < 0.5
     amount = 2 * x[:, 0] + x[:, 1] * (x[:, 2] > 0) + random.normal(size=rows)
     columns = {f"x{i}": values for i, values in enumerate(x.T)}
     event = (amount + 3 * random.normal(size=rows) > 5).astype(int)
-    return x, {"id": np.arange(rows), "fold": np.arange(rows) % 3, "amount": amount, "event": event, **columns}
+    return x, {
+        "id": np.arange(rows),
+        "fold": np.arange(rows) % 3,
+        "amount": amount,
+        "event": event,
+        **columns,
+    }
 
 
 FEATURES = [f"x{i}" for i in range(5)]

@@ -36,7 +36,14 @@ def test_logistic_boosting_equals_the_plain_algorithm(events, monkeypatch, shuff
         monkeypatch.setattr(shards, "BYTES_PER_REDUCER", 1000)
         monkeypatch.setattr(boosting, "PASSES_BETWEEN_CHECKPOINTS", 5)
     penalised = BoostingSettings(
-        trees=3, max_depth=3, learning_rate=0.5, positive_weight=4, l1_penalty=2, leaf_step_cap=1.5, min_leaf_weight=6, overlap=False
+        trees=3,
+        max_depth=3,
+        learning_rate=0.5,
+        positive_weight=4,
+        l1_penalty=2,
+        leaf_step_cap=1.5,
+        min_leaf_weight=6,
+        overlap=False,
     )
     plain = replace(penalised, max_depth=2, l1_penalty=0, leaf_step_cap=None, min_leaf_weight=1)
     rules = [dict(depth=3, l1=2, cap=1.5, leaf_weight=6), dict(depth=2, leaf_weight=1)]
@@ -45,16 +52,24 @@ def test_logistic_boosting_equals_the_plain_algorithm(events, monkeypatch, shuff
         score, weight = np.full(len(X), model.base_score), np.where(label, 4, 1)
         for _ in range(3):
             p = 1 / (1 + np.exp(-score))
-            score += 0.5 * grow(X, weight * (label - p), weight * p * (1 - p), LEARNING, l2=1, **limits)[0]
-        np.testing.assert_allclose(predict(model, events)[LEARNING], 1 / (1 + np.exp(-score[LEARNING])), rtol=1e-6)
+            score += 0.5 * grow(
+                X, weight * (label - p), weight * p * (1 - p), LEARNING, l2=1, **limits
+            )[0]
+        np.testing.assert_allclose(
+            predict(model, events)[LEARNING], 1 / (1 + np.exp(-score[LEARNING])), rtol=1e-6
+        )
 
 
 def test_leaf_limited_trees_equal_best_first_growth(spark, amounts):
-    settings = BoostingSettings(SQUARED, 2, 0.5, max_depth=None, max_leaves=9, min_leaf_rows=15, l2_penalty=0, overlap=False)
+    settings = BoostingSettings(
+        SQUARED, 2, 0.5, max_depth=None, max_leaves=9, min_leaf_rows=15, l2_penalty=0, overlap=False
+    )
     model = fit_booster(amounts, settings, held_out=0)
     score, gains = np.full(len(X), COLUMNS["amount"][LEARNING].mean()), 0
     for _ in range(2):
-        step, gained = grow(X, COLUMNS["amount"] - score, np.ones(len(X)), LEARNING, leaves=9, leaf_rows=15)
+        step, gained = grow(
+            X, COLUMNS["amount"] - score, np.ones(len(X)), LEARNING, leaves=9, leaf_rows=15
+        )
         score, gains = score + step / 2, gains + gained
     np.testing.assert_allclose(predict(model, amounts)[LEARNING], score[LEARNING], atol=1e-6)
     np.testing.assert_allclose(list(gain_shares(model).values()), gains / gains.sum(), atol=1e-5)
@@ -62,14 +77,22 @@ def test_leaf_limited_trees_equal_best_first_growth(spark, amounts):
 
 
 def test_overlapping_trees_are_as_accurate_as_trees_grown_in_turn(amounts):
-    settings = BoostingSettings(SQUARED, trees=25, max_depth=2, row_share=0.7, feature_share=0.8, patience=25)
-    overlapping, in_turn = fit_boosters(amounts, [Trial(settings, 0), Trial(replace(settings, overlap=False), 0)])
+    settings = BoostingSettings(
+        SQUARED, trees=25, max_depth=2, row_share=0.7, feature_share=0.8, patience=25
+    )
+    overlapping, in_turn = fit_boosters(
+        amounts, [Trial(settings, 0), Trial(replace(settings, overlap=False), 0)]
+    )
     assert min(in_turn.held_out_loss) < 0.2 * COLUMNS["amount"].var()
-    assert min(overlapping.held_out_loss) - min(in_turn.held_out_loss) < 0.02 * COLUMNS["amount"].var()
+    assert (
+        min(overlapping.held_out_loss) - min(in_turn.held_out_loss) < 0.02 * COLUMNS["amount"].var()
+    )
 
 
 def test_early_stopping_keeps_the_best_tree_count(spark, amounts, tmp_path):
-    model = fit_booster(amounts, BoostingSettings(SQUARED, 200, 0.7, max_depth=5, patience=4), held_out=0)
+    model = fit_booster(
+        amounts, BoostingSettings(SQUARED, 200, 0.7, max_depth=5, patience=4), held_out=0
+    )
     losses = model.held_out_loss
     assert len(losses) == model.tree_count + 4 and np.argmin(losses) == model.tree_count - 1
     model.save(spark, str(tmp_path / "model"))
@@ -77,12 +100,16 @@ def test_early_stopping_keeps_the_best_tree_count(spark, amounts, tmp_path):
     assert np.mean(errors[~LEARNING] ** 2) == pytest.approx(min(losses))
 
 
-def test_a_model_is_the_same_alone_in_a_group_and_without_held_out_labels(frame, events, monkeypatch):
+def test_a_model_is_the_same_alone_in_a_group_and_without_held_out_labels(
+    frame, events, monkeypatch
+):
     monkeypatch.setattr(boosting, "MODELS_PER_GROUP", 2)
     short = BoostingSettings(trees=4, max_depth=2, row_share=0.6)
     others = [Trial(replace(short, trees=7), 0), Trial(short, 1), Trial(replace(short, seed=1), 0)]
     grouped, _, _, reseeded = fit_boosters(events, [Trial(short, 0), *others])
-    flipped = frame(**COLUMNS | {"event": np.where(LEARNING, COLUMNS["event"], 1 - COLUMNS["event"])})
+    flipped = frame(
+        **COLUMNS | {"event": np.where(LEARNING, COLUMNS["event"], 1 - COLUMNS["event"])}
+    )
     alone = fit_booster(training_set(flipped, "id", "event", FEATURES, "fold"), short, 0)
     assert grouped.tree_count == 4
     np.testing.assert_allclose(predict(grouped, events)[LEARNING], predict(alone, events)[LEARNING])
@@ -103,7 +130,9 @@ def test_importances_are_rounded_before_they_are_ranked_and_selected(spark):
 
 def test_adaboost_equals_the_plain_algorithm(spark, amounts, tmp_path, monkeypatch):
     monkeypatch.setattr("tabmill.models.adaboost.TREES_BETWEEN_CHECKPOINTS", 2)
-    model, _ = fit_adaboost(amounts, AdaBoostSettings(trees=5, max_depth=2, learning_rate=2), [0, 1])
+    model, _ = fit_adaboost(
+        amounts, AdaBoostSettings(trees=5, max_depth=2, learning_rate=2), [0, 1]
+    )
     label, weight, votes, losses = COLUMNS["amount"], 1.0 * LEARNING, [], []
     for _ in range(5):
         vote = grow(X, weight * label, weight, LEARNING, depth=2)[0]
@@ -116,7 +145,9 @@ def test_adaboost_equals_the_plain_algorithm(spark, amounts, tmp_path, monkeypat
     says = 2 * np.log(1 / np.array(losses) - 1)
     assert model.average_losses == pytest.approx(losses, rel=1e-4) and len(losses) > 2
     assert model.tree_weights == pytest.approx(says, rel=1e-3)
-    medians = [min(v for v in row if says[row <= v].sum() >= says.sum() / 2) for row in np.transpose(votes)]
+    medians = [
+        min(v for v in row if says[row <= v].sum() >= says.sum() / 2) for row in np.transpose(votes)
+    ]
     model.save(spark, str(tmp_path / "model"))
     found = predict(AdaBoostModel.load(spark, str(tmp_path / "model")), amounts)
     np.testing.assert_allclose(found[LEARNING], np.array(medians)[LEARNING], atol=1e-3)

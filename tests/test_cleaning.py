@@ -51,13 +51,19 @@ def test_census_of_a_wide_table(frame):
 
 
 def test_row_filters_treat_nan_as_missing_and_empty_text_as_a_value(table):
-    df = table("id int, x double, y double, t string", [(1, 0.0, 0.0, ""), (2, NAN, 1.0, None), (3, NAN, None, None)])
+    df = table(
+        "id int, x double, y double, t string",
+        [(1, 0.0, 0.0, ""), (2, NAN, 1.0, None), (3, NAN, None, None)],
+    )
     assert rows_of(drop_incomplete_rows(df).select("id")) == [(1,)]
     assert rows_of(drop_sparse_rows(df).select("id")) == [(1,), (2,)]
 
 
 def test_means_are_not_rounded_and_ties_go_to_the_smallest_text(table):
-    df = table("id int, n int, t string, empty int", [(1, 1, "b", None), (2, 2, "a", None), (3, None, None, None)])
+    df = table(
+        "id int, n int, t string, empty int",
+        [(1, 1, "b", None), (2, 2, "a", None), (3, None, None, None)],
+    )
     filled = MeanModeImputer(protected=["id"]).fit(df).transform(df)
     assert rows_of(filled)[-1] == (3, 1.5, "a", None)
     assert rows_of(impute_constant(df))[-1] == (3, -1, "-1", -1)
@@ -66,7 +72,12 @@ def test_means_are_not_rounded_and_ties_go_to_the_smallest_text(table):
 def test_one_class_never_fills_another(table):
     rows = [(1, 0, 10.0, "x"), (2, 0, NAN, None), (3, 1, None, "y"), (4, 1, None, None)]
     filled = impute_by_class(table("id int, y int, v double, t string", rows), "y", ["id"])
-    assert rows_of(filled) == [(1, 0, 10.0, "x"), (2, 0, 10.0, "x"), (3, 1, None, "y"), (4, 1, None, "y")]
+    assert rows_of(filled) == [
+        (1, 0, 10.0, "x"),
+        (2, 0, 10.0, "x"),
+        (3, 1, None, "y"),
+        (4, 1, None, "y"),
+    ]
 
 
 def test_clean_table_puts_coded_columns_last(table):

@@ -27,7 +27,9 @@ def data():
 
 def _assert_matrix(rows, expected):
     for a, b, *_, r in rows:
-        assert (np.nan if r is None else r) == pytest.approx(expected[a][b], abs=1e-8, nan_ok=True), (a, b)
+        assert (np.nan if r is None else r) == pytest.approx(
+            expected[a][b], abs=1e-8, nan_ok=True
+        ), (a, b)
 
 
 @pytest.mark.parametrize("tile", [1024, 3])
@@ -42,8 +44,14 @@ def test_pearson_uses_each_pairs_complete_rows(frame, data, monkeypatch, tile):
 def test_perfect_and_equal_correlations_are_all_listed(frame):
     df = frame(a=[1, 2, 2, 4, 5], b=[2, 4, 4, 8, 10], c=[5, 3, 4, 1, 2], k=[1] * 5)
     ranked = correlation.rank_pairs(correlation.pearson_matrix(df, df.columns)).collect()
-    assert [(row.col_a + row.col_b, row.position) for row in ranked] == [("ab", 0), ("ac", 1), ("bc", 2)]
-    assert [row[:2] for row in correlation.redundant_columns(df, df.columns).collect()] == [("b", ["a"])]
+    assert [(row.col_a + row.col_b, row.position) for row in ranked] == [
+        ("ab", 0),
+        ("ac", 1),
+        ("bc", 2),
+    ]
+    assert [
+        row[:2] for row in correlation.redundant_columns(df, df.columns).collect()
+    ] == [("b", ["a"])]
 
 
 def test_spearman_screen_ranks_zeros_as_ties(frame, data):
@@ -61,10 +69,18 @@ def test_spearman_matrix_ranks_each_pairs_complete_rows(frame, data):
 
 
 def test_principal_components_diagonalise_the_covariance(frame):
-    values = np.random.default_rng(5).normal(size=(300, 3)) @ [[1e5, 3, 0], [0, 20, 1], [0, 0, 0.1]] + 1e6
+    values = np.random.default_rng(5).normal(size=(300, 3)) @ [
+        [1e5, 3, 0],
+        [0, 20, 1],
+        [0, 0, 0.1],
+    ] + 1e6
     df = frame(id=np.arange(300), **dict(zip(["x.1", "y", "z"], values.T)))
     found = principal_components(df, "id", df.columns[1:]).toPandas()
     variances, axes = np.linalg.eigh(np.cov(values.T))
     scores = found.pivot(index="id", columns="component", values="score").to_numpy()
-    np.testing.assert_allclose(found.groupby("component")["variance"].max(), variances[::-1], rtol=1e-3)
-    np.testing.assert_allclose(abs(scores), abs((values - values.mean(0)) @ axes[:, ::-1]), atol=1e-3)
+    np.testing.assert_allclose(
+        found.groupby("component")["variance"].max(), variances[::-1], rtol=1e-3
+    )
+    np.testing.assert_allclose(
+        abs(scores), abs((values - values.mean(0)) @ axes[:, ::-1]), atol=1e-3
+    )

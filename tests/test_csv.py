@@ -8,7 +8,9 @@ from tabmill.sources.csv_tables import load_train_test, read_csv, write_csv
 from tabmill.sources.tables import read_table
 from tests.tables import rows_of
 
-LAYOUT = csv_lines.CsvLayout({"n": "bigint", "x": "double", "t": "string"}, {"train": ["n", "x", "t"], "test": ["n", "t"]})
+LAYOUT = csv_lines.CsvLayout(
+    {"n": "bigint", "x": "double", "t": "string"}, {"train": ["n", "x", "t"], "test": ["n", "t"]}
+)
 LINES = "line_id bigint, dataset string, file_name string, line_no int, line string"
 
 # Made up for the test: deliberately awkward and corrupted lines, with what must become of them.
@@ -37,21 +39,29 @@ BAD = {
 
 
 def _lines(table, **files):
-    rows = [(name, f"{name}.csv", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    rows = [
+        (name, f"{name}.csv", i + 1, line)
+        for name, lines in files.items()
+        for i, line in enumerate(lines)
+    ]
     return table(LINES, [(i, *row) for i, row in enumerate(rows)])
 
 
 def test_each_line_is_skipped_loaded_or_rejected(table):
     lines = _lines(table, train=["n,x,t", "", *GOOD, *BAD], test=['"n",t', "3,z"])
     classified = csv_lines.classify_lines(lines, LAYOUT)
-    assert [row[2:] for row in rows_of(csv_lines.loaded_rows(classified))] == [*GOOD.values(), (3, None, "z")]
+    assert [
+        row[2:] for row in rows_of(csv_lines.loaded_rows(classified))
+    ] == [*GOOD.values(), (3, None, "z")]
     rejected = csv_lines.rejected_lines(classified).collect()
     assert {row.line: (row.reason, row.bad_column) for row in rejected} == BAD
 
 
 def test_a_wrong_header_fails_the_load(table):
     with pytest.raises(Exception, match="unexpected header in train.csv"):
-        csv_lines.loaded_rows(csv_lines.classify_lines(_lines(table, train=["x,n,t"]), LAYOUT)).collect()
+        csv_lines.loaded_rows(
+            csv_lines.classify_lines(_lines(table, train=["x,n,t"]), LAYOUT)
+        ).collect()
 
 
 def test_types_are_inferred_from_all_values_and_widened(table):
@@ -70,23 +80,45 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 4000)
     lines = csv_lines.read_lines(small_splits, str(tmp_path), ["train", "test"])
-    assert rows_of(lines.select("line_no", "dataset", "line")) == [(i, "train", str(i)) for i in range(1, 3001)]
+    assert rows_of(lines.select("line_no", "dataset", "line")) == [
+        (i, "train", str(i)) for i in range(1, 3001)
+    ]
 
 
 def test_the_house_loader_takes_a_folder_of_files(spark, tmp_path):
     for dataset, price in (("train", ",9"), ("test", "")):
         header = ",".join(deliveries.LAYOUT.headers[dataset])
-        (tmp_path / f"{dataset}.csv").write_text(f"{header}\n1,É,NA,2,1.0,3,a,b,c{price}\ncut,short\n", "utf-8")
+        (tmp_path / f"{dataset}.csv").write_text(
+            f"{header}\n1,É,NA,2,1.0,3,a,b,c{price}\ncut,short\n", "utf-8"
+        )
     loaded = deliveries.csv_load_train_test(spark, str(tmp_path), str(tmp_path / "out"))
-    assert rows_of(loaded.select("dataset", "neighborhood", "sale_price")) == [("test", "É", None), ("train", "É", 9)]
+    assert rows_of(loaded.select("dataset", "neighborhood", "sale_price")) == [
+        ("test", "É", None),
+        ("train", "É", 9),
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/line_counts"))[0] == ("test", 3, 1, 1, 1)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_tables_come_back_from_csv_unchanged(spark, table, tmp_path, single_file):
-    texts = [" a ", 'q"q', '"', "back\\", '\\"', "a,b\nc\n", "cr\r\nlf\r", "#hash", "\t", "🏠" * 30_000, None]
+    texts = [
+        " a ",
+        'q"q',
+        '"',
+        "back\\",
+        '\\"',
+        "a,b\nc\n",
+        "cr\r\nlf\r",
+        "#hash",
+        "\t",
+        "🏠" * 30_000,
+        None,
+    ]
     moment = datetime.datetime(2024, 2, 29, 1, 2, 3, 456789)
-    rows = [(text, 2**63 - 1 - i, (0.1 + 0.2) * 10.0 ** (30 * i), moment) for i, text in enumerate(texts)]
+    rows = [
+        (text, 2**63 - 1 - i, (0.1 + 0.2) * 10.0 ** (30 * i), moment)
+        for i, text in enumerate(texts)
+    ]
     df = table("`t, x ` string, n bigint, `a.b` double, at timestamp_ntz", rows)
     path = str(tmp_path / "table")
     write_csv(df.union(df), path)
@@ -113,7 +145,10 @@ def test_foreign_files_get_inferred_common_types(spark, tmp_path):
     train, test = load_train_test(spark, str(tmp_path))
     assert train.dtypes == [*test.dtypes, ("Note", "string")]
     assert rows_of(train) == [(1, 5.0, "a\nb"), (2, None, "7")]
-    assert read_table(spark, str(tmp_path), "test").dtypes == [("id", "bigint"), ("sale_price", "double")]
+    assert read_table(spark, str(tmp_path), "test").dtypes == [
+        ("id", "bigint"),
+        ("sale_price", "double"),
+    ]
     with pytest.raises(ValueError, match="test lacks the required column.*target"):
         read_table(spark, str(tmp_path), "test", ["id", "target"])
     with pytest.raises(FileNotFoundError):

@@ -33,7 +33,10 @@ def test_the_last_bin_is_closed_and_a_constant_is_widened(frame):
 
 def test_box_stats(table):
     df = table("x int, empty int", [(x, None) for x in FIVE])
-    assert rows_of(box_stats(df, df.columns)) == [("empty", 0, *[None] * 5, 0, 0), ("x", 5, 2, 3, 4, 1, 4, 0, 1)]
+    assert rows_of(box_stats(df, df.columns)) == [
+        ("empty", 0, *[None] * 5, 0, 0),
+        ("x", 5, 2, 3, 4, 1, 4, 0, 1),
+    ]
 
 
 def test_qq_points(frame):
@@ -49,8 +52,12 @@ def test_qq_points(frame):
 def _shapiro_by_definition(values):
     x, n = np.sort(values), len(values)
     m = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
-    last = m[-1] / np.linalg.norm(m) + np.polyval([-2.706056, 4.434685, -2.07119, -0.147981, 0.221157, 0], n**-0.5)
-    next_to_last = m[-2] / np.linalg.norm(m) + np.polyval([-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], n**-0.5)
+    last = m[-1] / np.linalg.norm(m) + np.polyval(
+        [-2.706056, 4.434685, -2.07119, -0.147981, 0.221157, 0], n**-0.5
+    )
+    next_to_last = m[-2] / np.linalg.norm(m) + np.polyval(
+        [-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], n**-0.5
+    )
     weights = m / math.sqrt((m[2:-2] @ m[2:-2]) / (1 - 2 * last**2 - 2 * next_to_last**2))
     weights[[0, 1, -2, -1]] = -last, -next_to_last, next_to_last, last
     w = (weights @ x) ** 2 / (n * x.var())
@@ -70,7 +77,9 @@ def test_shapiro_wilk_per_group(frame):
         "large": random.normal(size=5001),
     }
     untestable = {"one": [1.0], "five": FIVE, "fixed": [0.1] * 20}
-    names, values = zip(*[(name, float(x)) for name, xs in (groups | untestable).items() for x in xs])
+    names, values = zip(
+        *[(name, float(x)) for name, xs in (groups | untestable).items() for x in xs]
+    )
     df = frame(id=np.arange(len(names)), g=names, x=values)
     found = {name: tuple(rest) for name, *rest in shapiro_wilk(df, "x", "id", ["g"]).collect()}
     for name, xs in groups.items():
@@ -85,7 +94,9 @@ def _clouds():
     x = random.lognormal(size=1500)
     noise = random.normal(size=1500)
     yield pytest.param(x, 1e9 + x + noise, id="skewed")
-    yield pytest.param(np.where(noise < 0, 1.0, x), np.maximum(noise, 0), id="half the points equal")
+    yield pytest.param(
+        np.where(noise < 0, 1.0, x), np.maximum(noise, 0), id="half the points equal"
+    )
     yield pytest.param(x, -x + noise / 100, id="nearly a line")
     yield pytest.param(np.append(x, [-3e3, 9e3]), np.append(noise, [4e3, 5e3]), id="far outliers")
     yield pytest.param(x[:3], noise[:3], id="three points")
@@ -93,13 +104,18 @@ def _clouds():
 
 @pytest.mark.parametrize("x, y", list(_clouds()))
 def test_density_is_within_one_percent_of_the_peak(frame, x, y):
-    grid = density_grid(frame(x=np.append(x, 5), y=np.append(y, np.nan)), "x", "y", nodes=50).toPandas()
+    grid = density_grid(
+        frame(x=np.append(x, 5), y=np.append(y, np.nan)), "x", "y", nodes=50
+    ).toPandas()
     points = np.column_stack([x, y])
     kernel = np.cov(points.T) * len(x) ** (-1 / 3)
     gaps = grid[["x", "y"]].to_numpy()[:, None] - points
     exponents = (gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2) / 2
     truth = np.exp(-exponents).mean(axis=1) / (2 * np.pi * np.sqrt(np.linalg.det(kernel)))
-    assert len(grid) == 2500 and (grid["x"].min(), grid["x"].max()) == pytest.approx((x.min(), x.max()))
+    assert (
+        len(grid) == 2500
+        and (grid["x"].min(), grid["x"].max()) == pytest.approx((x.min(), x.max()))
+    )
     assert abs(grid["density"] - truth).max() <= 0.01 * truth.max()
 
 

@@ -32,8 +32,18 @@ def test_centered_codes_survive_saving_whether_inline_or_in_a_table(table, tmp_p
 
 
 def test_scoring_rows_get_the_training_fills_and_codes(table):
-    rows = [(1, 0, "a", 1, 9), (2, 1, "b", 2, 9), (3, 0, "c", 6, 9), (4, 0, "c", 3, 9), (5, 1, "z", None, 8)]
+    rows = [
+        (1, 0, "a", 1, 9),
+        (2, 1, "b", 2, 9),
+        (3, 0, "c", 6, 9),
+        (4, 0, "c", 3, 9),
+        (5, 1, "z", None, 8),
+    ]
     matrix = training_matrix(table("id int, y int, kind string, n int, fixed int", rows), "id", "y")
     assert matrix.features == ["n", "kind"]
     new = table("id int, n int, kind string", [(1, None, "a"), (2, 50, None), (3, 1, "z")])
-    assert rows_of(matrix.scoring_preparation().transform(new)) == [(1, 3.0, -1.5), (2, 50.0, 0.5), (3, 1.0, 0.0)]
+    assert rows_of(matrix.scoring_preparation().transform(new)) == [
+        (1, 3.0, -1.5),
+        (2, 50.0, 0.5),
+        (3, 1.0, 0.0),
+    ]

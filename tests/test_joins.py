@@ -30,7 +30,9 @@ def test_a_hot_key_is_answered_in_bounded_slices(spark, facts):
         return pa.table({"work": [len(work)], "shared": [len(shared)]})
 
     work, shared = facts.where("k = 7"), spark.range(3).selectExpr("7 AS k")
-    sizes = apply_in_slices(work, shared, "k", F.xxhash64("id"), 250, count_rows, "work long, shared long")
+    sizes = apply_in_slices(
+        work, shared, "k", F.xxhash64("id"), 250, count_rows, "work long, shared long"
+    )
     sizes = sizes.toPandas()
     assert sizes["work"].sum() == 2000 and sizes["work"].max() < 350
     assert set(sizes["shared"]) == {3}
@@ -42,6 +44,13 @@ def test_sums_drop_null_keys_and_are_never_null(table):
 
 
 def test_roll_up_counts_grandchildren_once_per_entity(table):
-    children = table("entity int, child int, amount int", [(1, 10, 5), (1, 10, 5), (1, 11, 7), (2, 20, 3), (4, 10, 1)])
+    children = table(
+        "entity int, child int, amount int",
+        [(1, 10, 5), (1, 10, 5), (1, 11, 7), (2, 20, 3), (4, 10, 1)],
+    )
     grandchildren = table("child int, reports int", [(10, 1), (10, 1), (11, 1), (99, 1), (None, 1)])
-    assert rows_of(roll_up(children, grandchildren, "entity", "child")) == [(1, 17, 3), (2, 3, 0), (4, 1, 2)]
+    assert rows_of(roll_up(children, grandchildren, "entity", "child")) == [
+        (1, 17, 3),
+        (2, 3, 0),
+        (4, 1, 2),
+    ]

@@ -12,7 +12,11 @@ def scored(frame):
 
 
 def test_tied_scores_enter_together_and_count_half(scored):
-    assert [row[:3] for row in rows_of(roc_curve(scored, "y", "score"))][:3] == [(0.1, 3, 3), (0.4, 3, 2), (0.6, 2, 1)]
+    assert [row[:3] for row in rows_of(roc_curve(scored, "y", "score"))][:3] == [
+        (0.1, 3, 3),
+        (0.4, 3, 2),
+        (0.6, 2, 1),
+    ]
     assert roc_auc(scored, "y", "score").first() == pytest.approx((3, 3, 7.5 / 9))
     assert roc_auc(scored.where("y = 1"), "y", "score").first() == (3, 0, None)
 

@@ -11,7 +11,9 @@ from tabmill.plans.houses import regression as houses
 from tabmill.plans.value import regression as value
 from tests.tables import read_pandas, sample_dir
 
-SHORT_VALUE_MODEL = replace(value.VALUE_MODEL, trees=20, learning_rate=0.15, max_leaves=8, patience=5)
+SHORT_VALUE_MODEL = replace(
+    value.VALUE_MODEL, trees=20, learning_rate=0.15, max_leaves=8, patience=5
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,17 +33,25 @@ def read_written_csv(folder, **options):
 
 def test_default_prediction_scores_everyone_and_reuses_the_merged_tables(spark, data_dir, tmp_path):
     settings = replace(default_risk.DEFAULT_MODEL, trees=20)
-    scores = default_risk.credit_default_prediction(spark, data_dir, str(tmp_path), settings).toPandas()
+    scores = default_risk.credit_default_prediction(
+        spark, data_dir, str(tmp_path), settings
+    ).toPandas()
     train, new = (scores[scores["dataset"] == name] for name in ("train", "test"))
     assert (train["split"] == "holdout").sum() == -(-len(train) // 5) and holdout_auc(train) > 0.65
-    assert scores["probability"].between(0, 1).all() and new[["target", "split"]].isna().all(axis=None)
+    assert (
+        scores["probability"].between(0, 1).all() and new[["target", "split"]].isna().all(axis=None)
+    )
     written = read_written_csv(tmp_path / "predictions")
     assert list(written) == ["target", "sk_id_curr"]
-    assert sorted(written["sk_id_curr"]) == sorted(read_pandas(data_dir, "application_test")["sk_id_curr"])
+    assert sorted(written["sk_id_curr"]) == sorted(
+        read_pandas(data_dir, "application_test")["sk_id_curr"]
+    )
     reported = pd.read_parquet(tmp_path / "roc_auc").set_index("split")["auc"]
     assert reported["holdout"] == pytest.approx(holdout_auc(train))
 
-    restarted = default_risk.credit_default_prediction(spark, "no/such/input", str(tmp_path), replace(settings, trees=1))
+    restarted = default_risk.credit_default_prediction(
+        spark, "no/such/input", str(tmp_path), replace(settings, trees=1)
+    )
     assert restarted.count() == len(scores)
 
 
@@ -68,12 +78,18 @@ def test_the_outside_scores_are_selected(spark, data_dir, tmp_path):
 
 def test_rebalancing_leaves_the_holdout_alone(spark, data_dir):
     settings = replace(classifiers.SHALLOW_FOREST, trees=20)
-    methods = rebalancing.rebalancing_comparison(spark, data_dir, settings).toPandas().set_index("method")
+    methods = rebalancing.rebalancing_comparison(
+        spark, data_dir, settings
+    ).toPandas().set_index("method")
     sizes = methods[["fit_positives", "fit_negatives"]].T.to_dict("list")
     fewer, more = sizes["none"]
     assert sizes["class_weight"] == [fewer, more] and sizes["undersample"] == [fewer, fewer]
     assert sizes["oversample"] == sizes["smote"] == [more, more]
-    assert len(methods) == 7 and methods["holdout_rows"].nunique() == 1 and methods["holdout_auc"].min() > 0.6
+    assert (
+        len(methods) == 7
+        and methods["holdout_rows"].nunique() == 1
+        and methods["holdout_auc"].min() > 0.6
+    )
 
 
 def test_streamed_scores_equal_batch_scores_after_a_restart(spark, odd_dir, tmp_path):
@@ -81,17 +97,31 @@ def test_streamed_scores_equal_batch_scores_after_a_restart(spark, odd_dir, tmp_
     first = arrivals.stream_default_scoring(spark, odd_dir, str(tmp_path), settings).toPandas()
     for confirmation in (tmp_path / "checkpoint" / "commits").glob("*2*"):
         confirmation.unlink()
-    for scores in (first, arrivals.stream_default_scoring(spark, odd_dir, str(tmp_path)).toPandas()):
-        assert sorted(scores["sk_id_curr"]) == sorted(read_pandas(odd_dir, "application_test")["sk_id_curr"])
-        assert scores["probability"].equals(scores["batch_probability"]) and scores["probability"].nunique() > 1
+    for scores in (
+        first,
+        arrivals.stream_default_scoring(spark, odd_dir, str(tmp_path)).toPandas(),
+    ):
+        assert sorted(scores["sk_id_curr"]) == sorted(
+            read_pandas(odd_dir, "application_test")["sk_id_curr"]
+        )
+        assert (
+            scores["probability"].equals(scores["batch_probability"])
+            and scores["probability"].nunique() > 1
+        )
 
 
 def test_house_prices_are_predicted_from_other_folds(spark, data_dir):
-    rows = houses.house_price_cross_validation(spark, data_dir, settings=replace(houses.PRICE_MODEL, trees=4))
+    rows = houses.house_price_cross_validation(
+        spark, data_dir, settings=replace(houses.PRICE_MODEL, trees=4)
+    )
     rows = rows.toPandas().sort_values("id")
-    assert rows["fold"].is_monotonic_increasing and len(rows) == len(read_pandas(data_dir, "houses"))
+    assert (
+        rows["fold"].is_monotonic_increasing and len(rows) == len(read_pandas(data_dir, "houses"))
+    )
     for _, fold in rows.groupby("fold"):
-        r2 = 1 - np.mean((fold["prediction"] - fold["sale_price"]) ** 2) / fold["sale_price"].var(ddof=0)
+        r2 = 1 - np.mean(
+            (fold["prediction"] - fold["sale_price"]) ** 2
+        ) / fold["sale_price"].var(ddof=0)
         assert r2 > 0.5 and np.allclose(fold["fold_r2"], r2)
 
 
@@ -103,7 +133,9 @@ def test_adaboost_trace(spark, data_dir):
 
 def test_value_prediction_beats_the_mean_and_keeps_ids_as_text(spark, data_dir, tmp_path):
     rows = value.value_prediction(spark, data_dir, str(tmp_path), SHORT_VALUE_MODEL).toPandas()
-    label, said = np.log1p(rows.loc[rows["dataset"] == "train", ["target", "prediction"]].to_numpy().T)
+    label, said = np.log1p(
+        rows.loc[rows["dataset"] == "train", ["target", "prediction"]].to_numpy().T
+    )
     assert np.sqrt(np.mean((said - label) ** 2)) < 0.85 * label.std()
     written = read_written_csv(tmp_path / "predictions", dtype={"id": str})
     assert sorted(written["id"]) == sorted(read_pandas(data_dir, "value_test")["id"])
@@ -114,7 +146,9 @@ def test_wide_importances_point_at_related_features(spark, data_dir):
     ranks = read_pandas(data_dir, "value_train").drop(columns="id").rank()
     ranks = ranks.loc[:, ranks.std() > 0]
     related = ranks.corrwith(ranks["target"]).abs() > 0.1
-    by_gain = value.forest_importance_spread(spark, data_dir, replace(value.RANKING_FOREST, trees=10))
+    by_gain = value.forest_importance_spread(
+        spark, data_dir, replace(value.RANKING_FOREST, trees=10)
+    )
     by_splits = value.split_count_importance(spark, data_dir, SHORT_VALUE_MODEL)
     for listed in (by_gain.toPandas(), by_splits.toPandas()):
         assert listed["position"].tolist() == list(range(len(listed)))

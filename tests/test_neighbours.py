@@ -14,7 +14,11 @@ def brute_force(queries, candidates, k):
 
 
 def _search(frame, values, k, **options):
-    df = frame(id=np.arange(len(values)), y=[1] * len(values), **{f"x{i}": x for i, x in enumerate(values.T)})
+    df = frame(
+        id=np.arange(len(values)),
+        y=[1] * len(values),
+        **{f"x{i}": x for i, x in enumerate(values.T)},
+    )
     points = synthetic.as_points(df, "id", "y", df.columns[2:])
     found = neighbours.nearest_neighbours(points, points, k, **options)
     return [ids for _, ids in sorted(found.select("id", "neighbours.id").collect())]
@@ -52,10 +56,14 @@ def points(odd_dir):
 def _assert_between_neighbours(added, points):
     rare = points[points["target"] == 1].drop(columns="target")
     nearest = dict(zip(rare.index, rare.index.to_numpy()[brute_force(rare.values, rare.values, 5)]))
-    assert all(other in nearest[base] for base, other in zip(added["base_id"], added["neighbour_id"]))
+    assert all(
+        other in nearest[base] for base, other in zip(added["base_id"], added["neighbour_id"])
+    )
     assert added["gap"].between(0, 1, inclusive="left").all() and set(added["target"]) == {1}
     base, other = (rare.loc[added[role]].to_numpy() for role in ("base_id", "neighbour_id"))
-    np.testing.assert_allclose(np.stack(added["features"]), base + added[["gap"]].values * (other - base))
+    np.testing.assert_allclose(
+        np.stack(added["features"]), base + added[["gap"]].values * (other - base)
+    )
 
 
 def test_smote_enn_balances_and_then_marks_disagreement(spark, odd_dir, points):
@@ -65,7 +73,9 @@ def test_smote_enn_balances_and_then_marks_disagreement(spark, odd_dir, points):
     assert added["row_id"].tolist() == list(range(len(added)))
     _assert_between_neighbours(added, points)
     values, labels = np.stack(rows["features"]), rows["target"].to_numpy()
-    assert rows["kept"].tolist() == (labels[brute_force(values, values, 3)].T == labels).all(axis=0).tolist()
+    assert rows["kept"].tolist() == (
+        labels[brute_force(values, values, 3)].T == labels
+    ).all(axis=0).tolist()
 
 
 def test_adasyn_quotas_follow_the_crowding(spark, odd_dir, points):
@@ -74,10 +84,16 @@ def test_adasyn_quotas_follow_the_crowding(spark, odd_dir, points):
     values, rare = points.drop(columns="target").to_numpy(), int(points["target"].sum())
     crowding = (brute_force(values[:rare], values, 5) >= rare).sum(axis=1)
     quotas = np.rint((len(points) - 2 * rare) * crowding / crowding.sum())
-    expected = [(key, i, c) for key, quota, c in zip(points.index, quotas, crowding) for i in range(int(quota))]
+    expected = [
+        (key, i, c)
+        for key, quota, c in zip(points.index, quotas, crowding)
+        for i in range(int(quota))
+    ]
     assert sorted(zip(added["base_id"], added["copy_no"], added["majority_neighbours"])) == expected
 
 
 def test_one_minority_point_gives_nothing_to_interpolate(frame):
-    points = synthetic.as_points(frame(id=[1, 2, 3], y=[0, 0, 1], x=[1.0, 2.0, 3.0]), "id", "y", ["x"])
+    points = synthetic.as_points(
+        frame(id=[1, 2, 3], y=[0, 0, 1], x=[1.0, 2.0, 3.0]), "id", "y", ["x"]
+    )
     assert synthetic.smote(points, 1).count() == 0

@@ -30,7 +30,9 @@ def test_ranges_stay_even_when_one_value_holds_a_third_of_the_rows(spark):
 
 
 def test_positions_follow_code_points_and_avoid_a_single_partition(table):
-    placed = with_position(table("name string", [("b",), ("É",), ("B",), ("",)]), ["name"], size_as="n")
+    placed = with_position(
+        table("name string", [("b",), ("É",), ("B",), ("",)]), ["name"], size_as="n"
+    )
     assert rows_of(placed, "position") == [("", 0, 4), ("B", 1, 4), ("b", 2, 4), ("É", 3, 4)]
     assert "SinglePartition" not in plan_of(placed)
     assert with_position(table("name string", []), ["name"]).count() == 0
@@ -51,7 +53,9 @@ def test_forward_fill_carries_values_across_many_ranges(frame):
 
 def test_missing_values_sort_last_and_pass_no_threshold(table):
     df = table("id int, x double", [(1, NAN), (2, -3.0), (3, None), (4, 2.0), (5, 2.0), (6, 1.0)])
-    assert [row.id for row in sort_values(df, "x", "id", ascending=False).collect()] == [4, 5, 6, 2, 1, 3]
+    assert [
+        row.id for row in sort_values(df, "x", "id", ascending=False).collect()
+    ] == [4, 5, 6, 2, 1, 3]
     assert rows_of(top_rows(df, "x", "id", 2)) == [(4, 2.0, 0), (5, 2.0, 1)]
     assert rows_of(beyond(df, "x", 1.0).select("id")) == [(2,), (4,), (5,)]
 

@@ -2,7 +2,12 @@ import numpy as np
 import pytest
 
 from tabmill.operators.frequencies import average_ranks, distinct_counts, estimate_distinct_counts
-from tabmill.operators.profiling import class_balance, describe, describe_approximately, shape_moments
+from tabmill.operators.profiling import (
+    class_balance,
+    describe,
+    describe_approximately,
+    shape_moments,
+)
 from tests.tables import rows_of
 
 NAN = float("nan")
@@ -11,7 +16,9 @@ NAN = float("nan")
 @pytest.fixture(scope="module")
 def numbers(frame):
     x = np.array([1, 2, 3, 4, 10.0])
-    return frame(x=x, shifted=x + 1e9, fixed=np.full(5, 0.1), one=[7, NAN, NAN, NAN, NAN], none=[NAN] * 5)
+    return frame(
+        x=x, shifted=x + 1e9, fixed=np.full(5, 0.1), one=[7, NAN, NAN, NAN, NAN], none=[NAN] * 5
+    )
 
 
 def test_describe(numbers):
@@ -41,7 +48,11 @@ def test_class_balance_of_an_empty_table(table):
 def test_approximate_quartiles_keep_their_rank_error(frame):
     values = np.random.default_rng(3).lognormal(size=60_000)
     found = describe_approximately(frame(x=np.append(values, NAN)), ["x"]).first()
-    assert (found.value_count, found.min_value, found.max_value) == (60_000, values.min(), values.max())
+    assert (found.value_count, found.min_value, found.max_value) == (
+        60_000,
+        values.min(),
+        values.max(),
+    )
     for share, estimate in zip((0.25, 0.5, 0.75), (found.q1, found.median, found.q3)):
         assert estimate in values and abs((values < estimate).mean() - share) <= 0.001
 
@@ -58,6 +69,8 @@ def test_distinct_counts_exact_and_estimated(spark):
     truth = {"huge": 50_000, "text": 5_000, "sparse": 3, "zeros": 1, "fixed": 1, "empty": 0}
     exact = rows_of(distinct_counts(df))
     assert {name: count for name, _, count in exact} == truth
-    for (name, values, estimate), (_, missing, _) in zip(rows_of(estimate_distinct_counts(df)), exact):
+    for (name, values, estimate), (_, missing, _) in zip(
+        rows_of(estimate_distinct_counts(df)), exact
+    ):
         assert values == 50_000 - missing
         assert estimate == pytest.approx(truth[name], rel=0.05)

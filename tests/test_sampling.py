@@ -47,7 +47,9 @@ def test_fold_sizes(spark, rows, sizes):
 
 
 def test_undersampling_keeps_all_of_the_smaller_class(labelled):
-    assert rows_of(sampling.undersample(labelled, "id", "y", 1).groupBy("y").count()) == [(0, 1999), (1, 1999)]
+    assert rows_of(
+        sampling.undersample(labelled, "id", "y", 1).groupBy("y").count()
+    ) == [(0, 1999), (1, 1999)]
 
 
 def test_oversampling_draws_evenly_from_the_smaller_class(labelled):

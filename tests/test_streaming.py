@@ -26,7 +26,9 @@ def test_upserts_apply_once_and_survive_snapshots(spark, table, tmp_path, monkey
 def test_a_failed_upsert_leaves_the_old_table_whole(spark, table, tmp_path):
     stored = upserts.UpsertTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["k"])
     stored.upsert(table(COUNTS, [("0", 1)]), 0)
-    failing = spark.range(8).selectExpr("string(id) AS k", "IF(id = 7, raise_error('stop'), 9L) AS count")
+    failing = spark.range(8).selectExpr(
+        "string(id) AS k", "IF(id = 7, raise_error('stop'), 9L) AS count"
+    )
     with pytest.raises(Exception, match="stop"):
         stored.upsert(failing, 1)
     assert rows_of(stored.read()) == [("0", 1)]
@@ -63,9 +65,14 @@ def test_ingest_repeats_an_unconfirmed_batch_and_takes_up_new_files(spark, odd_d
     for confirmation in (tmp_path / "checkpoint" / "commits").glob("*2*"):
         confirmation.unlink()
     deliveries.read_house_lines(spark, odd_dir).write.mode("append").parquet(f"{tmp_path}/landing")
-    ledger = deliveries.stream_csv_ingest(spark, odd_dir, str(tmp_path)).toPandas().set_index("file_name")
+    ledger = deliveries.stream_csv_ingest(
+        spark, odd_dir, str(tmp_path)
+    ).toPandas().set_index("file_name")
 
     lines = read_pandas(odd_dir, "house_csv_lines")
     assert ledger["line_count"].to_dict() == (2 * lines["file_name"].value_counts()).to_dict()
-    for count, job in (("loaded_lines", deliveries.csv_load_train_test), ("rejected_lines", deliveries.csv_rejected_lines)):
+    for count, job in (
+        ("loaded_lines", deliveries.csv_load_train_test),
+        ("rejected_lines", deliveries.csv_rejected_lines),
+    ):
         assert ledger[count].sum() == 2 * len(run_sql(equivalent_sql(job), odd_dir))
