@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,11 +32,6 @@ def ratio_or_zero(numerator: str | Column, denominator: str | Column) -> Column:
     return F.coalesce(F.try_divide(column(numerator), column(denominator)), F.lit(0.0))
 
 
-def positive_probability(probabilities: str | Column) -> Column:
-    """The probability of class 1 in an MLlib probability vector."""
-    return F.coalesce(F.get(vector_to_array(column(probabilities)), 1), F.lit(0.0))
-
-
 def predicted_class(probability: str | Column, threshold: float = 0.5) -> Column:
     """1 where the probability is strictly above ``threshold``, else 0."""
     return (column(probability) > threshold).cast("int")

@@ -19,6 +19,7 @@ from tabmill.functions.arrays import from_matrix, to_matrix
 from tabmill.functions.columns import doubles_array
 from tabmill.models import nodes as trees
 from tabmill.models.bins import Bins
+from tabmill.models.settings import AdaBoostSettings
 from tabmill.models.shards import Block, Shards, TrainingSet, fold_numbers
 from tabmill.models.splits import WEIGHT, CutSums, best_cuts, leaf_values, sum_by_cut
 from tabmill.models.storage import load_trees, save_trees
@@ -31,13 +32,6 @@ _LEAST_LEAF_SHARE = 1e-5
 _NEGLIGIBLE_ERROR = 1e-6
 
 
-@dataclass(frozen=True)
-class AdaBoostSettings:
-    trees: int = 50
-    max_depth: int = 3
-    learning_rate: float = 1.0
-
-
 @dataclass(frozen=True)
 class AdaBoostModel:
     """Predicts the weighted median of its trees, or ``fallback`` if no tree was good enough."""
@@ -116,9 +110,8 @@ class _Pass:
         amounts = np.array([weights * (block.label - self.centre), weights])
         members = trees.memberships(self.growing, block.binned)
         is_open = np.flatnonzero(self.growing["is_open"])
-        return sum_by_cut(
-            block.binned, self.bins, members, is_open, amounts, self.growing["tree"]
-        ), ()
+        sums = sum_by_cut(block.binned, self.bins, members, is_open, amounts, self.growing["tree"])
+        return sums, ()
 
     def choose(self, sums: CutSums) -> np.ndarray:
         return best_cuts(

@@ -1,0 +1,263 @@
+"""What the tasks of :mod:`tabmill.models.forest` do: grow crowns and branches, route and vote."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from tabmill.functions.draws import as_share, remix
+from tabmill.models import nodes as trees
+from tabmill.models.bins import Bins
+from tabmill.models.histograms import Histogram, SparseRows, best_splits, count_rows
+from tabmill.models.settings import ForestSettings, Trial
+from tabmill.models.shards import Block, Shards, fold_numbers
+from tabmill.models.splits import COUNT, draw_channels, leaf_values
+
+_CELLS_PER_PASS = 32_000_000
+_PAIRS_AT_ONCE = 16_384
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+_BRANCH_SCHEMA = pa.schema(
+    {"bundle": pa.int32(), "stems": pa.list_(pa.int64()), "nodes": pa.binary()}
+)
+
+
+def _family(trial: Trial) -> Trial:
+    """What is left of a trial without the settings that merely cut a larger forest short."""
+    return trial._replace(settings=replace(trial.settings, trees=0, max_depth=0, min_split_rows=0))
+
+
+class ForestPlan:
+    """The trees that a list of trials needs, with the rules for growing them as arrays by tree."""
+
+    def __init__(self, bins: Bins, trials: Sequence[Trial]) -> None:
+        if len({trial.settings.random_cuts for trial in trials}) != 1:
+            raise ValueError("trials that are fitted together must agree on random_cuts")
+        self.bins = bins
+        self.trials = list(trials)
+        self.random_cuts = trials[0].settings.random_cuts
+
+        families: dict[Trial, list[ForestSettings]] = {}
+        for trial in trials:
+            families.setdefault(_family(trial), []).append(trial.settings)
+        sizes = np.array([max(member.trees for member in family) for family in families.values()])
+        self.size = sizes.sum()
+        self._first_tree = dict(zip(families, np.cumsum(sizes) - sizes))
+
+        def per_tree(name: str, pick: Callable = max) -> np.ndarray:
+            values = [pick(getattr(s, name) or 0 for s in family) for family in families.values()]
+            return np.repeat(values, sizes)
+
+        self.held_out = np.repeat(fold_numbers([family.held_out for family in families]), sizes)
+        self.seeds = remix(per_tree("seed"), np.concatenate([np.arange(size) for size in sizes]))
+        self.bootstrap = per_tree("bootstrap")
+        self.max_depth = per_tree("max_depth")
+        self.min_leaf_rows = per_tree("min_leaf_rows")
+        self.min_split_rows = np.maximum(per_tree("min_split_rows", min), 2 * self.min_leaf_rows)
+        share, features = per_tree("feature_share"), len(bins.features)
+        tried = np.where(share > 0, share * features, math.sqrt(features))
+        self.features_tried = np.maximum(tried.astype(int), 1)
+
+    def trees_of(self, trial: Trial) -> range:
+        """The numbers of the trees that make up a trial's forest."""
+        first = self._first_tree[_family(trial)]
+        return range(first, first + trial.settings.trees)
+
+    def weights(self, tree: np.ndarray, row: np.ndarray, block: Block) -> np.ndarray:
+        """How often each tree learns from each row; the bootstrap draws a Poisson count."""
+        weights = (block.fold[row] != self.held_out[tree]).astype(float)
+        drawn = np.flatnonzero(self.bootstrap[tree])
+        lots = as_share(remix(self.seeds[tree[drawn]], block.draw[row[drawn]]))
+        weights[drawn] *= np.searchsorted(_POISSON_CDF, lots)
+        return weights
+
+    def histogram(
+        self, nodes: np.ndarray, rows: SparseRows, label: np.ndarray, pairs: Sequence[np.ndarray]
+    ) -> Histogram:
+        """Sum weighted pairs of a node and a row over the features that the node tries."""
+        node, row, weight = pairs
+        occupied, place = np.unique(node, return_inverse=True)
+        counts = self.features_tried[nodes["tree"][occupied]]
+        tried = draw_channels(nodes["seed"][occupied], self.bins.channels, counts)
+        amounts = (
+            [weight * label[row], weight, None] if self.bootstrap.any() else [label[row], None]
+        )
+        return count_rows(rows, self.bins, occupied, tried, place, row, amounts)
+
+    def choose(self, nodes: np.ndarray, histogram: Histogram) -> np.ndarray:
+        """The best split of each node in a histogram that covers all of the node's rows."""
+        limits = self.min_leaf_rows[nodes["tree"]]
+        return best_splits(histogram, self.bins, limits, nodes["seed"], self.random_cuts)
+
+    def deepen(self, nodes: np.ndarray, searched: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Close the searched nodes and add their children, open if they may split again."""
+        grown = trees.apply_splits(nodes, splits)
+        grown["is_open"][searched] = False
+        new = grown[len(nodes) :]
+        new["is_open"] = new["depth"] < self.max_depth[new["tree"]]
+        new["is_open"] &= new["sums"][:, COUNT] >= self.min_split_rows[new["tree"]]
+        return grown
+
+
+def _reach(
+    nodes: np.ndarray, wanted: np.ndarray, binned: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a ``wanted`` leaf of a crown and a row that ends there, a few trees at a time."""
+    roots = np.flatnonzero((nodes["depth"] == 0) & np.isin(nodes["tree"], nodes["tree"][wanted]))
+    descend, rows = trees.descent(nodes, binned), binned.shape[1]
+    step = max(_PAIRS_AT_ONCE // rows, 1)
+    for start in range(0, len(roots), step):
+        batch = roots[start : start + step]
+        row = np.tile(np.arange(rows), len(batch))
+        leaf = descend(np.repeat(batch, rows), row)
+        yield leaf[wanted[leaf]], row[wanted[leaf]]
+
+
+def _learning_pairs(
+    plan: ForestPlan, nodes: np.ndarray, wanted: np.ndarray, block: Block
+) -> Iterator[list[np.ndarray]]:
+    """:func:`_reach` for the rows that each tree learns from, with their weights."""
+    for leaf, row in _reach(nodes, wanted, block.binned):
+        weight = plan.weights(nodes["tree"][leaf], row, block)
+        yield [part[weight > 0] for part in (leaf, row, weight)]
+
+
+@dataclass(frozen=True)
+class _CrownPass:
+    """One pass over all rows that splits the ``searched`` nodes."""
+
+    plan: ForestPlan
+    nodes: np.ndarray
+    searched: np.ndarray
+
+    def measure(self, block: Block) -> tuple[Histogram, tuple]:
+        rows = SparseRows.of(block.binned, self.plan.bins)
+        wanted = np.zeros(len(self.nodes), bool)
+        wanted[self.searched] = True
+        first, *others = (
+            self.plan.histogram(self.nodes, rows, block.label, pairs)
+            for pairs in _learning_pairs(self.plan, self.nodes, wanted, block)
+        )
+        return first.plus(others), ()
+
+    def choose(self, sums: Histogram) -> np.ndarray:
+        return self.plan.choose(self.nodes, sums)
+
+
+def grow_crowns(
+    shards: Shards, plan: ForestPlan, tree_nos: np.ndarray, branch_rows: int
+) -> np.ndarray:
+    """Grow trees in passes over all rows until no open node has more than ``branch_rows``."""
+    nodes = trees.plant(tree_nos, plan.seeds[tree_nos])
+    most = max(_CELLS_PER_PASS // plan.bins.cells, 1)
+    bytes_per_node = 32 * plan.bins.cells * int(plan.features_tried.max()) // plan.bins.channels
+    while True:
+        is_large = (nodes["depth"] == 0) | (nodes["sums"][:, COUNT] > branch_rows)
+        searched = np.flatnonzero(nodes["is_open"] & is_large)[:most]
+        if not len(searched):
+            return nodes
+        splits, _ = shards.find_splits(_CrownPass(plan, nodes, searched), searched, bytes_per_node)
+        nodes = plan.deepen(nodes, searched, splits)
+
+
+@dataclass(frozen=True)
+class Crowns:
+    """The crowns of a grove, with their leaves in bundles of about ``bundle_rows`` open rows."""
+
+    plan: ForestPlan
+    nodes: np.ndarray
+    bundle_rows: int
+
+    @cached_property
+    def bundle_of(self) -> np.ndarray:
+        """The bundle of each leaf, and -1 for inner nodes."""
+        by_tree = np.argsort(self.nodes["tree"], kind="stable")
+        rows = (self.nodes["sums"][:, COUNT] * self.nodes["is_open"])[by_tree]
+        bundles = np.empty(len(rows), np.int32)
+        bundles[by_tree] = (np.cumsum(rows) - rows) // self.bundle_rows
+        return np.where(self.nodes["left"] == trees.LEAF, bundles, -1)
+
+    def route(self, batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One copy of a row for each bundle in which it reaches a ``wanted`` leaf."""
+        reached = _reach(self.nodes, wanted, self.plan.bins.unpack(batch["binned"]))
+        first_copy = self.bundle_of.astype(np.int64) * len(batch)
+        copies = [np.unique(first_copy[leaf] + row) for leaf, row in reached]
+        if not copies:
+            return
+        bundle, row = np.divmod(np.unique(np.concatenate(copies)), len(batch))
+        for start in range(0, len(row), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            yield batch.take(row[part]).append_column("bundle", bundle[part].astype(np.int32))
+
+    def grow_branches(self, rows: pa.Table) -> pa.Table:
+        """Finish the trees below one bundle's open leaves; the branches start with those leaves."""
+        plan, bundle = self.plan, rows["bundle"][0].as_py()
+        block = Block.of(rows, plan.bins)
+        sparse, grown = SparseRows.of(block.binned, plan.bins), []
+        wanted = (self.bundle_of == bundle) & self.nodes["is_open"]
+        for leaf, row, weight in _learning_pairs(plan, self.nodes, wanted, block):
+            stems, node = np.unique(leaf, return_inverse=True)
+            nodes = self.nodes[stems]
+            while len(node):
+                histogram = plan.histogram(nodes, sparse, block.label, (node, row, weight))
+                splits = plan.choose(nodes, histogram)
+                nodes = plan.deepen(nodes, splits["node"], splits)
+                node = trees.descent(nodes, block.binned)(node, row)
+                is_open = nodes["is_open"][node]
+                node, row, weight = node[is_open], row[is_open], weight[is_open]
+            grown.append({"bundle": bundle, "stems": stems, "nodes": nodes.tobytes()})
+        return pa.Table.from_pylist(grown, _BRANCH_SCHEMA)
+
+    def vote(self, rows: pa.Table, branches: pa.Table, held_out_only: bool) -> pa.Table:
+        """For each row and trial, the ``share`` of its prediction that one bundle accounts for."""
+        in_bundle = self.bundle_of == rows["bundle"][0].as_py()
+        in_use = np.isin(self.nodes["tree"], self.nodes["tree"][in_bundle])
+        crowns, new_index = trees.select(self.nodes, in_use), np.cumsum(in_use) - 1
+        stems = [new_index[part] for part in branches["stems"].to_pylist()]
+        whole = trees.graft(crowns, stems, branch_nodes(branches))
+        binned, fold = self.plan.bins.unpack(rows["binned"]), rows["fold"].to_numpy()
+
+        shares = np.full((len(self.plan.trials), len(rows)), np.nan)
+        for share, trial in zip(shares, self.plan.trials):
+            voters = in_bundle[in_use] & np.isin(crowns["tree"], self.plan.trees_of(trial))
+            asked = np.flatnonzero((fold == trial.held_out) | (not held_out_only))
+            if voters.any() and len(asked):
+                votes = _sum_votes(crowns, voters, whole, binned.take(asked, 1), trial.settings)
+                share[asked] = votes / trial.settings.trees
+
+        trial_no, row = np.nonzero(~np.isnan(shares))
+        columns = rows["kept"].take(row), trial_no.astype(np.int32), shares[trial_no, row]
+        return pa.table(list(columns), ["kept", "trial", "share"])
+
+
+def _sum_votes(
+    crowns: np.ndarray,
+    voters: np.ndarray,
+    whole: np.ndarray,
+    binned: np.ndarray,
+    settings: ForestSettings,
+) -> np.ndarray:
+    """Each row's votes from the ``whole`` trees in which it reaches one of the ``voters``.
+
+    A row stops early wherever ``settings`` would not have split any further.
+    """
+    too_deep = whole["depth"] >= settings.max_depth
+    too_small = whole["sums"][:, COUNT] < settings.min_split_rows
+    descend = trees.descent(whole, binned, stop=too_deep | too_small)
+    roots = np.flatnonzero(crowns["depth"] == 0)
+    root_of = roots[np.searchsorted(crowns["tree"][roots], crowns["tree"])]
+
+    votes = np.zeros(binned.shape[1])
+    for leaf, row in _reach(crowns, voters, binned):
+        ends = descend(root_of[leaf], row)
+        np.add.at(votes, row, leaf_values(whole["sums"][ends], {}))
+    return votes
+
+
+def branch_nodes(branches: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The node tables in rows of stored branches."""
+    return [np.frombuffer(packed.as_buffer(), trees.NODE) for packed in branches["nodes"]]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import column
-from tabmill.functions.scalar import positive_probability
-from tabmill.models.forest import ForestSettings
+from tabmill.functions.vectors import positive_probability
+from tabmill.models.settings import ForestSettings
 
 
 def balancing_weight(label: str, positives: int, negatives: int) -> Column:
@@ -39,14 +39,13 @@ def fit_shallow_forest(
     """Fit on the vector column ``features``. Use ``fit_forests`` for what MLlib cannot express."""
     if settings.random_cuts or settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib has neither random cuts nor a limit on the rows per split")
+    share = settings.feature_share
     classifier = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         bootstrap=settings.bootstrap,
-        featureSubsetStrategy=str(
-            float(settings.feature_share)
-        ) if settings.feature_share else "sqrt",
+        featureSubsetStrategy=str(float(share)) if share else "sqrt",
         seed=settings.seed,
         weightCol="weight",
     )

@@ -37,13 +37,6 @@ BYTES_PER_REDUCER = 16 * 1024 * 1024
 _MERGED_AT_ONCE = 8
 
 
-class Trial(NamedTuple):
-    """One model to fit: its settings, and the fold whose rows it must not learn from."""
-
-    settings: Any
-    held_out: int | None = None
-
-
 def fold_numbers(held_out: Sequence[int | None]) -> np.ndarray:
     """Held-out folds as numbers; ``None`` becomes a number that no row has."""
     return np.array([NO_FOLD - 1 if fold is None else fold for fold in held_out])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import column, constant
-from tabmill.operators.reshaping import with_feature_vector
+from tabmill.functions.vectors import feature_vector
 
 
 def principal_components(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def principal_components(df: DataFrame, key: str, features: Sequence[str]) -> Da
         nothing = "CAST(array() AS ARRAY<STRUCT<component: INT, score: DOUBLE, variance: DOUBLE>>)"
         return df.select(column(key), F.inline(F.expr(nothing)))
 
-    vectors = with_feature_vector(df, features).select(column(key), "features")
+    vectors = df.select(column(key), feature_vector(features).alias("features"))
     centring = StandardScaler(
         withMean=True, withStd=False, inputCol="features", outputCol="centred"
     ).fit(vectors)

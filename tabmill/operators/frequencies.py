@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import column, kind_of, quote
+from tabmill.functions.columns import column, kind_of
 from tabmill.operators.joins import lookup_join
 from tabmill.operators.ordering import running_totals, with_position
 from tabmill.operators.reshaping import cells, every_slot, name_slots, stack
@@ -86,31 +86,23 @@ def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     Only one sketch per column and task is shuffled. Zeros never enter the sketch; they are known
     from the row count. Empty and constant columns are recognised exactly.
     """
-
-    def fingerprint(name: str, kind: str) -> str:
-        value = f"nanvl({quote(name)}, NULL)" if kind == "float" else quote(name)
-        zero = f"WHEN {value} = 0 THEN 0L " if kind in ("integer", "float") else ""
-        return f"CASE {zero}WHEN {value} IS NOT NULL THEN xxhash64({quote(name)}) END"
-
-    rows = df.count()
-    prints = ", ".join(fingerprint(field.name, kind_of(field.dataType)) for field in df.schema)
-    sketched = (
-        df.selectExpr(f"array({prints}) AS prints")
-        .selectExpr("posexplode(prints) AS (slot, print)")
-        .where("NOT print <=> 0L")
-        .groupBy("slot")
-        .agg(
+    zeros = f"({df.count()} - zeroifnull(listed))"
+    others = "IF(varies, least(greatest(seen, 2), nonzero), least(zeroifnull(nonzero), 1))"
+    sketch = f"hll_sketch_agg(hashed, {SKETCH_REGISTER_BITS})"
+
+    def estimate_family(as_type: str, names: list[str]) -> DataFrame:
+        listed = cells(df, names, as_type=as_type).where(f"NOT value <=> CAST(0 AS {as_type})")
+        hashed = listed.selectExpr("slot", "IF(value IS NULL, NULL, xxhash64(value)) AS hashed")
+        sketched = hashed.groupBy("slot").agg(
             F.expr("count(*) AS listed"),
-            F.expr("count(print) AS nonzero"),
-            F.expr("min(print) != max(print) AS varies"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("print", SKETCH_REGISTER_BITS)).alias("seen"),
+            F.expr("count(hashed) AS nonzero"),
+            F.expr("min(hashed) != max(hashed) AS varies"),
+            F.expr(f"hll_sketch_estimate({sketch}) AS seen"),
         )
-    )
-    zeros = f"({rows} - coalesce(listed, 0))"
-    others = "IF(varies, least(greatest(seen, 2), nonzero), least(coalesce(nonzero, 0), 1))"
-    estimates = every_slot(sketched, df.columns).selectExpr(
-        "slot",
-        f"{zeros} + coalesce(nonzero, 0) AS value_count",
-        f"least({zeros}, 1) + {others} AS distinct_estimate",
-    )
-    return name_slots(estimates, df.columns)
+        return name_slots(every_slot(sketched, names), names).selectExpr(
+            "column_name",
+            f"{zeros} + zeroifnull(nonzero) AS value_count",
+            f"least({zeros}, 1) + {others} AS distinct_estimate",
+        )
+
+    return stack(estimate_family(*family) for family in _columns_by_type(df).items())

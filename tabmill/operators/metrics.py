@@ -68,9 +68,7 @@ def classification_report(
 
     def line_of(value: int) -> Column:
         is_true, is_said = F.col("_is") == value, F.col("_said") == value
-        hits, support, said = F.count_if(
-            is_true & is_said
-        ), F.count_if(is_true), F.count_if(is_said)
+        hits, support, said = map(F.count_if, (is_true & is_said, is_true, is_said))
         return F.struct(
             F.lit(str(value)).alias("label"),
             ratio_or_zero(hits, said).alias("precision"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence, Sized
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,17 +118,13 @@ def melt_features(
     return name_slots(cells(df, features, keep), names or features, "feature")
 
 
-def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the MLlib vector ``features``, made of null-free numeric columns of any name."""
-    return df.withColumn("features", array_to_vector(doubles_array(features)))
-
-
 def sparse_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` with the ``positions`` and ``amounts`` of features neither zero nor missing."""
     kept = [quote(name) for name in keep]
-    listed = "array_compact(transform(_row, (x, i) -> IF(x != 0 AND NOT isnan(x), i, NULL)))"
+    every_position = constant(list(range(len(features))), "array<int>")
+    listed = F.filter(every_position, lambda i: F.nanvl(F.col("_row")[i], F.lit(0.0)) != 0)
     return (
         df.select(*kept, doubles_array(features).alias("_row"))
-        .selectExpr(*kept, "_row", f"{listed} AS positions")
+        .withColumn("positions", listed)
         .selectExpr(*kept, "positions", "transform(positions, i -> _row[i]) AS amounts")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import numeric_columns
-from tabmill.models.boosting import BoostingSettings, fit_booster
+from tabmill.models.boosting import fit_booster
+from tabmill.models.settings import BoostingSettings
 from tabmill.models.shards import training_set
 from tabmill.operators.preparation import training_matrix
 from tabmill.operators.rollup import with_keys_present
@@ -80,9 +81,8 @@ def stream_default_scoring(
     trained = _train_once(spark, data_dir, outputs.path("model"), settings)
     new = tables.read_new_applications(spark, data_dir)
 
-    saved, arriving = Scorer.load(spark, outputs.path("model")), replay(
-        new, outputs.path("landing")
-    )
+    saved = Scorer.load(spark, outputs.path("model"))
+    arriving = replay(new, outputs.path("landing"))
     drain(
         saved.score_stream(arriving, APPLICANT, outputs.path("scores"), outputs.path("checkpoint"))
     )

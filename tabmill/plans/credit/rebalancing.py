@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import other_columns
-from tabmill.models.forest import ForestSettings
+from tabmill.models.settings import ForestSettings
 from tabmill.models.shallow_forest import balancing_weight, fit_shallow_forest
 from tabmill.operators import sampling, synthetic
 from tabmill.operators.cleaning import SparseColumnDropper, prune_table

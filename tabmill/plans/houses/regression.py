@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import other_columns
-from tabmill.models.adaboost import AdaBoostSettings, fit_adaboost
+from tabmill.models.adaboost import fit_adaboost
+from tabmill.models.settings import AdaBoostSettings
 from tabmill.models.shards import training_set
 from tabmill.operators import sampling
 from tabmill.operators.cleaning import Shape

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from tabmill.models import boosting, shards
-from tabmill.models.adaboost import AdaBoostModel, AdaBoostSettings, fit_adaboost
-from tabmill.models.boosting import SQUARED, Booster, BoostingSettings, fit_booster, fit_boosters
+from tabmill.models.adaboost import AdaBoostModel, fit_adaboost
+from tabmill.models.booster import Booster
+from tabmill.models.boosting import fit_booster, fit_boosters
 from tabmill.models.importance import gain_shares, rank_importances, split_counts
-from tabmill.models.shards import Trial, training_set
+from tabmill.models.settings import SQUARED, AdaBoostSettings, BoostingSettings, Trial
+from tabmill.models.shards import training_set
 from tests.greedy_trees import FEATURES, grow, planted_data
 from tests.tables import rows_of
 
@@ -52,9 +54,8 @@ def test_logistic_boosting_equals_the_plain_algorithm(events, monkeypatch, shuff
         score, weight = np.full(len(X), model.base_score), np.where(label, 4, 1)
         for _ in range(3):
             p = 1 / (1 + np.exp(-score))
-            score += 0.5 * grow(
-                X, weight * (label - p), weight * p * (1 - p), LEARNING, l2=1, **limits
-            )[0]
+            pull, hessian = weight * (label - p), weight * p * (1 - p)
+            score += 0.5 * grow(X, pull, hessian, LEARNING, l2=1, **limits)[0]
         np.testing.assert_allclose(
             predict(model, events)[LEARNING], 1 / (1 + np.exp(-score[LEARNING])), rtol=1e-6
         )
@@ -116,6 +117,20 @@ def test_a_model_is_the_same_alone_in_a_group_and_without_held_out_labels(
     assert not np.allclose(predict(grouped, events), predict(reseeded, events))
 
 
+def test_training_survives_the_loss_of_all_cached_rows(spark, events, monkeypatch):
+    settings = BoostingSettings(trees=5, max_depth=2, row_share=0.6)
+    undisturbed, find_splits = fit_booster(events, settings), shards.Shards.find_splits
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return find_splits(*arguments)
+
+    monkeypatch.setattr(shards.Shards, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "PASSES_BETWEEN_CHECKPOINTS", 2)
+    disturbed = fit_booster(events, settings)
+    np.testing.assert_allclose(predict(disturbed, events), predict(undisturbed, events))
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
@@ -140,7 +155,8 @@ def test_adaboost_equals_the_plain_algorithm(spark, amounts, tmp_path, monkeypat
         loss = np.average(error, weights=weight)
         if loss >= 0.5:
             break
-        votes.append(vote), losses.append(loss)
+        votes.append(vote)
+        losses.append(loss)
         weight = weight * (loss / (1 - loss)) ** (2 * (1 - error))
     says = 2 * np.log(1 / np.array(losses) - 1)
     assert model.average_losses == pytest.approx(losses, rel=1e-4) and len(losses) > 2

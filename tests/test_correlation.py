@@ -27,9 +27,8 @@ def data():
 
 def _assert_matrix(rows, expected):
     for a, b, *_, r in rows:
-        assert (np.nan if r is None else r) == pytest.approx(
-            expected[a][b], abs=1e-8, nan_ok=True
-        ), (a, b)
+        wanted = pytest.approx(expected[a][b], abs=1e-8, nan_ok=True)
+        assert (np.nan if r is None else r) == wanted, (a, b)
 
 
 @pytest.mark.parametrize("tile", [1024, 3])
@@ -49,9 +48,8 @@ def test_perfect_and_equal_correlations_are_all_listed(frame):
         ("ac", 1),
         ("bc", 2),
     ]
-    assert [
-        row[:2] for row in correlation.redundant_columns(df, df.columns).collect()
-    ] == [("b", ["a"])]
+    redundant = correlation.redundant_columns(df, df.columns).collect()
+    assert [row[:2] for row in redundant] == [("b", ["a"])]
 
 
 def test_spearman_screen_ranks_zeros_as_ties(frame, data):
@@ -69,11 +67,8 @@ def test_spearman_matrix_ranks_each_pairs_complete_rows(frame, data):
 
 
 def test_principal_components_diagonalise_the_covariance(frame):
-    values = np.random.default_rng(5).normal(size=(300, 3)) @ [
-        [1e5, 3, 0],
-        [0, 20, 1],
-        [0, 0, 0.1],
-    ] + 1e6
+    mixing = [[1e5, 3, 0], [0, 20, 1], [0, 0, 0.1]]
+    values = np.random.default_rng(5).normal(size=(300, 3)) @ mixing + 1e6
     df = frame(id=np.arange(300), **dict(zip(["x.1", "y", "z"], values.T)))
     found = principal_components(df, "id", df.columns[1:]).toPandas()
     variances, axes = np.linalg.eigh(np.cov(values.T))

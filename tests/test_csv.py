@@ -50,9 +50,8 @@ def _lines(table, **files):
 def test_each_line_is_skipped_loaded_or_rejected(table):
     lines = _lines(table, train=["n,x,t", "", *GOOD, *BAD], test=['"n",t', "3,z"])
     classified = csv_lines.classify_lines(lines, LAYOUT)
-    assert [
-        row[2:] for row in rows_of(csv_lines.loaded_rows(classified))
-    ] == [*GOOD.values(), (3, None, "z")]
+    loaded = [row[2:] for row in rows_of(csv_lines.loaded_rows(classified))]
+    assert loaded == [*GOOD.values(), (3, None, "z")]
     rejected = csv_lines.rejected_lines(classified).collect()
     assert {row.line: (row.reason, row.bad_column) for row in rejected} == BAD
 

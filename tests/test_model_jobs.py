@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabmill.models.booster import Booster
+from tabmill.models.forest import Forests
 from tabmill.plans.credit import arrivals, classifiers, default_risk, rebalancing
 from tabmill.plans.houses import regression as houses
 from tabmill.plans.value import regression as value
@@ -119,9 +121,8 @@ def test_house_prices_are_predicted_from_other_folds(spark, data_dir):
         rows["fold"].is_monotonic_increasing and len(rows) == len(read_pandas(data_dir, "houses"))
     )
     for _, fold in rows.groupby("fold"):
-        r2 = 1 - np.mean(
-            (fold["prediction"] - fold["sale_price"]) ** 2
-        ) / fold["sale_price"].var(ddof=0)
+        errors = fold["prediction"] - fold["sale_price"]
+        r2 = 1 - np.mean(errors**2) / fold["sale_price"].var(ddof=0)
         assert r2 > 0.5 and np.allclose(fold["fold_r2"], r2)
 
 
@@ -153,3 +154,25 @@ def test_wide_importances_point_at_related_features(spark, data_dir):
     for listed in (by_gain.toPandas(), by_splits.toPandas()):
         assert listed["position"].tolist() == list(range(len(listed)))
         assert related[listed["feature"][:10]].sum() >= 5
+
+
+def test_the_saved_model_ends_at_the_best_point_of_the_curve(spark, odd_dir, tmp_path):
+    curve = value.early_stopping_curve(spark, odd_dir, str(tmp_path), SHORT_VALUE_MODEL).toPandas()
+    (best,) = curve["round_no"][curve["is_best"]]
+    assert curve["round_no"].tolist() == list(range(1, min(best + 5, 20) + 1))
+    assert curve["validation_rmse"].idxmin() == best - 1
+    assert set(curve["validation_rows"]) == {-(-len(read_pandas(odd_dir, "value_train")) // 5)}
+    assert Booster.load(spark, str(tmp_path / "model")).tree_count == best
+
+
+def test_both_grid_searches_save_their_best_model(spark, odd_dir, tmp_path):
+    grid = {"trees": [2, 3], "max_depth": [1, 3]}
+    boosted = classifiers.boosted_grid_search(spark, odd_dir, f"{tmp_path}/boosted", grid)
+    forests = classifiers.forest_grid_search(spark, odd_dir, f"{tmp_path}/forest", grid)
+    booster = Booster.load(spark, f"{tmp_path}/boosted/best_model")
+    (forest,) = Forests.load(spark, f"{tmp_path}/forest/best_model").trials
+    for search, saved in ((boosted, booster.settings), (forests, forest.settings)):
+        (best,) = search.where("is_best").collect()
+        assert (
+            search.count() == 4 and (best.trees, best.max_depth) == (saved.trees, saved.max_depth)
+        )

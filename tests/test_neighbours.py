@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabmill.operators import neighbours, synthetic
@@ -97,3 +98,24 @@ def test_one_minority_point_gives_nothing_to_interpolate(frame):
         frame(id=[1, 2, 3], y=[0, 0, 1], x=[1.0, 2.0, 3.0]), "id", "y", ["x"]
     )
     assert synthetic.smote(points, 1).count() == 0
+
+
+def test_smote_writes_a_balanced_table_whatever_the_row_order(spark, odd_dir, points, tmp_path):
+    added = rebalancing.smote(spark, odd_dir, str(tmp_path)).toPandas().sort_values("sample_no")
+    _assert_between_neighbours(added, points)
+    assert pd.read_parquet(tmp_path / "balanced")["label"].mean() == 0.5
+
+    reordered = spark.createDataFrame(points.reset_index()).repartition(3)
+    again = synthetic.as_points(reordered, "sk_id_curr", "target", rebalancing.NEIGHBOUR_FEATURES)
+    again = synthetic.smote(again, rebalancing.SEED).toPandas().sort_values("sample_no")
+    np.testing.assert_array_equal(np.stack(again["features"]), np.stack(added["features"]))
+
+
+def test_approximate_smote_uses_near_neighbours_in_all_dense_features(spark, odd_dir):
+    numbers = read_pandas(odd_dir, "application_train").select_dtypes("number")
+    dense = numbers.dropna(axis=1, thresh=len(numbers) * 4 // 5).dropna().set_index("sk_id_curr")
+    rare = dense[dense["target"] == 1].drop(columns="target")
+    nearest = dict(zip(rare.index, rare.index.to_numpy()[brute_force(rare.values, rare.values, 5)]))
+    added = rebalancing.smote_approximate(spark, odd_dir).collect()
+    assert len(added) == len(dense) - 2 * len(rare) and len(added[0].features) == rare.shape[1]
+    assert np.mean([row.neighbour_id in nearest[row.base_id] for row in added]) >= 0.9

@@ -53,9 +53,8 @@ def test_forward_fill_carries_values_across_many_ranges(frame):
 
 def test_missing_values_sort_last_and_pass_no_threshold(table):
     df = table("id int, x double", [(1, NAN), (2, -3.0), (3, None), (4, 2.0), (5, 2.0), (6, 1.0)])
-    assert [
-        row.id for row in sort_values(df, "x", "id", ascending=False).collect()
-    ] == [4, 5, 6, 2, 1, 3]
+    ordered = sort_values(df, "x", "id", ascending=False).collect()
+    assert [row.id for row in ordered] == [4, 5, 6, 2, 1, 3]
     assert rows_of(top_rows(df, "x", "id", 2)) == [(4, 2.0, 0), (5, 2.0, 1)]
     assert rows_of(beyond(df, "x", 1.0).select("id")) == [(2,), (4,), (5,)]
 

@@ -21,6 +21,5 @@ def test_filters_and_projections_reach_the_scan(spark):
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, tmp_path):
     cli.main(["drop_sparse_columns", "--input", sample_dir("sf0.001"), "--output", str(tmp_path)])
     decisions = pd.read_parquet(tmp_path / "result")
-    assert list(
-        pd.read_parquet(tmp_path / "applications")
-    ) == decisions["column_name"][decisions["kept"]].tolist()
+    kept = decisions["column_name"][decisions["kept"]].tolist()
+    assert list(pd.read_parquet(tmp_path / "applications")) == kept

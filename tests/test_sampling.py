@@ -47,9 +47,8 @@ def test_fold_sizes(spark, rows, sizes):
 
 
 def test_undersampling_keeps_all_of_the_smaller_class(labelled):
-    assert rows_of(
-        sampling.undersample(labelled, "id", "y", 1).groupBy("y").count()
-    ) == [(0, 1999), (1, 1999)]
+    balanced = sampling.undersample(labelled, "id", "y", 1)
+    assert rows_of(balanced.groupBy("y").count()) == [(0, 1999), (1, 1999)]
 
 
 def test_oversampling_draws_evenly_from_the_smaller_class(labelled):
