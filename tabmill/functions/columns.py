@@ -115,6 +115,12 @@ def rewrite_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, which keeps Spark from inlining and so repeating them."""
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Leave null as the only missing value; Spark would count NaN and sort it above all else."""
     return rewrite_columns(df, {c: f"nanvl({quote(c)}, NULL)" for c in float_columns(df)})

@@ -74,6 +74,10 @@ def join(tables: Sequence[np.ndarray]) -> np.ndarray:
     return joined
 
 
+def _test_numbers(nodes: np.ndarray) -> np.ndarray:
+    return nodes["channel"] << 8 | nodes["bin"]
+
+
 def inner_levels(nodes: np.ndarray) -> list[np.ndarray]:
     """The indices of the inner nodes at each depth, from the roots down."""
     inner = np.flatnonzero(nodes["left"] != LEAF)
@@ -81,6 +85,14 @@ def inner_levels(nodes: np.ndarray) -> list[np.ndarray]:
     return [inner[depths == depth] for depth in np.unique(depths)]
 
 
+def last_right_turn(nodes: np.ndarray) -> np.ndarray:
+    """A number for the last test on each node's path that its rows exceed; 0 if there is none."""
+    turn, left = np.zeros(len(nodes), np.int64), nodes["left"]
+    for level in inner_levels(nodes):
+        turn[left[level]], turn[left[level] + 1] = turn[level], _test_numbers(nodes[level])
+    return turn
+
+
 def graft(
     crowns: np.ndarray, stems: Sequence[np.ndarray], branches: Sequence[np.ndarray]
 ) -> np.ndarray:
@@ -120,7 +132,7 @@ def memberships(
     """
     members = np.empty((len(nodes), (binned.shape[1] + 7) // 8), np.uint8)
     members[nodes["depth"] == 0] = 255 if entering is None else np.packbits(entering, axis=1)
-    tests, test_of = np.unique(nodes["channel"] * 256 + nodes["bin"], return_inverse=True)
+    tests, test_of = np.unique(_test_numbers(nodes), return_inverse=True)
     goes_right = np.packbits(binned[tests >> 8] > tests.astype(np.uint8)[:, None], axis=1)
     for level in inner_levels(nodes):
         inside, left = members[level], nodes["left"][level]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import column, number
@@ -38,15 +38,15 @@ def _order_statistics(df: DataFrame, value: str, key: str, by: Sequence[str]) ->
     )
 
 
-def _p_value(w: Column, rows: Column) -> Column:
-    log_rows = F.log(rows)
-    z = (F.log(1 - w) - polynomial(log_rows, _LOG_GAP_MEAN)) / F.exp(
-        polynomial(log_rows, _LOG_GAP_LOG_STD)
-    )
-    tail = F.when(
-        w < 1, F.greatest(normal_upper_tail(z), F.lit(SMALLEST_P_VALUE))
-    ).when(w >= 1, 1.0)
-    return F.when(rows.between(*ROWS_FOR_P_VALUE), tail)
+def _with_p_value(tested: DataFrame) -> DataFrame:
+    """Add the upper tail probability by the normal approximation of ``ln(1 - w)``."""
+    w, log_rows = F.col("w"), F.log("row_count")
+    mean, std = polynomial(log_rows, _LOG_GAP_MEAN), F.exp(polynomial(log_rows, _LOG_GAP_LOG_STD))
+    tail = F.greatest(normal_upper_tail(F.col("z")), F.lit(SMALLEST_P_VALUE))
+    applies = F.col("row_count").between(*ROWS_FOR_P_VALUE)
+    p_value = F.when(applies & (w < 1), tail).when(applies & (w == 1), 1.0)
+    standardized = tested.withColumn("z", (F.log(1 - w) - mean) / std)
+    return standardized.withColumn("p_value", p_value).drop("z")
 
 
 def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -55,8 +55,10 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
     All but the four outermost weights are proportional to normal scores, so one aggregation of
     score times value is enough, with those four terms corrected afterwards.
     """
-    scored = _order_statistics(df, value, key, by).withColumn(
-        "score", normal_quantile(F.expr("(i - 0.375D) / (n + 0.25D)"))
+    scored = (
+        _order_statistics(df, value, key, by)
+        .withColumn("share", F.expr("(i - 0.375D) / (n + 0.25D)"))
+        .withColumn("score", normal_quantile(F.col("share")))
     )
     sums = scored.groupBy("owner").agg(
         F.expr("count(*) AS row_count"),
@@ -71,20 +73,17 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
         F.expr("max(IF(i = n - 1, x, NULL)) - max(IF(i = 2, x, NULL)) AS next_span"),
     )
     root = F.expr("1 / sqrt(row_count)")
-    weighted = sums.withColumns(
-        {
-            "outer": F.try_divide("outer_score", "score_norm") + polynomial(
-                root, _OUTERMOST_WEIGHT
-            ),
-            "next": F.try_divide("next_score", "score_norm") + polynomial(root, _NEXT_WEIGHT),
-        }
-    )
-    inner_scale = "sqrt((1 - 2 * pow(`outer`, 2) - 2 * pow(next, 2)) / inner_squares)"
-    projection = f"`outer` * outer_span + next * next_span + {inner_scale} * inner_products"
+    corrected = {
+        f"{end}_weight": F.try_divide(f"{end}_score", "score_norm") + polynomial(root, correction)
+        for end, correction in (("outer", _OUTERMOST_WEIGHT), ("next", _NEXT_WEIGHT))
+    }
+    inner_scale = "sqrt((1 - 2 * pow(outer_weight, 2) - 2 * pow(next_weight, 2)) / inner_squares)"
+    outer_terms = "outer_weight * outer_span + next_weight * next_span"
+    projection = f"{outer_terms} + {inner_scale} * inner_products"
     explained = f"least(pow({projection}, 2) / spread, 1)"
     w = f"IF(varies AND row_count >= {MIN_ROWS_FOR_W}, {explained}, NULL)"
-    tested = weighted.selectExpr("owner.*", "row_count", f"{w} AS w")
-    return tested.withColumn("p_value", _p_value(F.col("w"), F.col("row_count")))
+    tested = sums.withColumns(corrected).selectExpr("owner.*", "row_count", f"{w} AS w")
+    return _with_p_value(tested)
 
 
 def qq_points(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:

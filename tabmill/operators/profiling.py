@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import column, kind_of, number_sql, numeric_columns, value_sql
-from tabmill.operators.census import WIDE_TABLE_COLUMNS, take_census
+from tabmill.functions.columns import column, kind_of, numeric_columns, value_sql
+from tabmill.operators.census import take_census
 from tabmill.operators.frequencies import frequencies
 from tabmill.operators.ordering import running_totals
 from tabmill.operators.reshaping import cells, every_slot, name_slots
@@ -25,19 +25,11 @@ def apply_per_column(df: DataFrame, aggregate: Callable[[Column], Column]) -> Da
 
 
 def aggregate_numbers(df: DataFrame, columns: Sequence[str], **figures: str) -> DataFrame:
-    """One row per column with SQL aggregates over its numbers, which ``{x}`` stands for."""
-    if not 0 < len(columns) * len(figures) <= WIDE_TABLE_COLUMNS:
-        aggregates = [F.expr(sql.format(x="value")).alias(name) for name, sql in figures.items()]
-        return name_slots(cells(df, columns).groupBy("slot").agg(*aggregates), columns)
-
-    def row_of(slot: int, name: str) -> str:
-        fields = [
-            f"{sql.format(x=number_sql(name))} AS {figure}" for figure, sql in figures.items()
-        ]
-        return f"struct({slot} AS slot, {', '.join(fields)})"
-
-    rows = ", ".join(row_of(slot, name) for slot, name in enumerate(columns))
-    return name_slots(df.selectExpr(f"array({rows}) AS rows").selectExpr("inline(rows)"), columns)
+    """One row per column with its ``value_count`` and SQL aggregates of its ``value``."""
+    aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
+    per_slot = cells(df, columns).groupBy("slot")
+    summary = per_slot.agg(F.count("value").alias("value_count"), *aggregates)
+    return name_slots(every_slot(summary, columns).fillna(0, "value_count"), columns)
 
 
 def _quantile_sql(share: float) -> str:
@@ -80,9 +72,9 @@ def describe_approximately(
 ) -> DataFrame:
     """Exact count and extremes, and quartiles within ``rank_error``, from mergeable sketches."""
     # Half the allowance is left for the error that merging sketches can add.
-    sketch = f"percentile_approx({{x}}, array(0.25D, 0.5D, 0.75D), {round(2 / rank_error)})"
+    sketch = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {round(2 / rank_error)})"
     summary = aggregate_numbers(
-        df, columns, value_count="count({x})", low="min({x})", quartiles=sketch, high="max({x})"
+        df, columns, low="min(value)", quartiles=sketch, high="max(value)"
     )
     quartiles = [f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)]
     return summary.selectExpr(
@@ -95,9 +87,8 @@ def shape_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_numbers(
         df,
         columns,
-        value_count="count({x})",
-        skewness="IF(min({x}) < max({x}), skewness({x}), NULL)",
-        kurtosis="IF(min({x}) < max({x}), kurtosis({x}), NULL)",
+        skewness="IF(min(value) < max(value), skewness(value), NULL)",
+        kurtosis="IF(min(value) < max(value), kurtosis(value), NULL)",
     )
 
 

@@ -103,9 +103,8 @@ def _pairs_with_gaps(
 ) -> DataFrame:
     """Correlate pairs of slots that must each be ranked anew, over the rows that have both."""
     listed = constant(pairs, "array<array<int>>")
-    both = df.select(
-        doubles_array(columns).alias("row"), F.posexplode(listed).alias("pair", "slots")
-    )
+    rows = df.select(doubles_array(columns).alias("row"))
+    both = rows.select("row", F.posexplode(listed).alias("pair", "slots"))
     values = both.selectExpr("pair", "row[slots[0]] AS x", "row[slots[1]] AS y")
     joint = materialize(values.dropna().groupBy("pair", "x", "y").count())
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmill.functions.columns import (
+    computed_once,
+    constant,
     doubles_array,
     name_at,
     nan_to_null,
@@ -84,9 +86,11 @@ def cells(
     kept = [quote(name) for name in keep]
     items = ", ".join(f"CAST({quote(name)} AS {as_type})" for name in columns)
     value = "nanvl(value, NULL) AS value" if as_type == "DOUBLE" else "value"
+    # For the plain form Spark adds a check for empty arrays that builds every array twice.
+    explode = "posexplode_outer" if columns else "posexplode"
     return (
         df.selectExpr(*kept, f"CAST(array({items}) AS ARRAY<{as_type}>) AS _cells")
-        .selectExpr(*kept, "posexplode(_cells) AS (slot, value)")
+        .selectExpr(*kept, f"{explode}(_cells) AS (slot, value)")
         .selectExpr(*kept, "slot", value)
     )
 
@@ -124,7 +128,7 @@ def sparse_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str]) ->
     every_position = constant(list(range(len(features))), "array<int>")
     listed = F.filter(every_position, lambda i: F.nanvl(F.col("_row")[i], F.lit(0.0)) != 0)
     return (
-        df.select(*kept, doubles_array(features).alias("_row"))
-        .withColumn("positions", listed)
+        computed_once(df, _row=doubles_array(features))
+        .select(*kept, "_row", listed.alias("positions"))
         .selectExpr(*kept, "positions", "transform(positions, i -> _row[i]) AS amounts")
     )

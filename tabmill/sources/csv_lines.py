@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import constant, quote
+from tabmill.functions.columns import computed_once, constant, quote
 from tabmill.sources.csv_values import (
     INFERRED_TYPES,
     infer_field_types,
@@ -67,18 +67,12 @@ def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> Dat
     )
 
 
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters cannot inline and repeat them."""
-    row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
-
-
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the unquoted ``fields``, which are null if the line breaks the quoting rule."""
     matches = F.regexp_extract_all(F.expr("line || ','"), F.lit(_FIELD), 1)
     fields = f"IF(array_join(_matches, ',') = line, transform(_matches, f -> {_UNQUOTED}), NULL)"
-    matched = _computed_once(lines, _matches=matches)
-    return _computed_once(matched, fields=F.expr(fields)).drop("_matches")
+    matched = computed_once(lines, _matches=matches)
+    return computed_once(matched, fields=F.expr(fields)).drop("_matches")
 
 
 def classify_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -93,7 +87,7 @@ def classify_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         for dataset, names in layout.headers.items()
     }
     text_at = present_text_sql("get(fields, place)")
-    aligned = _computed_once(
+    aligned = computed_once(
         split_fields(lines).withColumn(
             "_places", constant(places, "map<string,array<int>>")[F.col("dataset")]
         ),
@@ -103,7 +97,7 @@ def classify_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         f"{typed_sql(f'_texts[{i}]', data_type)} AS {quote(name)}"
         for i, (name, data_type) in enumerate(layout.types.items())
     ]
-    typed = _computed_once(aligned, record=F.expr(f"struct({', '.join(values)})"))
+    typed = computed_once(aligned, record=F.expr(f"struct({', '.join(values)})"))
 
     misfit = F.coalesce(
         *[
@@ -122,7 +116,7 @@ def classify_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .otherwise(LOADED)
     )
     accepted = F.col("_verdict").isin(SKIPPED, LOADED)
-    return _computed_once(typed, _verdict=verdict).select(
+    return computed_once(typed, _verdict=verdict).select(
         *lines.columns,
         F.when(accepted, F.col("_verdict")).otherwise(REJECTED).alias("outcome"),
         F.when(~accepted, F.col("_verdict")).alias("reason"),

@@ -6,6 +6,7 @@ import pytest
 
 from tabmill.plans.catalog import JOBS
 from tabmill.plans.houses.exploration import CHART_TABLES
+from tabmill.plans.value.regression import customers_of_fold
 from tests.tables import read_pandas
 
 
@@ -71,6 +72,15 @@ def test_splits_and_folds_have_exact_sizes(run, applications, houses):
     assert len(sizes) == 5 and sizes.max() - sizes.min() <= 1
 
 
+def test_any_fold_delivers_its_training_and_validation_rows(spark, odd_dir, run):
+    assigned = run("kfold_assign")
+    training, validation = customers_of_fold(spark, odd_dir, 3)
+    assert {row.id for row in validation.select("id").collect()} == set(
+        assigned.query("fold == 3")["id"]
+    )
+    assert training.count() == (assigned["fold"] != 3).sum()
+
+
 @pytest.mark.parametrize("name, size", [("undersample", min), ("oversample", max)])
 def test_resampled_tables_are_balanced_and_whole(run, applications, tmp_path, name, size):
     run(name, tmp_path)
