@@ -93,7 +93,7 @@ def doubles_array(names: Sequence[str]) -> Column:
 
 def constant(value: Any, data_type: str) -> Column:
     """A list or dict as one literal, at the same planning cost whatever its length."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def name_at(names: Sequence[str], position: str | Column) -> Column:

@@ -114,13 +114,13 @@ class CenteredLabelModel(Stage, Model):
         def coded(name: str, code: Column) -> Column:
             return F.when(column(name).isNotNull(), F.coalesce(code, F.lit(0.0)))
 
+        def inline(name: str, codes: dict[str, float]) -> Column:
+            values = constant(list(codes), "array<string>")
+            numbers = constant(list(codes.values()), "array<double>")
+            return coded(name, F.map_from_arrays(values, numbers)[column(name)])
+
         if self["codes"] is not None:
-            return dataset.withColumns(
-                {
-                    name: coded(name, constant(codes, "map<string,double>")[column(name)])
-                    for name, codes in self["codes"].items()
-                }
-            )
+            return dataset.withColumns({c: inline(c, codes) for c, codes in self["codes"].items()})
         for slot, name in enumerate(self["columns"]):
             codes = self.code_table.where(f"slot = {slot}")
             lookup = codes.selectExpr(f"value AS {quote(name)}", "code AS _code")

@@ -54,6 +54,18 @@ def range_number(df: DataFrame, order_by: Sequence[str | Column]) -> Column:
     return F.aggregate(F.array(*halving_steps), F.lit(0), advance)
 
 
+def _in_pieces(
+    df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``_piece``: the row's group as ``owner`` and its range as ``number``.
+
+    As a struct it is never null, so one partitioning serves both a window and a join.
+    """
+    owner = _sort_key(group_by or [F.lit(0)]).alias("owner")
+    number = range_number(df, [*group_by, *order_by]).alias("number")
+    return df.withColumn("_piece", F.struct(owner, number))
+
+
 def running_totals(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -64,11 +76,7 @@ def running_totals(
 
     The two columns are called ``<name>_so_far`` and ``<name>_total``.
     """
-    piece = F.struct(
-        _sort_key(group_by or [F.lit(0)]).alias("owner"),
-        range_number(df, [*group_by, *order_by]).alias("number"),
-    )
-    pieces = df.withColumn("_piece", piece)
+    pieces = _in_pieces(df, order_by, group_by)
 
     whole = Window.partitionBy("_piece.owner").orderBy("_piece.number")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
@@ -118,29 +126,31 @@ def forward_fill(
     columns = other_columns(df, order_by) if columns is None else columns
     if not columns:
         return df
-    ranged = nan_to_null(df).withColumn("_range", range_number(df, order_by))
+    pieces = _in_pieces(nan_to_null(df), order_by)
     order = ", ".join(map(quote, order_by))
     place = order if len(order_by) == 1 else f"struct({order})"
     slots = {name: f"_carried{i}" for i, name in enumerate(columns)}
 
-    closing_values = ranged.groupBy("_range").agg(
+    closing_values = pieces.groupBy("_piece").agg(
         *[
             F.expr(f"max_by({quote(c)}, IF({quote(c)} IS NULL, NULL, {place})) AS {slot}")
             for c, slot in slots.items()
         ]
     )
-    # This window sees one row per range, so at most MAX_RANGES rows.
-    earlier = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = (
+        "OVER (PARTITION BY _piece.owner ORDER BY _piece.number "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     carried = closing_values.selectExpr(
-        "_range", *[f"last({slot}, true) {earlier} AS {slot}" for slot in slots.values()]
+        "_piece", *[f"last({slot}, true) {earlier} AS {slot}" for slot in slots.values()]
     )
 
-    inside = f"OVER (PARTITION BY _range ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    filled = rewrite_columns(ranged, {c: f"last({quote(c)}, true) {inside}" for c in columns})
+    inside = f"OVER (PARTITION BY _piece ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    filled = rewrite_columns(pieces, {c: f"last({quote(c)}, true) {inside}" for c in columns})
     return rewrite_columns(
-        filled.join(carried, "_range", "left"),
+        filled.join(carried, "_piece", "left"),
         {c: f"coalesce({quote(c)}, {slot})" for c, slot in slots.items()},
-    ).drop("_range", *slots.values())
+    ).drop("_piece", *slots.values())
 
 
 def number_report_rows(report: DataFrame, *order_by: str | Column) -> DataFrame:

@@ -104,7 +104,7 @@ def merged_tables(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[
     paths = [outputs.path(name) for name in MERGED_TABLES.values()]
     if not all(csv_tables.is_finished(spark, path) for path in paths):
         credit_feature_build(spark, data_dir, outputs.folder)
-    return [csv_tables.read_csv(spark, path) for path in paths]
+    return [csv_tables.read_csv(spark, path, verbatim=True) for path in paths]
 
 
 def credit_training_matrix(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,13 +57,18 @@ def _infer_types(texts: DataFrame) -> dict[str, str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multiline: bool = True,
+    verbatim: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder; a malformed record or a wrong header is an error.
 
     The types are those of ``schema``, else those that :func:`write_csv` stored, else inferred
     from all values. If no field holds a line break, ``multiline=False`` lets Spark split large
-    files among tasks.
+    files among tasks. With ``verbatim`` only an unquoted empty field is missing, so text such as
+    ``NA`` comes back as it was written.
     """
     reader = spark.read.options(
         **_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False
@@ -71,6 +77,9 @@ def read_csv(
         stored = files.read_text(spark, f"{path}/{SCHEMA_FILE}")
         schema = schema or T.StructType.fromJson(json.loads(stored))
         reader = reader.option("lineSep", "\n")
+    if verbatim:
+        # Left at its default, this option would also turn a quoted empty field into null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
     if schema is None:
         texts = reader.csv(path)
         types = _infer_types(texts)
@@ -78,9 +87,8 @@ def read_csv(
         as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
         texts = reader.schema(as_text).csv(path)
         types = {field.name: field.dataType.simpleString() for field in schema}
-    return rewrite_columns(
-        texts, {c: f"CAST({present_text_sql(quote(c))} AS {types[c]})" for c in types}
-    )
+    present = {c: quote(c) if verbatim else present_text_sql(quote(c)) for c in types}
+    return rewrite_columns(texts, {c: f"CAST({present[c]} AS {types[c]})" for c in types})
 
 
 def load_train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -126,6 +126,12 @@ def test_tables_come_back_from_csv_unchanged(spark, table, tmp_path, single_file
     assert not single_file or len(list((tmp_path / "table").glob("*.csv"))) == 1
 
 
+def test_verbatim_reading_tells_empty_text_and_tokens_from_null(spark, table, tmp_path):
+    rows = [(1, "", None), (2, "NA", 0.5), (3, None, None), (4, "a\x00b", 1.0)]
+    write_csv(table("id int, t string, x double", rows), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), verbatim=True)) == rows
+
+
 def test_a_folder_with_other_files_is_not_replaced(table, tmp_path):
     (tmp_path / "train.csv").write_text("keep me")
     with pytest.raises(FileExistsError):

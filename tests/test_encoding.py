@@ -31,6 +31,12 @@ def test_centered_codes_survive_saving_whether_inline_or_in_a_table(table, tmp_p
     assert [code for _, code in rows_of(coded)] == [-0.5, -0.5, 0.5, 1.5, -0.5, 2.5, None, 0.0]
 
 
+def test_very_long_categories_are_coded_whole(table):
+    df = table("id int, note string", [(i, "x" * 60_000 + end) for i, end in enumerate("cab")])
+    coded = CenteredLabelEncoder(columns=["note"]).fit(df).transform(df)
+    assert rows_of(coded) == [(0, 1.0), (1, -1.0), (2, 0.0)]
+
+
 def test_scoring_rows_get_the_training_fills_and_codes(table):
     rows = [
         (1, 0, "a", 1, 9),

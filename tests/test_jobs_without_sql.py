@@ -7,6 +7,7 @@ import pytest
 from tabmill.plans.catalog import JOBS
 from tabmill.plans.houses.exploration import CHART_TABLES
 from tabmill.plans.value.regression import customers_of_fold
+from tabmill.sources.csv_tables import read_csv
 from tests.tables import read_pandas
 
 
@@ -39,6 +40,19 @@ def test_clean_credit_reports(run, odd_dir):
     assert sorted(found.to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
 
 
+def test_merged_tables_keep_every_applicant_and_every_awkward_category(
+    spark, run, applications, tmp_path
+):
+    features = run("credit_feature_build", tmp_path).query("dataset == 'train'")
+    merged = read_csv(spark, f"{tmp_path}/merged_train", verbatim=True).toPandas()
+    merged = merged.set_index("sk_id_curr").sort_index()
+    pd.testing.assert_frame_equal(merged[list(applications)], applications, check_dtype=False)
+    added = merged.drop(columns=list(applications))
+    np.testing.assert_allclose(
+        sorted(added.sum()), sorted(features.groupby("feature")["value"].sum())
+    )
+
+
 def test_describe_approximate(run, odd_dir):
     credits = read_pandas(odd_dir, "bureau")
     for found in run("describe_approximate").itertuples():
