@@ -181,11 +181,16 @@ class Crowns:
         bundles[by_tree] = (np.cumsum(rows) - rows) // self.bundle_rows
         return np.where(self.nodes["left"] == trees.LEAF, bundles, -1)
 
-    def route(self, batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One copy of a row for each bundle in which it reaches a ``wanted`` leaf."""
-        reached = _reach(self.nodes, wanted, self.plan.bins.unpack(batch["binned"]))
+    def route(self, batch: pa.RecordBatch, to_learn: bool) -> Iterator[pa.RecordBatch]:
+        """One copy of a row for each bundle that learns from it, or else that votes on it."""
+        if to_learn:
+            block = Block.of(batch, self.plan.bins)
+            reached = _learning_pairs(self.plan, self.nodes, self.nodes["is_open"], block)
+        else:
+            binned = self.plan.bins.unpack(batch["binned"])
+            reached = _reach(self.nodes, self.bundle_of >= 0, binned)
         first_copy = self.bundle_of.astype(np.int64) * len(batch)
-        copies = [np.unique(first_copy[leaf] + row) for leaf, row in reached]
+        copies = [np.unique(first_copy[leaf] + row) for leaf, row, *_ in reached]
         if not copies:
             return
         bundle, row = np.divmod(np.unique(np.concatenate(copies)), len(batch))

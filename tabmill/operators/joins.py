@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tabmill.functions.columns import column, constant, quote, select_columns
 from tabmill.operators.reshaping import widen_to_match
-from tabmill.runtime import materialize
+from tabmill.runtime import materialize, tasks_for
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1_000
@@ -108,8 +108,7 @@ def apply_in_slices(
     """Call ``answer(work rows, shared rows)`` per key, on about ``slice_rows`` work rows at most.
 
     A key with more work is cut into slices by ``row_hash``, and its shared rows are sent to each
-    slice. Every slice gets a task of its own. Keys are small numbers from 0 upwards, and the
-    caller must bound the shared rows per key.
+    slice. Keys are small numbers from 0 upwards, and the caller must bound the shared rows per key.
     """
     work = materialize(work)
     rows = dict(work.groupBy(key).count().collect())
@@ -118,14 +117,15 @@ def apply_in_slices(
         F.get(constant(per_key, "array<int>"), F.col(key))
         for per_key in (list(accumulate(slices, initial=0)), slices)
     )
+    tasks = min(tasks_for(work.sparkSession, sum(rows.values()), slice_rows), max(sum(slices), 1))
 
-    def by_task(df: DataFrame, task: Column) -> GroupedData:
+    def by_slice(df: DataFrame, slice_no: Column) -> GroupedData:
         # Both sides may come from one table; fresh columns let the cogroup tell them apart.
-        numbered = df.toDF(*df.columns).withColumn("_task", task)
-        return numbered.repartitionById(max(sum(slices), 1), "_task").groupBy("_task")
+        numbered = df.toDF(*df.columns).withColumn("_slice", slice_no)
+        return numbered.repartitionById(tasks, "_slice").groupBy("_slice")
 
-    asked = by_task(work, first + F.pmod(row_hash, count).cast("int"))
-    offered = by_task(shared, F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
+    asked = by_slice(work, first + F.pmod(row_hash, count).cast("int"))
+    offered = by_slice(shared, F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
     return asked.cogroup(offered).applyInArrow(lambda left, right: answer(left, right), schema)
 
 
