@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabmill.functions.columns import column
 from tabmill.functions.vectors import positive_probability
 from tabmill.models.settings import ForestSettings
+from tabmill.models.shards import shard_count
 
 
 def balancing_weight(label: str, positives: int, negatives: int) -> Column:
@@ -51,5 +52,10 @@ def fit_shallow_forest(
     )
     weight = F.lit(1.0) if weight is None else weight
     rows = vectors.select("features", column(label).alias("label"), weight.alias("weight"))
+    count = rows.count()
+    if not count:
+        return ShallowForest(None)
+    row_bytes = 4 * (settings.trees + len(rows.first().features))
+    shards = shard_count(vectors.sparkSession, count, row_bytes)
     # The copy sheds the training summary, which would drag the session into every scoring task.
-    return ShallowForest(None if rows.isEmpty() else classifier.fit(rows).copy())
+    return ShallowForest(classifier.fit(rows.repartition(shards)).copy())

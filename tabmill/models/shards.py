@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
+from types import SimpleNamespace
 from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabmill.functions.columns import column, number
 from tabmill.functions.draws import random_bits
@@ -35,6 +37,15 @@ COLLECTED_BYTES = 24 * 1024 * 1024
 BYTES_PER_REDUCER = 16 * 1024 * 1024
 
 _MERGED_AT_ONCE = 8
+_SENT_WITH_TASK_BYTES = 256 * 1024
+_PACKED = StructType().add("packed", "binary")
+_ADDRESSED = StructType().add("packed", "binary").add("reducer", "integer")
+
+
+def shard_count(spark: SparkSession, rows: int, row_bytes: int, slots: int | None = None) -> int:
+    """Enough shards to use the task slots and to fit in memory; each one adds sums to merge."""
+    useful = min(slots or task_slots(spark), rows // MIN_ROWS_PER_SHARD)
+    return max(2, useful, math.ceil(rows * row_bytes / MAX_BYTES_PER_SHARD))
 
 
 def fold_numbers(held_out: Sequence[int | None]) -> np.ndarray:
@@ -136,7 +147,11 @@ class SplitSearch(Protocol):
 
 
 @contextmanager
-def _broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+def _share(spark: SparkSession, value: Any) -> Iterator[Broadcast | SimpleNamespace]:
+    """Offer ``value`` to the tasks of one job; a small one simply travels with them."""
+    if len(pickle.dumps(value)) <= _SENT_WITH_TASK_BYTES:
+        yield SimpleNamespace(value=value)
+        return
     shared = spark.sparkContext.broadcast(value)
     try:
         yield shared
@@ -172,20 +187,18 @@ class Shards:
     """A training set as cached blocks, backed by a checkpoint in the shared folder."""
 
     def __init__(
-        self, data: TrainingSet, start: Sequence[
-            float
-        ] = (), slots: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD
+        self, data: TrainingSet, start: Sequence[float] = (), slots: int | None = None
     ) -> None:
+        """``start`` is each model's first state, and ``slots`` this training's share of tasks."""
         self._spark, bins = data.table.sparkSession, data.bins
-        useful = min(slots or task_slots(self._spark), data.rows() // min_rows)
         row_bytes = bins.channels + 8 * (3 + len(start))
-        self._count = max(2, useful, math.ceil(data.rows() * row_bytes / MAX_BYTES_PER_SHARD))
+        self._count = shard_count(self._spark, data.rows(), row_bytes, slots)
 
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(Block.of(batch, bins, start)) for batch in filter(len, batches))
 
         spread = data.table.repartition(self._count, "draw")
-        self._blocks = materialize(spread.mapInArrow(pack_blocks, "packed binary")).persist()
+        self._blocks = materialize(spread.mapInArrow(pack_blocks, _PACKED)).persist()
 
     def __enter__(self) -> Shards:
         return self
@@ -195,12 +208,12 @@ class Shards:
 
     def store_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
         """Replace every block's state, which spares later passes the trees behind it."""
-        with _broadcast(self._spark, new_state) as shared:
+        with _share(self._spark, new_state) as shared:
 
             def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return (_pack(b._replace(state=shared.value(b))) for b in _unpack(batches))
 
-            advanced = materialize(self._blocks.mapInArrow(advance, "packed binary")).persist()
+            advanced = materialize(self._blocks.mapInArrow(advance, _PACKED)).persist()
         self._blocks.unpersist()
         self._blocks = advanced
 
@@ -210,7 +223,7 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pack(summary(_unpack(batches)))
 
-        return list(_collect(self._blocks.mapInArrow(run, "packed binary")))
+        return list(_collect(self._blocks.mapInArrow(run, _PACKED)))
 
     def find_splits(
         self, search: SplitSearch, open_nodes: np.ndarray, bytes_per_node: int
@@ -225,7 +238,7 @@ class Shards:
         reducers = 1 if is_small else min(math.ceil(size / BYTES_PER_REDUCER), len(open_nodes))
         first_nodes = open_nodes[np.arange(1, reducers) * len(open_nodes) // reducers]
 
-        with _broadcast(self._spark, search) as shared:
+        with _share(self._spark, search) as shared:
 
             def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for sums, figures in _add_up(map(shared.value.measure, _unpack(batches))):
@@ -236,13 +249,13 @@ class Shards:
                 for sums, figures in _add_up(_unpack(batches)):
                     yield _pack((shared.value.choose(sums), figures))
 
-            measured = self._blocks.mapInArrow(measure, "packed binary, reducer int")
+            measured = self._blocks.mapInArrow(measure, _ADDRESSED)
             if is_small:
                 results = [
                     (search.choose(s), figures) for s, figures in _add_up(_collect(measured))
                 ]
             else:
                 merged = measured.repartitionById(reducers, "reducer")
-                results = list(_collect(merged.mapInArrow(choose, "packed binary")))
+                results = list(_collect(merged.mapInArrow(choose, _PACKED)))
         splits, figures = zip(*results or [(np.empty(0, SPLIT), ())])
         return np.concatenate(splits), figures[0]

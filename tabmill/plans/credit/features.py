@@ -13,7 +13,7 @@ from tabmill.operators.preparation import training_matrix
 from tabmill.operators.reshaping import melt_features, select_numeric, stack_labelled
 from tabmill.operators.rollup import roll_up
 from tabmill.plans.credit import tables
-from tabmill.plans.credit.profiles import profile_credit_tables
+from tabmill.plans.credit.profiles import profile_history
 from tabmill.plans.credit.tables import APPLICANT, CREDIT, MONTH, TARGET
 from tabmill.runtime import materialize, run_together
 from tabmill.sources import csv_tables
@@ -78,7 +78,7 @@ def credit_feature_build(
         spark,
         [
             partial(CreditHistory, credits, balances),
-            lambda: outputs.report("history_profile", profile_credit_tables(spark, data_dir)),
+            lambda: outputs.report("history_profile", profile_history(credits, balances)),
         ],
     )
 

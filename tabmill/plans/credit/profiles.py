@@ -25,14 +25,17 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(read_applications(spark, data_dir), TARGET)
 
 
+def profile_history(credits: DataFrame, balances: DataFrame) -> DataFrame:
+    """The profiles of the two history tables, told apart by ``table_name``."""
+    history = {"bureau": credits, "bureau_balance": balances}
+    steps = [partial(profiling.profile, table) for table in history.values()]
+    profiles = run_together(credits.sparkSession, steps)
+    return stack_labelled(dict(zip(history, profiles)), "table_name")
+
+
 def profile_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, completeness and exact statistics of every column of the two history tables."""
-    history = {
-        "bureau": read_credits(spark, data_dir),
-        "bureau_balance": read_balances(spark, data_dir),
-    }
-    profiles = run_together(spark, [partial(profiling.profile, df) for df in history.values()])
-    return stack_labelled(dict(zip(history, profiles)), "table_name")
+    return profile_history(read_credits(spark, data_dir), read_balances(spark, data_dir))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tabmill.operators.profiling import shape_moments
 from tabmill.plans.houses import columns, prices
 from tabmill.plans.houses.tables import PRICE, read_houses
 from tabmill.sources.reports import Outputs, small_table
+from tabmill.sources.tables import parquet_home
 
 CHART_TABLES = (
     prices.price_area_density,
@@ -47,6 +48,7 @@ def house_price_exploration(
 ) -> DataFrame:
     """Write the table behind every chart of prices and correlations; return a one-row summary."""
     outputs = Outputs(spark, output_dir, "house_price_exploration")
+    data_dir = parquet_home(spark, data_dir, "houses")
     charts = {job.__name__: partial(job, spark, data_dir) for job in CHART_TABLES}
     written = outputs.write_all(
         {"price_summary": partial(_price_summary, read_houses(spark, data_dir))} | charts

@@ -8,9 +8,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.functions.columns import require_columns
+from tabmill.runtime import scratch_path
 from tabmill.sources import files
 from tabmill.sources.csv_tables import read_csv
-from tabmill.sources.reports import Outputs
 
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -20,22 +20,25 @@ def snake_case(name: str) -> str:
     return _WORD_START.sub("_", name).lower()
 
 
+def parquet_home(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder that holds ``<name>.parquet``: ``data_dir``, unless that has only ``<name>.csv``.
+
+    Jobs scan their input several times, so CSV is parsed once into a new folder under the shared
+    one. Its column names become snake case.
+    """
+    stem = f"{data_dir}/{name}"
+    if files.exists(spark, f"{stem}.parquet"):
+        return data_dir
+    if not files.exists(spark, f"{stem}.csv"):
+        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+    parsed, home = read_csv(spark, f"{stem}.csv"), scratch_path(spark, "parsed")
+    parsed.toDF(*map(snake_case, parsed.columns)).write.parquet(f"{home}/{name}.parquet")
+    return home
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:
-    """Read ``<name>.parquet`` or else ``<name>.csv``, as a file or a folder, from ``data_dir``.
-
-    Jobs scan their input several times, so CSV is parsed once into Parquet in the shared folder.
-    Its column names become snake case.
-    """
-    parquet, csv = (f"{data_dir.rstrip('/')}/{name}.{ending}" for ending in ("parquet", "csv"))
-    if files.exists(spark, parquet):
-        table = spark.read.parquet(parquet)
-    elif files.exists(spark, csv):
-        parsed = read_csv(spark, csv)
-        table = Outputs(spark, None, "csv").write(
-            name, parsed.toDF(*map(snake_case, parsed.columns))
-        )
-    else:
-        raise FileNotFoundError(f"found neither {parquet} nor {csv}")
+    """Read ``<name>.parquet`` or else ``<name>.csv``, as a file or a folder, from ``data_dir``."""
+    table = spark.read.parquet(f"{parquet_home(spark, data_dir, name)}/{name}.parquet")
     return require_columns(table, required, name)
