@@ -7,8 +7,10 @@ themselves rather than to a resample, so training is not random.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ TREES_BETWEEN_CHECKPOINTS = 16
 # In single precision, smaller shares of a node's weight or of the labels' range are noise.
 _LEAST_LEAF_SHARE = 1e-5
 _NEGLIGIBLE_ERROR = 1e-6
+# Lighter rows add nothing to a total near 1, and their subnormal products would be very slow.
+_NEGLIGIBLE_LOG_WEIGHT = -70
 
 
 @dataclass(frozen=True)
@@ -83,35 +87,39 @@ def _errors(nodes: np.ndarray, block: Block) -> np.ndarray:
     return np.abs(trees.add_up(nodes, block.binned, nodes["tree"], len(block.state)) - block.label)
 
 
+class _Update(NamedTuple):
+    """Each model's log weights grow by ``slope`` times its tree's error, plus ``shift``."""
+
+    nodes: np.ndarray
+    slope: np.ndarray
+    shift: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Pass:
-    """A block's state is its log weights. Each of ``updates`` adds a multiple of a tree's error."""
+    """One pass for the ``growing`` trees. A block's state is its log weights before ``updates``."""
 
     bins: Bins
     held_out: np.ndarray
     centre: float
-    updates: tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
+    updates: tuple[_Update, ...]
     growing: np.ndarray
 
     def log_weights(self, block: Block) -> np.ndarray:
-        changes = (
-            slope[:, None] * _errors(nodes, block) + shift[:, None]
-            for nodes, slope, shift in self.updates
-        )
+        changes = (slope * _errors(nodes, block) + shift for nodes, slope, shift in self.updates)
         return sum(changes, block.state)
 
     def _weights(self, block: Block) -> np.ndarray:
-        return np.exp(
-            np.where(block.fold != self.held_out[:, None], self.log_weights(block), -np.inf)
-        )
+        logs = self.log_weights(block)
+        counts = (block.fold != self.held_out[:, None]) & (logs > _NEGLIGIBLE_LOG_WEIGHT)
+        return np.exp(np.where(counts, logs, -np.inf))
 
     def measure(self, block: Block) -> tuple[CutSums, tuple]:
         weights = self._weights(block)
         amounts = np.array([weights * (block.label - self.centre), weights])
         members = trees.memberships(self.growing, block.binned)
-        is_open = np.flatnonzero(self.growing["is_open"])
-        sums = sum_by_cut(block.binned, self.bins, members, is_open, amounts, self.growing["tree"])
-        return sums, ()
+        open_nodes, model = np.flatnonzero(self.growing["is_open"]), self.growing["tree"]
+        return sum_by_cut(block.binned, self.bins, members, open_nodes, amounts, model), ()
 
     def choose(self, sums: CutSums) -> np.ndarray:
         return best_cuts(
@@ -130,6 +138,7 @@ class _Pass:
 
 
 def _grow_trees(shards: Shards, current: _Pass, models: np.ndarray, max_depth: int) -> np.ndarray:
+    """One tree for each of ``models``, in a pass per level."""
     nodes = trees.plant(models, models)
     for _ in range(max_depth):
         open_nodes = np.flatnonzero(nodes["is_open"])
@@ -141,6 +150,58 @@ def _grow_trees(shards: Shards, current: _Pass, models: np.ndarray, max_depth: i
     return trees.fitted(nodes)
 
 
+class _Ensemble:
+    """The trees that one model has kept so far."""
+
+    def __init__(self, data: TrainingSet, held_out: int | None, learning_rate: float) -> None:
+        self.bins, self.learning_rate = data.bins, learning_rate
+        self.label_range, self.label_mean = data.label_range(held_out), data.label_mean(held_out)
+        self.is_active = data.rows(held_out) > 0
+        self.trees: list[np.ndarray] = []
+        self.losses: list[float] = []
+        self.weights: list[float] = []
+
+    def offer(
+        self, tree: np.ndarray, weight: float, error: float, largest: float
+    ) -> tuple[float, float]:
+        """Keep a tree if it is good enough; returns the slope and shift of the log weights."""
+        is_perfect = largest <= _NEGLIGIBLE_ERROR * np.ptp(self.label_range)
+        loss = 0.0 if is_perfect else float(error / (weight * largest))
+        self.is_active = 0 < loss < 0.5
+        say = self.learning_rate * math.log((1 - loss) / loss) if self.is_active else 1.0
+        if loss < 0.5:
+            tree["tree"] = len(self.trees)
+            self.trees.append(tree)
+            self.losses.append(loss)
+            self.weights.append(say)
+        if not self.is_active:
+            return 0.0, 0.0
+        # The shift is the same for all rows; it only keeps the total weight near 1.
+        return say / largest, -say * loss - math.log(weight)
+
+    def model(self) -> AdaBoostModel:
+        nodes = trees.join(self.trees)
+        return AdaBoostModel(self.bins, nodes, self.losses, self.weights, self.label_mean)
+
+
+def _boost_once(
+    shards: Shards, current: _Pass, ensembles: Sequence[_Ensemble], max_depth: int
+) -> _Update:
+    """Grow one more tree for every active model, judge it, and say how to reweight the rows."""
+    active = np.flatnonzero([ensemble.is_active for ensemble in ensembles])
+    nodes = _grow_trees(shards, current, active, max_depth)
+    low, high = np.array([ensemble.label_range for ensemble in ensembles])[nodes["tree"]].T
+    nodes["value"] = np.clip(nodes["value"], low, high)
+
+    figures = np.array(shards.summarize(replace(current, growing=nodes).judge))
+    (weight, error), largest = figures[:, :2].sum(axis=0), figures[:, 2].max(axis=0)
+    slope, shift = np.zeros((2, len(ensembles), 1))
+    for i in active:
+        tree = trees.select(nodes, nodes["tree"] == i)
+        slope[i], shift[i] = ensembles[i].offer(tree, weight[i], error[i], largest[i])
+    return _Update(nodes, slope, shift)
+
+
 def fit_adaboost(
     data: TrainingSet, settings: AdaBoostSettings, held_out: Sequence[int | None] = (None,)
 ) -> list[AdaBoostModel]:
@@ -149,46 +210,16 @@ def fit_adaboost(
     A tree whose average loss reaches 0.5 ends training and is not kept. A tree without any error
     ends it too, and is kept with weight 1.
     """
-    low, high = np.array([data.label_range(fold) for fold in held_out]).T
-    current = _Pass(
-        data.bins, fold_numbers(held_out), np.mean(data.label_range()), (), trees.join([])
-    )
-    is_active = np.array([data.rows(fold) > 0 for fold in held_out])
-    kept: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in held_out]
-
-    with Shards(data, np.zeros(len(held_out))) as shards:
-        for tree_no in range(settings.trees):
-            if not is_active.any():
+    ensembles = [_Ensemble(data, fold, settings.learning_rate) for fold in held_out]
+    centre = np.mean(data.label_range())
+    current = _Pass(data.bins, fold_numbers(held_out), centre, (), trees.join([]))
+    with Shards(data, np.zeros(len(ensembles))) as shards:
+        for _ in range(settings.trees):
+            if not any(ensemble.is_active for ensemble in ensembles):
                 break
             if len(current.updates) == TREES_BETWEEN_CHECKPOINTS:
                 shards.store_state(current.log_weights)
                 current = replace(current, updates=())
-            nodes = _grow_trees(shards, current, np.flatnonzero(is_active), settings.max_depth)
-            nodes["value"] = np.clip(nodes["value"], low[nodes["tree"]], high[nodes["tree"]])
-            figures = np.array(shards.summarize(replace(current, growing=nodes).judge))
-            (weight, error), largest = figures[:, :2].sum(axis=0), figures[:, 2].max(axis=0)
-
-            slope, shift = np.zeros((2, len(held_out)))
-            for model in np.flatnonzero(is_active):
-                is_perfect = largest[model] <= _NEGLIGIBLE_ERROR * (high[model] - low[model])
-                loss = 0.0 if is_perfect else error[model] / (weight[model] * largest[model])
-                is_active[model] = 0 < loss < 0.5
-                tree_weight = 1.0
-                if is_active[model]:
-                    tree_weight = settings.learning_rate * np.log((1 - loss) / loss)
-                    # The shift is the same for all rows; it only keeps the total weight near 1.
-                    slope[model] = tree_weight / largest[model]
-                    shift[model] = -tree_weight * loss - np.log(weight[model])
-                if loss < 0.5:
-                    tree = trees.select(nodes, nodes["tree"] == model)
-                    tree["tree"] = tree_no
-                    kept[model].append((tree, float(loss), float(tree_weight)))
-            current = replace(current, updates=(*current.updates, (nodes, slope, shift)))
-
-    models = []
-    for fold, history in zip(held_out, kept):
-        grown, losses, weights = ([entry[i] for entry in history] for i in range(3))
-        models.append(
-            AdaBoostModel(data.bins, trees.join(grown), losses, weights, data.label_mean(fold))
-        )
-    return models
+            update = _boost_once(shards, current, ensembles, settings.max_depth)
+            current = replace(current, updates=(*current.updates, update))
+    return [ensemble.model() for ensemble in ensembles]

@@ -51,6 +51,8 @@ def roll_up(
     without grandchildren adds zeros. Only the two keys of a child take part in the join; its
     numbers go straight into the final sum.
     """
+    if shared := (set(children.columns) & set(grandchildren.columns)) - {child_key}:
+        raise ValueError(f"both levels have the column(s) {', '.join(sorted(shared))}")
     keyed = with_keys_present(children, [entity_key, child_key])
     links = select_columns(keyed, [entity_key, child_key]).distinct()
     inherited = lookup_join(links, sum_by_key(grandchildren, [child_key]), [child_key], "inner")

@@ -25,6 +25,7 @@ HISTOGRAM_BINS = 25
 # Boosting dwells on the extreme houses, so the features' tails need fine bins.
 FEATURE_BINS = 64
 
+# The settings of the price model.
 PRICE_MODEL = AdaBoostSettings(trees=100, max_depth=3, learning_rate=2)
 
 

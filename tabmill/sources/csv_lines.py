@@ -51,18 +51,21 @@ def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> Dat
         "value AS line",
     )
     split = ["file_name", "split_start"]
-    up_to_split = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = raw.groupBy(*split).count().withColumn("before", up_to_split - F.col("count"))
+    offsets = raw.groupBy(*split).count().selectExpr(
+        *split,
+        "sum(count) OVER (PARTITION BY file_name ORDER BY split_start) - count AS before_in_file",
+        "sum(count) OVER (ORDER BY file_name, split_start) - count AS before_in_folder",
+    )
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     numbered = raw.withColumn("in_split", in_split).join(offsets, split)
 
     longest_first = sorted(datasets, key=len, reverse=True)
     dataset = F.coalesce(*[F.when(F.col("file_name").startswith(d), d) for d in longest_first])
-    return numbered.withColumn("line_no", F.expr("int(before + in_split)")).select(
-        F.xxhash64("file_name", "line_no").alias("line_id"),
+    return numbered.select(
+        F.expr("before_in_folder + in_split AS line_id"),
         dataset.alias("dataset"),
         "file_name",
-        "line_no",
+        F.expr("int(before_in_file + in_split) AS line_no"),
         "line",
     )
 
