@@ -106,7 +106,7 @@ def _read_headers(stream: BinaryIO, limit: float = float("inf")) -> tuple[dict[s
         if not text.strip():
             return fields, size
         if text[0] in " \t" and fields:
-            fields[name] += " " + text.strip()
+            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
         else:
             name, _, value = text.partition(":")
             fields[name := name.strip().lower()] = value.strip()
