@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import column
 from tabmill.llm.corpus import id_and_text, per_text
+from tabmill.llm.hashing import sorted_distinct
 from tabmill.runtime import materialize
 from tabmill.sources.reports import small_table
 
@@ -99,10 +100,6 @@ class Vocabulary:
         inside = places < len(self)
         return places[inside][self.features[places[inside]] == own[inside]].astype(np.int32)
 
-    def positions_of(self, text: str | Column) -> Column:
-        """:meth:`positions` for a column of texts."""
-        return per_text(self.positions, pa.list_(pa.int32()), text)
-
 
 def telling_features(
     sample: Sample,
@@ -114,12 +111,13 @@ def telling_features(
     """The features whose presence depends most on the label, by the G statistic.
 
     Without this screen, the chance weights of a long text's many rare words drown the signal.
+    An unrelated feature reaches an evidence of 10.83 once in a thousand times.
     """
     if not all(sample.taken):
         return Vocabulary(extract, np.zeros(0, np.int64))
-    feature = F.explode(per_text(extract, pa.list_(pa.int64()), "text")).alias("feature")
+    present = per_text(lambda text: sorted_distinct(extract(text)), pa.list_(pa.int64()), "text")
     counts = (
-        sample.rows.select(feature, "label")
+        sample.rows.select(F.explode(present).alias("feature"), "label")
         .groupBy("feature")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("ones"))
     )

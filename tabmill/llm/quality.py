@@ -89,11 +89,11 @@ class QualityModel:
 def log_count_ratios(
     rows: Sequence[np.ndarray], labels: np.ndarray, width: int, smoothing: float
 ) -> np.ndarray:
-    """Per feature, the log of its share of the indicators in class 1 over that in class 0."""
+    """Per feature, the log of the share of class 1's texts that have it over that of class 0's."""
     counts = np.full((2, width), smoothing)
     for present, label in zip(rows, labels):
         counts[label, present] += 1
-    shares = counts / counts.sum(axis=1, keepdims=True)
+    shares = counts / (np.bincount(labels, minlength=2)[:, None] + 2 * smoothing)
     return np.log(shares[1] / shares[0])
 
 
@@ -156,7 +156,7 @@ def fit_quality(
     if not vocabulary:
         return QualityModel(vocabulary, np.zeros(0), sample.prior_logit)
 
-    table = sample.collect(present=vocabulary.positions_of("text"))
+    table = sample.collect(present=per_text(vocabulary.positions, pa.list_(pa.int32()), "text"))
     rows, targets = [row.values.to_numpy() for row in table["present"]], table["label"].to_numpy()
 
     def fit(chosen: np.ndarray) -> tuple[np.ndarray, float]:

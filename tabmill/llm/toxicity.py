@@ -48,6 +48,7 @@ IDENTITY_TERMS = (
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _WORD = re.compile(r"\w+")
+_ROW = pa.struct({"positions": pa.list_(pa.int32()), "amounts": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -58,16 +59,22 @@ class ToxicitySettings:
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     twins: int = 4
     pairing: float = 1.0
-    ridge: float = 0.02
-    min_evidence: float = 15.0
+    ridge: float = 0.05
+    min_evidence: float = 10.83
     max_features: int = 5_000
 
 
 def word_features(text: bytes) -> np.ndarray:
     """Hashes of the distinct words and of their beginnings, which inflected forms share."""
     words = set(_WORD.findall(text.decode(errors="replace").lower()))
-    stems = {word[:length] for length in STEM_LENGTHS for word in words}
-    return token_hashes(list(map(str.encode, words | stems))).view(np.int64)
+    stems = [word[:length] for length in STEM_LENGTHS for word in words if len(word) > length]
+    return token_hashes(list(map(str.encode, [*words, *stems]))).view(np.int64)
+
+
+def _amounts(vocabulary: Vocabulary, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's vocabulary positions, each with 1 plus the log of the distinct words behind it."""
+    positions, words = np.unique(vocabulary.positions(text), return_counts=True)
+    return positions, 1 + np.log(words)
 
 
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]], count: int) -> list[str]:
@@ -103,7 +110,8 @@ class ToxicityModel:
 
     def probability(self, text: bytes) -> float:
         """How likely the text is toxic."""
-        words = self.weights[self.vocabulary.positions(text)].sum()
+        positions, amounts = _amounts(self.vocabulary, text)
+        words = self.weights[positions] @ amounts
         return float(sigmoid(self.bias + self.length_weight * _length_term(text) + words))
 
     def score(self, text: str | Column = "text") -> Column:
@@ -115,29 +123,34 @@ def _length_term(text: bytes) -> float:
     return float(np.log1p(len(text) / 1000))
 
 
-def _twin_changes(vocabulary: Vocabulary, settings: ToxicitySettings, text: bytes) -> list[dict]:
-    """For each twin of the text, the vocabulary positions that it loses and those that it gains."""
+def _twin_changes(vocabulary: Vocabulary, settings: ToxicitySettings, text: bytes) -> list[tuple]:
+    """For each twin of the text, the positions whose amounts change, and by how much."""
     twins = counterfactuals(text.decode(errors="replace"), settings.identity_terms, settings.twins)
     if not twins:
         return []
-    own = vocabulary.positions(text)
-    others = [vocabulary.positions(twin.encode()) for twin in twins]
-    return [{"lost": np.setdiff1d(own, new), "gained": np.setdiff1d(new, own)} for new in others]
+    own_positions, own_amounts = _amounts(vocabulary, text)
+    changes = np.zeros((len(twins), len(vocabulary)))
+    changes[:, own_positions] = -own_amounts
+    for change, twin in zip(changes, twins):
+        positions, amounts = _amounts(vocabulary, twin.encode())
+        change[positions] += amounts
+    return [(np.flatnonzero(change).tolist(), change[change != 0]) for change in changes]
 
 
-class _Indicators:
-    """A sparse matrix of zeros and ones, from one list of column numbers per row."""
+class _SparseMatrix:
+    """A matrix from one ``_ROW`` of column positions and amounts per row."""
 
-    def __init__(self, lists: pa.Array, width: int) -> None:
-        self.rows = pc.list_parent_indices(lists).to_numpy()
-        self.columns = pc.list_flatten(lists).to_numpy().astype(np.intp)
-        self.height, self.width = len(lists), width
+    def __init__(self, rows: pa.StructArray, width: int) -> None:
+        positions, amounts = rows.flatten()
+        self.rows = pc.list_parent_indices(positions).to_numpy()
+        self.columns = positions.flatten().to_numpy().astype(np.intp)
+        self.amounts, self.height, self.width = amounts.flatten().to_numpy(), len(rows), width
 
     def times(self, per_column: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, per_column[self.columns], self.height)
+        return np.bincount(self.rows, self.amounts * per_column[self.columns], self.height)
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, per_row[self.rows], self.width)
+        return np.bincount(self.columns, self.amounts * per_row[self.rows], self.width)
 
 
 def fit_toxicity(
@@ -159,25 +172,23 @@ def fit_toxicity(
     if not vocabulary:
         return ToxicityModel(vocabulary, np.zeros(0), 0.0, sample.prior_logit)
 
-    change = pa.struct({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
     table = sample.collect(
-        present=vocabulary.positions_of("text"),
+        present=per_text(partial(_amounts, vocabulary), _ROW, "text"),
         length=per_text(_length_term, pa.float64(), "text"),
-        twins=per_text(partial(_twin_changes, vocabulary, settings), pa.list_(change), "text"),
+        twins=per_text(partial(_twin_changes, vocabulary, settings), pa.list_(_ROW), "text"),
     )
     targets, lengths = table["label"].to_numpy(), table["length"].to_numpy()
     row_weights = sample.weights(targets)
-    present = _Indicators(table["present"].combine_chunks(), len(vocabulary))
-    twins = table["twins"].combine_chunks().flatten()
-    lost, gained = (_Indicators(twins.field(side), len(vocabulary)) for side in ("lost", "gained"))
+    present = _SparseMatrix(table["present"].combine_chunks(), len(vocabulary))
+    changes = _SparseMatrix(table["twins"].combine_chunks().flatten(), len(vocabulary))
     per_twin = settings.pairing / max(settings.twins, 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, (length_weight, bias) = point[:-2], point[-2:]
         logits = present.times(weights) + length_weight * lengths + bias
         loss, slope = log_loss(logits, targets, row_weights)
-        gaps = lost.times(weights) - gained.times(weights)
-        pull = 2 * per_twin * (lost.transposed_times(gaps) - gained.transposed_times(gaps))
+        gaps = changes.times(weights)
+        pull = 2 * per_twin * changes.transposed_times(gaps)
         gradient = np.r_[present.transposed_times(slope) + pull, slope @ lengths, slope.sum()]
         shrunk = np.r_[point[:-1], 0]
         penalty = per_twin * (gaps @ gaps) + settings.ridge * (shrunk @ shrunk)
