@@ -28,6 +28,7 @@ from xxhash import xxh3_64_intdigest
 from tabmill.llm.corpus import Batches, by_text_size, map_batches, stored
 from tabmill.llm.hashing import GOLDEN
 from tabmill.llm.unigrams import END, token_lines
+from tabmill.operators.reshaping import stack
 
 # Bytes of context of each predictor, and the address bits of its table.
 TABLE_BITS = {0: 8, 1: 16, 2: 18, 3: 20, 4: 22}
@@ -37,6 +38,8 @@ HISTORY = max(TABLE_BITS)
 CONFIDENCE_STEPS = (1, 2, 5, 20, 200)
 LEVELS = len(CONFIDENCE_STEPS) + 1
 GATES = 8 * LEVELS**2
+# A state has 16 bits: the logit in steps of this size, and below it the level of confidence.
+LOGIT_STEP, LEVEL_BITS = np.float32(1 / 128), 3
 COUNT_PRIOR = 0.3
 MAX_LOGIT = 12
 MAP_POINTS = 2 * MAX_LOGIT + 2
@@ -46,8 +49,10 @@ LESSONS = 4
 GRAMS_PER_TASK = 200_000
 GRAMS_PER_STEP = 512
 GRAMS_SCORED_AT_ONCE = 4_096
-STRIPE_CELLS = 1 << 16
+STRIPE_SLOTS = 1 << 15
+MIXER_STRIPE = -1
 
+_STRIPE_SCHEMA = "start long, cells binary"
 _PLACES = np.arange(8)
 
 
@@ -78,8 +83,9 @@ class _Prediction:
     """The way from the predictors' logits to the ``mixed`` and then the ``refined`` logit."""
 
     def __init__(self, model: MixingModel, bits: _Bits) -> None:
-        self.inputs = [model.logits.take(slots).astype(np.float32) for slots in bits.slots]
-        longest, second = (model.confidence.take(bits.slots[i]) for i in (-1, -2))
+        states = [model.states.take(slots) for slots in bits.slots]
+        self.inputs = [(state >> LEVEL_BITS) * LOGIT_STEP for state in states]
+        second, longest = (state & (1 << LEVEL_BITS) - 1 for state in states[-2:])
         self.gates = _PLACES * LEVELS**2 + (longest * LEVELS + second)
         total = sum(w.take(self.gates) * logits for w, logits in zip(model.weights, self.inputs))
         self.mixed = np.clip(total, -MAX_LOGIT, MAX_LOGIT)
@@ -92,13 +98,12 @@ class _Prediction:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Per slot a logit and a confidence level, per gate the weights, and the probability map.
+    """Per slot a predictor's state, per gate the weights, and the probability map.
 
     The map holds corrections to the mixed logit, by the byte's bits so far and by that logit.
     """
 
-    logits: np.ndarray
-    confidence: np.ndarray
+    states: np.ndarray
     weights: np.ndarray
     refinement: np.ndarray
 
@@ -106,16 +111,7 @@ class MixingModel:
     def untrained(cls) -> MixingModel:
         """The model that spends eight bits on every byte."""
         weights = np.full((len(TABLE_BITS), GATES), 1 / len(TABLE_BITS), np.float32)
-        tables = np.zeros(SLOTS, np.float16), np.zeros(SLOTS, np.uint8)
-        return cls(*tables, weights, np.zeros(256 * MAP_POINTS, np.float32))
-
-    def with_counts(self, counts: np.ndarray) -> MixingModel:
-        """The same mixer over predictors with these zeros and ones per slot."""
-        zeros, ones = counts.reshape(SLOTS, 2).T
-        logits = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)).astype(np.float16)
-        seen = zeros + ones
-        confidence = sum((seen >= step).view(np.uint8) for step in CONFIDENCE_STEPS)
-        return replace(self, logits=logits, confidence=confidence)
+        return cls(np.zeros(SLOTS, np.int16), weights, np.zeros(256 * MAP_POINTS, np.float32))
 
     def gram_bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte, in bits."""
@@ -172,28 +168,51 @@ def _count_bits(grams: np.ndarray, times: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _study(model: MixingModel, first: bool, batches: Batches) -> Batches:
-    """A task's share of a lesson, as stripes of one vector: new counts, then the mixer's moves."""
+def _states(counts: np.ndarray) -> np.ndarray:
+    """The states of the slots with these zeros and ones."""
+    zeros, ones = counts.reshape(-1, 2).T
+    steps = np.rint(np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)) / LOGIT_STEP)
+    levels = np.searchsorted(CONFIDENCE_STEPS, zeros + ones, side="right")
+    most = np.iinfo(np.int16).max >> LEVEL_BITS
+    return np.clip(steps, -most, most).astype(np.int16) << LEVEL_BITS | levels.astype(np.int16)
+
+
+def _study(model: MixingModel | None, batches: Batches) -> Batches:
+    """A task's share of a lesson: how it moves the mixer, and then its counts, in stripes."""
     held = list(batches)
     if not held:
         return
     share = pa.Table.from_batches(held).sort_by("gram")
     grams, times = share["gram"].to_numpy(), share["times"].to_numpy()
-    learned = model if first else _learn_online(model, grams, times)
-    moves = (learned.weights - model.weights).ravel(), learned.refinement - model.refinement
-    vector = np.concatenate([_count_bits(grams, times), *moves])
-    for start in range(0, len(vector), STRIPE_CELLS):
-        cells = vector[start : start + STRIPE_CELLS].tobytes()
+    if model:
+        learned = _learn_online(model, grams, times)
+        moves = np.append(learned.weights - model.weights, learned.refinement - model.refinement)
+        yield pa.record_batch({"start": [MIXER_STRIPE], "cells": [moves.tobytes()]})
+    counts = _count_bits(grams, times).reshape(SLOTS, 2)
+    for start in range(0, SLOTS, STRIPE_SLOTS):
+        cells = counts[start : start + STRIPE_SLOTS].tobytes()
         yield pa.record_batch({"start": [start], "cells": [cells]})
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stripe's sum, and the ``summary`` of it that the next model is built from."""
     total = np.float64(0)
     for batch in batches:
         for cells in batch["cells"]:
             total = total + np.frombuffer(cells.as_buffer(), np.float32)
-    cells = total.astype(np.float32).tobytes()
-    yield pa.record_batch({"start": batch["start"][:1], "cells": [cells]})
+    start, cells = batch["start"][0].as_py(), total.astype(np.float32).tobytes()
+    summary = cells if start == MIXER_STRIPE else _states(total).tobytes()
+    yield pa.record_batch({"start": [start], "cells": [cells], "summary": [summary]})
+
+
+def _after_lesson(model: MixingModel, stripes: DataFrame, tasks: int) -> MixingModel:
+    summaries = dict(sorted(stripes.select("start", "summary").collect()))
+    weights, refinement = model.weights, model.refinement
+    if moves := summaries.pop(MIXER_STRIPE, None):
+        mean = np.frombuffer(moves, np.float32) / tasks
+        weights = weights + mean[: weights.size].reshape(weights.shape)
+        refinement = refinement + mean[weights.size :]
+    return MixingModel(np.frombuffer(b"".join(summaries.values()), np.int16), weights, refinement)
 
 
 def _count_grams(batches: Batches) -> Batches:
@@ -211,23 +230,19 @@ def _count_grams(batches: Batches) -> Batches:
 def fit_mixing_model(texts: DataFrame) -> MixingModel:
     """Learn from every byte of a binary column ``text`` that holds no nulls.
 
-    The table of gram counts grows with the corpus and stays distributed. What is collected and
-    sent to tasks has the fixed size of the hashed tables.
+    The gram counts grow with the corpus and stay distributed, as do the bit counts. Only the
+    states, which have the fixed size of the hashed tables, are collected and sent to tasks.
     """
     counted = map_batches(texts.select("text"), _count_grams, "lesson long, gram long, times long")
     grams = stored(counted.groupBy("lesson", "gram").agg(F.sum("times").alias("times")), "grams")
-    model, counts = MixingModel.untrained(), np.zeros(2 * SLOTS, np.float32)
-    for number, (lesson, size) in enumerate(sorted(grams.groupBy("lesson").count().collect())):
+    model, earlier = MixingModel.untrained(), []
+    for lesson, size in sorted(grams.groupBy("lesson").count().collect()):
         tasks = math.ceil(size / GRAMS_PER_TASK)
         shares = grams.where(F.col("lesson") == lesson).repartitionById(tasks, F.hash("gram"))
-        studied = map_batches(shares, partial(_study, model, not number), "start long, cells binary")
-        stripes = studied.groupBy("start").applyInArrow(_add_stripes, studied.schema).collect()
-        total = np.frombuffer(b"".join(cells for _, cells in sorted(stripes)), np.float32)
-        counts += total[: len(counts)]
-        weight_moves, map_moves = np.split(total[len(counts) :] / tasks, [model.weights.size])
-        model = replace(
-            model.with_counts(counts),
-            weights=model.weights + weight_moves.reshape(model.weights.shape),
-            refinement=model.refinement + map_moves,
-        )
+        study = partial(_study, model if earlier else None)
+        studied = stack([map_batches(shares, study, _STRIPE_SCHEMA), *earlier]).groupBy("start")
+        added = studied.applyInArrow(_add_stripes, f"{_STRIPE_SCHEMA}, summary binary")
+        stripes = stored(added, "bit-counts")
+        model = _after_lesson(model, stripes, tasks)
+        earlier = [stripes.where(F.col("start") != MIXER_STRIPE).drop("summary")]
     return model
