@@ -28,7 +28,7 @@ from tabmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 from tabmill.runtime import ship_package, task_slots
 from tabmill.sources import files
 
-TASK_BYTES = 256 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
 # What a row counts for besides its text, so that groups of tiny documents stay bounded too.
 ROW_BYTES = 256
 SEQUENCES_PER_GROUP = 1 << 32
@@ -106,8 +106,8 @@ def _pack_group(docs: pa.Table, encode: Encoder, settings: PackingSettings) -> p
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     capacity, end = settings.capacity, pack_ids([settings.end_id])
     full, rests = [], []
-    for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
-        ids = encode(text.as_py()) + end
+    for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"].combine_chunks())):
+        ids += end
         total = len(ids) // ID_BYTES
         for start in range(0, total, capacity):
             length = min(capacity, total - start)

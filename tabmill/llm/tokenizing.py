@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import string
 import struct
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_BYTES = 96 * 1024 * 1024
+# What a remembered word costs besides its own bytes and ids.
+ENTRY_BYTES = 128
+WORDS_PER_CALL = 128
 
-# A tokenizer that lets white space or a neighbouring word change a word's ids does so here too.
-_PROBE = " A probe,  of the\tkind:\n\nit's 12 34 ... New York \u0301e\x0b\x0cΣ\r\n"
+# A tokenizer that lets white space, a neighbour or a closing mark change a word's ids does so here.
+_PROBE = " A probe,  of the\tkind:\n\nit's. 12 34% ... New York!! ́e\x0b\x0cΣ <|endoftext|>.\r\n"
+_CLOSING_MARKS = b".,;:!?*#$%&)\"'"
+_WORD_ENDINGS = {symbol.encode() for symbol in string.ascii_letters + string.digits}
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -21,26 +30,54 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The ids of the words met so far. It starts afresh when it is full."""
+class _Lexicon:
+    """A tokenizer with the ids of the words met so far. It forgets them all when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def encode(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return pack_ids(self.tokenizer.encode(decoded, add_special_tokens=False).ids)
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
-    def encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    def encode(self, text: bytes) -> bytes:
+        decoded = [text.decode(errors="replace")]
+        return pack_ids(self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids)
+
+    def encode_whole(self, texts: pa.Array) -> list[bytes]:
+        return [self.encode(text.as_py()) for text in texts]
+
+    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = pc.dictionary_encode(split.flatten().view(pa.binary()))
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        bare = (word.rstrip(_CLOSING_MARKS) for word in words)
+        stems = [stem if stem[-1:] in _WORD_ENDINGS else word for word, stem in zip(words, bare)]
+        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
+        self._learn(stems + marks)
+        ids = pa.array([self.known[s] + self.known[m] for s, m in zip(stems, marks)], pa.binary())
+        per_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """New words are tokenized many to a call, and told apart by their word-end tokens."""
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        new = {word for word in words if word not in self.known}
+        plain = [word for word in new if word.decode(errors="replace").isalpha()]
+        for start in range(0, len(plain), WORDS_PER_CALL):
+            batch = plain[start : start + WORDS_PER_CALL]
+            ids = self.encode(b" ".join(batch))
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1) * ID_BYTES
+            if len(ends) == len(batch):
+                self.known.update(zip(batch, (ids[a:b] for a, b in pairwise([0, *ends.tolist()]))))
+        self.known.update({word: self.encode(word) for word in new if word not in self.known})
+        self.size += sum(map(len, new)) * (1 + ID_BYTES) + len(new) * ENTRY_BYTES
 
 
 class Encoder:
@@ -52,18 +89,13 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        words, probe = self._load(), _PROBE.encode()
-        self.by_word = words.encode_by_word(probe) == words.encode(probe)
-
-    def _load(self) -> _WordIds:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return _WordIds(tokenizer)
+        lexicon, probe = _Lexicon(definition), pa.array([_PROBE.encode()])
+        self.by_word = lexicon.encode_by_word(probe) == lexicon.encode_whole(probe)
 
     @cached_property
-    def _words(self) -> _WordIds:
-        return self._load()
+    def _lexicon(self) -> _Lexicon:
+        return _Lexicon(self.definition)
 
-    def __call__(self, text: bytes) -> bytes:
-        return self._words.encode_by_word(text) if self.by_word else self._words.encode(text)
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text in an array of UTF-8 bytes."""
+        return (self._lexicon.encode_by_word if self.by_word else self._lexicon.encode_whole)(texts)
