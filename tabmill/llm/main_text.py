@@ -80,7 +80,8 @@ class _Stream:
         lists = pages["blocks"].combine_chunks()
         self.blocks, self.block_pages = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
         tags, texts = self.blocks.field("tag"), self.blocks.field("text")
-        words = pc.split_pattern(pc.binary_join_element_wise("<", tags, "> ", texts, " </>", ""), " ")
+        marked = pc.binary_join_element_wise("<", tags, "> ", texts, " </>", "")
+        words = pc.split_pattern(marked, " ")
         coded = pc.dictionary_encode(words.flatten().cast(pa.binary()))
         self.tokens, self.block_starts = coded.indices.to_numpy(), words.offsets.to_numpy()
         self.pages = np.repeat(self.block_pages, np.diff(self.block_starts))
@@ -104,11 +105,6 @@ def _parse(batches: Batches) -> Batches:
         yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
 
 
-def _with_host(pages: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
-    size = len(columns["run"])
-    return pa.table({name: pa.repeat(pages[name][0], size) for name in ("host", "slices")} | columns)
-
-
 def _nominate(settings: ExtractionSettings, pages: pa.Table) -> pa.Table:
     """The runs that enough distinct pages of a slice have, read off its suffix array."""
     stream = _Stream(pages, settings.run_tokens)
@@ -121,7 +117,9 @@ def _nominate(settings: ExtractionSettings, pages: pa.Table) -> pa.Table:
     host_pages = pages["host_pages"][0].as_py()
     needed = min(_pages_needed(settings, host_pages).values())
     frequent = page_counts * host_pages >= needed * len(pages)
-    return _with_host(pages, run=stream.runs[order[new_run][frequent]])
+    runs = stream.runs[order[new_run][frequent]]
+    host = {name: pa.repeat(pages[name][0], len(runs)) for name in ("host", "slices")}
+    return pa.table(host | {"run": runs})
 
 
 def _count(settings: ExtractionSettings, pages: pa.Table, nominees: pa.Table) -> pa.Table:

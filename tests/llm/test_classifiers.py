@@ -89,7 +89,8 @@ def test_odd_rows_and_empty_tables_get_scores(documents, table, fit):
 
 
 @pytest.mark.parametrize(
-    "job, label, accuracy", [(jobs.toxicity_scores, "toxic", 0.95), (jobs.quality_scores, "quality", 0.98)]
+    "job, label, accuracy",
+    [(jobs.toxicity_scores, "toxic", 0.95), (jobs.quality_scores, "quality", 0.98)],
 )
 def test_held_out_accuracy_without_held_out_labels(spark, tmp_path, job, label, accuracy):
     data_dir = sample_dir("sf0.01")

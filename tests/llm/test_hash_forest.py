@@ -12,7 +12,7 @@ RANDOM = np.random.default_rng(0)
 SHAPES = {
     "uniform": RANDOM.normal(size=(3000, 32)),
     "unequal lengths": RANDOM.normal(3, 1, (3000, 8)) * RANDOM.lognormal(size=(3000, 1)),
-    "clustered": RANDOM.normal(size=(60, 32)).repeat(50, axis=0) + RANDOM.normal(0, 0.1, (3000, 32)),
+    "clustered": RANDOM.normal(RANDOM.normal(size=(60, 32)).repeat(50, axis=0), 0.1),
 }
 
 

@@ -40,7 +40,8 @@ def test_the_baseline_equals_its_sql(docs, model, tmp_path):
     found = rows_of(scores.select("doc_id", "score"))
     assert len(found) == len(ROWS) and found[-1] == found[-2]
     for doc_id, text in ROWS[195:]:
-        assert dict(found)[doc_id] == pytest.approx(-bits(model.mixing, text or "")[0] * math.log10(2))
+        (alone,) = bits(model.mixing, text or "")
+        assert dict(found)[doc_id] == pytest.approx(-alone * math.log10(2))
 
 
 def test_a_gram_never_reaches_into_the_text_before():

@@ -35,9 +35,9 @@ def test_the_suffix_array_equals_plain_sorting(tokens, depth):
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style>yes<!-- no -->', ["yes"]),
         ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><footer>f</footer>", ["text"]),
         ('<p>out<main>m<article><h1>T</h1><p><a href="/">in</a></article></main>', ["T", "in"]),
-        ('<article><p>a<div id="comments"><article>c</article></div><form>f</form><p>b', ["a", "b"]),
+        ('<article><p>a<div id="comments"><article>c</div><form>f</form><p>b', ["a", "b"]),
         ('<div class="has-sidebar"><p>a <span class="ad">buy</span>b<p hidden>c</div>', ["a b"]),
-        ('<ul><li><a href="/">Home</a><li><a href="/x">More</a></ul><p>words</p></b></i>', ["words"]),
+        ('<ul><li><a href="/">Home</a><li><a href="x">Up</a></ul><p>words</p></b></i>', ["words"]),
     ],
 )
 def test_blocks_that_markup_does_not_rule_out(html, expected):

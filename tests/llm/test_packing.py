@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -27,7 +26,8 @@ AWKWARD = [*"aB9'stİΣé…. ,!\n\t\x0b\x1c\x85 ́ ", "<|endoftext|>", "'ll"
 def test_differencing_gives_the_textbook_partitions():
     assert [load for load, _ in difference([8, 7, 6, 5, 4], 2)] == [16, 14]
     assert [load for load, _ in difference([8, 7, 6, 5, 4], 3)] == [11, 11, 8]
-    assert len(fill_windows([8, 7, 6, 5, 4], 16)) == 2 and len(fill_windows([8, 7, 6, 5, 4], 15)) == 3
+    assert len(fill_windows([8, 7, 6, 5, 4], 16)) == 2
+    assert len(fill_windows([8, 7, 6, 5, 4], 15)) == 3
 
 
 @given(st.lists(st.integers(1, 50), max_size=60))
@@ -50,8 +50,9 @@ def test_documents_come_back_from_their_sequences(documents):
     rows = [(i, prose(i, i)) for i in range(120)] + ODD_ROWS
     small = PackingSettings(capacity=256, group_bytes=100_000)
     packed = pack_documents(documents(rows), tokenizer_path(), small)
-    pieces, sequences = packed.collect(), {r.sequence_id: r for r in assemble_sequences(packed, 256).collect()}
-    ids = {i: TOKENIZERS[0].encode(text or "", add_special_tokens=False).ids + [2] for i, text in rows}
+    pieces, encode = packed.collect(), TOKENIZERS[0].encode
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 256).collect()}
+    ids = {i: encode(text or "", add_special_tokens=False).ids + [2] for i, text in rows}
     wanted = [(i, start) for i, _ in rows for start in range(0, len(ids[i]), 256)]
     assert sorted(map(str, wanted)) == sorted(str(piece[:2]) for piece in pieces)
     for piece in pieces:

@@ -28,7 +28,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len(before) == len(after) > 0 and not before & after
 
 
-@pytest.mark.parametrize("rows, kept", [(ODD_ROWS, {None, 1001, 1004, 1005, 1006, 1007}), ([], set())])
+@pytest.mark.parametrize(
+    "rows, kept", [(ODD_ROWS, {None, 1001, 1004, 1005, 1006, 1007}), ([], set())]
+)
 def test_odd_rows_and_an_empty_table_pass_through(spark, documents, table, tmp_path, rows, kept):
     tables = {
         "documents": documents(rows),

@@ -41,7 +41,7 @@ def test_fingerprints_and_groups_equal_brute_force(documents):
 
 
 @pytest.mark.parametrize("distance, tile_size", [(4, 512), (4, 6), (3, 20), (0, 512)])
-def test_chains_and_crowds_of_fingerprints_lose_no_link(documents, monkeypatch, distance, tile_size):
+def test_chains_and_crowds_lose_no_link(documents, monkeypatch, distance, tile_size):
     draws, prints = random.Random(1), []
     for _ in range(6):
         prints.append(draws.getrandbits(64))
