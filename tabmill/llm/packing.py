@@ -1,9 +1,10 @@
 """Packs tokenized documents into training sequences by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it fills a whole sequence. The remaining pieces are balanced over as
-few windows as can hold them: the two partial partitions with the largest imbalance are merged,
+A document is first cut only where it fills a whole sequence. The remaining pieces are balanced over
+as few windows as can hold them: the two partial partitions with the largest imbalance are merged,
 heaviest window with lightest, until one is left. If its fullest window exceeds the capacity, the
-number of windows rises and the differencing starts again.
+number of windows rises and the differencing starts again. Should that leave too much padding, as
+when all documents fill just over half a window, the longest pieces are halved.
 
 Documents are dealt by hash into groups of bounded size, and each group is tokenized and packed on
 its own. So there is one shuffle, and the result does not depend on how the input is partitioned.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -39,11 +40,15 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.bina
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """Tokens per sequence, the id that ends a document, and the text that is packed together."""
+    """Tokens per sequence, the id that ends a document, and the text that is packed together.
+
+    Documents are cut further to keep the padding within ``max_padding``; 1 keeps them whole.
+    """
 
     capacity: int = 4096
     end_id: int = 2
     group_bytes: int = 8 * 1024 * 1024
+    max_padding: float = 0.02
 
 
 class _Piece(NamedTuple):
@@ -53,6 +58,11 @@ class _Piece(NamedTuple):
     length: int
     ids: bytes
 
+    def cut(self, longest: int) -> Iterator[_Piece]:
+        for skipped in range(0, self.length, longest):
+            ids = self.ids[skipped * ID_BYTES : (skipped + longest) * ID_BYTES]
+            yield self._replace(start=self.start + skipped, length=len(ids) // ID_BYTES, ids=ids)
+
 
 class _Partition:
     """Items dealt over a number of windows; only the windows in use are kept, in a heap."""
@@ -102,21 +112,29 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
         windows += math.ceil(excess / capacity)
 
 
+def _sequences(documents: list[_Piece], settings: PackingSettings) -> list[list[_Piece]]:
+    longest = capacity = settings.capacity
+    pieces = [piece for document in documents for piece in document.cut(capacity)]
+    full = [[piece] for piece in pieces if piece.length == capacity]
+    rests = [piece for piece in pieces if piece.length < capacity]
+    filled = sum(piece.length for piece in pieces) / capacity
+    while True:
+        windows = fill_windows([piece.length for piece in rests], capacity)
+        used = len(full) + len(windows)
+        if used == math.ceil(filled) or used - filled <= settings.max_padding * used:
+            return full + [[rests[i] for i in items] for items in windows]
+        longest //= 2
+        rests = [part for piece in rests for part in piece.cut(longest)]
+
+
 def _pack_group(docs: pa.Table, encode: Encoder, settings: PackingSettings) -> pa.Table:
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    capacity, end = settings.capacity, pack_ids([settings.end_id])
-    full, rests = [], []
+    end, documents = pack_ids([settings.end_id]), []
     for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"].combine_chunks())):
-        ids += end
-        total = len(ids) // ID_BYTES
-        for start in range(0, total, capacity):
-            length = min(capacity, total - start)
-            own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
-            piece = _Piece(doc_id, start, total, length, own)
-            (full if length == capacity else rests).append(piece)
-
-    windows = fill_windows([piece.length for piece in rests], capacity)
-    sequences = [[piece] for piece in full] + [[rests[i] for i in items] for items in windows]
+        tokens = len(ids) // ID_BYTES + 1
+        documents.append(_Piece(doc_id, 0, tokens, tokens, ids + end))
+
+    sequences = _sequences(documents, settings)
     rows = []
     for number, pieces in enumerate(sequences, docs["group"][0].as_py() * SEQUENCES_PER_GROUP):
         offset = 0

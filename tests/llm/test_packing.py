@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -53,11 +54,11 @@ def test_documents_come_back_from_their_sequences(documents):
     pieces, encode = packed.collect(), TOKENIZERS[0].encode
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 256).collect()}
     ids = {i: encode(text or "", add_special_tokens=False).ids + [2] for i, text in rows}
-    wanted = [(i, start) for i, _ in rows for start in range(0, len(ids[i]), 256)]
-    assert sorted(map(str, wanted)) == sorted(str(piece[:2]) for piece in pieces)
+    placed = Counter((p.doc_id, p.start + i) for p in pieces for i in range(p.length))
+    assert placed == Counter((i, place) for i, _ in rows for place in range(len(ids[i])))
     for piece in pieces:
         held = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :]
-        assert held[: piece.length].tolist() == ids[piece.doc_id][piece.start : piece.start + 256]
+        assert held[: piece.length].tolist() == ids[piece.doc_id][piece.start :][: piece.length]
         assert piece.doc_tokens == len(ids[piece.doc_id])
     assert sum(row.tokens for row in sequences.values()) == sum(len(ids[i]) for i, _ in rows)
     assert {len(row.ids) for row in sequences.values() if row.tokens.bit_count() > 1} == {1024}
@@ -65,6 +66,17 @@ def test_documents_come_back_from_their_sequences(documents):
     assert rows_of(shuffled) == rows_of(packed)
 
 
+def test_documents_are_cut_further_only_to_save_padding(documents):
+    over_half = documents([(i, "a " * 139) for i in range(20)])
+
+    def pieces_and_sequences(max_padding):
+        settings = PackingSettings(capacity=256, max_padding=max_padding)
+        pieces = pack_documents(over_half, tokenizer_path(), settings).toPandas()
+        return len(pieces), pieces["sequence_id"].nunique()
+
+    assert pieces_and_sequences(1) == (20, 20) and pieces_and_sequences(0.02) == (40, 11)
+
+
 def test_an_empty_table_and_a_lone_empty_text(documents):
     assert pack_documents(documents([]), tokenizer_path()).isEmpty()
     lone = assemble_sequences(pack_documents(documents([(1, None)]), tokenizer_path()))
