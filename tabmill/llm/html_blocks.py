@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Container
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page's text.
@@ -19,7 +21,7 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTAINERS = set("article body div main section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = set("dd dt li td th tr".split())
@@ -28,6 +30,7 @@ _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related"
     r"|replies|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
+    r"|(?<!\S)(?:(?:site[-_]?)?header|top[-_]?bar)(?!\S)"
 )
 # A name such as "has-sidebar" describes the layout around the article.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
@@ -52,25 +55,45 @@ class Block(NamedTuple):
 
 
 class _Place(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``container`` and ``article`` number the nearest such element, and ``suspect`` the nearest one
+    that only its name, or its being a form, marks as furniture. Each is 0 if there is none.
+    """
 
     tag: str = ""
     block: str = "body"
     container: int = 0
-    article_rank: int = 0
+    article: int = 0
+    suspect: int = 0
+    in_main: bool = False
     article_header: bool = False
     furniture: bool = False
     unseen: bool = False
     link: bool = False
 
 
+class _Text(NamedTuple):
+    place: _Place
+    text: str
+    mostly_links: bool
+
+    def is_furniture(self, trusted: Container[int]) -> bool:
+        at = self.place
+        byline = at.article_header and at.block not in _HEADINGS
+        menu = self.mostly_links and not (at.article or at.in_main)
+        return at.furniture or byline or menu or at.suspect not in trusted
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.open, self.open_tags, self.containers = [_Place()], Counter(), 0
+        self.open, self.open_tags, self.numbers = [_Place()], Counter(), count(1)
+        # Each container's parent container, tag and names, in page order.
+        self.containers: dict[int, tuple[int, str, str]] = {}
         self.parts: list[str] = []
         self.link_chars = 0
-        self.blocks: list[tuple[_Place, str, bool]] = []
+        self.texts: list[_Text] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -83,22 +106,25 @@ class _Reader(HTMLParser):
             self.open_tags[tag] += 1
 
     def _place_for(self, tag: str, attrs: dict[str, str]) -> _Place:
-        outer = self.open[-1]
-        rank = 2 if tag == "article" else int(tag == "main" or attrs.get("role") == "main")
-        heads_article = tag == "header" and outer.article_rank > 0
+        outer, number = self.open[-1], next(self.numbers)
         names = " ".join(attrs.get(name, "") for name in ("class", "id", "role")).lower()
         named = tag not in ("html", "body") and _FURNITURE_NAME.search(_LAYOUT_NAME.sub("", names))
-        furniture = bool(named) or tag in _FURNITURE and not heads_article
-        hidden = "hidden" in attrs or bool(_INVISIBLE_STYLE.search(attrs.get("style", "")))
-        self.containers += tag in _CONTAINERS
+        hidden = "hidden" in attrs or _INVISIBLE_STYLE.search(attrs.get("style", ""))
+        heads_article = tag == "header" and (outer.article > 0 or outer.in_main)
+        # An article inside an article is a comment on it.
+        furniture = tag in _FURNITURE and not heads_article or tag == "article" and outer.article
+        if tag in _CONTAINERS:
+            self.containers[number] = outer.container, tag, names
         return _Place(
             tag,
             tag if tag in _BLOCKS else outer.block,
-            self.containers if tag in _CONTAINERS else outer.container,
-            max(outer.article_rank, rank),
+            number if tag in _CONTAINERS else outer.container,
+            number if tag == "article" else outer.article,
+            number if named or tag == "form" else outer.suspect,
+            outer.in_main or tag == "main" or attrs.get("role") == "main",
             outer.article_header or heads_article,
-            outer.furniture or furniture,
-            outer.unseen or hidden or tag in _UNSEEN or furniture and tag not in _BLOCKS,
+            bool(outer.furniture or furniture),
+            bool(outer.unseen or hidden or tag in _UNSEEN or named and tag not in _BLOCKS),
             outer.link or tag == "a" and "href" in attrs,
         )
 
@@ -118,35 +144,60 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((self.open[-1], text, self.link_chars > MAX_LINK_SHARE * len(text)))
+            mostly_links = self.link_chars > MAX_LINK_SHARE * len(text)
+            self.texts.append(_Text(self.open[-1], text, mostly_links))
         self.parts, self.link_chars = [], 0
 
 
+def _fullest(texts: list[_Text], field: str) -> int:
+    sizes: Counter = Counter()
+    for place, text, _ in texts:
+        sizes[getattr(place, field)] += len(text)
+    return max(sizes, key=sizes.get, default=0)
+
+
+def _region(containers: dict[int, tuple[int, str, str]], one: int, other: int) -> set[int]:
+    """The containers within the smallest that holds both, or within a sibling just like it."""
+    while one != other:
+        one, other = min(one, other), containers[max(one, other)][0]
+    inside = {one}
+    for number, description in containers.items():
+        if description[0] in inside or description == containers.get(one):
+            inside.add(number)
+    return inside
+
+
+def _role_rule(reader: _Reader, content: list[_Text]) -> Callable[[_Place], Role]:
+    """Where the article lies among a page's blocks that are not marked as furniture."""
+    if in_articles := [text for text in content if text.place.article]:
+        titled = (place.article for place, *_ in in_articles if place.block == "h1")
+        chosen = next(titled, _fullest(in_articles, "article"))
+        return lambda place: Role.ARTICLE if place.article == chosen else Role.FURNITURE
+    if any(place.in_main for place, *_ in content):
+        return lambda place: Role.ARTICLE if place.in_main else Role.FURNITURE
+    body = _fullest(content, "container")
+    title = next((place.container for place, *_ in content if place.block == "h1"), 0)
+    roles = dict.fromkeys(_region(reader.containers, body, title), Role.UNMARKED)
+    roles[body] = Role.ARTICLE
+    return lambda place: roles.get(place.container, Role.FURNITURE)
+
+
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in page order, however malformed its markup.
 
-    The article is the ``article`` or else the ``main`` element, and then all else is furniture.
-    Without either, it is the container with the most text, and the rest is left unmarked.
+    The article is the titled or longest ``article`` element, or else the ``main`` one, and all
+    else is furniture. Without either it is the container with the most text, and the rest of the
+    element that also holds the title is left unmarked.
     """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
 
-    def is_furniture(place: _Place, mostly_links: bool) -> bool:
-        byline = place.article_header and place.block not in _HEADINGS
-        return place.furniture or byline or mostly_links and not place.article_rank
-
-    content = [(at, text) for at, text, links in reader.blocks if not is_furniture(at, links)]
-    best_rank = max((place.article_rank for place, _ in content), default=0)
-    sizes: Counter = Counter()
-    for place, text in content:
-        sizes[place.container] += len(text)
-    fullest = max(sizes, key=sizes.get, default=None)
-
-    def role(place: _Place, mostly_links: bool) -> Role:
-        if is_furniture(place, mostly_links) or place.article_rank < best_rank:
-            return Role.FURNITURE
-        return Role.ARTICLE if best_rank or place.container == fullest else Role.UNMARKED
-
-    return [Block(at.block, role(at, links).value, text) for at, text, links in reader.blocks]
+    trusted = {0}
+    if all(text.is_furniture(trusted) for text in reader.texts):
+        # A suspect element around the title may be a wrapper of the whole page.
+        trusted |= {at.suspect for at, *_ in reader.texts if at.block == "h1"}
+    role_at = _role_rule(reader, [text for text in reader.texts if not text.is_furniture(trusted)])
+    roles = (Role.FURNITURE if t.is_furniture(trusted) else role_at(t.place) for t in reader.texts)
+    return [Block(t.place.block, role.value, t.text) for t, role in zip(reader.texts, roles)]

@@ -38,6 +38,9 @@ def test_the_suffix_array_equals_plain_sorting(tokens, depth):
         ('<article><p>a<div id="comments"><article>c</div><form>f</form><p>b', ["a", "b"]),
         ('<div class="has-sidebar"><p>a <span class="ad">buy</span>b<p hidden>c</div>', ["a b"]),
         ('<ul><li><a href="/">Home</a><li><a href="x">Up</a></ul><p>words</p></b></i>', ["words"]),
+        ("<article>a longer teaser</article><article><h1>T</h1>a<article>reply", ["T", "a"]),
+        ('<form><div id="header">s</div><h1>T</h1><p>a<div class="ad">b</div></form>', ["T", "a"]),
+        ("<div class=x><h1>T</h1>a</div><div class=x>b</div><div class=y>c</div>", ["T", "a", "b"]),
     ],
 )
 def test_blocks_that_markup_does_not_rule_out(html, expected):
