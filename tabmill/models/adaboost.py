@@ -23,7 +23,7 @@ from tabmill.models import nodes as trees
 from tabmill.models.bins import Bins
 from tabmill.models.settings import AdaBoostSettings
 from tabmill.models.shards import Block, Shards, TrainingSet, fold_numbers
-from tabmill.models.splits import WEIGHT, CutSums, best_cuts, leaf_values, sum_by_cut
+from tabmill.models.splits import WEIGHT, CellSums, best_cuts, leaf_values, sum_by_cell
 from tabmill.models.storage import load_trees, save_trees
 from tabmill.runtime import ship_package
 
@@ -99,7 +99,6 @@ class _Update(NamedTuple):
 class _Pass:
     """One pass for the ``growing`` trees. A block's state is its log weights before ``updates``."""
 
-    bins: Bins
     held_out: np.ndarray
     centre: float
     updates: tuple[_Update, ...]
@@ -114,17 +113,16 @@ class _Pass:
         counts = (block.fold != self.held_out[:, None]) & (logs > _NEGLIGIBLE_LOG_WEIGHT)
         return np.exp(np.where(counts, logs, -np.inf))
 
-    def measure(self, block: Block) -> tuple[CutSums, tuple]:
+    def measure(self, block: Block) -> tuple[CellSums, tuple]:
         weights = self._weights(block)
         amounts = np.array([weights * (block.label - self.centre), weights])
         members = trees.memberships(self.growing, block.binned)
         open_nodes, model = np.flatnonzero(self.growing["is_open"]), self.growing["tree"]
-        return sum_by_cut(block.binned, self.bins, members, open_nodes, amounts, model), ()
+        return sum_by_cell(block.rows, block.bins, members, open_nodes, amounts, model), ()
 
-    def choose(self, sums: CutSums) -> np.ndarray:
-        return best_cuts(
-            sums, self.bins, {"min_leaf_weight": _LEAST_LEAF_SHARE * sums.sums[WEIGHT, :, 0]}
-        )
+    def choose(self, sums: CellSums, bins: Bins) -> np.ndarray:
+        lightest = _LEAST_LEAF_SHARE * sums.sums[WEIGHT, :, 0]
+        return best_cuts(sums, bins, {"min_leaf_weight": lightest})
 
     def judge(self, blocks: Iterator[Block]) -> np.ndarray:
         """Per model: the total weight, the weighted error and the largest error of its new tree."""
@@ -143,7 +141,7 @@ def _grow_trees(shards: Shards, current: _Pass, models: np.ndarray, max_depth: i
     for _ in range(max_depth):
         open_nodes = np.flatnonzero(nodes["is_open"])
         search = replace(current, growing=nodes)
-        splits, _ = shards.find_splits(search, open_nodes, 8 * len(current.bins.cut_channel))
+        splits, _ = shards.find_splits(search, open_nodes, amounts=2)
         nodes["is_open"] = False
         nodes = trees.apply_splits(nodes, splits)
     nodes["value"] = current.centre + leaf_values(nodes["sums"], {})
@@ -212,7 +210,7 @@ def fit_adaboost(
     """
     ensembles = [_Ensemble(data, fold, settings.learning_rate) for fold in held_out]
     centre = np.mean(data.label_range())
-    current = _Pass(data.bins, fold_numbers(held_out), centre, (), trees.join([]))
+    current = _Pass(fold_numbers(held_out), centre, (), trees.join([]))
     with Shards(data, np.zeros(len(ensembles))) as shards:
         for _ in range(settings.trees):
             if not any(ensemble.is_active for ensemble in ensembles):

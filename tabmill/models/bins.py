@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.arrays import to_matrix
+from tabmill.functions.arrays import to_lists, to_matrix
 from tabmill.functions.columns import doubles_array
 from tabmill.operators.reshaping import cells
 
 MOST_BINS = 250
-ROWS_FOR_EDGES = 200_000
 
 _PROBES_PER_BIN = 4
 
 
+class SparseRows(NamedTuple):
+    """Binned rows without their zeros: how many cells each row lists, and all those cells."""
+
+    lengths: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> SparseRows:
+        """The values of :meth:`Bins.column`."""
+        return cls(lists.value_lengths().to_numpy(), lists.flatten().to_numpy())
+
+
 class Bins:
     """The bin edges of every feature. A missing value counts as 0.
 
@@ -33,14 +44,13 @@ class Bins:
     ) -> None:
         self.features = list(features)
         self.edges, self.edge_counts = np.array(edges, float), np.array(edge_counts, np.int64)
-        sizes = np.concatenate([[1], self.edge_counts + 1])
+        sizes, cuts = np.append(1, self.edge_counts + 1), np.append(1, self.edge_counts)
         self.channels, self.cells = len(sizes), int(sizes.sum())
-        self.first_cell = np.cumsum(sizes) - sizes
+        self.first_cell, self.last_cell = np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1
         self.channel_of = np.repeat(np.arange(self.channels), sizes)
-        self.cut_channel = np.repeat(np.arange(self.channels), [1, *self.edge_counts])
-        self.cut_bin = (
-            np.arange(len(self.cut_channel)) - np.searchsorted(self.cut_channel, self.cut_channel)
-        )
+        self.cut_channel = np.repeat(np.arange(self.channels), cuts)
+        self.cut_bin = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        self.cut_below_zero = np.append(True, self.edges < 0)
         negative_cuts = self.cut_channel[1:][self.edges < 0]
         self.zero_bin = np.bincount(negative_cuts, minlength=self.channels).astype(np.uint8)
 
@@ -62,58 +72,62 @@ class Bins:
             binned[i + 1, rows] = np.searchsorted(edges, values[rows, i])
         return binned
 
-    def above_cuts(self, binned: np.ndarray) -> np.ndarray:
-        """Rows by cuts: 1 where the row lies above the cut, else 0."""
-        above = binned[self.cut_channel] > self.cut_bin.astype(np.uint8)[:, None]
-        above[0] = True
-        return np.ascontiguousarray(above.T).astype(np.float32)
+    def to_sparse(self, binned: np.ndarray) -> SparseRows:
+        """Each row's cell 0, and its cell in every channel where it is not in the bin of zero."""
+        listed = binned != self.zero_bin[:, None]
+        listed[0] = True
+        row, channel = np.nonzero(listed.T)
+        own_cells = self.first_cell[channel] + binned[channel, row]
+        return SparseRows(listed.sum(axis=0), own_cells.astype(np.int32))
+
+    def to_dense(self, rows: SparseRows) -> np.ndarray:
+        """The reverse of :meth:`to_sparse`."""
+        count, channel = len(rows.lengths), self.channel_of[rows.cells]
+        binned = np.repeat(self.zero_bin[:, None], count, axis=1)
+        row = np.repeat(np.arange(count), rows.lengths)
+        binned[channel, row] = rows.cells - self.first_cell[channel]
+        return binned
 
     def column(self) -> Column:
-        """An expression for a row's bin numbers, one byte per channel."""
+        """An expression for the cells that a row lists in sparse form."""
 
         def encode_rows(values: pa.Array) -> pa.Array:
-            data = pa.py_buffer(self.encode(to_matrix(values)).T.tobytes())
-            fixed = pa.Array.from_buffers(pa.binary(self.channels), len(values), [None, data])
-            return fixed.cast(pa.binary())
-
-        return F.arrow_udf(encode_rows, "binary")(doubles_array(self.features))
+            rows = self.to_sparse(self.encode(to_matrix(values)))
+            return to_lists(rows.cells, rows.lengths)
 
-    def unpack(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The values of :meth:`column` as bin numbers, channels by rows."""
-        data = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8)
-        return np.ascontiguousarray(data.reshape(-1, self.channels).T)
+        return F.arrow_udf(encode_rows, "array<int>")(doubles_array(self.features))
 
 
-def _choose_edges(quantiles: np.ndarray, nonzero_share: float, max_bins: int) -> np.ndarray:
+def _choose_edges(quantiles: np.ndarray, has_zeros: bool, max_bins: int) -> np.ndarray:
     """Edges between equally frequent groups of the non-zero values, and on both sides of 0."""
-    values = np.unique(np.append(quantiles, [0.0] if nonzero_share < 1 else []))
-    budget = math.ceil(min(nonzero_share, 1) * max_bins)
-    group_ends = quantiles[np.arange(1, budget) * len(quantiles) // budget]
+    values = np.unique(np.append(quantiles, [0.0] if has_zeros else []))
+    group_ends = quantiles[np.arange(1, max_bins) * len(quantiles) // max_bins]
     below, above = values[:-1], values[1:]
-    chosen = (len(below) <= budget) | np.isin(below, group_ends) | (below == 0) | (above == 0)
+    chosen = (len(below) <= max_bins) | np.isin(below, group_ends) | (below == 0) | (above == 0)
     return (below / 2 + above / 2)[chosen]
 
 
 def fit_bins(
     df: DataFrame, features: Sequence[str], rows: int, max_bins: int, min_leaf_rows: int = 1
 ) -> Bins:
-    """Place about ``max_bins`` equal-frequency bins per feature, from quantile sketches.
+    """Place equal-frequency bins from quantile sketches of all rows.
 
-    A feature with fewer than ``min_leaf_rows`` non-zero values offers no split and gets no edge.
+    Zero has a bin of its own, and the other values of a feature share about ``max_bins``, however
+    rare they are. A feature with fewer than ``min_leaf_rows`` of them offers no split and gets no
+    edge.
     """
     if not 2 <= max_bins <= MOST_BINS:
         raise ValueError(f"max_bins must be between 2 and {MOST_BINS}")
-    probes, looked_at = _PROBES_PER_BIN * max_bins, min(rows, ROWS_FOR_EDGES)
+    probes = _PROBES_PER_BIN * max_bins
     shares = ", ".join(f"{i / probes}D" for i in range(probes + 1))
-    sample = df if looked_at == rows else df.sample(looked_at / rows, seed=0)
     sketches = (
-        cells(sample, features)
+        cells(df, features)
         .where("value != 0")
         .groupBy("slot")
         .agg(F.count("*"), F.expr(f"percentile_approx(value, array({shares}), {8 * probes})"))
     )
     edges = [np.empty(0)] * len(features)
     for slot, nonzero, quantiles in sketches.collect():
-        if nonzero * rows >= min_leaf_rows * looked_at:
-            edges[slot] = _choose_edges(np.array(quantiles), nonzero / looked_at, max_bins)
+        if nonzero >= min_leaf_rows:
+            edges[slot] = _choose_edges(np.array(quantiles), nonzero < rows, max_bins)
     return Bins(features, np.concatenate([[], *edges]), [len(part) for part in edges])

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tabmill.functions.draws import remix
-
 LEAF = -1
 
 # A row goes to the node ``left`` if its bin is at most ``bin``, and else to the node after that.
@@ -39,8 +37,7 @@ def apply_splits(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Record the nodes' sums, and give two open children to each node whose split gains."""
     gaining = splits[splits["gain"] > 0]
     parents = gaining["node"]
-    child_seeds = remix(nodes["seed"][parents, None], -np.arange(2, 4)).ravel()
-    children = plant(np.repeat(nodes["tree"][parents], 2), child_seeds)
+    children = plant(np.repeat(nodes["tree"][parents], 2), np.repeat(nodes["seed"][parents], 2))
     children["depth"] = np.repeat(nodes["depth"][parents] + 1, 2)
     children["sums"][0::2] = gaining["left"]
     children["sums"][1::2] = gaining["sums"] - gaining["left"]
@@ -85,50 +82,12 @@ def inner_levels(nodes: np.ndarray) -> list[np.ndarray]:
     return [inner[depths == depth] for depth in np.unique(depths)]
 
 
-def last_right_turn(nodes: np.ndarray) -> np.ndarray:
-    """A number for the last test on each node's path that its rows exceed; 0 if there is none."""
-    turn, left = np.zeros(len(nodes), np.int64), nodes["left"]
-    for level in inner_levels(nodes):
-        turn[left[level]], turn[left[level] + 1] = turn[level], _test_numbers(nodes[level])
-    return turn
-
-
-def graft(
-    crowns: np.ndarray, stems: Sequence[np.ndarray], branches: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Whole trees: each table of ``branches`` starts with the nodes that replace its ``stems``."""
-    whole, start = join([crowns, *branches]), len(crowns)
-    for replaced, branch in zip(stems, branches):
-        whole[replaced] = whole[start : start + len(replaced)]
-        start += len(branch)
-    return whole
-
-
-def descent(
-    nodes: np.ndarray, binned: np.ndarray, stop: np.ndarray | bool = False
-) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that follows rows from their nodes down to a leaf or to a node marked ``stop``."""
-    left = np.where(stop, LEAF, nodes["left"]).astype(np.intp)
-    offset, cut = nodes["channel"].astype(np.intp) * binned.shape[1], nodes["bin"].copy()
-
-    def descend(node: np.ndarray, row: np.ndarray) -> np.ndarray:
-        reached = node.astype(np.intp)
-        moving = np.flatnonzero(left[reached] != LEAF)
-        while len(moving):
-            at = reached[moving]
-            reached[moving] = at = left[at] + (binned.ravel()[offset[at] + row[moving]] > cut[at])
-            moving = moving[left[at] != LEAF]
-        return reached
-
-    return descend
-
-
 def memberships(
     nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | None = None
 ) -> np.ndarray:
     """Each node's rows as a bitmap; ``entering`` marks, for each root, the rows that take part.
 
-    A split moves eight rows per byte, which for small trees is much faster than :func:`descent`.
+    A split moves eight rows per byte, which for small trees is faster than following each row.
     """
     members = np.empty((len(nodes), (binned.shape[1] + 7) // 8), np.uint8)
     members[nodes["depth"] == 0] = 255 if entering is None else np.packbits(entering, axis=1)

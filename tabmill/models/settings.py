@@ -21,7 +21,6 @@ class BoostingSettings:
         leaf_step_cap: The largest leaf value before the learning rate is applied.
         positive_weight: The weight of rows labelled 1 under the logistic loss.
         patience: Stop after this many trees without a lower held-out loss, and keep the best.
-        overlap: Whether the next trees may start before the current one is finished.
     """
 
     loss: str = LOGISTIC
@@ -40,7 +39,6 @@ class BoostingSettings:
     positive_weight: float = 1.0
     patience: int | None = None
     seed: int = 0
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         if self.loss not in (LOGISTIC, SQUARED):
@@ -68,7 +66,6 @@ class ForestSettings:
 
     Attributes:
         feature_share: The share of the features tried per split; by default their square root.
-        random_cuts: Whether each tried feature offers one random cut instead of its best.
     """
 
     trees: int = 100
@@ -77,7 +74,6 @@ class ForestSettings:
     min_split_rows: int = 2
     bootstrap: bool = True
     feature_share: float | None = None
-    random_cuts: bool = False
     seed: int = 0
 
 

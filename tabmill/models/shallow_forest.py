@@ -37,9 +37,9 @@ class ShallowForest:
 def fit_shallow_forest(
     vectors: DataFrame, label: str, settings: ForestSettings, weight: Column | None = None
 ) -> ShallowForest:
-    """Fit on the vector column ``features``. Use ``fit_forests`` for what MLlib cannot express."""
-    if settings.random_cuts or settings.min_split_rows > 2 * settings.min_leaf_rows:
-        raise ValueError("MLlib has neither random cuts nor a limit on the rows per split")
+    """Fit on the vector column ``features``. Use ``fit_forests`` for trees that grow deep."""
+    if settings.min_split_rows > 2 * settings.min_leaf_rows:
+        raise ValueError("MLlib has no limit on the rows per split")
     share = settings.feature_share
     classifier = RandomForestClassifier(
         numTrees=settings.trees,

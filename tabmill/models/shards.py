@@ -1,31 +1,31 @@
 """Training rows spread over the cluster, and the passes that tree growing makes over them.
 
-The rows stay on the executors, packed into blocks. A pass broadcasts the trees being grown, each
-task sums its own rows per node and possible split, and those sums are merged per node.
+The rows stay on the executors, packed into blocks. A pass sends out the trees being grown, each
+task sums its own rows per node and feature bin, and those sums are merged per node.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, cached_property, partial
 from itertools import islice
-from types import SimpleNamespace
-from typing import Any, NamedTuple, Protocol, Self
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabmill.functions.columns import column, number
 from tabmill.functions.draws import random_bits
-from tabmill.models.bins import Bins, fit_bins
-from tabmill.models.splits import SPLIT
+from tabmill.models.bins import Bins, SparseRows, fit_bins
+from tabmill.models.splits import SPLIT, CellSums
 from tabmill.runtime import materialize, ship_package, task_slots
 
 NO_FOLD = -1
@@ -37,9 +37,9 @@ COLLECTED_BYTES = 24 * 1024 * 1024
 BYTES_PER_REDUCER = 16 * 1024 * 1024
 
 _MERGED_AT_ONCE = 8
-_SENT_WITH_TASK_BYTES = 256 * 1024
+# Less input than this waits 40 ms for a delayed TCP acknowledgement on its way to Python.
+_LEAST_BLOCK_BYTES = 384 * 1024
 _PACKED = StructType().add("packed", "binary")
-_ADDRESSED = StructType().add("packed", "binary").add("reducer", "integer")
 
 
 def shard_count(spark: SparkSession, rows: int, row_bytes: int, slots: int | None = None) -> int:
@@ -57,7 +57,7 @@ def fold_numbers(held_out: Sequence[int | None]) -> np.ndarray:
 class TrainingSet:
     """The labelled rows of ``source``, and the same rows as the learners need them.
 
-    ``table`` has ``draw`` (random bits of the key), ``label``, ``fold`` and ``binned``. The
+    ``table`` has ``draw`` (random bits of the key), ``label``, ``fold`` and ``cells``. The
     methods describe the rows outside a held-out fold.
     """
 
@@ -105,76 +105,55 @@ def training_set(
         random_bits(0, "training", key).alias("draw"),
         number(label).alias("label"),
         fold_no,
-        bins.column().alias("binned"),
+        bins.column().alias("cells"),
     )
     return TrainingSet(labelled, key, label, fold, table, bins, per_fold)
 
 
-class Block(NamedTuple):
+@dataclass(frozen=True)
+class Block:
     """A batch of training rows, with one number of ``state`` per model and row."""
 
-    binned: np.ndarray
+    bins: Bins
+    rows: SparseRows
     draw: np.ndarray
     label: np.ndarray
     fold: np.ndarray
     state: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch | pa.Table, bins: Bins, start: Sequence[float] = ()) -> Block:
+    def of(cls, batch: pa.RecordBatch, bins: Bins, start: Sequence[float]) -> Block:
         columns = [batch[name].to_numpy() for name in ("draw", "label", "fold")]
         state = np.repeat(np.array(start, float)[:, None], len(batch), axis=1)
-        return cls(bins.unpack(batch["binned"]), *columns, state)
-
-
-class NodeSums(Protocol):
-    """Sums over some rows, per node and possible split."""
-
-    def plus(self, others: Sequence[Self]) -> Self:
-        """The sums over these rows and those of ``others``."""
+        return cls(bins, SparseRows.of(batch["cells"]), *columns, state)
 
-    def pieces(self, first_nodes: np.ndarray) -> list[Self]:
-        """The same sums, cut into ranges of nodes."""
+    @cached_property
+    def binned(self) -> np.ndarray:
+        """The bin numbers, channels by rows."""
+        return self.bins.to_dense(self.rows)
 
 
 class SplitSearch(Protocol):
-    """What one pass computes. It is broadcast, so it must be no larger than the trees it holds."""
+    """What one pass computes. It goes to every task, so it must be no larger than its trees."""
 
-    def measure(self, block: Block) -> tuple[NodeSums, Sequence[np.ndarray]]:
+    def measure(self, block: Block) -> tuple[CellSums, Sequence[np.ndarray]]:
         """A block's sums, and any further figures that are to be added up over all blocks."""
 
-    def choose(self, sums: NodeSums) -> np.ndarray:
+    def choose(self, sums: CellSums, bins: Bins) -> np.ndarray:
         """The splits of nodes whose sums cover all rows."""
 
 
-@contextmanager
-def _share(spark: SparkSession, value: Any) -> Iterator[Broadcast | SimpleNamespace]:
-    """Offer ``value`` to the tasks of one job; a small one simply travels with them."""
-    if len(pickle.dumps(value)) <= _SENT_WITH_TASK_BYTES:
-        yield SimpleNamespace(value=value)
-        return
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
+def _pack(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"packed": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _pack(value: Any, **numbers: int) -> pa.RecordBatch:
-    columns = {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
-    return pa.record_batch({"packed": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], **columns})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["packed"])
 
 
-def _collect(df: DataFrame) -> Iterator[Any]:
-    return _unpack(df.toArrow().to_batches())
-
-
 def _add_up(
-    measurements: Iterator[tuple[NodeSums, Sequence[np.ndarray]]],
-) -> Iterator[tuple[NodeSums, Sequence[np.ndarray]]]:
+    measurements: Iterator[tuple[CellSums, Sequence[np.ndarray]]],
+) -> Iterator[tuple[CellSums, Sequence[np.ndarray]]]:
     """The total of the measurements, or nothing if there are none."""
     for sums, figures in measurements:
         while batch := list(islice(measurements, _MERGED_AT_ONCE)):
@@ -183,79 +162,86 @@ def _add_up(
         yield sums, figures
 
 
+@cache
+def _spare_loaded_modules() -> None:
+    """PySpark collects garbage after every task, and walking the modules outlasts a small pass."""
+    gc.freeze()
+
+
+def _measure(search: SplitSearch, first_nodes: np.ndarray, blocks: Iterator[Block]) -> Iterator:
+    """A shard's sums, keyed by the number of their range of nodes."""
+    _spare_loaded_modules()
+    for sums, figures in _add_up(map(search.measure, blocks)):
+        for reducer, piece in enumerate(sums.pieces(first_nodes)):
+            yield reducer, (piece, () if reducer else figures)
+
+
+def _choose(search: SplitSearch, bins: Bins, measured: Iterable) -> Iterator:
+    for sums, figures in _add_up(measurement for _, measurement in measured):
+        yield search.choose(sums, bins), figures
+
+
 class Shards:
-    """A training set as cached blocks, backed by a checkpoint in the shared folder."""
+    """A training set as cached blocks, backed by a checkpoint in the shared folder.
+
+    The blocks are an RDD, because planning a query would take longer than most passes do.
+    """
 
     def __init__(
         self, data: TrainingSet, start: Sequence[float] = (), slots: int | None = None
     ) -> None:
         """``start`` is each model's first state, and ``slots`` this training's share of tasks."""
-        self._spark, bins = data.table.sparkSession, data.bins
-        row_bytes = bins.channels + 8 * (3 + len(start))
-        self._count = shard_count(self._spark, data.rows(), row_bytes, slots)
+        self._bins = bins = data.bins
+        row_bytes = 4 * bins.channels + 8 * (3 + len(start))
+        self._count = shard_count(data.table.sparkSession, data.rows(), row_bytes, slots)
 
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(Block.of(batch, bins, start)) for batch in filter(len, batches))
 
-        spread = data.table.repartition(self._count, "draw")
-        self._blocks = materialize(spread.mapInArrow(pack_blocks, _PACKED)).persist()
+        self._store(data.table.repartition(self._count, "draw").mapInArrow(pack_blocks, _PACKED))
+
+    def _store(self, packed: DataFrame) -> None:
+        self._stored = materialize(packed)
+        self._cached = self._stored.rdd.map(lambda row: row.packed.ljust(_LEAST_BLOCK_BYTES))
+        self._blocks = self._cached.persist(StorageLevel.MEMORY_AND_DISK).map(pickle.loads)
 
     def __enter__(self) -> Shards:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
 
     def store_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
         """Replace every block's state, which spares later passes the trees behind it."""
-        with _share(self._spark, new_state) as shared:
 
-            def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return (_pack(b._replace(state=shared.value(b))) for b in _unpack(batches))
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(replace(block, state=new_state(block))) for block in _unpack(batches))
 
-            advanced = materialize(self._blocks.mapInArrow(advance, _PACKED)).persist()
-        self._blocks.unpersist()
-        self._blocks = advanced
+        self._cached.unpersist()
+        self._store(self._stored.mapInArrow(advance, _PACKED))
 
     def summarize(self, summary: Callable[[Iterator[Block]], Any]) -> list[Any]:
         """One small result for the blocks of each shard."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _pack(summary(_unpack(batches)))
-
-        return list(_collect(self._blocks.mapInArrow(run, _PACKED)))
+        return self._blocks.mapPartitions(lambda blocks: [summary(blocks)]).collect()
 
     def find_splits(
-        self, search: SplitSearch, open_nodes: np.ndarray, bytes_per_node: int
+        self, search: SplitSearch, open_nodes: np.ndarray, amounts: int
     ) -> tuple[np.ndarray, Sequence[np.ndarray]]:
-        """Run one pass; returns the splits and the added-up figures.
+        """Run one pass that sums so many ``amounts``; returns the splits and the added-up figures.
 
         Small sums are collected. Larger ones are shuffled by ranges of nodes, and only the chosen
         splits come back.
         """
-        size = self._count * len(open_nodes) * bytes_per_node
+        size = self._count * len(open_nodes) * 4 * amounts * self._bins.cells
         is_small = size <= COLLECTED_BYTES
         reducers = 1 if is_small else min(math.ceil(size / BYTES_PER_REDUCER), len(open_nodes))
         first_nodes = open_nodes[np.arange(1, reducers) * len(open_nodes) // reducers]
 
-        with _share(self._spark, search) as shared:
-
-            def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for sums, figures in _add_up(map(shared.value.measure, _unpack(batches))):
-                    for reducer, piece in enumerate(sums.pieces(first_nodes)):
-                        yield _pack((piece, () if reducer else figures), reducer=reducer)
-
-            def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for sums, figures in _add_up(_unpack(batches)):
-                    yield _pack((shared.value.choose(sums), figures))
-
-            measured = self._blocks.mapInArrow(measure, _ADDRESSED)
-            if is_small:
-                results = [
-                    (search.choose(s), figures) for s, figures in _add_up(_collect(measured))
-                ]
-            else:
-                merged = measured.repartitionById(reducers, "reducer")
-                results = list(_collect(merged.mapInArrow(choose, _PACKED)))
+        measured = self._blocks.mapPartitions(partial(_measure, search, first_nodes))
+        choose = partial(_choose, search, self._bins)
+        if is_small:
+            results = list(choose(measured.collect()))
+        else:
+            results = measured.partitionBy(reducers, int).mapPartitions(choose).collect()
         splits, figures = zip(*results or [(np.empty(0, SPLIT), ())])
         return np.concatenate(splits), figures[0]

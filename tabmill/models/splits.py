@@ -7,12 +7,13 @@ and a count. Where the count is the weight, or no rule needs it, it is left out.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tabmill.functions.draws import remix
-from tabmill.models.bins import Bins
+from tabmill.models.bins import Bins, SparseRows
 
 PULL, WEIGHT, COUNT = 0, 1, -1
 
@@ -34,8 +35,8 @@ SPLIT = np.dtype(
 # Scores that differ by less than this share differ only by rounding.
 SCORE_TOLERANCE = 1e-10
 
-_NODES_AT_ONCE = 96
-_ROWS_AT_ONCE = 4_096
+_CELLS_AT_ONCE = 1 << 16
+_CUTS_AT_ONCE = 1 << 14
 
 
 def _step_and_score(sums: Sequence[np.ndarray], rules: Rules) -> tuple[np.ndarray, np.ndarray]:
@@ -89,70 +90,80 @@ def draw_channels(seeds: np.ndarray, channels: int, counts: np.ndarray) -> np.nd
     return lots <= np.take_along_axis(np.sort(lots), np.minimum(counts, channels - 1)[:, None], 1)
 
 
-class CutSums(NamedTuple):
-    """Amounts by ``nodes`` by cuts: the sum over the node's rows that lie above the cut."""
+class CellSums(NamedTuple):
+    """Amounts by ``nodes`` by cells: the sum over the node's rows that list the cell."""
 
     nodes: np.ndarray
     sums: np.ndarray
 
-    def plus(self, others: Sequence[CutSums]) -> CutSums:
+    def plus(self, others: Sequence[CellSums]) -> CellSums:
+        """The sums over these rows and those of ``others``."""
         total = self.sums.astype(float)
         for other in others:
             total += other.sums
-        return CutSums(self.nodes, total)
+        return CellSums(self.nodes, total)
 
-    def pieces(self, first_nodes: np.ndarray) -> list[CutSums]:
+    def pieces(self, first_nodes: np.ndarray) -> list[CellSums]:
+        """The same sums, cut into ranges of nodes."""
         places = np.searchsorted(self.nodes, first_nodes)
         compact = np.split(self.sums.astype(np.float32, copy=False), places, axis=1)
-        return list(map(CutSums, np.split(self.nodes, places), compact))
+        return list(map(CellSums, np.split(self.nodes, places), compact))
 
 
-def sum_by_cut(
-    binned: np.ndarray,
+def sum_by_cell(
+    rows: SparseRows,
     bins: Bins,
     members: np.ndarray,
     nodes: np.ndarray,
     amounts: np.ndarray,
     line: np.ndarray,
-) -> CutSums:
+) -> CellSums:
     """Sum ``amounts`` (amounts by lines by rows) for ``nodes``, each of which uses its ``line``.
 
-    ``members`` has each node's rows as a bitmap. The sums are matrix products over the rows that
-    a batch of nodes has, so nodes with the same rows should be listed together.
+    ``members`` has each node's rows as a bitmap. Zeros cost nothing: they are the rest of cell 0.
     """
-    ascending = np.sort(nodes)
-    sums = np.zeros((len(amounts), len(nodes), len(bins.cut_channel)), np.float32)
-    for first in range(0, binned.shape[1], _ROWS_AT_ONCE):
-        above = bins.above_cuts(binned[:, first : first + _ROWS_AT_ONCE])
-        tile = amounts[:, :, first : first + _ROWS_AT_ONCE].astype(np.float32)
-        for start in range(0, len(nodes), _NODES_AT_ONCE):
-            batch = nodes[start : start + _NODES_AT_ONCE]
-            bitmaps = members[batch, first // 8 : (first + _ROWS_AT_ONCE) // 8]
-            rows = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bitmaps), count=len(above)))
-            lines, line_no = np.unique(line[batch], return_inverse=True)
-            weights = tile[:, lines].take(rows, axis=2).take(line_no, axis=1)
-            weights *= np.unpackbits(bitmaps, axis=1).take(rows, axis=1)
-            products = weights.reshape(len(tile) * len(batch), len(rows)) @ above[rows]
-            sums[:, np.searchsorted(ascending, batch)] += products.reshape(
-                len(tile), len(batch), -1
-            )
-    return CutSums(ascending, sums)
+    count, ends = len(rows.lengths), np.cumsum(rows.lengths)
+    sums = np.zeros((len(amounts), len(nodes), bins.cells), np.float32)
+    listed = np.bitwise_count(members[nodes]).sum(axis=1, dtype=int) * len(rows.cells) // count
+    batch_no = np.cumsum(listed + bins.cells + count // 8) // _CELLS_AT_ONCE
+    for start, end in pairwise([*np.flatnonzero(np.diff(batch_no, prepend=-1)), len(nodes)]):
+        batch = nodes[start:end]
+        place, row = np.nonzero(np.unpackbits(members[batch], axis=1, count=count).view(bool))
+        lengths = rows.lengths[row]
+        entries = np.repeat(ends[row] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        slots = np.repeat(place * bins.cells, lengths) + rows.cells.take(entries)
+        for total, amount in zip(sums[:, start:end], amounts[:, line[batch][place], row]):
+            summed = np.bincount(slots, np.repeat(amount, lengths), total.size)
+            total[:] = summed.reshape(total.shape)
+    return CellSums(nodes, sums)
+
+
+def _sums_above_cuts(sums: np.ndarray, bins: Bins) -> np.ndarray:
+    """From sums per cell, those above each cut; each is added up on the side without the zeros."""
+    before, own = bins.first_cell[bins.cut_channel] - 1, bins.first_cell[bins.cut_channel]
+    far_end = np.where(bins.cut_below_zero, np.maximum(before, 0), bins.last_cell[bins.cut_channel])
+    running = np.cumsum(sums, axis=2, dtype=float)
+    above = running.take(far_end, axis=2) - running.take(own + bins.cut_bin, axis=2)
+    above[:, :, bins.cut_below_zero] += sums[:, :, :1]
+    return above
 
 
 def best_cuts(
-    measured: CutSums, bins: Bins, rules: Rules, tried: np.ndarray | None = None
+    measured: CellSums, bins: Bins, rules: Rules, tried: np.ndarray | None = None
 ) -> np.ndarray:
     """Each node's split of highest gain; ``rules`` and the channel masks are per measured node."""
-    nodes, above = measured
+    nodes, sums = measured
     rules = {name: np.broadcast_to(limit, len(nodes)) for name, limit in rules.items()}
-    best = np.zeros(len(nodes), np.intp)
-    for start in range(0, len(nodes), _NODES_AT_ONCE):
-        batch = slice(start, start + _NODES_AT_ONCE)
-        limits = {name: limit[batch, None] for name, limit in rules.items()}
-        scores = split_scores(above[:, batch, :1] - above[:, batch], above[:, batch], limits)
+    totals = sums[:, :, 0].astype(float)
+    best, left = np.zeros(len(nodes), np.intp), np.zeros_like(totals)
+    step = max(_CUTS_AT_ONCE // bins.cells, 1)
+    for start in range(0, len(nodes), step):
+        batch = slice(start, start + step)
+        above = _sums_above_cuts(sums[:, batch], bins)
+        below = totals[:, batch, None] - above
+        scores = split_scores(below, above, {n: limit[batch, None] for n, limit in rules.items()})
         if tried is not None:
             scores *= tried[batch].take(bins.cut_channel, axis=1)
         best[batch] = scores.argmax(axis=1)
-    totals = above[:, :, 0]
-    left = totals - above[:, np.arange(len(nodes)), best]
+        left[:, batch] = below[:, np.arange(len(scores)), best[batch]]
     return describe_splits(nodes, bins.cut_channel[best], bins.cut_bin[best], totals, left, rules)

@@ -3,13 +3,20 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tabmill.functions.draws import as_share, remix
 from tabmill.models import boosting, shards
 from tabmill.models.adaboost import AdaBoostModel, fit_adaboost
+from tabmill.models.bins import fit_bins
 from tabmill.models.booster import Booster
 from tabmill.models.boosting import fit_booster, fit_boosters
 from tabmill.models.importance import gain_shares, rank_importances, split_counts
 from tabmill.models.settings import SQUARED, AdaBoostSettings, BoostingSettings, Trial
 from tabmill.models.shards import training_set
+from tabmill.models.splits import draw_channels
+from tabmill.plans.credit.arrivals import APPLICATION_MODEL
+from tabmill.plans.credit.classifiers import DEEP_BOOSTING
+from tabmill.plans.credit.default_risk import DEFAULT_MODEL, RANKING_MODEL
+from tabmill.plans.value.regression import VALUE_MODEL
 from tests.greedy_trees import FEATURES, grow, planted_data
 from tests.tables import rows_of
 
@@ -45,7 +52,6 @@ def test_logistic_boosting_equals_the_plain_algorithm(events, monkeypatch, shuff
         l1_penalty=2,
         leaf_step_cap=1.5,
         min_leaf_weight=6,
-        overlap=False,
     )
     plain = replace(penalised, max_depth=2, l1_penalty=0, leaf_step_cap=None, min_leaf_weight=1)
     rules = [dict(depth=3, l1=2, cap=1.5, leaf_weight=6), dict(depth=2, leaf_weight=1)]
@@ -63,7 +69,7 @@ def test_logistic_boosting_equals_the_plain_algorithm(events, monkeypatch, shuff
 
 def test_leaf_limited_trees_equal_best_first_growth(spark, amounts):
     settings = BoostingSettings(
-        SQUARED, 2, 0.5, max_depth=None, max_leaves=9, min_leaf_rows=15, l2_penalty=0, overlap=False
+        SQUARED, 2, 0.5, max_depth=None, max_leaves=9, min_leaf_rows=15, l2_penalty=0
     )
     model = fit_booster(amounts, settings, held_out=0)
     score, gains = np.full(len(X), COLUMNS["amount"][LEARNING].mean()), 0
@@ -77,17 +83,57 @@ def test_leaf_limited_trees_equal_best_first_growth(spark, amounts):
     assert split_counts(spark, model).first().total_splits == 16
 
 
-def test_overlapping_trees_are_as_accurate_as_trees_grown_in_turn(amounts):
-    settings = BoostingSettings(
-        SQUARED, trees=25, max_depth=2, row_share=0.7, feature_share=0.8, patience=25
-    )
-    overlapping, in_turn = fit_boosters(
-        amounts, [Trial(settings, 0), Trial(replace(settings, overlap=False), 0)]
-    )
-    assert min(in_turn.held_out_loss) < 0.2 * COLUMNS["amount"].var()
-    assert (
-        min(overlapping.held_out_loss) - min(in_turn.held_out_loss) < 0.02 * COLUMNS["amount"].var()
-    )
+@pytest.mark.parametrize(
+    "preset", [VALUE_MODEL, DEFAULT_MODEL, DEEP_BOOSTING, RANKING_MODEL, APPLICATION_MODEL]
+)
+def test_the_jobs_models_equal_the_plain_algorithm_tree_by_tree(amounts, events, preset):
+    is_squared = preset.loss == SQUARED
+    data, label = (amounts, COLUMNS["amount"]) if is_squared else (events, COLUMNS["event"])
+    model = fit_booster(data, replace(preset, trees=4), held_out=0)
+    draws = data.table.select("draw").toArrow()["draw"].to_numpy()
+    binned, score = data.bins.encode(X), np.full(len(X), model.base_score)
+    for number in range(4):
+        seed = remix(preset.seed, number)
+        rows = LEARNING & (as_share(remix(seed, draws)) < preset.row_share)
+        tried = draw_channels(seed, 6, np.ceil([5 * preset.feature_share]).astype(int))[0, 1:]
+        pull, hessian = label - score, np.ones(len(X))
+        if not is_squared:
+            p, weight = 1 / (1 + np.exp(-score)), np.where(label, preset.positive_weight, 1)
+            pull, hessian = weight * (label - p), weight * p * (1 - p)
+        step, _ = grow(
+            X[:, tried],
+            pull,
+            hessian,
+            rows,
+            depth=preset.max_depth,
+            leaves=preset.max_leaves or 10**6,
+            l1=preset.l1_penalty,
+            l2=preset.l2_penalty,
+            cap=preset.leaf_step_cap or np.inf,
+            leaf_rows=preset.min_leaf_rows,
+            leaf_weight=preset.min_leaf_weight,
+            split_rows=preset.min_split_rows,
+        )
+        expected = score + preset.learning_rate * step
+        found = model.first_trees(number + 1).predict_binned(binned)
+        score = found if is_squared else np.log(found / (1 - found))
+        # Splits that tie give the same scores to other rows.
+        np.testing.assert_allclose(np.sort(score[rows]), np.sort(expected[rows]), atol=1e-6)
+
+
+def test_the_size_of_a_mostly_zero_feature_is_learned(frame):
+    random = np.random.default_rng(0)
+    x = random.uniform(-50, 100, 8000) * (random.random(8000) < 0.03)
+    data = training_set(frame(id=np.arange(8000), x=x, y=x), "id", "y", ["x"])
+    model = fit_booster(data, BoostingSettings(SQUARED, 4, 1.0, max_depth=4, l2_penalty=0))
+    assert data.bins.edge_counts[0] >= 32
+    assert np.std(predict(model, data) - x) < 0.05 * x.std()
+
+
+def test_a_feature_of_forty_rows_among_millions_keeps_its_bins(spark):
+    rare = [f"IF(id % 100000 = {i}, id, 0) AS x{i}" for i in (1, 2, 3)]
+    wide = spark.range(4_000_000).selectExpr(*rare)
+    assert min(fit_bins(wide, wide.columns, 4_000_000, 32, min_leaf_rows=20).edge_counts) >= 30
 
 
 def test_early_stopping_keeps_the_best_tree_count(spark, amounts, tmp_path):
@@ -117,13 +163,13 @@ def test_a_model_is_the_same_alone_in_a_group_and_without_held_out_labels(
     assert not np.allclose(predict(grouped, events), predict(reseeded, events))
 
 
-def test_training_survives_the_loss_of_all_cached_rows(spark, events, monkeypatch):
+def test_training_survives_the_loss_of_all_cached_rows(events, monkeypatch):
     settings = BoostingSettings(trees=5, max_depth=2, row_share=0.6)
     undisturbed, find_splits = fit_booster(events, settings), shards.Shards.find_splits
 
-    def after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return find_splits(*arguments)
+    def after_losing_the_cache(self, *arguments):
+        self._cached.unpersist(blocking=True)
+        return find_splits(self, *arguments)
 
     monkeypatch.setattr(shards.Shards, "find_splits", after_losing_the_cache)
     monkeypatch.setattr(boosting, "PASSES_BETWEEN_CHECKPOINTS", 2)
