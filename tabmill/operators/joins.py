@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -13,11 +14,12 @@ from pyspark.sql import types as T
 
 from tabmill.functions.columns import column, constant, quote, select_columns
 from tabmill.operators.reshaping import widen_to_match
-from tabmill.runtime import materialize, tasks_for
+from tabmill.runtime import materialize, shuffle_partitions, tasks_for
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
+STREAM_SALTS = 8
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType)
@@ -48,6 +50,16 @@ def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
     return fingerprint.isin([row.fingerprint for row in frequent.collect()])
 
 
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, salts: int
+) -> DataFrame:
+    """Spread each key's facts by the task that they come from, and copy its lookup rows to all."""
+    salt = f"salt_{uuid.uuid4().hex}"
+    spread = facts.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(copies, [*keys, salt], how).drop(salt)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -59,8 +71,9 @@ def lookup_join(
 
     The lookup table is computed once and measured. If it is small it is broadcast. Otherwise
     only its rows for the most frequent keys are, so the facts with those keys are never
-    shuffled, and the rest meet in an ordinary shuffle join. Null keys match nothing. The columns
-    of ``facts`` keep their order.
+    shuffled, and the rest meet in an ordinary shuffle join. If even those rows are too large, or
+    the facts are a stream whose frequent keys are unknown, the keys are salted instead. Null keys
+    match nothing. The columns of ``facts`` keep their order.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"how must be one of {_LOOKUP_JOINS}, not {how!r}")
@@ -71,17 +84,16 @@ def lookup_join(
     if fits_in(lookup, broadcast_bytes):
         joined = facts.join(F.broadcast(lookup), keys, how)
     elif facts.isStreaming:
-        joined = facts.join(lookup, keys, how)
+        joined = _salted_join(facts, lookup, keys, how, STREAM_SALTS)
     else:
         hot = _is_hot(facts, keys)
         hot_lookup = lookup.where(hot)
         if fits_in(hot_lookup, BROADCAST_BYTES):
-            hot_lookup = F.broadcast(hot_lookup)
-        joined = (
-            facts.where(hot)
-            .join(hot_lookup, keys, how)
-            .unionByName(facts.where(~hot).join(lookup, keys, how))
-        )
+            frequent = facts.where(hot).join(F.broadcast(hot_lookup), keys, how)
+        else:
+            salts = shuffle_partitions(facts.sparkSession)
+            frequent = _salted_join(facts.where(hot), hot_lookup, keys, how, salts)
+        joined = frequent.unionByName(facts.where(~hot).join(lookup, keys, how))
     own = set(facts.columns)
     return select_columns(joined, facts.columns + [c for c in joined.columns if c not in own])
 

@@ -16,13 +16,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabmill.functions.columns import column, nan_to_null, other_columns, quote, rewrite_columns
+from tabmill.functions.columns import (
+    column,
+    nan_to_null,
+    other_columns,
+    quote,
+    rewrite_columns,
+    text_columns,
+)
 from tabmill.runtime import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
 MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 SAMPLED_ROWS_PER_RANGE = 16
+BOUNDARY_CHARACTERS = 128
 
 
 def _sort_key(columns: Sequence[str | Column]) -> Column:
@@ -33,9 +41,12 @@ def range_number(df: DataFrame, order_by: Sequence[str | Column]) -> Column:
     """An expression for the number of the range that a row of ``df`` falls in.
 
     The boundaries are sampled once and then fixed as a literal, so a recomputed row always lands
-    in the same range. The sample decides how even the ranges are, never what the result is.
+    in the same range. The sample decides how even the ranges are, never what the result is,
+    so the start of a long text is enough for a boundary.
     """
-    keys = df.select(_sort_key(order_by).alias("key"))
+    parts = df.select(*[column(c).alias(f"k{i}") for i, c in enumerate(order_by)])
+    starts = {c: f"left({c}, {BOUNDARY_CHARACTERS})" for c in text_columns(parts)}
+    keys = rewrite_columns(parts, starts).select(F.struct("*").alias("key"))
     rows = df.count()
     wanted = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     ranges = min(max(wanted, rows // MAX_ROWS_PER_RANGE), MAX_RANGES)
@@ -120,13 +131,16 @@ def with_position(
 
 
 def forward_fill(
-    df: DataFrame, order_by: Sequence[str], columns: Sequence[str] | None = None
+    df: DataFrame,
+    order_by: Sequence[str],
+    columns: Sequence[str] | None = None,
+    group_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each missing value by the last earlier value of its column; leading gaps stay."""
-    columns = other_columns(df, order_by) if columns is None else columns
+    """Replace each gap by the last earlier value of its column and group; leading gaps stay."""
+    columns = other_columns(df, [*group_by, *order_by]) if columns is None else columns
     if not columns:
         return df
-    pieces = _in_pieces(nan_to_null(df), order_by)
+    pieces = _in_pieces(nan_to_null(df), order_by, group_by)
     order = ", ".join(map(quote, order_by))
     place = order if len(order_by) == 1 else f"struct({order})"
     slots = {name: f"_carried{i}" for i, name in enumerate(columns)}

@@ -23,6 +23,7 @@ from tabmill.operators.reshaping import stack
 
 FIT, HOLDOUT = "fit", "holdout"
 MAX_CLASSES = 256
+RANKED_ROWS = 100_000
 
 _BUCKET_BITS = 12
 
@@ -31,8 +32,9 @@ class RandomOrder:
     """The rows of each class in the order of a hash of their key.
 
     Cutting that order at an exact position needs no sort of the table: a count per hash bucket
-    tells which bucket holds the position, and only that bucket's keys are ranked. The row found
-    there becomes a threshold, so the split itself is a plain expression.
+    tells which bucket holds the position, a large bucket is divided likewise, and only the keys of
+    a small one are ranked. The row found there becomes a threshold, so the split itself is a plain
+    expression.
     """
 
     def __init__(
@@ -58,12 +60,21 @@ class RandomOrder:
             for label in sorted(self._counts, key=lambda label: (label is not None, label))
         }
 
-    def _locate(self, label: Any, position: int) -> tuple[int, int]:
-        """The bucket that holds a 0-based position, and the 1-based rank within it."""
-        buckets, counts = zip(*sorted(self._counts[label].items()))
-        starts = [0, *accumulate(counts)]
-        index = bisect_right(starts, position) - 1
-        return buckets[index], position - starts[index] + 1
+    def _locate(self, label: Any, position: int) -> tuple[Column, int]:
+        """A condition for a few rows that include a 0-based position, and its rank among them."""
+        counts, shift = self._counts[label], 64 - _BUCKET_BITS
+        while True:
+            buckets, sizes = zip(*sorted(counts.items()))
+            starts = [0, *accumulate(sizes)]
+            index = bisect_right(starts, position) - 1
+            position -= starts[index]
+            in_bucket = F.shiftright("place.bits", shift) == buckets[index]
+            inside = F.col("class").eqNullSafe(label) & in_bucket
+            if sizes[index] <= RANKED_ROWS or shift < _BUCKET_BITS:
+                return inside, position + 1
+            shift -= _BUCKET_BITS
+            finer = self._keys.where(inside).groupBy(F.shiftright("place.bits", shift))
+            counts = dict(finer.count().collect())
 
     def segment(self, cuts: Mapping[Any, Sequence[int]]) -> Column:
         """How many of its class's cut positions a row has reached."""
@@ -73,19 +84,20 @@ class RandomOrder:
             for position in positions
             if position < self.sizes[label]
         ]
-        rank = F.row_number().over(Window.partitionBy("class", "bucket").orderBy("place"))
-        candidates = (
-            self._keys.where(F.col("bucket").isin([bucket for _, bucket, _ in wanted]))
-            .select("class", "bucket", rank.alias("rank"), "place")
-            .where(F.expr("bucket || ':' || rank").isin([f"{b}:{r}" for _, b, r in wanted]))
-        )
-        places = {tuple(where): place for *where, place in candidates.collect()}
-
         reached = F.lit(0)
-        for where in wanted:
-            bits, key = places[where]
+        if not wanted:
+            return reached
+        offers = [
+            F.when(inside, F.struct(F.lit(cut).alias("cut"), F.lit(rank).alias("wanted")))
+            for cut, (_, inside, rank) in enumerate(wanted)
+        ]
+        near = self._keys.select(F.inline(F.array(*offers)), "place").where("cut IS NOT NULL")
+        rank = F.row_number().over(Window.partitionBy("cut").orderBy("place"))
+        found = near.withColumn("rank", rank).where("rank = wanted").select("cut", "place")
+        for cut, (bits, key) in found.collect():
             threshold = F.struct(F.lit(bits).alias("bits"), F.lit(key).alias("key"))
-            reached += (self._class.eqNullSafe(where[0]) & (self._place >= threshold)).cast("int")
+            is_past = self._class.eqNullSafe(wanted[cut][0]) & (self._place >= threshold)
+            reached += is_past.cast("int")
         return reached
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.joins import apply_in_slices, fits_in, lookup_join
 from tabmill.operators.rollup import roll_up, sum_by_key
-from tests.tables import rows_of
+from tabmill.streaming.deliveries import drain, replay
+from tests.tables import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +21,23 @@ def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, facts, how):
     assert rows_of(joined) == rows_of(facts.join(lookup, "k", how).select(*joined.columns))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_whose_rows_are_too_large_to_broadcast_are_salted(spark, facts, how, monkeypatch):
+    monkeypatch.setattr("tabmill.operators.joins.BROADCAST_BYTES", 0)
+    lookup = spark.range(0, 3000, 7).selectExpr("id AS k", "string(id) AS name")
+    joined = lookup_join(facts, lookup, ["k"], how, broadcast_bytes=0)
+    assert "salt_" in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "k", how).select(*joined.columns))
+
+
+def test_a_stream_meets_a_large_lookup_on_salted_keys(spark, facts, tmp_path):
+    lookup = spark.range(0, 3000, 7).selectExpr("id AS k", "string(id) AS name")
+    joined = lookup_join(replay(facts, f"{tmp_path}/landing"), lookup, ["k"], broadcast_bytes=0)
+    drain(joined.writeStream.options(path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log"))
+    expected = facts.join(lookup, "k", "left").select(*joined.columns)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(expected)
+
+
 def test_size_check_sees_long_text(table):
     notes = table("k int, note string", [(1, "é" * 5000), (2, None)])
     assert fits_in(notes, 11_000) and not fits_in(notes, 10_000)
