@@ -48,7 +48,7 @@ def house_price_exploration(
 ) -> DataFrame:
     """Write the table behind every chart of prices and correlations; return a one-row summary."""
     outputs = Outputs(spark, output_dir, "house_price_exploration")
-    data_dir = parquet_home(spark, data_dir, "houses")
+    data_dir = parquet_home(spark, data_dir, "houses", dataset="train")
     charts = {job.__name__: partial(job, spark, data_dir) for job in CHART_TABLES}
     written = outputs.write_all(
         {"price_summary": partial(_price_summary, read_houses(spark, data_dir))} | charts

@@ -18,7 +18,7 @@ DEAREST_HOUSES = 20
 
 
 def read_houses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "houses", [HOUSE, PRICE])
+    return read_table(spark, data_dir, "houses", [HOUSE, PRICE], dataset="train")
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,11 @@ CUSTOMER, TARGET = "id", "target"
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "value_train", [CUSTOMER, TARGET])
+    return read_table(spark, data_dir, "value_train", [CUSTOMER, TARGET], "train", [CUSTOMER])
 
 
 def read_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "value_test", [CUSTOMER])
+    return read_table(spark, data_dir, "value_test", [CUSTOMER], "test", [CUSTOMER])
 
 
 def all_features(customers: DataFrame) -> list[str]:

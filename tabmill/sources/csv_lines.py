@@ -40,21 +40,30 @@ class CsvLayout:
 def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
     """The numbered lines of the files ``<dataset>*.csv`` in a folder.
 
-    Lines are numbered within each split of a file, and the splits' lengths are then added up, so
-    no task has to hold a whole file.
+    Such a file may be a folder of parts, which follow one another in the order of their names; a
+    part that repeats the header has it as line 1. Lines are numbered within each split, and the
+    splits' lengths are then added up, so no task has to hold a whole file.
     """
-    pattern = "{" + ",".join(datasets) + "}*.csv"
-    raw = spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
-        "_metadata.file_name",
+    pattern = f"{folder}/{{{','.join(datasets)}}}*.csv"
+    whole_name = r"^.*/([^/]+\.csv)/[^/]+$"
+    raw = spark.read.text(pattern).selectExpr(
+        f"coalesce(nullif(regexp_extract(_metadata.file_path, r'{whole_name}'), ''), "
+        "_metadata.file_name) AS file_name",
+        "_metadata.file_name AS part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line",
     )
-    split = ["file_name", "split_start"]
-    offsets = raw.groupBy(*split).count().selectExpr(
+    split = ["file_name", "part", "split_start"]
+    in_file = "OVER (PARTITION BY file_name ORDER BY part, split_start)"
+    per_split = raw.groupBy(*split).agg(
+        F.count("*").alias("count"), F.expr("min_by(xxhash64(line), read_order) AS opening")
+    )
+    offsets = per_split.selectExpr(
         *split,
-        "sum(count) OVER (PARTITION BY file_name ORDER BY split_start) - count AS before_in_file",
-        "sum(count) OVER (ORDER BY file_name, split_start) - count AS before_in_folder",
+        f"split_start = 0 AND opening = first(opening) {in_file} AS has_header",
+        f"sum(count) {in_file} - count AS before_in_file",
+        "sum(count) OVER (ORDER BY file_name, part, split_start) - count AS before_in_folder",
     )
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     numbered = raw.withColumn("in_split", in_split).join(offsets, split)
@@ -65,7 +74,7 @@ def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> Dat
         F.expr("before_in_folder + in_split AS line_id"),
         dataset.alias("dataset"),
         "file_name",
-        F.expr("int(before_in_file + in_split) AS line_no"),
+        F.expr("IF(has_header AND in_split = 1, 1, int(before_in_file + in_split)) AS line_no"),
         "line",
     )
 

@@ -8,16 +8,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tabmill.functions.columns import quote, rewrite_columns, value_sql
 from tabmill.operators.reshaping import cells, widen_to_match
+from tabmill.runtime import run_together
 from tabmill.sources import files
 from tabmill.sources.csv_values import infer_field_types, present_text_sql
 
 SCHEMA_FILE = "_schema.json"
+MULTILINE_SETTING = "spark.tabmill.csv.multiline"
 
 _OWN_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|_schema\.json(\.draft)?")
 _DIALECT = {
@@ -60,20 +64,28 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
     verbatim: bool = False,
+    text_columns: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file or folder; a malformed record or a wrong header is an error.
 
     The types are those of ``schema``, else those that :func:`write_csv` stored, else inferred
-    from all values. If no field holds a line break, ``multiline=False`` lets Spark split large
-    files among tasks. With ``verbatim`` only an unquoted empty field is missing, so text such as
-    ``NA`` comes back as it was written.
+    from all values. ``text_columns``, named in any case, stay text as written, so an id such as
+    ``007`` is not taken for a number. With ``verbatim`` only an unquoted empty field is missing,
+    so text such as ``NA`` comes back as it was written.
+
+    Large files are split among tasks, which needs each record to be one line. If fields hold line
+    breaks, pass ``multiline`` or set ``MULTILINE_SETTING``, and each file is read by one task. That
+    is the default for the output of :func:`write_csv`, whose files each came from one task.
     """
+    is_own = is_finished(spark, path)
+    if multiline is None:
+        multiline = is_own or spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
     reader = spark.read.options(
         **_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False
     )
-    if is_finished(spark, path):
+    if is_own:
         stored = files.read_text(spark, f"{path}/{SCHEMA_FILE}")
         schema = schema or T.StructType.fromJson(json.loads(stored))
         reader = reader.option("lineSep", "\n")
@@ -87,10 +99,19 @@ def read_csv(
         as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
         texts = reader.schema(as_text).csv(path)
         types = {field.name: field.dataType.simpleString() for field in schema}
-    present = {c: quote(c) if verbatim else present_text_sql(quote(c)) for c in types}
-    return rewrite_columns(texts, {c: f"CAST({present[c]} AS {types[c]})" for c in types})
+    untouched = {name.lower() for name in text_columns}
+    typed = [name for name in types if name.lower() not in untouched]
+    present = {c: quote(c) if verbatim else present_text_sql(quote(c)) for c in typed}
+    return rewrite_columns(texts, {c: f"CAST({present[c]} AS {types[c]})" for c in typed})
 
 
-def load_train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def load_train_test(
+    spark: SparkSession,
+    folder: str,
+    multiline: bool | None = None,
+    text_columns: Collection[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """Read ``train.csv`` and ``test.csv`` from a folder, with shared columns in a common type."""
-    return widen_to_match(*[read_csv(spark, f"{folder}/{name}.csv") for name in ("train", "test")])
+    read = partial(read_csv, spark, multiline=multiline, text_columns=text_columns)
+    reads = [partial(read, f"{folder}/{name}.csv") for name in ("train", "test")]
+    return widen_to_match(*run_together(spark, reads))

@@ -42,7 +42,8 @@ def infer_field_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A group without any value is a double.
     """
-    fits = "every(value IS NULL OR {} IS NOT NULL)"
+    # In wide tables most fields are a plain zero, which fits every type without being parsed.
+    fits = "every(value IS NULL OR value = '0' OR {} IS NOT NULL)"
     data_type = (
         "CASE WHEN count(value) = 0 THEN 'double' "
         f"WHEN {fits.format(typed_sql('value', 'bigint'))} THEN 'bigint' "

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,25 +20,39 @@ def snake_case(name: str) -> str:
     return _WORD_START.sub("_", name).lower()
 
 
-def parquet_home(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A folder that holds ``<name>.parquet``: ``data_dir``, unless that has only ``<name>.csv``.
+def parquet_home(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    dataset: str | None = None,
+    text_columns: Collection[str] = (),
+) -> str:
+    """A folder that holds ``<name>.parquet``: ``data_dir``, unless that has the table only as CSV.
 
-    Jobs scan their input several times, so CSV is parsed once into a new folder under the shared
-    one. Its column names become snake case.
+    The CSV is ``<name>.csv`` or else ``<dataset>.csv``, such as ``train.csv``. Jobs scan their
+    input several times, so it is parsed once into a new folder under the shared one.
+    Its column names become snake case, and ``text_columns`` stay text whatever they look like.
     """
-    stem = f"{data_dir}/{name}"
-    if files.exists(spark, f"{stem}.parquet"):
+    if files.exists(spark, f"{data_dir}/{name}.parquet"):
         return data_dir
-    if not files.exists(spark, f"{stem}.csv"):
-        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
-    parsed, home = read_csv(spark, f"{stem}.csv"), scratch_path(spark, "parsed")
+    candidates = [f"{data_dir}/{stem}.csv" for stem in (name, dataset) if stem]
+    path = next((path for path in candidates if files.exists(spark, path)), None)
+    if path is None:
+        others = " nor ".join(candidates)
+        raise FileNotFoundError(f"found neither {data_dir}/{name}.parquet nor {others}")
+    parsed, home = read_csv(spark, path, text_columns=text_columns), scratch_path(spark, "parsed")
     parsed.toDF(*map(snake_case, parsed.columns)).write.parquet(f"{home}/{name}.parquet")
     return home
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    required: Iterable[str] = (),
+    dataset: str | None = None,
+    text_columns: Collection[str] = (),
 ) -> DataFrame:
-    """Read ``<name>.parquet`` or else ``<name>.csv``, as a file or a folder, from ``data_dir``."""
-    table = spark.read.parquet(f"{parquet_home(spark, data_dir, name)}/{name}.parquet")
-    return require_columns(table, required, name)
+    """Read a Parquet or CSV table, a file or a folder, as :func:`parquet_home` finds it."""
+    home = parquet_home(spark, data_dir, name, dataset, text_columns)
+    return require_columns(spark.read.parquet(f"{home}/{name}.parquet"), required, name)

@@ -147,7 +147,7 @@ def test_missing_values_of_a_lone_column_keep_their_rows(spark, table, tmp_path)
 def test_foreign_files_get_inferred_common_types(spark, tmp_path):
     (tmp_path / "train.csv").write_text('Id,SalePrice,Note\r\n1,5,"a\nb"\r\n2,N/A,7\r\n')
     (tmp_path / "test.csv").write_text("Id,SalePrice\n3,1.0\n")
-    train, test = load_train_test(spark, str(tmp_path))
+    train, test = load_train_test(spark, str(tmp_path), multiline=True)
     assert train.dtypes == [*test.dtypes, ("Note", "string")]
     assert rows_of(train) == [(1, 5.0, "a\nb"), (2, None, "7")]
     assert read_table(spark, str(tmp_path), "test").dtypes == [
@@ -158,3 +158,12 @@ def test_foreign_files_get_inferred_common_types(spark, tmp_path):
         read_table(spark, str(tmp_path), "test", ["id", "target"])
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), "absent")
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "t.csv").write_text("id,n\n" + "".join(f"{i:06d},{i}\n" for i in range(300)))
+    rows = read_csv(small_splits, str(tmp_path / "t.csv"), text_columns=["id"])
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows_of(rows) == [(f"{i:06d}", i) for i in range(300)]
