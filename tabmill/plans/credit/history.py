@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,9 @@ from tabmill.plans.credit.tables import APPLICANT, CREDIT, MONTH, RECEIVED_AT, S
 from tabmill.sources.reports import Outputs
 from tabmill.sources.upserts import UpsertTable
 
+# A month's first version holds all earlier months, and each further one a delivery of its own rows.
+VERSIONS_PER_MONTH = 1_000_000
+
 
 def balance_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every credit, the number of its monthly reports in each status, zeros included."""
@@ -92,23 +97,33 @@ def applicant_status_upsert(
 ) -> DataFrame:
     """Add the newest month's delivery to the stored status counts, and show what changed.
 
-    The month of delivery is the stored table's version. Earlier rows are counted only if the
-    table does not yet cover them, and a delivery that was already applied is not applied again.
+    A month may be delivered again with more rows. Its new counts then replace its earlier ones,
+    and the first run of a later month settles it for good. The months before are never recounted,
+    and an unchanged delivery changes nothing.
     """
     credits, balances = tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir)
     path = Outputs(spark, output_dir, "applicant_status_upsert").path("status_counts")
     schema = StructType([credits.schema[APPLICANT], balances.schema[STATUS]]).add("reports", "long")
     stored = UpsertTable(spark, path, schema, [APPLICANT, STATUS])
 
-    first_day = balances.agg(F.trunc(F.max(RECEIVED_AT), "month")).first()[0]
-    version = 12 * first_day.year + first_day.month if first_day else 1
-    is_delivery = F.col(RECEIVED_AT) >= F.lit(first_day)
-    if (stored.latest_version() or 0) < version - 1:
-        stored.upsert(reports_per_applicant(balances.where(~is_delivery), credits), version - 1)
-    stored.add(reports_per_applicant(balances.where(is_delivery), credits), version)
-
-    before = stored.read(before=version).withColumnRenamed("reports", "before")
+    def count_months(first: int, last: int) -> DataFrame:
+        start, end = (F.expr(f"make_date({m // 12}, {m % 12 + 1}, 1)") for m in (first, last + 1))
+        received = (F.col(RECEIVED_AT) >= start) & (F.col(RECEIVED_AT) < end)
+        return reports_per_applicant(balances.where(received), credits)
+
+    newest = balances.agg(F.to_date(F.max(RECEIVED_AT))).first()[0] or date.min
+    month = 12 * newest.year + newest.month - 1
+    latest = stored.latest_version() or 12 * date.min.year * VERSIONS_PER_MONTH
+    open_month, settled = latest // VERSIONS_PER_MONTH, month * VERSIONS_PER_MONTH
+    if open_month > month:
+        raise ValueError(f"{path} already holds a later delivery than that of {newest:%Y-%m}")
+    if open_month < month:
+        unsettled = open_month * VERSIONS_PER_MONTH + 1
+        stored.restate(count_months(open_month, month - 1), unsettled, settled)
+    stored.restate(count_months(month, month), settled + 1, max(latest, settled) + 1)
+
+    before = stored.read(before=settled + 1).where("reports > 0").toDF(*stored.keys, "before")
     action = "IF(before IS NULL, 'inserted', IF(reports > before, 'updated', 'unchanged'))"
-    return stored.read().join(before, stored.keys, "left").selectExpr(
+    return stored.read().where("reports > 0").join(before, stored.keys, "left").selectExpr(
         *stored.keys, "zeroifnull(before) AS reports_before", "reports", f"{action} AS action"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabmill.functions.columns import column, quote, select_columns
+from tabmill.runtime import materialize
 from tabmill.sources import files
 
 CHANGES_BETWEEN_SNAPSHOTS = 16
@@ -46,7 +47,7 @@ class UpsertTable:
     def _versioned_rows(self, folders: dict[int, str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long")
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders.values())
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -78,6 +79,18 @@ class UpsertTable:
         stamped.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
         return True
 
+    def restate(self, increments: DataFrame, since: int, version: int) -> bool:
+        """Put ``increments`` in place of all that was added from version ``since`` on.
+
+        Only the differences are written, so restating the same increments changes nothing.
+        """
+        amounts = [name for name in self.schema.names if name not in self.keys]
+        undone = self.read().withColumns({name: -column(name) for name in amounts})
+        parts = self.read(before=since).unionByName(undone).unionByName(increments)
+        sums = parts.groupBy(*self.keys).agg(*[F.sum(column(c)).alias(c) for c in amounts])
+        differences = materialize(sums.where(" OR ".join(f"{quote(c)} != 0" for c in amounts)))
+        return not differences.isEmpty() and self.add(differences, version)
+
     def add(self, increments: DataFrame, version: int) -> bool:
         """Like :meth:`upsert`, but add the numbers in ``increments`` to the stored ones."""
         stored = self.read()
