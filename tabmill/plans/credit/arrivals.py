@@ -1,7 +1,8 @@
 """Streaming jobs over the credit tables.
 
-Each one backfills from its table through ``<output_dir>/landing``. Run again with the same
-``output_dir``, it resumes where it stopped and takes up files that have landed since.
+Each one streams its table's own folder or, if the table is not a folder of several Parquet files,
+a copy in ``<output_dir>/landing``. Run again with the same ``output_dir``, it resumes where it
+stopped and takes up files that have arrived there since.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from tabmill.operators.preparation import training_matrix
 from tabmill.operators.rollup import with_keys_present
 from tabmill.plans.credit import tables
 from tabmill.plans.credit.tables import APPLICANT, CREDIT, MONTH, SEED, STATUS, TARGET
-from tabmill.sources.reports import Outputs
+from tabmill.sources.reports import Outputs, small_table
 from tabmill.sources.upserts import UpsertTable
 from tabmill.streaming.aggregates import maintain, running_profile
-from tabmill.streaming.deliveries import drain, replay
+from tabmill.streaming.deliveries import drain, drain_with_state_on_disk, replay
 from tabmill.streaming.scoring import Scorer
 
 APPLICATION_MODEL = BoostingSettings(
@@ -28,24 +29,21 @@ APPLICATION_MODEL = BoostingSettings(
 )
 
 
-def _keep_current(outputs: Outputs, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
-    stored = UpsertTable(outputs.spark, outputs.path(name), aggregate.schema, keys)
-    drain(maintain(aggregate, stored, outputs.path("checkpoint")))
-    return stored.read()
-
-
 def stream_balance_status_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each credit's reports and latest month per status current as reports arrive."""
     outputs = Outputs(spark, output_dir, "stream_balance_status_counts")
-    reports = replay(tables.read_balances(spark, data_dir), outputs.path("landing"))
+    source = f"{data_dir}/bureau_balance.parquet"
+    reports = replay(tables.read_balances(spark, data_dir), outputs.path("landing"), source)
     counts = (
         with_keys_present(reports, [CREDIT, MONTH, STATUS])
         .groupBy(CREDIT, STATUS)
         .agg(F.count("*").alias("reports"), F.max(MONTH).alias("latest_month"))
     )
-    return _keep_current(outputs, "status_counts", counts, [CREDIT, STATUS])
+    stored = UpsertTable(spark, outputs.path("status_counts"), counts.schema, [CREDIT, STATUS])
+    drain_with_state_on_disk(spark, maintain(counts, stored, outputs.path("checkpoint")))
+    return stored.read()
 
 
 def stream_column_profile(
@@ -53,21 +51,24 @@ def stream_column_profile(
 ) -> DataFrame:
     """Keep gaps and statistics of the credit reports' numbers current as reports arrive."""
     outputs = Outputs(spark, output_dir, "stream_column_profile")
-    reports = replay(tables.read_credits(spark, data_dir), outputs.path("landing"))
-    profile = running_profile(reports, numeric_columns(reports, [APPLICANT, CREDIT]))
-    return _keep_current(outputs, "profile", profile, ["column_name"])
-
-
-def _train_once(
-    spark: SparkSession, data_dir: str, path: str, settings: BoostingSettings
-) -> Scorer:
-    if Scorer.is_saved(spark, path):
-        return Scorer.load(spark, path)
-    matrix = training_matrix(tables.read_applications(spark, data_dir), APPLICANT, TARGET)
+    source = f"{data_dir}/bureau.parquet"
+    reports = replay(tables.read_credits(spark, data_dir), outputs.path("landing"), source)
+    columns = numeric_columns(reports, [APPLICANT, CREDIT])
+    profile = running_profile(reports, columns)
+    stored = UpsertTable(spark, outputs.path("profile"), profile.schema, ["column_name"])
+    drain(maintain(profile, stored, outputs.path("checkpoint")))
+    listed = small_table(spark, zip(columns), "column_name string")
+    counts = ["value_count", "missing_count"]
+    return listed.join(stored.read(), "column_name", "left").fillna(0, counts)
+
+
+def _train(data_dir: str, outputs: Outputs, new: DataFrame, settings: BoostingSettings) -> None:
+    """The batch scores are stored first, so a saved model always has those of its unsaved self."""
+    matrix = training_matrix(tables.read_applications(outputs.spark, data_dir), APPLICANT, TARGET)
     booster = fit_booster(training_set(matrix.table, APPLICANT, TARGET, matrix.features), settings)
     scorer = Scorer(matrix.scoring_preparation(), booster)
-    scorer.save(spark, path)
-    return scorer
+    outputs.write("batch_scores", scorer.score(new, APPLICANT, "batch_probability"))
+    scorer.save(outputs.spark, outputs.path("model"))
 
 
 def stream_default_scoring(
@@ -76,15 +77,19 @@ def stream_default_scoring(
     output_dir: str | None = None,
     settings: BoostingSettings = APPLICATION_MODEL,
 ) -> DataFrame:
-    """Score applications as they arrive with a saved model, beside the same model's batch score."""
+    """Score applications as they arrive with a saved model, beside the same model's batch score.
+
+    The batch scores date from training, so applications that arrived later have none.
+    """
     outputs = Outputs(spark, output_dir, "stream_default_scoring")
-    trained = _train_once(spark, data_dir, outputs.path("model"), settings)
     new = tables.read_new_applications(spark, data_dir)
+    if not Scorer.is_saved(spark, outputs.path("model")):
+        _train(data_dir, outputs, new, settings)
 
     saved = Scorer.load(spark, outputs.path("model"))
-    arriving = replay(new, outputs.path("landing"))
+    arriving = replay(new, outputs.path("landing"), f"{data_dir}/application_test.parquet")
     drain(
         saved.score_stream(arriving, APPLICANT, outputs.path("scores"), outputs.path("checkpoint"))
     )
-    at_once = trained.score(new, APPLICANT, "batch_probability")
+    at_once = spark.read.parquet(outputs.path("batch_scores"))
     return spark.read.parquet(outputs.path("scores")).join(at_once, APPLICANT, "left")

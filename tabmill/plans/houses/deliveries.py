@@ -66,6 +66,7 @@ def stream_csv_ingest(
     Run again with the same ``output_dir``, it resumes and takes up lines that have landed since.
     """
     outputs = Outputs(spark, output_dir, "stream_csv_ingest")
-    lines = replay(read_house_lines(spark, data_dir), outputs.path("landing"))
+    source = f"{data_dir}/house_csv_lines.parquet"
+    lines = replay(read_house_lines(spark, data_dir), outputs.path("landing"), source)
     drain(ingest_lines(lines, LAYOUT, outputs.folder))
     return ingest_ledger(spark, outputs.folder)

@@ -29,6 +29,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(path) or [])
 
 
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The length in bytes of each file that matches a glob pattern."""
+    storage, path = _resolve(spark, pattern)
+    return [status.getLen() for status in storage.globStatus(path) or []]
+
+
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that becomes visible only once it is whole."""
     storage, path = _resolve(spark, location)

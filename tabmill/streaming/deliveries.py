@@ -1,4 +1,4 @@
-"""Streams of Parquet files that arrive in a landing folder."""
+"""Streams of Parquet files that arrive in a folder."""
 
 from __future__ import annotations
 
@@ -8,25 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tabmill.runtime import task_slots
 from tabmill.sources import files
 
+BATCH_BYTES_PER_SLOT = 256 * 1024 * 1024
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _full_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_SLOT * task_slots(spark)
+
 
 def read_deliveries(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The files that land in ``folder``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The files that land in ``folder``, as a stream with a declared schema and bounded batches."""
+    limit = batch_bytes or _full_batch_bytes(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(folder)
 
 
-def replay(df: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill: land an existing table in ``folder`` once, and stream it in several batches."""
-    spark = df.sparkSession
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(df.count() / batches)
-        df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    landed = len(spark.read.schema(df.schema).parquet(folder).inputFiles())
-    return read_deliveries(spark, folder, df.schema, max(landed // batches, 1))
+def replay(df: DataFrame, landing: str, source: str | None = None, batches: int = 3) -> DataFrame:
+    """Backfill: stream an existing table in at least ``batches`` batches of bounded size.
+
+    If ``df`` is the Parquet folder ``source`` and that has enough files, they are streamed where
+    they lie. A batch cannot hold part of a file, so any other table is first cut into ``landing``.
+    """
+    spark, folder = df.sparkSession, landing
+    if not files.exists(spark, f"{landing}/_SUCCESS"):
+        if source and len(files.sizes(spark, f"{source}/*.parquet")) >= batches:
+            folder = source
+        else:
+            writer = df.write.option("maxRecordsPerFile", math.ceil(df.count() / batches))
+            writer.mode("overwrite").parquet(landing)
+    share = sum(files.sizes(spark, f"{folder}/*.parquet")) // batches
+    return read_deliveries(spark, folder, df.schema, min(share, _full_batch_bytes(spark)))
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -35,3 +52,14 @@ def drain(writer: DataStreamWriter) -> None:
     Call ``writer.start()`` instead to keep running.
     """
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def drain_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Like :func:`drain`, with the state in RocksDB unless the session names a store itself."""
+    if spark.conf.get(_STATE_STORE, None):
+        return drain(writer)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        drain(writer)
+    finally:
+        spark.conf.unset(_STATE_STORE)
