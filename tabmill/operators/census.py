@@ -15,7 +15,7 @@ from tabmill.operators.reshaping import nonzero_cells
 
 # Spark stops generating fused code beyond this many fields, and long form becomes faster.
 WIDE_TABLE_COLUMNS = 100
-_LARGEST_EXACT_DOUBLE = 2**53
+LARGEST_EXACT_DOUBLE = 2**53
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def take_census(df: DataFrame, find_constants: bool = False) -> Census:
     doubtful = {
         name
         for name, (_, nonzero, low, high) in found.items()
-        if nonzero and low == high and abs(low) >= _LARGEST_EXACT_DOUBLE
+        if nonzero and low == high and abs(low) >= LARGEST_EXACT_DOUBLE
     }
     settled = [name for name in numeric if name not in doubtful]
     rest = _count_side_by_side(df, other_columns(df, settled), find_constants)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -11,11 +11,20 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import other_columns, select_columns, value_sql
+from tabmill.functions.columns import (
+    column,
+    numeric_columns,
+    other_columns,
+    quote,
+    select_columns,
+    value_sql,
+)
 from tabmill.operators.census import Census, take_census
 from tabmill.operators.stages import DropColumns, Stage, setting
+from tabmill.runtime import materialize
 
 DENSE_SHARE = 0.8
+PATTERN_ROWS = "_pattern_rows"
 
 
 def required_count(share: float, total: int) -> int:
@@ -105,19 +114,65 @@ def prune_table(
     protected: Iterable[str] = (),
     min_share: float = DENSE_SHARE,
     drop_constants: bool = True,
+    keep_incomplete: bool = False,
 ) -> Pruned:
-    """Drop sparse columns, then incomplete rows, then constant columns, in two scans."""
+    """Drop sparse columns, then incomplete rows, then constant columns, in two scans.
+
+    With ``keep_incomplete`` the complete rows are only counted, and all rows stay.
+    """
     protected = set(protected)
-    loaded = take_census(df)
+    loaded = take_census(df, find_constants=drop_constants and keep_incomplete)
     dense = DropColumns(columns=sparse_columns(loaded, min_share, protected)).transform(df)
-    table = drop_incomplete_rows(dense)
-    complete = take_census(table, find_constants=drop_constants)
+    whole = drop_incomplete_rows(dense)
+    complete = take_census(whole, find_constants=drop_constants)
+    table, kept = (dense, loaded) if keep_incomplete else (whole, complete)
     shapes = [
         Shape("loaded", loaded.rows, len(df.columns)),
         Shape("dense_columns", loaded.rows, len(dense.columns)),
         Shape("complete_rows", complete.rows, len(dense.columns)),
     ]
     if drop_constants:
-        table = DropColumns(columns=list(complete.constants.keys() - protected)).transform(table)
-        shapes.append(Shape("varying_columns", complete.rows, len(table.columns)))
+        unfillable = {c for c, count in kept.present.items() if kept.rows and not count}
+        dropped = (kept.constants.keys() | unfillable) - protected
+        table = DropColumns(columns=list(dropped)).transform(table)
+        shapes.append(Shape("varying_columns", kept.rows, len(table.columns)))
     return Pruned(table, shapes)
+
+
+def gap_patterns(df: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each combination of ``categories`` and of gaps in the numbers, with its ``PATTERN_ROWS``.
+
+    Numbers that are present become 0. This is far smaller than the table, and stands in for it
+    where only categories and gaps matter.
+    """
+    values, numeric = value_sql(df), numeric_columns(df, categories)
+    marks = [f"IF({values[c]} IS NULL, NULL, 0) AS {quote(c)}" for c in numeric]
+    marked = df.selectExpr(*marks, *map(quote, categories))
+    patterns = marked.groupBy(*map(column, marked.columns))
+    return materialize(patterns.agg(F.count("*").alias(PATTERN_ROWS)))
+
+
+def prune_by_patterns(
+    df: DataFrame, patterns: DataFrame, protected: Iterable[str], min_share: float = DENSE_SHARE
+) -> Pruned:
+    """Drop sparse columns and incomplete rows of a numeric table, without scanning it.
+
+    Only the columns in its :func:`gap_patterns` may have gaps.
+    """
+
+    def rows_where(*conditions: str) -> list[int]:
+        sums = [f"zeroifnull(sum({PATTERN_ROWS}) FILTER (WHERE {c}))" for c in conditions]
+        return list(patterns.selectExpr(*sums).first())
+
+    has_value = {c: f"{quote(c)} IS NOT NULL" for c in df.columns if c in patterns.columns}
+    rows, *present = rows_where("true", *has_value.values())
+    sparse = sparse_columns(Census(rows, dict(zip(has_value, present)), {}), min_share, protected)
+    dense = DropColumns(columns=sparse).transform(df)
+    required = [condition for c, condition in has_value.items() if c not in sparse]
+    (complete,) = rows_where(_balanced(required or ["true"], "AND"))
+    shapes = [
+        Shape("loaded", rows, len(df.columns)),
+        Shape("dense_columns", rows, len(dense.columns)),
+        Shape("complete_rows", complete, len(dense.columns)),
+    ]
+    return Pruned(drop_incomplete_rows(dense), shapes)

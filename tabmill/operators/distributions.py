@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +69,12 @@ def measure_spreads(df: DataFrame, *series: str | Column) -> list[Spread]:
 
 def histograms(df: DataFrame, series: Mapping[str, tuple[str | Column, int]]) -> DataFrame:
     """Equal-width histograms, empty bins included; ``series`` maps a name to value and bins."""
-    spreads = measure_spreads(df, *[value for value, _ in series.values()])
+    return _histograms(df, series, measure_spreads(df, *[value for value, _ in series.values()]))
+
+
+def _histograms(
+    df: DataFrame, series: Mapping[str, tuple[str | Column, int]], spreads: Iterable[Spread]
+) -> DataFrame:
     every_bin, placed = [], []
     for (name, (value, bins)), spread in zip(series.items(), spreads):
         low, high = spread.bin_range
@@ -97,7 +102,7 @@ def zscore_histograms(df: DataFrame, series: Mapping[str, tuple[str | Column, in
         return F.coalesce(*choices)
 
     edges = as_zscore("lower_edge").alias("lower_z"), as_zscore("upper_edge").alias("upper_z")
-    scaled = histograms(df, series).select("series", "bin", *edges, "row_count")
+    scaled = _histograms(df, series, spreads.values()).select("series", "bin", *edges, "row_count")
     return scaled.where("lower_z IS NOT NULL")
 
 

@@ -68,12 +68,18 @@ def _columns_by_type(df: DataFrame) -> dict[str, list[str]]:
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact ``missing_count`` and ``distinct_count``."""
+    return column_variety(df).drop("top_frequency")
+
+
+def column_variety(df: DataFrame) -> DataFrame:
+    """:func:`distinct_counts` with ``top_frequency``, the rows that hold the commonest value."""
 
     def count_family(as_type: str, names: list[str]) -> DataFrame:
         per_value = cells(df, names, as_type=as_type).groupBy("slot", "value").count()
         counted = per_value.groupBy("slot").agg(
             F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
             F.expr("count(value) AS distinct_count"),
+            F.expr("max(IF(value IS NULL, 0, count)) AS top_frequency"),
         )
         return name_slots(every_slot(counted, names).fillna(0), names)
 

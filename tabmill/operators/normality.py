@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import column, number
+from tabmill.functions.columns import column, number, quote
 from tabmill.functions.normal import normal_quantile, normal_upper_tail
 from tabmill.functions.scalar import polynomial
 from tabmill.operators.joins import lookup_join
@@ -50,7 +50,7 @@ def _with_p_value(tested: DataFrame) -> DataFrame:
 
 
 def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, the statistic ``w`` and its ``p_value`` per group.
+    """``row_count``, the statistic ``w`` and its ``p_value`` per group, or for the whole table.
 
     All but the four outermost weights are proportional to normal scores, so one aggregation of
     score times value is enough, with those four terms corrected afterwards.
@@ -60,7 +60,7 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
         .withColumn("share", F.expr("(i - 0.375D) / (n + 0.25D)"))
         .withColumn("score", normal_quantile(F.col("share")))
     )
-    sums = scored.groupBy("owner").agg(
+    sums = scored.groupBy(*[F.col("owner")[name].alias(name) for name in by]).agg(
         F.expr("count(*) AS row_count"),
         F.expr("min(x) < max(x) AS varies"),
         F.expr("sum(pow(x - mean, 2)) AS spread"),
@@ -72,7 +72,7 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
         F.expr("max(x) - min(x) AS outer_span"),
         F.expr("max(IF(i = n - 1, x, NULL)) - max(IF(i = 2, x, NULL)) AS next_span"),
     )
-    root = F.expr("1 / sqrt(row_count)")
+    root = F.expr("try_divide(1, sqrt(row_count))")
     corrected = {
         f"{end}_weight": F.try_divide(f"{end}_score", "score_norm") + polynomial(root, correction)
         for end, correction in (("outer", _OUTERMOST_WEIGHT), ("next", _NEXT_WEIGHT))
@@ -82,7 +82,7 @@ def shapiro_wilk(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) ->
     projection = f"{outer_terms} + {inner_scale} * inner_products"
     explained = f"least(pow({projection}, 2) / spread, 1)"
     w = f"IF(varies AND row_count >= {MIN_ROWS_FOR_W}, {explained}, NULL)"
-    tested = sums.withColumns(corrected).selectExpr("owner.*", "row_count", f"{w} AS w")
+    tested = sums.withColumns(corrected).selectExpr(*map(quote, by), "row_count", f"{w} AS w")
     return _with_p_value(tested)
 
 

@@ -7,7 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import column, kind_of, numeric_columns, value_sql
+from tabmill.functions.columns import (
+    column,
+    kind_of,
+    numeric_columns,
+    quote,
+    rewrite_columns,
+    value_sql,
+)
 from tabmill.operators.census import take_census
 from tabmill.operators.frequencies import frequencies
 from tabmill.operators.ordering import running_totals
@@ -92,19 +99,39 @@ def shape_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """One row per column: its place, kind and completeness, and statistics if it is numeric."""
-    census = take_census(df)
+def count_cells(df: DataFrame) -> DataFrame:
+    """From one scan, the materialized ``frequency`` of each ``value`` and gap in each ``slot``.
+
+    All values of a column that is not numeric count as 0.
+    """
+    numeric = set(numeric_columns(df))
+    marks = {c: f"IF({quote(c)} IS NULL, NULL, 0)" for c in df.columns if c not in numeric}
+    per_value = cells(rewrite_columns(df, marks), df.columns).groupBy("slot", "value")
+    return materialize(per_value.agg(F.count("*").alias("frequency")))
+
+
+def profile(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """One row per column: its place, kind and completeness, and statistics if it is numeric.
+
+    The table is scanned once, or not at all if ``counted`` has its :func:`count_cells`.
+    """
+    counted = count_cells(df) if counted is None else counted
+    rows = counted.where("slot = 0").agg(F.sum("frequency")).first()[0] or 0
     outline = small_table(
         df.sparkSession,
-        [
-            (f.name, i, kind_of(f.dataType), census.rows, census.present[f.name])
-            for i, f in enumerate(df.schema)
-        ],
-        "column_name string, position int, kind string, row_count bigint, value_count bigint",
+        [(field.name, i, kind_of(field.dataType), rows) for i, field in enumerate(df.schema)],
+        "column_name string, slot int, kind string, row_count bigint",
+    )
+    described = describe_frequencies(counted.where("value IS NOT NULL"))
+    return outline.join(described, "slot", "left").selectExpr(
+        "column_name",
+        "slot AS position",
+        "kind",
+        "row_count",
+        "zeroifnull(value_count) AS value_count",
+        "zeroifnull(value_count) < row_count AS has_nulls",
+        *[f"IF(kind IN ('integer', 'float'), {name}, NULL) AS {name}" for name in STATISTICS],
     )
-    flagged = outline.withColumn("has_nulls", F.expr("value_count < row_count"))
-    return flagged.join(describe(df).select("column_name", *STATISTICS), "column_name", "left")
 
 
 def missing_report(df: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabmill.operators.cleaning import Pruned, Shape, prune_table
+from tabmill.operators.cleaning import Pruned, Shape, gap_patterns, prune_by_patterns
 from tabmill.operators.encoding import Indicator, OneHotEncoder
-from tabmill.operators.preparation import training_matrix
+from tabmill.operators.preparation import TrainingMatrix, training_matrix
 from tabmill.operators.reshaping import melt_features, select_numeric, stack_labelled
 from tabmill.operators.rollup import roll_up
 from tabmill.plans.credit import tables
@@ -17,19 +17,21 @@ from tabmill.plans.credit.profiles import profile_history
 from tabmill.plans.credit.tables import APPLICANT, CREDIT, MONTH, TARGET
 from tabmill.runtime import materialize, run_together
 from tabmill.sources import csv_tables
-from tabmill.sources.reports import Outputs, shape_table
+from tabmill.sources.reports import Outputs, shape_table, small_table
 
 MERGED_TABLES = {"train": "merged_train", "test": "merged_test"}
+INDICATOR_NAMES = "indicator_names"
+PREVIEW_ROWS = 10
 
 
 def _encode_and_clean(
     raw: DataFrame, prefixes: Mapping[str, str], ids: Sequence[str]
 ) -> tuple[Pruned, list[Indicator]]:
     """Encoding comes first, so a null category gives zeros where a null number costs the row."""
-    encoder = OneHotEncoder(prefixes=prefixes).fit(raw)
-    table, (encoded, *cleaned) = prune_table(
-        select_numeric(encoder.transform(raw)), ids, drop_constants=False
-    )
+    patterns = gap_patterns(raw, list(prefixes))
+    encoder = OneHotEncoder(prefixes=prefixes).fit(patterns)
+    numbers = select_numeric(encoder.transform(raw))
+    table, (encoded, *cleaned) = prune_by_patterns(numbers, patterns, ids)
     shapes = [encoded._replace(column_count=len(raw.columns)), encoded._replace(stage="encoded")]
     return Pruned(table, shapes + cleaned), encoder.indicators
 
@@ -49,7 +51,7 @@ class CreditHistory:
             roll_up(clean_credits.table, clean_balances.table.drop(MONTH), APPLICANT, CREDIT)
         )
         self.shapes = {"bureau": clean_credits.shapes, "bureau_balance": clean_balances.shapes}
-        self._exact_names = {entry.name: entry.feature for entry in kinds + statuses}
+        self.exact_names = {entry.name: entry.feature for entry in kinds + statuses}
 
     def attach(self, applications: DataFrame) -> DataFrame:
         """The applications with the features, which are null for those without a clean credit."""
@@ -57,7 +59,7 @@ class CreditHistory:
 
     def melt(self, df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Long form, in which a feature has its exact name even if its column needed a suffix."""
-        return melt_features(df, keep, columns, [self._exact_names.get(c, c) for c in columns])
+        return melt_features(df, keep, columns, [self.exact_names.get(c, c) for c in columns])
 
 
 def credit_feature_build(
@@ -65,7 +67,7 @@ def credit_feature_build(
 ) -> DataFrame:
     """Roll balances up to credits and credits up to applicants, and write the merged CSV tables.
 
-    Also writes a profile of the two history tables and every table's shape along the way.
+    Also writes a profile and a preview of the history tables, and each step's table shapes.
     Returns the features in long form, one row per applicant and feature.
     """
     outputs = Outputs(spark, output_dir, "credit_feature_build")
@@ -74,13 +76,17 @@ def credit_feature_build(
         "test": tables.read_new_applications(spark, data_dir),
     }
     credits, balances = tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir)
-    history, _ = run_together(
+    history, *_ = run_together(
         spark,
         [
             partial(CreditHistory, credits, balances),
             lambda: outputs.report("history_profile", profile_history(credits, balances)),
+            partial(outputs.write, "bureau_preview", credits.limit(PREVIEW_ROWS)),
+            partial(outputs.write, "bureau_balance_preview", balances.limit(PREVIEW_ROWS)),
         ],
     )
+    names = small_table(spark, history.exact_names.items(), "column_name string, feature string")
+    outputs.write(INDICATOR_NAMES, names)
 
     def write_merged(dataset: str) -> list[Shape]:
         table, merged = applications[dataset], history.attach(applications[dataset])
@@ -107,16 +113,26 @@ def merged_tables(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[
     return [csv_tables.read_csv(spark, path, verbatim=True) for path in paths]
 
 
+def exact_feature_names(outputs: Outputs) -> dict[str, str]:
+    """The feature behind each indicator column of the merged tables in ``outputs``."""
+    return dict(outputs.spark.read.parquet(outputs.path(INDICATOR_NAMES)).collect())
+
+
+def merged_matrix(spark: SparkSession, data_dir: str) -> tuple[CreditHistory, TrainingMatrix]:
+    """The history, and the training matrix of the applications joined with it."""
+    history = CreditHistory(
+        tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir)
+    )
+    merged = materialize(history.attach(tables.read_applications(spark, data_dir)))
+    return history, training_matrix(merged, APPLICANT, TARGET)
+
+
 def credit_training_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the null-free numeric matrix of applications and history; return it in long form."""
     outputs = Outputs(spark, output_dir, "credit_training_matrix")
-    history = CreditHistory(
-        tables.read_credits(spark, data_dir), tables.read_balances(spark, data_dir)
-    )
-    merged = materialize(history.attach(tables.read_applications(spark, data_dir)))
-    matrix = training_matrix(merged, APPLICANT, TARGET)
+    history, matrix = merged_matrix(spark, data_dir)
     stored = outputs.write("training_matrix", matrix.table)
     melted = history.melt(stored, [APPLICANT, TARGET], matrix.features)
     return melted.select(APPLICANT, "feature", TARGET, "value")
