@@ -7,8 +7,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from tabmill.operators.preparation import MISSING_ACTIONS
 from tabmill.plans.catalog import JOBS
 from tabmill.runtime import build_session
+from tabmill.sources.csv_tables import MULTILINE_SETTING
 from tabmill.sources.reports import Outputs
 
 
@@ -22,7 +24,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", required=True, help="folder for all that the job writes")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
-        if "single_file" in inspect.signature(job).parameters:
+        command.add_argument(
+            "--multiline-csv", action="store_true", help="input CSV fields may hold line breaks"
+        )
+        options = inspect.signature(job).parameters
+        if "missing" in options:
+            default = options["missing"].default
+            command.add_argument("--missing", choices=MISSING_ACTIONS, default=default)
+        if "single_file" in options:
             command.add_argument(
                 "--single-file", action="store_true", help="predictions as one file"
             )
@@ -36,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tabmill").setLevel(logging.INFO)
 
     spark, job = build_session(arguments.master), JOBS[arguments.job]
+    if arguments.multiline_csv:
+        spark.conf.set(MULTILINE_SETTING, "true")
     offered = vars(arguments) | {"output_dir": arguments.output}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(spark, arguments.input, **options)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,50 @@ from tabmill.functions.columns import column, constant
 from tabmill.functions.vectors import feature_vector
 
 
+@dataclass(frozen=True)
+class Rotation:
+    """The centring and the principal axes of null-free features, which are not scaled.
+
+    Spark's projection does not centre by itself.
+    """
+
+    features: Sequence[str]
+    centring: StandardScalerModel
+    axes: PCAModel
+
+    @classmethod
+    def fit(cls, df: DataFrame, features: Sequence[str]) -> Rotation:
+        """Learn all components from two rows or more."""
+        vectors = df.select(feature_vector(features).alias("_features"))
+        centring = StandardScaler(
+            withMean=True, withStd=False, inputCol="_features", outputCol="_centred"
+        ).fit(vectors)
+        axes = PCA(k=len(features), inputCol="_centred", outputCol="scores")
+        return cls(features, centring, axes.fit(centring.transform(vectors)))
+
+    @property
+    def variances(self) -> list[float]:
+        """The variance along each axis, largest first."""
+        total = self.centring.std.dot(self.centring.std)
+        return (self.axes.explainedVariance.toArray() * total).tolist()
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the array ``scores``."""
+        centred = self.centring.transform(df.withColumn("_features", feature_vector(self.features)))
+        rotated = self.axes.transform(centred).drop("_features", "_centred")
+        return rotated.withColumn("scores", vector_to_array("scores"))
+
+
 def principal_components(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Each row's ``score`` on every ``component``, with the component's ``variance``.
 
-    The features must be null-free and must not all be constant. They are centred, which Spark's
-    projection does not do itself, but not scaled.
+    The features must be null-free and must not all be constant.
     """
     if not features:
         nothing = "CAST(array() AS ARRAY<STRUCT<component: INT, score: DOUBLE, variance: DOUBLE>>)"
         return df.select(column(key), F.inline(F.expr(nothing)))
 
-    vectors = df.select(column(key), feature_vector(features).alias("features"))
-    centring = StandardScaler(
-        withMean=True, withStd=False, inputCol="features", outputCol="centred"
-    ).fit(vectors)
-    centred = centring.transform(vectors)
-    rotation = PCA(k=len(features), inputCol="centred", outputCol="scores").fit(centred)
-
-    variances = rotation.explainedVariance.toArray() * centring.std.dot(centring.std)
-    scores = F.posexplode(vector_to_array("scores")).alias("component", "score")
-    variance = constant(variances.tolist(), "array<double>")[F.col("component")]
-    return rotation.transform(centred).select(column(key), scores).withColumn("variance", variance)
+    rotation = Rotation.fit(df, features)
+    scores = F.posexplode("scores").alias("component", "score")
+    variance = constant(rotation.variances, "array<double>")[F.col("component")]
+    return rotation.transform(df).select(column(key), scores).withColumn("variance", variance)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
 from tabmill.functions.columns import numeric_columns, other_columns, select_columns, text_columns
+from tabmill.operators.census import take_census
 from tabmill.operators.cleaning import (
     DENSE_SHARE,
     Pruned,
@@ -17,19 +19,27 @@ from tabmill.operators.cleaning import (
     prune_table,
 )
 from tabmill.operators.encoding import CenteredLabelEncoder, CenteredLabelModel
-from tabmill.operators.imputation import MeanModeImputer
+from tabmill.operators.imputation import FillMissing, MeanModeImputer
 from tabmill.operators.stages import SelectFeatures
+from tabmill.sources.reports import small_table
+
+MISSING_ACTIONS = ("drop_rows", "impute")
+
+
+def check_missing_action(action: str) -> None:
+    """Fail unless ``action`` is a known way to deal with gaps."""
+    if action not in MISSING_ACTIONS:
+        raise ValueError(f"action must be 'drop_rows' or 'impute', not {action!r}")
 
 
 def resolve_missing(
     df: DataFrame, action: str = "drop_rows", protected: Sequence[str] = ()
 ) -> DataFrame:
     """Get rid of gaps: ``drop_rows`` removes their rows, ``impute`` fills them."""
+    check_missing_action(action)
     if action == "drop_rows":
         return drop_incomplete_rows(df)
-    if action == "impute":
-        return MeanModeImputer(protected=list(protected)).fit(df).transform(df)
-    raise ValueError(f"action must be 'drop_rows' or 'impute', not {action!r}")
+    return MeanModeImputer(protected=list(protected)).fit(df).transform(df)
 
 
 def clean_table(
@@ -53,36 +63,61 @@ def feature_columns(df: DataFrame, key: str, label: str) -> list[str]:
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """The usable part of a labelled table, and what is needed to treat other tables alike."""
+    """The usable part of a labelled table, and what is needed to treat other tables alike.
+
+    ``filler`` is set if the rows with gaps were kept; ``pruned`` then still has the gaps.
+    """
 
     key: str
     label: str
     features: list[str]
     pruned: Pruned
     encoder: CenteredLabelModel
+    filler: FillMissing | None = None
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """Fill and code the features of training rows, keeping any other columns."""
+        return self.encoder.transform(self.filler.transform(df) if self.filler else df)
 
     @property
     def table(self) -> DataFrame:
         """Key, label and the numeric features, without a null."""
-        coded = self.encoder.transform(self.pruned.table)
-        return select_columns(coded, [self.key, self.label, *self.features])
+        prepared = self.prepare(self.pruned.table)
+        return select_columns(prepared, [self.key, self.label, *self.features])
+
+    @cached_property
+    def _scoring_filler(self) -> FillMissing:
+        imputer = MeanModeImputer(protected=[self.key, self.label])
+        return self.filler or imputer.fit(self.pruned.table)
 
     def scoring_preparation(self) -> PipelineModel:
         """A savable pipeline that gives scoring rows the training columns, fills and codes."""
-        carried = [self.key, self.label]
-        selector = SelectFeatures(carried=carried, features=self.features)
-        filler = MeanModeImputer(protected=carried).fit(self.pruned.table)
-        return PipelineModel([selector, filler, self.encoder])
+        selector = SelectFeatures(carried=[self.key, self.label], features=self.features)
+        return PipelineModel([selector, self._scoring_filler, self.encoder])
+
+    def fill_report(self) -> DataFrame:
+        """Per feature its fill value and filled training rows, and the rows that dropping costs."""
+        census, fills = take_census(self.pruned.table), self._scoring_filler["fills"]
+        rows = {shape.stage: shape.row_count for shape in self.pruned.shapes}
+        lost = rows["loaded"] - rows["complete_rows"]
+        return small_table(
+            self.pruned.table.sparkSession,
+            [(c, str(fills[c]), census.rows - census.present[c], lost) for c in self.features],
+            "feature string, fill_value string, filled_count bigint, rows_lost_by_dropping bigint",
+        )
 
 
 def training_matrix(
-    df: DataFrame, key: str, label: str, min_share: float = DENSE_SHARE
+    df: DataFrame, key: str, label: str, min_share: float = DENSE_SHARE, missing: str = "drop_rows"
 ) -> TrainingMatrix:
-    """Keep dense columns, complete rows and varying features, and learn codes for the text."""
-    pruned = prune_table(df, [key, label], min_share)
-    encoder = CenteredLabelEncoder(columns=text_columns(pruned.table, [key, label]))
-    features = feature_columns(pruned.table, key, label)
-    return TrainingMatrix(key, label, features, pruned, encoder.fit(pruned.table))
+    """Keep dense columns and varying features, resolve the gaps, and learn codes for the text."""
+    check_missing_action(missing)
+    carried, imputes = [key, label], missing == "impute"
+    pruned = prune_table(df, carried, min_share, keep_incomplete=imputes)
+    filler = MeanModeImputer(protected=carried).fit(pruned.table) if imputes else None
+    whole = filler.transform(pruned.table) if filler else pruned.table
+    encoder = CenteredLabelEncoder(columns=text_columns(whole, carried)).fit(whole)
+    return TrainingMatrix(key, label, feature_columns(whole, key, label), pruned, encoder, filler)
 
 
 def prepare_from_own_values(scoring: DataFrame, key: str, features: Sequence[str]) -> DataFrame:

@@ -77,9 +77,11 @@ def screen_features(correlations: DataFrame, threshold: float = 0.1) -> DataFram
 
 
 def _pairs_without_gaps(
-    df: DataFrame, key: str, columns: Sequence[str], ranks: DataFrame, zero_ranks: Mapping[
-        int, float
-    ]
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    ranks: DataFrame,
+    zero_ranks: Mapping[int, float],
 ) -> DataFrame:
     """Correlate the slots in ``zero_ranks``, whose ranks over all rows serve every pair."""
     # Shifting a column's ranks leaves its correlations alone, and keeps its zeros at zero.
@@ -95,7 +97,7 @@ def _pairs_without_gaps(
     }
     per_row = lookup_join(listed, shifted, ["slot", "value"]).groupBy(column(key))
     ranked = per_row.agg(*[F.expr(sql).alias(name) for name, sql in side_by_side.items()])
-    return correlate_slots(ranked, list(side_by_side)).drop("pair_rows")
+    return correlate_slots(ranked, list(side_by_side))
 
 
 def _pairs_with_gaps(
@@ -120,16 +122,23 @@ def _pairs_with_gaps(
 
     spreads = "sum(count * rank_x * rank_x) * sum(count * rank_y * rank_y)"
     r = F.expr(f"try_divide(sum(count * rank_x * rank_y), sqrt({spreads})) AS r")
-    per_pair = every_slot(joint.groupBy(F.col("pair").alias("slot")).agg(r), pairs)
+    per_pair = joint.groupBy(F.col("pair").alias("slot")).agg(F.sum("count").alias("pair_rows"), r)
     slots = listed[F.col("slot")]
-    return per_pair.select(slots[0].alias("slot_a"), slots[1].alias("slot_b"), "r")
+    return every_slot(per_pair, pairs).select(
+        slots[0].alias("slot_a"), slots[1].alias("slot_b"), "pair_rows", "r"
+    )
 
 
 def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``pair_rho`` for every ordered pair of columns, over the rows that have both.
+    """:func:`spearman_pairs` with only the coefficient, as ``pair_rho``."""
+    return spearman_pairs(df, key, columns).selectExpr("col_a", "col_b", "rho AS pair_rho")
+
 
-    The diagonal is included, and ``pair_rho`` is null where a side does not vary. A column with
-    gaps costs one more cell per row for every other column.
+def spearman_pairs(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``rho`` for every ordered pair of columns, over the ``pair_rows`` rows that have both.
+
+    The diagonal is included, and ``rho`` is null where a side does not vary. A column with gaps
+    costs one more cell per row for every other column.
     """
     rows, ranks = df.count(), materialize(rank_frequencies(materialize(frequencies(df, columns))))
     per_column = ranks.groupBy("slot").agg(
@@ -138,6 +147,7 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         F.expr("sum(IF(value = 0, average_rank, 0)) AS zero_rank"),
     ).collect()
     varying = {row.slot for row in per_column if row.varies}
+    present = {row.slot: row.present for row in per_column}
     zero_ranks = {row.slot: row.zero_rank for row in per_column if row.present == rows}
     slots = range(len(columns))
     with_gaps = [pair for pair in combinations(slots, 2) if not zero_ranks.keys() >= set(pair)]
@@ -148,9 +158,9 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     mirrored = "stack(2, slot_a, slot_b, slot_b, slot_a) AS (slot_a, slot_b)"
     diagonal = small_table(
         df.sparkSession,
-        [(slot, slot, 1.0 if slot in varying else None) for slot in slots],
-        "slot_a int, slot_b int, pair_rho double",
-    )
-    return name_pairs(
-        stack([diagonal, *[half.selectExpr(mirrored, "r AS pair_rho") for half in halves]]), columns
+        [(slot, slot, present.get(slot, 0), 1.0 if slot in varying else None) for slot in slots],
+        "slot_a int, slot_b int, pair_rows bigint, rho double",
     )
+    figures = "zeroifnull(pair_rows) AS pair_rows", "IF(abs(r) > 1, sign(r), r) AS rho"
+    both_ways = [half.selectExpr(mirrored, *figures) for half in halves]
+    return name_pairs(stack([diagonal, *both_ways]), columns)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,8 @@ from tabmill.plans.houses import exploration as house_exploration
 from tabmill.plans.houses import prices as house_prices
 from tabmill.plans.houses import regression as house_regression
 from tabmill.plans.houses import tables as house_tables
+from tabmill.plans.houses.csv_prediction import house_csv_prediction
+from tabmill.plans.houses.profile_report import house_profile_report
 from tabmill.plans.value import exploration as value_exploration
 from tabmill.plans.value import regression as value_regression
 from tabmill.plans.value import tables as value_tables
@@ -36,6 +39,9 @@ _ALL = (
     features.credit_feature_build,
     features.credit_training_matrix,
     default_risk.credit_default_prediction,
+    default_risk.imputed_default_prediction,
+    default_risk.selected_feature_prediction,
+    classifiers.tuned_default_prediction,
     classifiers.random_forest_classifier,
     classifiers.gradient_boosted_classifier,
     classifiers.boosted_grid_search,
@@ -83,6 +89,7 @@ _ALL = (
     rebalancing.smote_enn,
     rebalancing.rebalancing_comparison,
     rebalancing.pca_project,
+    rebalancing.undersampled_pca,
     arrivals.stream_balance_status_counts,
     arrivals.stream_column_profile,
     arrivals.stream_default_scoring,
@@ -91,6 +98,8 @@ _ALL = (
     house_regression.regression_metrics,
     house_regression.house_price_cross_validation,
     house_regression.adaboost_rounds,
+    house_csv_prediction,
+    house_profile_report,
     house_tables.table_preview,
     house_tables.split_by_type,
     house_tables.forward_fill,
@@ -104,6 +113,7 @@ _ALL = (
     house_columns.skewness_kurtosis,
     house_columns.average_ranks,
     house_columns.pearson_matrix,
+    house_columns.spearman_matrix_with_gaps,
     house_columns.top_correlated_pairs,
     house_columns.reject_correlated,
     house_prices.shapiro_wilk,
@@ -126,6 +136,7 @@ _ALL = (
     value_exploration.value_exploration,
     value_regression.kfold_assign,
     value_regression.value_prediction,
+    value_regression.value_csv_prediction,
     value_regression.early_stopping_curve,
     value_regression.split_count_importance,
     value_regression.forest_importance_spread,
@@ -133,10 +144,20 @@ _ALL = (
     value_tables.feature_label_vectors,
 )
 
-JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
+# These jobs each show one general operator, and go by its name.
+_OPERATOR_NAMES = {
+    cleaning.clean_credit_reports: "clean_table",
+    history.defaulters: "positive_keys",
+    house_tables.houses_by_unit_price: "sort_values",
+    house_tables.dearest_houses: "top_k",
+    house_columns.column_maxima: "apply_per_column",
+    value_exploration.target_summary: "location_stats",
+}
+
+JOBS: dict[str, Job] = {_OPERATOR_NAMES.get(job, job.__name__): job for job in _ALL}
 
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result over views named like its tables, if SQL can state it."""
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -13,10 +13,12 @@ from tabmill.models.settings import ForestSettings
 from tabmill.models.shallow_forest import balancing_weight, fit_shallow_forest
 from tabmill.operators import sampling, synthetic
 from tabmill.operators.cleaning import SparseColumnDropper, prune_table
-from tabmill.operators.components import principal_components
+from tabmill.operators.components import Rotation, principal_components
 from tabmill.operators.metrics import roc_auc
-from tabmill.operators.reshaping import select_numeric
+from tabmill.operators.profiling import class_balance
+from tabmill.operators.reshaping import select_numeric, stack, stack_labelled
 from tabmill.plans.credit.classifiers import SHALLOW_FOREST
+from tabmill.plans.credit.features import merged_matrix
 from tabmill.plans.credit.tables import APPLICANT, HOLDOUT_SHARE, SEED, TARGET, read_applications
 from tabmill.runtime import materialize, run_together
 from tabmill.sources.reports import Outputs, small_table
@@ -162,3 +164,30 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     pruned = prune_table(select_numeric(read_applications(spark, data_dir)), [APPLICANT, TARGET])
     features = other_columns(pruned.table, [APPLICANT, TARGET]) if pruned.rows > 1 else []
     return principal_components(pruned.table, APPLICANT, features)
+
+
+def undersampled_pca(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Undersample the credit training matrix, and rotate the kept rows onto their own components.
+
+    Every applicant of the matrix is returned. Only kept ones have ``scores``, and only if there
+    are at least two of them.
+    """
+    outputs = Outputs(spark, output_dir, "undersampled_pca")
+    _, matrix = merged_matrix(spark, data_dir)
+    marked = sampling.mark_undersample(materialize(matrix.table), APPLICANT, TARGET, SEED)
+    kept = marked.where("kept")
+    balances = {"before": class_balance(marked, TARGET), "after": class_balance(kept, TARGET)}
+    outputs.report("class_balance", stack_labelled(balances, "stage"))
+
+    has_spread = kept.count() > 1
+    if has_spread and matrix.features:
+        rotated = Rotation.fit(kept, matrix.features).transform(kept)
+    else:
+        rotated = kept.withColumn("scores", F.lit([] if has_spread else None).cast("array<double>"))
+    flags = [APPLICANT, TARGET, "kept", "class_quota"]
+    training = outputs.write("training_rows", rotated.select(*flags, "scores"))
+    width = F.lit(len(matrix.features)).alias("component_count")
+    everyone = stack([training, marked.where("NOT kept").select(*flags)])
+    return everyone.select(*flags, width, "scores")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import numeric_columns
-from tabmill.operators import correlation, frequencies, profiling
+from tabmill.operators import correlation, frequencies, profiling, rank_correlation
 from tabmill.plans.houses.tables import HOUSE, read_houses
 
 STRONG_CORRELATION = 0.5
@@ -39,6 +39,12 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.pearson_matrix(*_houses_and_measures(spark, data_dir))
 
 
+def spearman_matrix_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank correlation of every pair of columns, ranked anew over the houses that have both."""
+    houses, measures = _houses_and_measures(spark, data_dir)
+    return rank_correlation.spearman_pairs(houses, HOUSE, measures)
+
+
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongly correlated pairs of columns, strongest first."""
     return correlation.rank_pairs(pearson_matrix(spark, data_dir), STRONG_CORRELATION)

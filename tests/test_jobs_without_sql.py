@@ -35,7 +35,7 @@ def test_clean_credit_reports(run, odd_dir):
     for name in expected.select_dtypes("object"):
         codes = expected.pop(name).rank(method="dense")
         expected[name] = codes - codes.median()
-    found = run("clean_credit_reports")
+    found = run("clean_table")
     assert list(found) == list(expected)
     assert sorted(found.to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
 

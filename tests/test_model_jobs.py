@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 
 from tabmill.models.booster import Booster
-from tabmill.models.forest import Forests
 from tabmill.plans.credit import arrivals, classifiers, default_risk, rebalancing
+from tabmill.plans.credit.tables import read_new_applications
 from tabmill.plans.houses import regression as houses
+from tabmill.plans.houses.csv_prediction import house_csv_prediction
 from tabmill.plans.value import regression as value
-from tests.tables import read_pandas, sample_dir
+from tabmill.streaming.scoring import Scorer
+from tests.tables import read_pandas, rows_of, sample_dir
 
 SHORT_VALUE_MODEL = replace(
     value.VALUE_MODEL, trees=20, learning_rate=0.15, max_leaves=8, patience=5
@@ -169,10 +171,96 @@ def test_both_grid_searches_save_their_best_model(spark, odd_dir, tmp_path):
     grid = {"trees": [2, 3], "max_depth": [1, 3]}
     boosted = classifiers.boosted_grid_search(spark, odd_dir, f"{tmp_path}/boosted", grid)
     forests = classifiers.forest_grid_search(spark, odd_dir, f"{tmp_path}/forest", grid)
-    booster = Booster.load(spark, f"{tmp_path}/boosted/best_model")
-    (forest,) = Forests.load(spark, f"{tmp_path}/forest/best_model").trials
-    for search, saved in ((boosted, booster.settings), (forests, forest.settings)):
+    new = read_new_applications(spark, odd_dir)
+    for search, name in ((boosted, "boosted"), (forests, "forest")):
         (best,) = search.where("is_best").collect()
-        assert (
-            search.count() == 4 and (best.trees, best.max_depth) == (saved.trees, saved.max_depth)
-        )
+        winner = Scorer.load(spark, f"{tmp_path}/{name}/best_model")
+        saved = winner.model.settings
+        assert search.count() == 4
+        assert (best.trees, best.max_depth) == (saved.trees, saved.max_depth)
+        scores = winner.score(new, "sk_id_curr").toPandas()["probability"]
+        assert len(scores) == new.count() and scores.between(0, 1).all()
+
+
+def test_the_tuned_model_is_the_winner_of_its_search(spark, data_dir, tmp_path):
+    grid = {"max_depth": [1, 3], "trees": [2, 12]}
+    scores = classifiers.tuned_default_prediction(spark, data_dir, str(tmp_path), grid).toPandas()
+    winner = pd.read_parquet(tmp_path / "settings").query("is_best")[list(grid)].to_numpy()
+    assert (np.stack(scores["setting"]) == winner).all() and holdout_auc(scores) > 0.6
+    new = read_pandas(data_dir, "application_test")
+    assert len(read_written_csv(tmp_path / "predictions")) == len(new)
+
+
+def test_imputing_keeps_every_applicant_and_selecting_keeps_the_scores(spark, data_dir, tmp_path):
+    short = replace(default_risk.DEFAULT_MODEL, trees=12)
+    arguments = spark, data_dir, str(tmp_path), short
+    rows = default_risk.imputed_default_prediction(*arguments).toPandas()
+    raw = read_pandas(data_dir, "application_train").set_index("sk_id_curr").sort_index()
+    train = rows[rows["dataset"] == "train"].set_index("sk_id_curr").sort_index()
+    fills = pd.read_parquet(tmp_path / "fills")
+    place = sorted(fills["feature"]).index("ext_source_3")
+    filled = raw["ext_source_3"].fillna(raw["ext_source_3"].mean())
+    np.testing.assert_allclose(np.stack(train["features"])[:, place], filled)
+    assert train["filled_count"].sum() == fills["filled_count"].sum()
+    assert set(fills["rows_lost_by_dropping"]) == {(train["filled_count"] > 0).sum()}
+    assert holdout_auc(train) > 0.68 and len(pd.read_parquet(tmp_path / "bureau_preview")) == 10
+    with pytest.raises(ValueError, match="impute"):
+        default_risk.imputed_default_prediction(*arguments, missing="guess")
+
+    rows = default_risk.selected_feature_prediction(*arguments, ranking_settings=short).toPandas()
+    ranking = pd.read_parquet(tmp_path / "importances").sort_values("position")
+    selected = ranking["feature"][ranking["importance"] > 0.01].tolist()
+    assert list(rows["selected"][0]) == selected and "ext_source_2" in selected
+    assert len(Scorer.load(spark, f"{tmp_path}/model").model.bins.features) == len(selected)
+    assert holdout_auc(rows) > 0.65
+
+
+def test_houses_are_priced_from_a_raw_csv_pair(spark, tmp_path):
+    header = "id,neighborhood,lot_frontage,gr_liv_area,bsmt_full_bath,garage_area,"
+    header += "heating_qc,exter_qual,remarks"
+    train = [
+        f"{header},sale_price",
+        "1,a,NA,900,0,10,x,y,,NA",
+        "2,a,50,1000,1,,x,y,,100",
+        "3,a,60 ft,1,1,1,x,y,,1",
+        '4,a,,1100,1,30,x,y,"b, c",NA',
+        "5,a,70,2000,1,40,x,y,,300",
+        "5,a,70,2000,1,40,x,y,,300",
+    ]
+    (tmp_path / "train.csv").write_text("\n".join(train))
+    (tmp_path / "test.csv").mkdir()
+    (tmp_path / "test.csv/part-0").write_text(f"{header}\n8,a,NA,1000,1.0,10.0,x,y,\n")
+    (tmp_path / "test.csv/part-1").write_text(f"{header}\n9,a,70,2000,NA,40.0,x,y,\n")
+    found = house_csv_prediction(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [row[:6] for row in rows_of(found)] == [
+        ("test", 0, 8, [None, 1000, 1, 10], None, None),
+        ("test", 1, 9, [70, 2000, 1, 40], None, None),
+        ("train", 0, 1, [None, 900, 0, 10], None, None),
+        ("train", 1, 2, [50, 1000, 1, 10], 100, 0),
+        ("train", 2, 4, [50, 1100, 1, 30], 100, 0),
+        ("train", 3, 5, [70, 2000, 1, 40], 300, 1),
+        ("train", 4, 5, [70, 2000, 1, 40], 300, 2),
+    ]
+    assert [row[6] for row in rows_of(found)] == pytest.approx([100, 300, 100, 300, 300, 300, 300])
+    assert pd.read_parquet(tmp_path / "out/line_counts")["rejected_lines"].sum() == 1
+    assert list(read_written_csv(tmp_path / "out/predictions")) == ["id", "sale_price"]
+
+
+def test_values_are_predicted_from_a_csv_pair_whose_ids_look_like_numbers(spark, tmp_path):
+    train = [f"{i:012d},{10 + 90 * (i % 2)},{i % 2},{'' if i == 3 else 0.5}" for i in range(100)]
+    (tmp_path / "train.csv").write_text("\n".join(["ID,target,fa,fb", *train]))
+    (tmp_path / "test.csv").write_text("ID,fb,fa\n1e5,2,1.0\n007,,0.0\n")
+    settings = replace(SHORT_VALUE_MODEL, trees=2, learning_rate=1, feature_share=1)
+    rows = rows_of(value.value_csv_prediction(spark, str(tmp_path), f"{tmp_path}/out", settings))
+    assert rows[:2] == [
+        ("test", "007", None, 0, None, pytest.approx(10)),
+        ("test", "1e5", None, 3, None, pytest.approx(100)),
+    ]
+    assert rows[5][:4] == ("train", "000000000003", 100, 1) and len(rows) == 102
+    assert pd.read_parquet(tmp_path / "out/train_preview")["id"].tolist() == [
+        f"{i:012d}" for i in range(5)
+    ]
+    assert rows_of(value.kfold_assign(spark, str(tmp_path)))[0][0] == "000000000000"
+    (tmp_path / "test.csv").write_text("ID,fb\n1,2\n")
+    with pytest.raises(ValueError, match="lacks the required column.*fa"):
+        value.value_csv_prediction(spark, str(tmp_path), settings=settings)
