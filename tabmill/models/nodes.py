@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -82,17 +82,30 @@ def inner_levels(nodes: np.ndarray) -> list[np.ndarray]:
     return [inner[depths == depth] for depth in np.unique(depths)]
 
 
+def _as_bitmaps(flags: np.ndarray) -> np.ndarray:
+    """Each line of a boolean matrix as 64-bit words."""
+    words = np.zeros((len(flags), (flags.shape[1] + 63) // 64), np.uint64)
+    words.view(np.uint8)[:, : (flags.shape[1] + 7) // 8] = np.packbits(flags, axis=1)
+    return words
+
+
+def as_flags(bitmaps: np.ndarray, rows: int) -> np.ndarray:
+    """Bitmaps as a matrix of zeros and ones."""
+    return np.unpackbits(bitmaps.view(np.uint8), axis=1, count=rows)
+
+
 def memberships(
     nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | None = None
 ) -> np.ndarray:
     """Each node's rows as a bitmap; ``entering`` marks, for each root, the rows that take part.
 
-    A split moves eight rows per byte, which for small trees is faster than following each row.
+    A split moves 64 rows per word, which for small trees is faster than following each row.
     """
-    members = np.empty((len(nodes), (binned.shape[1] + 7) // 8), np.uint8)
-    members[nodes["depth"] == 0] = 255 if entering is None else np.packbits(entering, axis=1)
+    members = np.empty((len(nodes), (binned.shape[1] + 63) // 64), np.uint64)
+    everyone = np.ones((1, binned.shape[1]), bool)
+    members[nodes["depth"] == 0] = _as_bitmaps(everyone if entering is None else entering)
     tests, test_of = np.unique(_test_numbers(nodes), return_inverse=True)
-    goes_right = np.packbits(binned[tests >> 8] > tests.astype(np.uint8)[:, None], axis=1)
+    goes_right = _as_bitmaps(binned[tests >> 8] > tests.astype(np.uint8)[:, None])
     for level in inner_levels(nodes):
         inside, left = members[level], nodes["left"][level]
         members[left + 1] = right = inside & goes_right[test_of[level]]
@@ -100,23 +113,28 @@ def memberships(
     return members
 
 
-def rows_of(
-    members: np.ndarray, nodes: np.ndarray, rows: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one of ``nodes`` and a row in it, a batch of nodes at a time."""
-    step = max(_BITS_AT_ONCE // max(rows, 1), 1)
-    for start in range(0, len(nodes), step):
-        batch = nodes[start : start + step]
-        found = np.flatnonzero(np.unpackbits(members[batch], axis=1, count=rows).view(bool))
-        place = found // max(rows, 1)
-        yield batch[place], found - place * rows
-
-
 def add_up(nodes: np.ndarray, binned: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
-    """A lines-by-rows matrix in which each leaf's value is added to its ``line`` for its rows."""
+    """A lines-by-rows matrix in which each tree's value for a row is added to the tree's ``line``.
+
+    The number of a row's leaf within its tree is put together bit by bit from the leaves' bitmaps.
+    """
     rows, leaves = binned.shape[1], np.flatnonzero(nodes["left"] == LEAF)
     totals = np.zeros((lines, rows))
-    start, value = line.astype(np.intp) * rows, nodes["value"].astype(float)
-    for leaf, row in rows_of(memberships(nodes, binned), leaves, rows):
-        np.add.at(totals.ravel(), start[leaf] + row, value[leaf])
+    if not len(leaves):
+        return totals
+    leaves = leaves[np.argsort(nodes["tree"][leaves], kind="stable")]
+    _, starts, sizes = np.unique(nodes["tree"][leaves], return_index=True, return_counts=True)
+    number = (np.arange(len(leaves)) - np.repeat(starts, sizes)).astype(np.uint64)[:, None]
+    members, values = memberships(nodes, binned)[leaves], nodes["value"][leaves].astype(float)
+    bits = range(int(number.max()).bit_length())
+    planes = [np.bitwise_or.reduceat(members * (number >> bit & 1), starts) for bit in bits[::-1]]
+
+    step = max(_BITS_AT_ONCE // max(rows, 1), 1)
+    for first in range(0, len(starts), step):
+        batch = starts[first : first + step]
+        reached = np.zeros((len(batch), rows), np.min_scalar_type(number.max()))
+        for plane in planes:
+            reached += reached + as_flags(plane[first : first + step], rows)
+        for start, own_line, leaf in zip(batch.tolist(), line[leaves[batch]].tolist(), reached):
+            totals[own_line] += values[start:].take(leaf)
     return totals

@@ -14,6 +14,7 @@ import numpy as np
 
 from tabmill.functions.draws import remix
 from tabmill.models.bins import Bins, SparseRows
+from tabmill.models.nodes import as_flags
 
 PULL, WEIGHT, COUNT = 0, 1, -1
 
@@ -128,7 +129,7 @@ def sum_by_cell(
     batch_no = np.cumsum(listed + bins.cells + count // 8) // _CELLS_AT_ONCE
     for start, end in pairwise([*np.flatnonzero(np.diff(batch_no, prepend=-1)), len(nodes)]):
         batch = nodes[start:end]
-        place, row = np.nonzero(np.unpackbits(members[batch], axis=1, count=count).view(bool))
+        place, row = np.divmod(np.flatnonzero(as_flags(members[batch], count).view(bool)), count)
         lengths = rows.lengths[row]
         entries = np.repeat(ends[row] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
         slots = np.repeat(place * bins.cells, lengths) + rows.cells.take(entries)
