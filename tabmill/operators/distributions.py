@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from tabmill.operators.reshaping import every_slot, name_slots
 from tabmill.runtime import materialize
 from tabmill.sources.reports import small_table
 
+# The name of each series, with its value and its number of bins.
+Series = Mapping[str, tuple[str | Column, int]]
+
 
 def _as_number(value: str | Column) -> Column:
     return F.nanvl(column(value).cast("double"), F.lit(None))
@@ -67,14 +70,9 @@ def measure_spreads(df: DataFrame, *series: str | Column) -> list[Spread]:
     return [Spread(*summary) for summary in df.agg(*summaries).first()] if series else []
 
 
-def histograms(df: DataFrame, series: Mapping[str, tuple[str | Column, int]]) -> DataFrame:
-    """Equal-width histograms, empty bins included; ``series`` maps a name to value and bins."""
-    return _histograms(df, series, measure_spreads(df, *[value for value, _ in series.values()]))
-
-
-def _histograms(
-    df: DataFrame, series: Mapping[str, tuple[str | Column, int]], spreads: Iterable[Spread]
-) -> DataFrame:
+def histograms(df: DataFrame, series: Series, spreads: Sequence[Spread] = ()) -> DataFrame:
+    """Equal-width histograms, empty bins included; ``spreads`` saves a scan if they are known."""
+    spreads = spreads or measure_spreads(df, *[value for value, _ in series.values()])
     every_bin, placed = [], []
     for (name, (value, bins)), spread in zip(series.items(), spreads):
         low, high = spread.bin_range
@@ -93,16 +91,16 @@ def histogram(df: DataFrame, value: str | Column, bins: int) -> DataFrame:
     return histograms(df, {"value": (value, bins)}).drop("series")
 
 
-def zscore_histograms(df: DataFrame, series: Mapping[str, tuple[str | Column, int]]) -> DataFrame:
+def zscore_histograms(df: DataFrame, series: Series, spreads: Sequence[Spread] = ()) -> DataFrame:
     """Like :func:`histograms`, with the edges as z-scores; a constant series gives no rows."""
-    spreads = dict(zip(series, measure_spreads(df, *[value for value, _ in series.values()])))
+    spreads = spreads or measure_spreads(df, *[value for value, _ in series.values()])
 
     def as_zscore(edge: str) -> Column:
-        choices = [F.when(F.col("series") == name, s.zscore(edge)) for name, s in spreads.items()]
+        choices = [F.when(F.col("series") == n, s.zscore(edge)) for n, s in zip(series, spreads)]
         return F.coalesce(*choices)
 
     edges = as_zscore("lower_edge").alias("lower_z"), as_zscore("upper_edge").alias("upper_z")
-    scaled = _histograms(df, series, spreads.values()).select("series", "bin", *edges, "row_count")
+    scaled = histograms(df, series, spreads).select("series", "bin", *edges, "row_count")
     return scaled.where("lower_z IS NOT NULL")
 
 

@@ -7,9 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.functions.scalar import log_target
 from tabmill.operators.correlation import rank_pairs
-from tabmill.operators.distributions import is_inlier, measure_spreads
 from tabmill.operators.profiling import shape_moments
 from tabmill.plans.houses import columns, prices
 from tabmill.plans.houses.tables import PRICE, read_houses
@@ -21,19 +19,15 @@ CHART_TABLES = (
     prices.shapiro_wilk,
     prices.qq_points,
     columns.pearson_matrix,
-    prices.price_relative_histogram,
-    prices.price_zscore_histograms,
     prices.box_stats,
     prices.scatter_cells,
-    prices.scatter_outlier_effect,
 )
 
 
-def _price_summary(houses: DataFrame) -> DataFrame:
-    raw, logged = measure_spreads(houses, PRICE, log_target(PRICE))
+def _price_summary(study: prices.PriceStudy) -> DataFrame:
+    houses, raw, logged, markers = study.houses, study.raw, study.logged, study.markers
     shape = shape_moments(houses, [PRICE]).select("skewness", "kurtosis").first()
-    inliers = houses.where(is_inlier(logged.zscore(log_target(PRICE)), prices.OUTLIER_LIMIT))
-    markers = prices.price_markers(houses)
+    inliers = houses.where(study.is_inlier)
     decimals = [*markers, "skewness", "kurtosis", "z_min", "z_max", "log_z_min", "log_z_max"]
     fields = ", ".join(f"{name} double" for name in decimals)
     return small_table(
@@ -50,8 +44,15 @@ def house_price_exploration(
     outputs = Outputs(spark, output_dir, "house_price_exploration")
     data_dir = parquet_home(spark, data_dir, "houses", dataset="train")
     charts = {job.__name__: partial(job, spark, data_dir) for job in CHART_TABLES}
+    study = prices.PriceStudy(read_houses(spark, data_dir))
     written = outputs.write_all(
-        {"price_summary": partial(_price_summary, read_houses(spark, data_dir))} | charts
+        {
+            "price_summary": partial(_price_summary, study),
+            **charts,
+            "price_zscore_histograms": study.zscore_histograms,
+            "scatter_outlier_effect": study.outlier_effect,
+            "price_relative_histogram": study.relative_histogram,
+        }
     )
 
     matrix = written["pearson_matrix"]

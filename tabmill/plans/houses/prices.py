@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import nan_to_null
@@ -31,15 +31,34 @@ SCATTER_VIEWS = [
 ]
 
 
-def price_markers(houses: DataFrame) -> dict[str, float | None]:
-    """The mean and the exact quartiles of the prices."""
-    figures = describe(houses, [PRICE]).first()
-    return {f"price_{name}": figures[name] for name in ("mean", *QUARTILES)}
+class PriceStudy:
+    """The charts that rest on the prices' spread and quartiles, which are each measured once."""
 
+    def __init__(self, houses: DataFrame) -> None:
+        self.houses = houses
+        self.raw, self.logged = distributions.measure_spreads(houses, PRICE, log_target(PRICE))
+        self.log_zscore = self.logged.zscore(log_target(PRICE))
+        self.is_inlier = distributions.is_inlier(self.log_zscore, OUTLIER_LIMIT)
 
-def _log_zscore(houses: DataFrame) -> Column:
-    (spread,) = distributions.measure_spreads(houses, log_target(PRICE))
-    return spread.zscore(log_target(PRICE))
+    @cached_property
+    def markers(self) -> dict[str, float | None]:
+        """The mean and the exact quartiles."""
+        figures = describe(self.houses, [PRICE]).first()
+        return {f"price_{name}": figures[name] for name in ("mean", *QUARTILES)}
+
+    def relative_histogram(self) -> DataFrame:
+        counts = distributions.histograms(self.houses, {PRICE: (PRICE, PRICE_BINS)}, [self.raw])
+        markers = {name: F.lit(value).cast("double") for name, value in self.markers.items()}
+        share = F.try_divide("row_count", F.lit(self.raw.count))
+        return counts.drop("series").withColumns({"share": share} | markers)
+
+    def zscore_histograms(self) -> DataFrame:
+        series = {"raw": (PRICE, PRICE_BINS), "log": (log_target(PRICE), LOG_PRICE_BINS)}
+        return distributions.zscore_histograms(self.houses, series, [self.raw, self.logged])
+
+    def outlier_effect(self) -> DataFrame:
+        effect = distributions.filter_effect(self.houses, PRICE, LIVING_AREA, self.is_inlier)
+        return effect.withColumnsRenamed({"x_bin": "price_bin", "y_bin": "area_bin"})
 
 
 def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +84,12 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_relative_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the houses in each price bin, with the mean and quartiles as markers."""
-    houses = read_houses(spark, data_dir)
-    markers = {name: F.lit(value).cast("double") for name, value in price_markers(houses).items()}
-    share = F.try_divide("row_count", F.lit(houses.count()))
-    return distributions.histogram(houses, PRICE, PRICE_BINS).withColumns(
-        {"share": share} | markers
-    )
+    return PriceStudy(read_houses(spark, data_dir)).relative_histogram()
 
 
 def price_zscore_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How raw and log prices spread in standard deviations, as a guide to the outlier limit."""
-    series = {"raw": (PRICE, PRICE_BINS), "log": (log_target(PRICE), LOG_PRICE_BINS)}
-    return distributions.zscore_histograms(read_houses(spark, data_dir), series)
+    return PriceStudy(read_houses(spark, data_dir)).zscore_histograms()
 
 
 def zscore_outlier_filter(
@@ -84,7 +97,7 @@ def zscore_outlier_filter(
 ) -> DataFrame:
     """The houses whose log price is no outlier, with a report of what the filter removed."""
     houses = read_houses(spark, data_dir)
-    scored = nan_to_null(houses).withColumn("log_z", _log_zscore(houses))
+    scored = nan_to_null(houses).withColumn("log_z", PriceStudy(houses).log_zscore)
     is_inlier = distributions.is_inlier("log_z", OUTLIER_LIMIT)
     effect = scored.agg(
         F.count("*").alias("rows_before"),
@@ -122,7 +135,4 @@ def scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_outlier_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the plane of price and living area the outlier filter removes houses."""
-    houses = read_houses(spark, data_dir)
-    kept = distributions.is_inlier(_log_zscore(houses), OUTLIER_LIMIT)
-    effect = distributions.filter_effect(houses, PRICE, LIVING_AREA, kept)
-    return effect.withColumnsRenamed({"x_bin": "price_bin", "y_bin": "area_bin"})
+    return PriceStudy(read_houses(spark, data_dir)).outlier_effect()
