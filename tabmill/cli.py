@@ -5,19 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tabmill.operators.preparation import MISSING_ACTIONS
-from tabmill.plans.catalog import JOBS
+from tabmill.plans.catalog import JOBS, Job
 from tabmill.runtime import build_session
 from tabmill.sources.csv_tables import MULTILINE_SETTING
 from tabmill.sources.reports import Outputs
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabmill", description="Run one of the ready-made jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -38,13 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job and store the DataFrame that it returns as ``<output>/result``."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabmill").setLevel(logging.INFO)
 
-    spark, job = build_session(arguments.master), JOBS[arguments.job]
+    spark, job = build_session(arguments.master), jobs[arguments.job]
     if arguments.multiline_csv:
         spark.conf.set(MULTILINE_SETTING, "true")
     offered = vars(arguments) | {"output_dir": arguments.output}

@@ -134,3 +134,17 @@ def test_house_price_exploration(run, houses, tmp_path):
     assert tested == {"all": len(houses)} | houses["neighborhood"].value_counts().to_dict()
     points = written["qq_points"].sort_values(["series", "position"])
     np.testing.assert_allclose(points["observed"], [*sorted(logged), *sorted(price)])
+
+
+def test_undersampled_pca_rotates_the_kept_rows_alone(spark, odd_dir):
+    rows = JOBS["undersampled_pca"](spark, odd_dir).toPandas().set_index("sk_id_curr")
+    cells = JOBS["credit_training_matrix"](spark, odd_dir).toPandas()
+    matrix = cells.pivot(index="sk_id_curr", columns="feature", values="value")
+    kept, quota = rows[rows["kept"]], rows["target"].value_counts().min()
+    assert len(rows) == len(matrix) and kept["target"].value_counts().tolist() == [quota] * 2
+    assert rows["scores"][~rows["kept"]].isna().all()
+    scores, points = np.stack(kept["scores"]), matrix.loc[kept.index].to_numpy()
+    variances = np.abs(np.linalg.eigvalsh(np.cov(points.T))[::-1])
+    allowed = 1e-3 * np.sqrt(np.outer(variances, variances)) + 1e-13 * variances[0]
+    assert (np.abs(np.cov(scores.T) - np.diag(variances)) <= allowed).all()
+    np.testing.assert_allclose((scores**2).sum(1), ((points - points.mean(0)) ** 2).sum(1))
