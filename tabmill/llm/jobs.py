@@ -159,3 +159,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     texts = extract_main_text(_pages(spark, data_dir))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+_ALL = (
+    archived_pages,
+    page_texts,
+    quality_scores,
+    toxicity_scores,
+    language_model_scores,
+    near_duplicates,
+    benchmark_leaks,
+    pseudonymized_documents,
+    packed_pieces,
+    embedding_neighbours,
+)
+JOBS = {job.__name__: job for job in _ALL}
