@@ -12,12 +12,12 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial
-from itertools import islice
+from itertools import chain, islice
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,8 +37,7 @@ COLLECTED_BYTES = 24 * 1024 * 1024
 BYTES_PER_REDUCER = 16 * 1024 * 1024
 
 _MERGED_AT_ONCE = 8
-# Less input than this waits 40 ms for a delayed TCP acknowledgement on its way to Python.
-_LEAST_BLOCK_BYTES = 384 * 1024
+_BEYOND_OUTPUT_BUFFER = 70_000
 _PACKED = StructType().add("packed", "binary")
 
 
@@ -176,6 +175,15 @@ def _measure(search: SplitSearch, first_nodes: np.ndarray, blocks: Iterator[Bloc
             yield reducer, (piece, () if reducer else figures)
 
 
+def _collect_promptly(records: RDD) -> list[tuple]:
+    """Collect tuples from tasks that speak first.
+
+    The end of a silent Python task's input waits up to 40 ms for a delayed TCP acknowledgement.
+    """
+    spoken = records.mapPartitions(lambda own: chain([bytes(_BEYOND_OUTPUT_BUFFER)], own))
+    return [record for record in spoken.collect() if isinstance(record, tuple)]
+
+
 def _choose(search: SplitSearch, bins: Bins, measured: Iterable) -> Iterator:
     for sums, figures in _add_up(measurement for _, measurement in measured):
         yield search.choose(sums, bins), figures
@@ -202,14 +210,14 @@ class Shards:
 
     def _store(self, packed: DataFrame) -> None:
         self._stored = materialize(packed)
-        self._cached = self._stored.rdd.map(lambda row: row.packed.ljust(_LEAST_BLOCK_BYTES))
-        self._blocks = self._cached.persist(StorageLevel.MEMORY_AND_DISK).map(pickle.loads)
+        self._blocks = self._stored.rdd.map(lambda row: pickle.loads(row.packed))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Shards:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._cached.unpersist()
+        self._blocks.unpersist()
 
     def store_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
         """Replace every block's state, which spares later passes the trees behind it."""
@@ -217,7 +225,7 @@ class Shards:
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(replace(block, state=new_state(block))) for block in _unpack(batches))
 
-        self._cached.unpersist()
+        self._blocks.unpersist()
         self._store(self._stored.mapInArrow(advance, _PACKED))
 
     def summarize(self, summary: Callable[[Iterator[Block]], Any]) -> list[Any]:
@@ -240,7 +248,7 @@ class Shards:
         measured = self._blocks.mapPartitions(partial(_measure, search, first_nodes))
         choose = partial(_choose, search, self._bins)
         if is_small:
-            results = list(choose(measured.collect()))
+            results = list(choose(_collect_promptly(measured)))
         else:
             results = measured.partitionBy(reducers, int).mapPartitions(choose).collect()
         splits, figures = zip(*results or [(np.empty(0, SPLIT), ())])

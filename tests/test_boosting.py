@@ -168,7 +168,7 @@ def test_training_survives_the_loss_of_all_cached_rows(events, monkeypatch):
     undisturbed, find_splits = fit_booster(events, settings), shards.Shards.find_splits
 
     def after_losing_the_cache(self, *arguments):
-        self._cached.unpersist(blocking=True)
+        self._blocks.unpersist(blocking=True)
         return find_splits(self, *arguments)
 
     monkeypatch.setattr(shards.Shards, "find_splits", after_losing_the_cache)
