@@ -53,12 +53,16 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Cut batches so that each holds ``BATCH_TEXT_BYTES`` of text at most, plus one document."""
+    """Cut batches so that each holds ``BATCH_TEXT_BYTES`` of text at most, plus one document.
+
+    Arrow keeps freed memory for itself, so after each batch it is told to hand that back.
+    """
     for batch in batches:
         parts = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // BATCH_TEXT_BYTES
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

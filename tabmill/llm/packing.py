@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabmill.llm.corpus import id_and_text, utf8
+from tabmill.llm.corpus import by_text_size, id_and_text, utf8
 from tabmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 from tabmill.runtime import ship_package, task_slots
 from tabmill.sources import files
@@ -130,9 +130,10 @@ def _sequences(documents: list[_Piece], settings: PackingSettings) -> list[list[
 def _pack_group(docs: pa.Table, encode: Encoder, settings: PackingSettings) -> pa.Table:
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     end, documents = pack_ids([settings.end_id]), []
-    for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"].combine_chunks())):
-        tokens = len(ids) // ID_BYTES + 1
-        documents.append(_Piece(doc_id, 0, tokens, tokens, ids + end))
+    for batch in by_text_size(docs.to_batches()):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            tokens = len(ids) // ID_BYTES + 1
+            documents.append(_Piece(doc_id, 0, tokens, tokens, ids + end))
 
     sequences = _sequences(documents, settings)
     rows = []

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tabmill.functions.arrays import to_lists
+
 ID_BYTES = 4
-REMEMBERED_BYTES = 96 * 1024 * 1024
-# What a remembered word costs besides its own bytes and ids.
-ENTRY_BYTES = 128
+REMEMBERED_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 128
 
 # A tokenizer that lets white space, a neighbour or a closing mark change a word's ids does so here.
 _PROBE = " A probe,  of the\tkind:\n\nit's. 12 34% ... New York!! ́e\x0b\x0cΣ <|endoftext|>.\r\n"
-_CLOSING_MARKS = b".,;:!?*#$%&)\"'"
-_WORD_ENDINGS = {symbol.encode() for symbol in string.ascii_letters + string.digits}
+_CLOSING_MARKS = ".,;:!?*#$%&)\"'"
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -30,15 +28,27 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _cut_bytes(data: bytes | pa.Buffer, lengths: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(data)])
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word in two parts; the second is the closing marks after an ASCII letter or digit."""
+    stems = pc.ascii_rtrim(words.view(pa.string()), _CLOSING_MARKS).view(pa.binary())
+    stems = pc.if_else(pc.match_substring_regex(stems, "[0-9A-Za-z]$"), stems, words)
+    kept, whole = (pc.binary_length(part).to_numpy() for part in (stems, words))
+    return _cut_bytes(words.buffers()[2], np.column_stack([kept, whole - kept]).ravel())
+
+
 class _Lexicon:
-    """A tokenizer with the ids of the words met so far. It forgets them all when it is full."""
+    """A tokenizer with the ids of the words met so far. When full, it keeps only the latest."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
+        self.known = _ENTRIES.empty_table()
 
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -55,29 +65,36 @@ class _Lexicon:
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         coded = pc.dictionary_encode(split.flatten().view(pa.binary()))
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        bare = (word.rstrip(_CLOSING_MARKS) for word in words)
-        stems = [stem if stem[-1:] in _WORD_ENDINGS else word for word, stem in zip(words, bare)]
-        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
-        self._learn(stems + marks)
-        ids = pa.array([self.known[s] + self.known[m] for s, m in zip(stems, marks)], pa.binary())
-        per_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices))
+        part_ids = self._look_up(_stems_and_marks(coded.dictionary))
+        word_ids = pc.binary_join(to_lists(part_ids, np.full(len(coded.dictionary), 2)), b"")
+        per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
-        """New words are tokenized many to a call, and told apart by their word-end tokens."""
-        if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        new = {word for word in words if word not in self.known}
-        plain = [word for word in new if word.decode(errors="replace").isalpha()]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        wanted = pc.unique(words)
+        found = self.known.filter(pc.is_in(self.known["word"], wanted))
+        unknown = wanted.filter(pc.invert(pc.is_in(wanted, found["word"])))
+        new = pa.Table.from_batches(self._learn(unknown), _ENTRIES).combine_chunks()
+        is_full = self.known.nbytes > REMEMBERED_BYTES
+        self.known = pa.concat_tables([found if is_full else self.known, new])
+        entries = pa.concat_tables([found, new])
+        return entries["ids"].combine_chunks().take(pc.index_in(words, entries["word"]))
+
+    def _learn(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Words of letters are tokenized many to a call, and told apart by their last tokens."""
+        listed = words.to_numpy(zero_copy_only=False)
+        is_plain = np.array([word.decode(errors="replace").isalpha() for word in listed], bool)
+        plain, others = listed[is_plain], list(listed[~is_plain])
         for start in range(0, len(plain), WORDS_PER_CALL):
             batch = plain[start : start + WORDS_PER_CALL]
             ids = self.encode(b" ".join(batch))
-            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1) * ID_BYTES
+            ends = np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")])
             if len(ends) == len(batch):
-                self.known.update(zip(batch, (ids[a:b] for a, b in pairwise([0, *ends.tolist()]))))
-        self.known.update({word: self.encode(word) for word in new if word not in self.known})
-        self.size += sum(map(len, new)) * (1 + ID_BYTES) + len(new) * ENTRY_BYTES
+                lengths = np.diff(ends, prepend=-1) * ID_BYTES
+                yield pa.record_batch([batch, _cut_bytes(ids, lengths)], _ENTRIES)
+            else:
+                others.extend(batch)
+        yield pa.record_batch([others, list(map(self.encode, others))], _ENTRIES)
 
 
 class Encoder:
