@@ -48,6 +48,7 @@ MIXER_RATE, MAP_RATE = 0.05, 0.02
 LESSONS = 4
 GRAMS_PER_TASK = 200_000
 GRAMS_PER_STEP = 512
+GRAMS_HELD_AT_ONCE = 5_000_000
 GRAMS_SCORED_AT_ONCE = 4_096
 STRIPE_SLOTS = 1 << 15
 MIXER_STRIPE = -1
@@ -56,14 +57,20 @@ _STRIPE_SCHEMA = "start long, cells binary"
 _PLACES = np.arange(8)
 
 
-def grams_of(lines: list[bytes]) -> np.ndarray:
-    """Every byte of the lines with the ``HISTORY`` bytes before it, as one number each."""
+def grams_of(lines: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the lines with the ``HISTORY`` bytes before it, as one number each.
+
+    They come in parts of bounded size, each with how many of its grams belong to every line.
+    """
     lead = END * 7
     stream = b"".join(lead + line for line in lines)
     windows = np.ndarray(max(len(stream) - 7, 0), ">i8", stream, strides=(1,))
-    sizes = [size for line in lines for size in (len(line), len(lead))]
-    ends_in_line = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)[: len(windows)]
-    return (windows & ((1 << 8 * (HISTORY + 1)) - 1))[ends_in_line]
+    edges = np.cumsum([0, *(size for line in lines for size in (len(line), len(lead)))])
+    for start in range(0, len(windows), GRAMS_HELD_AT_ONCE):
+        part = windows[start : start + GRAMS_HELD_AT_ONCE]
+        sizes = np.diff(np.clip(edges, start, start + len(part)))
+        ends_in_line = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        yield (part & ((1 << 8 * (HISTORY + 1)) - 1))[ends_in_line], sizes[::2]
 
 
 class _Bits:
@@ -125,9 +132,12 @@ class MixingModel:
 
     def line_bits(self, lines: list[bytes]) -> np.ndarray:
         """The code length of each of the ``token_lines``, in bits."""
-        coded = pc.dictionary_encode(pa.array(grams_of(lines)))
-        per_byte = self.gram_bits(coded.dictionary.to_numpy()).take(coded.indices.to_numpy())
-        return np.add.reduceat(per_byte, list(accumulate(map(len, lines[:-1]), initial=0)))
+        totals = np.zeros(len(lines))
+        for grams, sizes in grams_of(lines):
+            coded = pc.dictionary_encode(pa.array(grams))
+            per_byte = self.gram_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+            totals[sizes > 0] += np.add.reduceat(per_byte, (np.cumsum(sizes) - sizes)[sizes > 0])
+        return totals
 
 
 def _learn_online(model: MixingModel, grams: np.ndarray, times: np.ndarray) -> MixingModel:
@@ -222,9 +232,10 @@ def _count_grams(batches: Batches) -> Batches:
         for line in token_lines(batch["text"]):
             lessons.setdefault(xxh3_64_intdigest(line) % LESSONS, []).append(line)
         for lesson, lines in lessons.items():
-            grams, times = np.unique(grams_of(lines), return_counts=True)
-            columns = {"lesson": np.full(len(grams), lesson), "gram": grams, "times": times}
-            yield pa.record_batch(columns)
+            for part, _ in grams_of(lines):
+                grams, times = np.unique(part, return_counts=True)
+                columns = {"lesson": np.full(len(grams), lesson), "gram": grams, "times": times}
+                yield pa.record_batch(columns)
 
 
 def fit_mixing_model(texts: DataFrame) -> MixingModel:

@@ -45,7 +45,8 @@ def test_the_baseline_equals_its_sql(docs, model, tmp_path):
 
 
 def test_a_gram_never_reaches_into_the_text_before():
-    grams = [int(gram).to_bytes(5) for gram in grams_of([b"abcde", b"\n", b"x"])]
+    ((found, _),) = grams_of([b"abcde", b"\n", b"x"])
+    grams = [int(gram).to_bytes(5) for gram in found]
     assert grams[::2] == [b"\n\n\n\na", b"\n\nabc", b"abcde", b"\n\n\n\nx"]
 
 
@@ -63,6 +64,13 @@ def test_learned_weights_beat_equal_ones_on_unseen_text(model):
     assert 1.85 < bits(model.mixing, unseen) / len(unseen) < 1.95
 
 
+def test_texts_are_scored_alike_in_parts(model, monkeypatch):
+    texts = [prose(1), "", prose(2, 3), "x"]
+    whole = bits(model.mixing, *texts)
+    monkeypatch.setattr("tabmill.llm.context_mixing.GRAMS_HELD_AT_ONCE", 3)
+    np.testing.assert_allclose(bits(model.mixing, *texts), whole, rtol=1e-6)
+
+
 def test_word_order_matters(model):
     fluent, shuffled = bits(model.mixing, "red fox ran off", "off ran red fox")
     assert fluent < shuffled - 10
