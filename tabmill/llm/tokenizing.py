@@ -15,11 +15,13 @@ from tabmill.functions.arrays import to_lists
 
 ID_BYTES = 4
 REMEMBERED_BYTES = 32 * 1024 * 1024
-WORDS_PER_CALL = 128
+WORDS_PER_CALL = 1_024
 
 # A tokenizer that lets white space, a neighbour or a closing mark change a word's ids does so here.
 _PROBE = " A probe,  of the\tkind:\n\nit's. 12 34% ... New York!! ́e\x0b\x0cΣ <|endoftext|>.\r\n"
 _CLOSING_MARKS = ".,;:!?*#$%&)\"'"
+# As UTF-8 bytes: an ASCII letter or digit, or a small letter from ß to ÿ.
+_STEM_ENDING = r"(?:[0-9A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])$"
 _ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
@@ -34,9 +36,9 @@ def _cut_bytes(data: bytes | pa.Buffer, lengths: np.ndarray) -> pa.Array:
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
-    """Each word in two parts; the second is the closing marks after an ASCII letter or digit."""
+    """Each word in two parts; the second is the closing marks after a Latin letter or a digit."""
     stems = pc.ascii_rtrim(words.view(pa.string()), _CLOSING_MARKS).view(pa.binary())
-    stems = pc.if_else(pc.match_substring_regex(stems, "[0-9A-Za-z]$"), stems, words)
+    stems = pc.if_else(pc.match_substring_regex(stems, _STEM_ENDING), stems, words)
     kept, whole = (pc.binary_length(part).to_numpy() for part in (stems, words))
     return _cut_bytes(words.buffers()[2], np.column_stack([kept, whole - kept]).ravel())
 
@@ -49,6 +51,7 @@ class _Lexicon:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known = _ENTRIES.empty_table()
+        self.ignores_case = self.encode(b"The Cat") == self.encode(b"the cat")
 
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -65,7 +68,10 @@ class _Lexicon:
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         coded = pc.dictionary_encode(split.flatten().view(pa.binary()))
-        part_ids = self._look_up(_stems_and_marks(coded.dictionary))
+        parts = _stems_and_marks(coded.dictionary).view(pa.string())
+        if self.ignores_case:
+            parts = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+        part_ids = self._look_up(parts.view(pa.binary()))
         word_ids = pc.binary_join(to_lists(part_ids, np.full(len(coded.dictionary), 2)), b"")
         per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices))
         return pc.binary_join(per_text, b"").to_pylist()

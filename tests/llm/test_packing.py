@@ -21,7 +21,7 @@ from tests.tables import rows_of, sample_dir
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TOKENIZERS = [Tokenizer.from_file(tokenizer_path(name)) for name in NAMES]
 ENCODERS = [Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8")) for name in NAMES]
-AWKWARD = [*"aB9'stİΣé…. ,!\n\t\x0b\x1c\x85 ́ ", "<|endoftext|>", "'ll", "the"]
+AWKWARD = [*"aB9ß÷'stİΣé…. ,!\n\t\x0b\x1c\x85 ́ ", "<|endoftext|>", "'ll", "the"]
 
 
 def test_differencing_gives_the_textbook_partitions():
