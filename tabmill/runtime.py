@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 import threading
 import uuid
@@ -28,8 +27,6 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every small Python task waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
 }
 
 _setup_lock = threading.RLock()
