@@ -22,7 +22,7 @@ from tabmill.functions.columns import doubles_array
 from tabmill.models import nodes as trees
 from tabmill.models.bins import Bins
 from tabmill.models.settings import AdaBoostSettings
-from tabmill.models.shards import Block, Shards, TrainingSet, fold_numbers
+from tabmill.models.shards import Block, Shards, TrainingSet, fold_numbers, store_blocks
 from tabmill.models.splits import WEIGHT, CellSums, best_cuts, leaf_values, sum_by_cell
 from tabmill.models.storage import load_trees, save_trees
 from tabmill.runtime import ship_package
@@ -211,7 +211,7 @@ def fit_adaboost(
     ensembles = [_Ensemble(data, fold, settings.learning_rate) for fold in held_out]
     centre = np.mean(data.label_range())
     current = _Pass(fold_numbers(held_out), centre, (), trees.join([]))
-    with Shards(data, np.zeros(len(ensembles))) as shards:
+    with Shards(store_blocks(data, len(ensembles)), data.bins, np.zeros(len(ensembles))) as shards:
         for _ in range(settings.trees):
             if not any(ensemble.is_active for ensemble in ensembles):
                 break

@@ -38,6 +38,7 @@ BYTES_PER_REDUCER = 16 * 1024 * 1024
 
 _MERGED_AT_ONCE = 8
 _BEYOND_OUTPUT_BUFFER = 70_000
+_CACHED = StorageLevel.MEMORY_AND_DISK
 _PACKED = StructType().add("packed", "binary")
 
 
@@ -118,13 +119,16 @@ class Block:
     draw: np.ndarray
     label: np.ndarray
     fold: np.ndarray
-    state: np.ndarray
+    state: np.ndarray | None = None
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, bins: Bins, start: Sequence[float]) -> Block:
+    def of(cls, batch: pa.RecordBatch, bins: Bins) -> Block:
         columns = [batch[name].to_numpy() for name in ("draw", "label", "fold")]
-        state = np.repeat(np.array(start, float)[:, None], len(batch), axis=1)
-        return cls(bins, SparseRows.of(batch["cells"]), *columns, state)
+        return cls(bins, SparseRows.of(batch["cells"]), *columns)
+
+    def starting_from(self, start: Sequence[float]) -> Block:
+        """These rows, all with each model's first state."""
+        return replace(self, state=np.array(start, float)[:, None].repeat(len(self.label), axis=1))
 
     @cached_property
     def binned(self) -> np.ndarray:
@@ -146,8 +150,20 @@ def _pack(block: Block) -> pa.RecordBatch:
     return pa.record_batch({"packed": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["packed"])
+def store_blocks(data: TrainingSet, models: int, slots: int | None = None) -> RDD:
+    """The rows as blocks without state, written once to the shared folder for any trainings.
+
+    The shards leave room for the state of so many ``models``, and suit a share of task ``slots``.
+    """
+    bins = data.bins
+    row_bytes = 4 * bins.channels + 8 * (3 + models)
+    count = shard_count(data.table.sparkSession, data.rows(), row_bytes, slots)
+
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(Block.of(batch, bins)) for batch in filter(len, batches))
+
+    packed = materialize(data.table.repartition(count, "draw").mapInArrow(pack_blocks, _PACKED))
+    return packed.rdd.map(lambda row: pickle.loads(row.packed))
 
 
 def _add_up(
@@ -190,28 +206,16 @@ def _choose(search: SplitSearch, bins: Bins, measured: Iterable) -> Iterator:
 
 
 class Shards:
-    """A training set as cached blocks, backed by a checkpoint in the shared folder.
+    """Stored blocks, cached together with the state of one training.
 
+    Checkpoints hold the state alone, and a lost shard is zipped together again from the two parts.
     The blocks are an RDD, because planning a query would take longer than most passes do.
     """
 
-    def __init__(
-        self, data: TrainingSet, start: Sequence[float] = (), slots: int | None = None
-    ) -> None:
-        """``start`` is each model's first state, and ``slots`` this training's share of tasks."""
-        self._bins = bins = data.bins
-        row_bytes = 4 * bins.channels + 8 * (3 + len(start))
-        self._count = shard_count(data.table.sparkSession, data.rows(), row_bytes, slots)
-
-        def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(Block.of(batch, bins, start)) for batch in filter(len, batches))
-
-        self._store(data.table.repartition(self._count, "draw").mapInArrow(pack_blocks, _PACKED))
-
-    def _store(self, packed: DataFrame) -> None:
-        self._stored = materialize(packed)
-        self._blocks = self._stored.rdd.map(lambda row: pickle.loads(row.packed))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, stored: RDD, bins: Bins, start: Sequence[float]) -> None:
+        """``stored`` comes from :func:`store_blocks`, and ``start`` is each model's first state."""
+        self._stored, self._bins, self._count = stored, bins, stored.getNumPartitions()
+        self._blocks = stored.map(partial(Block.starting_from, start=start)).persist(_CACHED)
 
     def __enter__(self) -> Shards:
         return self
@@ -221,12 +225,13 @@ class Shards:
 
     def store_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
         """Replace every block's state, which spares later passes the trees behind it."""
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(replace(block, state=new_state(block))) for block in _unpack(batches))
-
+        states = self._blocks.map(new_state).persist(_CACHED)
+        states.checkpoint()
+        states.count()
+        states.unpersist()
         self._blocks.unpersist()
-        self._store(self._stored.mapInArrow(advance, _PACKED))
+        paired = self._stored.zip(states)
+        self._blocks = paired.map(lambda pair: replace(pair[0], state=pair[1])).persist(_CACHED)
 
     def summarize(self, summary: Callable[[Iterator[Block]], Any]) -> list[Any]:
         """One small result for the blocks of each shard."""

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -177,6 +179,18 @@ def test_training_survives_the_loss_of_all_cached_rows(events, monkeypatch):
     np.testing.assert_allclose(predict(disturbed, events), predict(undisturbed, events))
 
 
+def test_a_checkpoint_writes_the_state_without_the_rows(spark, amounts):
+    stored = shards.store_blocks(amounts, 1)
+    folder = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    with shards.Shards(stored, amounts.bins, [2.0]) as training:
+        before = set(folder.iterdir())
+        training.store_state(lambda block: block.state + block.label)
+        (written,) = set(folder.iterdir()) - before
+        assert sum(part.stat().st_size for part in written.glob("part-*")) < 8 * len(X) + 2000
+        totals = training.summarize(lambda blocks: sum(b.state[0] @ b.label for b in blocks))
+    assert sum(totals) == pytest.approx((2 + COLUMNS["amount"]) @ COLUMNS["amount"])
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
