@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import column, numeric_columns, quote, select_columns, value_sql
 from tabmill.operators.joins import lookup_join
+from tabmill.operators.ordering import with_position
 from tabmill.operators.reshaping import name_slots, stack
+from tabmill.runtime import materialize
+
+MAX_INLINE_VALUES = 256
 
 
 def with_keys_present(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,14 +36,31 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], count_as: str | None = None)
 
 
 def category_counts(
-    df: DataFrame, key: str, category: str, values: Sequence[str], count_as: str
+    df: DataFrame, key: str, category: str, vocabulary: DataFrame, count_as: str
 ) -> DataFrame:
-    """One row per key and each of ``values``, with the number of its rows, zeros included."""
-    counts = [F.count_if(column(category) == value) for value in values]
-    per_key = with_keys_present(df, [key]).groupBy(column(key))
-    counted = per_key.agg(F.array(*counts).cast("array<bigint>").alias("_counts"))
-    long_form = counted.select(column(key), F.posexplode("_counts").alias("slot", count_as))
-    return name_slots(long_form, values, category)
+    """One row per key and ``category`` value of ``vocabulary``, with its rows, zeros included.
+
+    Null keys and values get no row. A few values become counters of a single aggregation; any
+    larger number stays in a table and is joined, with the same result.
+    """
+    keyed = with_keys_present(df, [key]).select(column(key), column(category)).toDF("key", "value")
+    values = vocabulary.select(column(category).alias("value")).dropna().distinct()
+    few = sorted(row.value for row in values.limit(MAX_INLINE_VALUES + 1).collect())
+    if len(few) > MAX_INLINE_VALUES:
+        return _joined_counts(keyed, materialize(values)).toDF(key, category, count_as)
+    counts = F.array(*[F.count_if(F.col("value") == value) for value in few]).cast("array<bigint>")
+    counted = keyed.groupBy("key").agg(counts.alias("counts"))
+    long_form = counted.select("key", F.posexplode("counts").alias("slot", "count"))
+    return name_slots(long_form, few).toDF(key, category, count_as)
+
+
+def _joined_counts(keyed: DataFrame, values: DataFrame) -> DataFrame:
+    counted = materialize(keyed.groupBy("key", "value").count())
+    every_value = F.explode(F.sequence(F.lit(0), F.lit(values.count() - 1))).alias("position")
+    wanted = counted.select("key").distinct().select("key", every_value)
+    named = lookup_join(wanted, with_position(values, ["value"]), ["position"])
+    found = named.join(counted, ["key", "value"], "left")
+    return found.select("key", "value", F.zeroifnull("count"))
 
 
 def roll_up(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabmill.functions.columns import nan_to_null
-from tabmill.operators.encoding import find_categories
 from tabmill.operators.joins import join_coverage, lookup_join, rows_with_key, rows_without_key
 from tabmill.operators.reshaping import stack
 from tabmill.operators.rollup import category_counts, sum_by_key, with_keys_present
@@ -26,10 +25,8 @@ VERSIONS_PER_MONTH = 1_000_000
 def balance_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every credit, the number of its monthly reports in each status, zeros included."""
     balances = tables.read_balances(spark, data_dir)
-    statuses = find_categories(balances, [STATUS])[STATUS]
-    return category_counts(
-        with_keys_present(balances, [MONTH]), CREDIT, STATUS, statuses, "reports"
-    )
+    dated = with_keys_present(balances, [MONTH])
+    return category_counts(dated, CREDIT, STATUS, balances, "reports")
 
 
 def merge_repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabmill.operators.joins import apply_in_slices, fits_in, lookup_join
-from tabmill.operators.rollup import roll_up, sum_by_key
+from tabmill.operators.rollup import category_counts, roll_up, sum_by_key
 from tabmill.streaming.deliveries import drain, replay
 from tests.tables import plan_of, rows_of
 
@@ -61,6 +61,17 @@ def test_sums_drop_null_keys_and_are_never_null(table):
     assert rows_of(sum_by_key(df, ["k"])) == [(1, 0.0)]
 
 
+@pytest.mark.parametrize("size", [0, 3, 10_001])
+def test_category_counts_include_zeros_for_any_number_of_values(spark, table, size):
+    reports = table("k int, status string", [(1, "0"), (1, "0"), (1, "2"), (2, None), (None, "1")])
+    vocabulary = spark.range(size).selectExpr("string(id) AS status")
+    known = {(1, "0"): 2, (1, "2"): 1}
+    expected = [(k, s, known.get((k, s), 0)) for k in (1, 2) for s in map(str, range(size))]
+    counts = category_counts(reports, "k", "status", vocabulary, "n")
+    assert counts.dtypes == [("k", "int"), ("status", "string"), ("n", "bigint")]
+    assert rows_of(counts) == sorted(expected)
+
+
 def test_roll_up_counts_grandchildren_once_per_entity(table):
     children = table(
         "entity int, child int, amount int",
