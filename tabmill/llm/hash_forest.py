@@ -8,6 +8,8 @@ nearer than its current k-th would have turned up with the wanted probability (A
 
 The index is a table with one row per shard of the vectors, which can be stored like any other.
 Queries visit the shards in blocks, so no task grows with either side or with a crowd of copies.
+The first visit only descends. The k-th distance that it finds in all shards together then limits
+the ascent in each, so a shard that holds none of a query's neighbours is hardly searched.
 """
 
 from __future__ import annotations
@@ -29,10 +31,13 @@ from tabmill.runtime import materialize, ship_package
 
 HASH_BITS = 32
 HASHED_AT_ONCE = 1_024
+# Two machines may round one distance differently.
+BOUND_SLACK = 1 + 1e-9
 INDEX_SCHEMA = (
     "dimensions int, shard long, trees int, seed long, "
     "ids binary, vectors binary, hashes binary, rows binary"
 )
+_FOUND_SCHEMA = "query_id long, neighbour_id long, distance double"
 
 
 @dataclass(frozen=True)
@@ -74,9 +79,12 @@ class Shard:
         self.radii = radii.min(), radii.max()
 
     def candidates(
-        self, query_id: int, query: np.ndarray, k: int, recall: float
+        self, query_id: int, query: np.ndarray, k: int, recall: float, bound: float = math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of all the rows that the ascent reaches."""
+        """The ids and exact distances of all the rows that the ascent reaches.
+
+        ``recall`` holds for rows within ``bound``. At 0 the ascent ends as soon as it has k rows.
+        """
         dropped_bits = np.arange(HASH_BITS + 1)[:, None]
         prefixes = (self.tree_marks | self.hasher(query[None])[0]) >> dropped_bits
         low = np.searchsorted(self.keys, prefixes << dropped_bits)
@@ -94,7 +102,8 @@ class Shard:
             ids = np.r_[ids, self.ids[fresh]]
             distances = np.r_[distances, np.linalg.norm(self.vectors[fresh] - query, axis=1)]
             if len(ids) >= k:
-                agreement = self._bit_agreement(query, np.partition(distances, k - 1)[k - 1])
+                bound = min(bound, np.partition(distances, k - 1)[k - 1])
+                agreement = self._bit_agreement(query, bound)
                 if (1 - agreement ** (HASH_BITS - level)) ** len(self.tree_marks) <= 1 - recall:
                     break
         return ids, distances
@@ -177,12 +186,12 @@ def _search(k: int, recall: float, batches: Batches) -> Batches:
     for batch in batches:
         for place in range(len(batch)):
             shard = Shard(batch.drop_columns("queries").slice(place, 1).to_pylist()[0])
-            query_ids, vectors = batch["queries"][place].values.flatten()
+            query_ids, vectors, bounds = batch["queries"][place].values.flatten()
             vectors = vectors.flatten().to_numpy().reshape(len(query_ids), -1)
             found = []
-            for query_id, query in zip(query_ids.to_numpy(), vectors):
-                ids, distances = shard.candidates(query_id, query, k, recall)
-                best = np.lexsort((ids, distances))[:k]
+            for query_id, query, bound in zip(query_ids.to_numpy(), vectors, bounds.to_numpy()):
+                ids, distances = shard.candidates(query_id, query, k, recall, bound)
+                best = np.lexsort((ids, distances))[: min(k, np.sum(distances <= bound))]
                 found.append((np.full(len(best), query_id), ids[best], distances[best]))
             columns = [np.concatenate(parts) for parts in zip(*found)]
             yield pa.record_batch(columns, ["query_id", "neighbour_id", "distance"])
@@ -210,18 +219,22 @@ def nearest_neighbours(
     def each_of(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
-    asked = (
-        _usable(queries, key, vector)
-        .distinct()
-        .groupBy("dimensions", _part_of(blocks).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .withColumn("shard", each_of(shards))
-    )
-    visit = ["dimensions", "shard", "block"]
-    visits = index.withColumn("block", each_of(blocks)).join(asked.hint("shuffle_hash"), visit)
-    found = map_batches(
-        visits, partial(_search, k, recall), "query_id long, neighbour_id long, distance double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "neighbour_id", "distance")
-    return ranked.where(F.col("rank") <= k)
+    def search(bounded: DataFrame, wanted_recall: float) -> DataFrame:
+        in_blocks = (
+            bounded.groupBy("dimensions", _part_of(blocks).alias("block"))
+            .agg(F.collect_list(F.struct("id", "vector", "bound")).alias("queries"))
+            .withColumn("shard", each_of(shards))
+        )
+        visits = index.withColumn("block", each_of(blocks)).join(
+            in_blocks.hint("shuffle_hash"), ["dimensions", "shard", "block"]
+        )
+        found = map_batches(visits, partial(_search, k, wanted_recall), _FOUND_SCHEMA)
+        nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k)
+
+    asked = _usable(queries, key, vector).distinct()
+    descended = search(asked.withColumn("bound", F.lit(math.inf)), 0)
+    bounds = descended.where(F.col("rank") == k).select("query_id", F.col("distance") * BOUND_SLACK)
+    bounded = asked.join(bounds.toDF("id", "bound"), "id", "left").fillna({"bound": math.inf})
+    return search(bounded, recall).select("query_id", "rank", "neighbour_id", "distance")

@@ -16,11 +16,12 @@ SHAPES = {
 }
 
 
+@pytest.mark.parametrize("shard_rows", [1600, 150])
 @pytest.mark.parametrize("shape", SHAPES)
-def test_recall_against_brute_force(table, shape):
+def test_recall_against_brute_force(table, shape, shard_rows):
     points = SHAPES[shape]
     vectors = table(VECTORS, enumerate(points.tolist()))
-    index = build_forest(vectors, settings=ForestSettings(shard_rows=1600))
+    index = build_forest(vectors, settings=ForestSettings(shard_rows=shard_rows))
     found = nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), block_rows=8).collect()
     distances = {i: np.linalg.norm(points - points[i], axis=1) for i in range(0, 3000, 100)}
     true = {(i, j) for i, own in distances.items() for j in np.argsort(own)[1:11]}
@@ -35,6 +36,18 @@ def test_the_ascent_stops_early_among_clusters(table):
     assert 10 <= len(shard.candidates(0, points[0], 10, 0.95)[0]) < 100
 
 
+def test_a_common_bound_keeps_the_ascent_short_when_a_cluster_is_spread_over_shards(table):
+    points, settings = SHAPES["clustered"], ForestSettings(shard_rows=300)
+    index = build_forest(table(VECTORS, enumerate(points.tolist())), settings=settings)
+    shards = [Shard(row.asDict()) for row in index.collect()]
+
+    def measured(*limits):
+        return np.sort(np.hstack([s.candidates(0, points[0], 10, *limits)[1] for s in shards]))
+
+    alone, together = measured(0.95), measured(0.95, measured(0)[9])
+    assert together[:10].tolist() == alone[:10].tolist() and len(together) < len(alone) / 5
+
+
 def test_ties_repeats_and_unusable_vectors(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (None, [1.0, 0.0])]
