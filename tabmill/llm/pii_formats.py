@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabmill.functions.columns import constant
 from tabmill.llm.corpus import let
 from tabmill.llm.feistel import Feistel
 
@@ -18,8 +19,8 @@ SYMBOLS = string.digits + string.ascii_lowercase
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-# Dates are permuted among the 271 * 271 days from this one, which reach into the year 2101.
-FIRST_DAY, DAY_RADIX = datetime.date(1900, 1, 1), 271
+# Dates are permuted among the regular four-year cycles from this day, which reach into 2096.
+FIRST_DAY, CYCLES, CYCLE_DAYS = datetime.date(1900, 3, 1), 49, 4 * 365 + 1
 
 
 @dataclass(frozen=True)
@@ -136,26 +137,46 @@ def _ipv4(value: Column, permute: Feistel) -> Column:
     return F.when(F.array_max(numbers) < 256, F.array_join(padded, "."))
 
 
+def _days_that_look_alike() -> list[list[int]]:
+    """A cycle's days, by the digits of month and day and by whether the two can be swapped."""
+    alike: dict[tuple[bool, ...], list[int]] = {}
+    for number in range(CYCLE_DAYS):
+        date = FIRST_DAY + datetime.timedelta(number)
+        alike.setdefault((date.month > 9, date.day > 9, date.day > 12), []).append(number)
+    return list(alike.values())
+
+
 def _date(fields: str, layout: str, value: Column, permute: Feistel) -> Column:
-    """``fields`` orders year, month and day; ``layout`` takes those three and the month's name.
+    """``fields`` is the order of year, month and day, and ``layout`` what stands between them.
 
-    The day itself is permuted, so a date is linked across all the ways of writing it.
+    The day itself is permuted, so a date is linked across all the ways of writing it. It stays
+    among days that look alike, so numbers keep their width and a day-first date reads day first.
     """
-    year, month, day = (_all(value, r"\w+")[fields.index(name)] for name in "ymd")
-    month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(MONTHS), month))
-    days = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+    old = {name: _all(value, r"\w+")[place] for place, name in enumerate(fields)}
+    month = F.coalesce(old["m"].try_cast("long"), F.array_position(F.lit(MONTHS), old["m"]))
+    day = F.concat_ws("-", old["y"], month, old["d"]).try_cast("date")
 
-    def written(new: Column) -> Column:
-        date = F.date_add(F.lit(FIRST_DAY), (new[0] * DAY_RADIX + new[1]).cast("int"))
-        name = F.element_at(F.lit(MONTHS), F.month(date))
-        return F.format_string(layout, F.year(date), F.month(date), F.day(date), name)
+    def written(date: Column) -> Column:
+        numbers = {"y": F.year(date), "m": F.month(date), "d": F.day(date)}
+        new = {f: F.lpad(numbers[f].cast("string"), F.length(old[f]), "0") for f in fields}
+        name = F.element_at(F.lit(MONTHS), numbers["m"])
+        new["m"] = F.when(old["m"].isin(MONTHS), name).otherwise(new["m"])
+        return F.format_string(layout, *new.values())
 
     def moved(days: Column) -> Column:
-        halves = F.array(F.floor(days / DAY_RADIX), days % DAY_RADIX)
-        new = permute(halves, F.lit([DAY_RADIX, DAY_RADIX]))
-        return F.when(days.between(0, DAY_RADIX**2 - 1), let(new, written))
+        cycle, number = F.floor(days / CYCLE_DAYS), days % CYCLE_DAYS
+
+        def among(alike: Column) -> Column:
+            ranks = F.array(cycle, F.array_position(alike, number) - 1)
+            new_ranks = permute(ranks, F.array(F.lit(CYCLES), F.size(alike)))
+            return let(new_ranks, lambda new: (new[0] * CYCLE_DAYS + alike[new[1]]).cast("int"))
+
+        sets = constant(_days_that_look_alike(), "array<array<int>>")
+        own = F.filter(sets, lambda alike: F.array_contains(alike, number))[0]
+        new_day = F.date_add(F.lit(FIRST_DAY), let(own, among))
+        return F.when(cycle.between(0, CYCLES - 1), let(new_day, written))
 
-    return let(days, moved)
+    return let(F.datediff(day, F.lit(FIRST_DAY)), moved)
 
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
@@ -181,10 +202,10 @@ FORMATS = (
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}", _phone),
     Format("phone", r"\+[1-9]\d{0,2}(?:[ .-]?\d{2,4}){2,4}", _phone),
-    Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "ymd", "%1$04d-%2$02d-%3$02d")),
-    Format("date", r"\d\d?/\d\d?/\d{4}", partial(_date, "mdy", "%2$02d/%3$02d/%1$04d")),
-    Format("date", r"\d\d?/\d\d?/\d{4}", partial(_date, "dmy", "%3$02d/%2$02d/%1$04d")),
-    Format("date", r"\d\d?\.\d\d?\.\d{4}", partial(_date, "dmy", "%3$02d.%2$02d.%1$04d")),
-    Format("date", rf"{_MONTH} \d\d?, \d{{4}}", partial(_date, "mdy", "%4$s %3$d, %1$04d")),
-    Format("date", rf"\d\d? {_MONTH} \d{{4}}", partial(_date, "dmy", "%3$d %4$s %1$04d")),
+    Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "ymd", "%s-%s-%s")),
+    Format("date", r"\d\d?/\d\d?/\d{4}", partial(_date, "mdy", "%s/%s/%s")),
+    Format("date", r"(?:1[3-9]|[23]\d)/\d\d?/\d{4}", partial(_date, "dmy", "%s/%s/%s")),
+    Format("date", r"\d\d?\.\d\d?\.\d{4}", partial(_date, "dmy", "%s.%s.%s")),
+    Format("date", rf"{_MONTH} \d\d?, \d{{4}}", partial(_date, "mdy", "%s %s, %s")),
+    Format("date", rf"\d\d? {_MONTH} \d{{4}}", partial(_date, "dmy", "%s %s %s")),
 )
