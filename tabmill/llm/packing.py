@@ -7,7 +7,7 @@ number of windows rises and the differencing starts again. Should that leave too
 when all documents fill just over half a window, the longest pieces are halved.
 
 Documents are dealt by hash into groups of bounded size, and each group is tokenized and packed on
-its own. So there is one shuffle, and the result does not depend on how the input is partitioned.
+its own. So texts are shuffled once, and the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabmill.llm.corpus import by_text_size, id_and_text, utf8
 from tabmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
-from tabmill.runtime import ship_package, task_slots
+from tabmill.operators.joins import rows_with_key, rows_without_key
+from tabmill.runtime import materialize, ship_package, task_slots
 from tabmill.sources import files
 
 TASK_BYTES = 256 * 1024 * 1024
 # What a row counts for besides its text, so that groups of tiny documents stay bounded too.
 ROW_BYTES = 256
+PORTIONS_PER_GROUP = 4
 SEQUENCES_PER_GROUP = 1 << 32
 
 _NUMBERS = ("doc_id", "start", "doc_tokens", "length", "sequence_id", "offset")
@@ -131,9 +133,10 @@ def _pack_group(docs: pa.Table, encode: Encoder, settings: PackingSettings) -> p
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     end, documents = pack_ids([settings.end_id]), []
     for batch in by_text_size(docs.to_batches()):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+        doc_ids, copies = batch["doc_id"].to_pylist(), batch["copies"].to_pylist()
+        for doc_id, ids, times in zip(doc_ids, encode(batch["text"]), copies):
             tokens = len(ids) // ID_BYTES + 1
-            documents.append(_Piece(doc_id, 0, tokens, tokens, ids + end))
+            documents += [_Piece(doc_id, 0, tokens, tokens, ids + end)] * times
 
     sequences = _sequences(documents, settings)
     rows = []
@@ -145,6 +148,27 @@ def _pack_group(docs: pa.Table, encode: Encoder, settings: PackingSettings) -> p
     return pa.Table.from_pylist(rows, _PIECES)
 
 
+def _with_draws(texts: DataFrame, portion_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``draw`` that picks their group and their ``copies``, and their total size.
+
+    No hash separates identical rows, so a crowd of them is counted and dealt out in portions.
+    """
+    drawn = texts.withColumns({"draw": F.xxhash64("doc_id", "text"), "copies": F.lit(1)})
+    size = F.octet_length("text") + ROW_BYTES
+    per_draw = drawn.groupBy("draw").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    is_crowd = (F.col("rows") > 1) & (F.col("size") > portion_bytes)
+    total, has_crowds = per_draw.agg(F.sum("size"), F.bool_or(is_crowd)).first()
+    if not has_crowds:
+        return drawn, total or 1
+
+    crowds, each = materialize(per_draw.where(is_crowd)), F.floor(portion_bytes / size) + 1
+    counted = rows_with_key(drawn, crowds, "draw").groupBy("doc_id", "text", "draw").count()
+    portions = counted.withColumn(
+        "dealt", F.explode(F.sequence(F.lit(0), F.col("count") - 1, each))
+    ).select("doc_id", "text", F.xxhash64("draw", "dealt"), F.least(each, F.expr("count - dealt")))
+    return rows_without_key(drawn, crowds, "draw").union(portions), total
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, settings: PackingSettings = PackingSettings()
 ) -> DataFrame:
@@ -159,12 +183,13 @@ def pack_documents(
     ship_package(spark)
     encode = Encoder(files.read_text(spark, tokenizer_path))
     texts = id_and_text(docs).withColumn("text", utf8("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    drawn, size = _with_draws(texts, settings.group_bytes // PORTIONS_PER_GROUP)
     groups = math.ceil(size / settings.group_bytes)
     # Few, long tasks in whole waves: each task has to meet the common words anew.
     waves = math.ceil(size / (TASK_BYTES * task_slots(spark)))
     return (
-        texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+        drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        .drop("draw")
         .repartitionById(min(groups, waves * task_slots(spark)), "group")
         .groupBy("group")
         .applyInArrow(lambda rows: _pack_group(rows, encode, settings), from_arrow_schema(_PIECES))

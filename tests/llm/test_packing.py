@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tabmill.llm import jobs
 from tabmill.llm.packing import (
+    SEQUENCES_PER_GROUP,
     PackingSettings,
     assemble_sequences,
     difference,
@@ -77,6 +78,15 @@ def test_documents_are_cut_further_only_to_save_padding(documents):
     assert pieces_and_sequences(1) == (20, 20) and pieces_and_sequences(0.02) == (40, 11)
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_groups_and_packed_whole(documents):
+    rows = [(None, "a b")] * 5000 + [(7, None)] * 1000 + [(7, "a"), (8, "a b")]
+    settings = PackingSettings(capacity=64, group_bytes=30_000, max_padding=1)
+    pieces = pack_documents(documents(rows), tokenizer_path(), settings).collect()
+    lengths = Counter((piece.doc_id, piece.length) for piece in pieces)
+    assert lengths == {(None, 3): 5000, (7, 1): 1000, (7, 2): 1, (8, 3): 1}
+    assert max(Counter(p.sequence_id // SEQUENCES_PER_GROUP for p in pieces).values()) < 400
+
+
 def test_an_empty_table_and_a_lone_empty_text(documents):
     assert pack_documents(documents([]), tokenizer_path()).isEmpty()
     lone = assemble_sequences(pack_documents(documents([(1, None)]), tokenizer_path()))
