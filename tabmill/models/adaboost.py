@@ -118,7 +118,11 @@ class _Pass:
         amounts = np.array([weights * (block.label - self.centre), weights])
         members = trees.memberships(self.growing, block.binned)
         open_nodes, model = np.flatnonzero(self.growing["is_open"]), self.growing["tree"]
-        return sum_by_cell(block.rows, block.bins, members, open_nodes, amounts, model), ()
+
+        def own_amounts(node: np.ndarray, row: np.ndarray) -> np.ndarray:
+            return amounts[:, model[node], row]
+
+        return sum_by_cell(block.rows, block.bins, members, open_nodes, own_amounts), ()
 
     def choose(self, sums: CellSums, bins: Bins) -> np.ndarray:
         lightest = _LEAST_LEAF_SHARE * sums.sums[WEIGHT, :, 0]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabmill.functions.draws import as_share, remix
-from tabmill.models import boosting, shards
+from tabmill.models import boosting, nodes, shards
 from tabmill.models.adaboost import AdaBoostModel, fit_adaboost
 from tabmill.models.bins import fit_bins
 from tabmill.models.booster import Booster
@@ -14,7 +14,7 @@ from tabmill.models.boosting import fit_booster, fit_boosters
 from tabmill.models.importance import gain_shares, rank_importances, split_counts
 from tabmill.models.settings import SQUARED, AdaBoostSettings, BoostingSettings, Trial
 from tabmill.models.shards import training_set
-from tabmill.models.splits import draw_channels
+from tabmill.models.splits import draw_channels, sum_by_cell
 from tabmill.plans.credit.arrivals import APPLICATION_MODEL
 from tabmill.plans.credit.classifiers import DEEP_BOOSTING
 from tabmill.plans.credit.default_risk import DEFAULT_MODEL, RANKING_MODEL
@@ -191,6 +191,23 @@ def test_a_checkpoint_writes_the_state_without_the_rows(spark, amounts):
     assert sum(totals) == pytest.approx((2 + COLUMNS["amount"]) @ COLUMNS["amount"])
 
 
+def test_filled_rows_take_a_byte_per_feature_and_sum_like_sparse_ones(amounts):
+    block = shards.store_blocks(amounts, 1).first()
+    assert block.rows.nbytes == amounts.bins.channels * len(block.label)
+    roots = nodes.plant(np.arange(3), np.zeros(3))
+    members = nodes.memberships(roots, block.binned, block.fold == np.arange(3)[:, None])
+
+    def own_amounts(node, row):
+        return [block.label[row], node + 0.5, np.ones(len(row))]
+
+    dense, sparse = (
+        sum_by_cell(rows, amounts.bins, members, np.arange(3), own_amounts).sums
+        for rows in (block.rows, amounts.bins.to_sparse(block.binned))
+    )
+    np.testing.assert_array_equal(dense, sparse)
+    np.testing.assert_array_equal(dense[2, :, 0], np.bincount(block.fold))
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
