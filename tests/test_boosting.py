@@ -208,6 +208,30 @@ def test_filled_rows_take_a_byte_per_feature_and_sum_like_sparse_ones(amounts):
     np.testing.assert_array_equal(dense[2, :, 0], np.bincount(block.fold))
 
 
+@pytest.mark.parametrize(("preset", "shuffled"), [(VALUE_MODEL, False), (DEFAULT_MODEL, True)])
+def test_summing_only_the_lighter_siblings_gives_the_same_trees(
+    amounts, events, monkeypatch, preset, shuffled
+):
+    data = amounts if preset.loss == SQUARED else events
+    trials = [Trial(replace(preset, trees=2, min_leaf_rows=20), fold) for fold in (0, 1)]
+    expected, add_up, spared = fit_boosters(data, trials), shards.Shards.add_up, []
+
+    def counting(self, search, summed, *arguments):
+        spared.append(search.growing["is_open"].sum() - len(summed))
+        return add_up(self, search, summed, *arguments)
+
+    monkeypatch.setattr(shards.Shards, "add_up", counting)
+    monkeypatch.setattr(boosting, "KEEP_SUMS_FROM_ROWS", 0)
+    if shuffled:
+        monkeypatch.setattr(shards, "COLLECTED_BYTES", 0)
+        monkeypatch.setattr(shards, "BYTES_PER_REDUCER", 1000)
+    for found, plain in zip(fit_boosters(data, trials), expected, strict=True):
+        shape = ["tree", "left", "channel", "bin"]
+        assert found.nodes[shape].tolist() == plain.nodes[shape].tolist()
+        np.testing.assert_allclose(found.nodes["value"], plain.nodes["value"], atol=1e-6)
+    assert sum(spared) > 4
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
