@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -14,7 +15,7 @@ from tabmill.models.boosting import fit_booster, fit_boosters
 from tabmill.models.importance import gain_shares, rank_importances, split_counts
 from tabmill.models.settings import SQUARED, AdaBoostSettings, BoostingSettings, Trial
 from tabmill.models.shards import training_set
-from tabmill.models.splits import draw_channels, sum_by_cell
+from tabmill.models.splits import CellSums, draw_channels, sum_by_cell
 from tabmill.plans.credit.arrivals import APPLICATION_MODEL
 from tabmill.plans.credit.classifiers import DEEP_BOOSTING
 from tabmill.plans.credit.default_risk import DEFAULT_MODEL, RANKING_MODEL
@@ -232,6 +233,16 @@ def test_summing_only_the_lighter_siblings_gives_the_same_trees(
     assert sum(spared) > 4
 
 
+def test_sums_travel_without_their_empty_cells():
+    random = np.random.default_rng(0)
+    sums = random.integers(-3, 4, (2, 6, 5001)) * (random.random((6, 5001)) < 0.02)
+    first, second = CellSums(np.arange(6), sums.astype(np.float32)).pieces(np.array([2]))
+    assert len(pickle.dumps([first, second])) < 4 * sums.size / 10
+    np.testing.assert_array_equal(first.plus([]).sums, sums[:, :2])
+    filled = CellSums(second.nodes, np.ones((2, 4, 5001)))
+    np.testing.assert_array_equal(second.plus([filled, second]).sums, 2 * sums[:, 2:] + 1)
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
