@@ -38,6 +38,7 @@ COLLECTED_BYTES = 24 * 1024 * 1024
 BYTES_PER_REDUCER = 16 * 1024 * 1024
 
 _MERGED_AT_ONCE = 8
+_ZIPPED_AT_ONCE = 100
 _BEYOND_OUTPUT_BUFFER = 70_000
 _CACHED = StorageLevel.MEMORY_AND_DISK
 _PACKED = StructType().add("packed", "binary")
@@ -211,6 +212,16 @@ def _conclude(conclusion: Callable[[CellSums], np.ndarray], measured: Iterable)
         yield conclusion(sums if sums.occupied is None else sums.plus([])), figures
 
 
+def _zip_singly(first: RDD, second: RDD) -> RDD:
+    """Pair up large records, of which a task holds only one or two at a time.
+
+    ``zip`` moves records in hundreds, so each is followed by enough blanks to fill its hundred.
+    """
+    blanks = [None] * (_ZIPPED_AT_ONCE - 1)
+    first, second = (side.flatMap(lambda record: [record, *blanks]) for side in (first, second))
+    return first.zip(second).filter(lambda pair: pair[0] is not None)
+
+
 class Shards:
     """Stored blocks, cached together with the state of one training.
 
@@ -236,7 +247,7 @@ class Shards:
         states.count()
         states.unpersist()
         self._blocks.unpersist()
-        paired = self._stored.zip(states)
+        paired = _zip_singly(self._stored, states)
         self._blocks = paired.map(lambda pair: replace(pair[0], state=pair[1])).persist(_CACHED)
 
     def summarize(self, summary: Callable[[Iterator[Block]], Any]) -> list[Any]:

@@ -1,4 +1,5 @@
 import pickle
+import weakref
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -243,6 +244,26 @@ def test_sums_travel_without_their_empty_cells():
     np.testing.assert_array_equal(second.plus([filled, second]).sums, 2 * sums[:, 2:] + 1)
 
 
+def test_a_shard_is_rejoined_with_its_state_without_being_held_whole(spark, amounts):
+    bins, rows = amounts.bins, 10_000
+
+    def blocks_labelled_with_how_many_are_held(_):
+        earlier = []
+        for _ in range(30):
+            held = np.full(rows, float(sum(block() is not None for block in earlier)))
+            block = shards.Block(bins, np.zeros((bins.channels, rows), np.uint8), held, held, held)
+            earlier.append(weakref.ref(block))
+            yield block
+
+    shard = spark.sparkContext.parallelize([0], 1)
+    stored = shard.flatMap(blocks_labelled_with_how_many_are_held)
+    with shards.Shards(stored, bins, [2.0]) as training:
+        training.store_state(lambda block: block.state + 1)
+        (found,) = training.summarize(lambda blocks: [(b.label[0], b.state[0, 0]) for b in blocks])
+    held, states = zip(*found)
+    assert max(held) <= 2 and states == (3,) * 30
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
