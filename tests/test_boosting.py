@@ -264,6 +264,16 @@ def test_a_shard_is_rejoined_with_its_state_without_being_held_whole(spark, amou
     assert max(held) <= 2 and states == (3,) * 30
 
 
+def test_trees_are_replayed_on_chosen_sparse_rows_from_the_tested_channels_alone(amounts):
+    model = fit_booster(amounts, BoostingSettings(SQUARED, 3, 0.5, max_depth=2))
+    bins, binned, chosen = amounts.bins, amounts.bins.encode(X), np.arange(5, len(X), 7)
+    block = shards.Block(bins, bins.to_sparse(binned), *[COLUMNS["id"]] * 3).take(chosen)
+    renumbered, tested = block.tested_by(model.nodes)
+    assert len(tested) < bins.channels and block.label.tolist() == chosen.tolist()
+    found = replace(model, nodes=renumbered).predict_binned(tested)
+    np.testing.assert_array_equal(found, model.predict_binned(binned)[chosen])
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
