@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 import weakref
 from dataclasses import replace
 from pathlib import Path
@@ -274,6 +275,21 @@ def test_trees_are_replayed_on_chosen_sparse_rows_from_the_tested_channels_alone
     np.testing.assert_array_equal(found, model.predict_binned(binned)[chosen])
 
 
+def test_replaying_many_trees_needs_little_more_than_their_bitmaps():
+    tree = nodes.plant(np.zeros(63, int), np.zeros(63))
+    tree["depth"], tree["value"] = np.log2(np.arange(1, 64)), np.arange(63) - 31
+    tree["left"][:31], tree["channel"][:31] = 2 * np.arange(31) + 1, tree["depth"][:31]
+    many = nodes.join([tree] * 300)
+    many["tree"] = np.arange(300).repeat(63)
+    binned = np.random.default_rng(0).integers(0, 2, (5, 6400), np.uint8)
+    tracemalloc.start()
+    (found,) = nodes.add_up(many, binned, np.zeros(len(many), int), 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(found, 300 * (2 ** np.arange(5)[::-1] @ binned))
+    assert peak < 1.3 * len(many) * 6400 / 8
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
