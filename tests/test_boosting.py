@@ -290,6 +290,17 @@ def test_replaying_many_trees_needs_little_more_than_their_bitmaps():
     assert peak < 1.3 * len(many) * 6400 / 8
 
 
+def test_the_few_sums_of_small_sparse_nodes_need_no_shuffle(frame, monkeypatch):
+    random = np.random.default_rng(0)
+    x = random.uniform(1, 9, (40, 600)) * (random.random((40, 600)) < 0.1)
+    features = {f"x{i}": values for i, values in enumerate(x)}
+    data = training_set(frame(id=np.arange(600), y=sum(x), **features), "id", "y", list(features))
+    monkeypatch.setattr(boosting, "KEEP_SUMS_FROM_ROWS", 0)
+    monkeypatch.setattr(shards, "COLLECTED_BYTES", 24 * data.bins.cells)
+    monkeypatch.delattr("pyspark.RDD.partitionBy")
+    assert len(fit_booster(data, BoostingSettings(SQUARED, 1, max_depth=4)).nodes) > 15
+
+
 def test_bad_settings_and_labels_are_refused(amounts):
     with pytest.raises(ValueError, match="row_share"):
         BoostingSettings(row_share=0)
