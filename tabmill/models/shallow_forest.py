@@ -1,10 +1,16 @@
-"""Random forest classifiers of limited depth, which MLlib fits well as they are."""
+"""Random forest classifiers of limited depth.
+
+MLlib walks every row down every tree at every level. On large tables, trees without a bootstrap
+share their sums instead. They grow by the same rules, but draw other features for the same seed,
+and their thresholds come from all rows rather than from a sample.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +18,11 @@ from tabmill.functions.columns import column
 from tabmill.functions.vectors import positive_probability
 from tabmill.models.settings import ForestSettings
 from tabmill.models.shards import shard_count
+from tabmill.models.shared_nodes import SharedForest, fit_shared_forest
+
+# Sums are shared from this many rows on, while a level has at most so many nodes times features.
+SHARE_SUMS_FROM_ROWS = 100_000
+SHARED_HISTOGRAMS = 250_000
 
 
 def balancing_weight(label: str, positives: int, negatives: int) -> Column:
@@ -24,12 +35,15 @@ def balancing_weight(label: str, positives: int, negatives: int) -> Column:
 class ShallowForest:
     """A fitted forest. One that had no rows to learn from has no ``model`` and says 0.5."""
 
-    model: RandomForestClassificationModel | None
+    model: RandomForestClassificationModel | SharedForest | None
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
         if self.model is None:
             return vectors.withColumn("probability", F.lit(0.5))
+        if isinstance(self.model, SharedForest):
+            features = vector_to_array(F.col("features"))
+            return vectors.withColumn("probability", self.model.probability(features))
         scored = self.model.transform(vectors).drop("rawPrediction", "prediction")
         return scored.withColumn("probability", positive_probability("probability"))
 
@@ -52,10 +66,16 @@ def fit_shallow_forest(
     )
     weight = F.lit(1.0) if weight is None else weight
     rows = vectors.select("features", column(label).alias("label"), weight.alias("weight"))
-    count = rows.count()
+    count, binary = rows.selectExpr("count(*)", "count_if(label IN (0, 1) AND weight >= 0)").first()
     if not count:
         return ShallowForest(None)
-    row_bytes = 4 * (settings.trees + len(rows.first().features))
+    width = len(rows.first().features)
+    histograms = settings.trees * 2 ** (settings.max_depth - 1) * width
+    can_share = binary == count and not settings.bootstrap and 0 < histograms <= SHARED_HISTOGRAMS
+    if can_share and count >= SHARE_SUMS_FROM_ROWS:
+        arrays = rows.withColumn("features", vector_to_array(F.col("features")))
+        return ShallowForest(fit_shared_forest(arrays, width, settings))
+    row_bytes = 4 * (settings.trees + width)
     shards = shard_count(vectors.sparkSession, count, row_bytes)
     # The copy sheds the training summary, which would drag the session into every scoring task.
     return ShallowForest(classifier.fit(rows.repartition(shards)).copy())
