@@ -25,6 +25,7 @@ FITTED_NODE = np.dtype(
 NODE = np.dtype([*FITTED_NODE.descr, ("seed", "<u8"), ("sums", "<f8", 3), ("place", "<i8")])
 
 _BITS_AT_ONCE = 1 << 17
+_COMPARED_AT_ONCE = 1 << 18
 _WORDS_AT_ONCE = 1 << 14
 
 
@@ -96,6 +97,17 @@ def as_flags(bitmaps: np.ndarray, rows: int) -> np.ndarray:
     return np.unpackbits(bitmaps.view(np.uint8), axis=1, count=rows)
 
 
+def _outcomes(tests: np.ndarray, binned: np.ndarray) -> np.ndarray:
+    """For each test a bitmap of the rows that go right, made for a few tests at a time."""
+    outcomes = np.empty((len(tests), (binned.shape[1] + 63) // 64), np.uint64)
+    channels, limits = tests >> 8, tests.astype(np.uint8)[:, None]
+    step = max(_COMPARED_AT_ONCE // max(binned.shape[1], 1), 1)
+    for first in range(0, len(tests), step):
+        batch = slice(first, first + step)
+        outcomes[batch] = _as_bitmaps(binned[channels[batch]] > limits[batch])
+    return outcomes
+
+
 def memberships(
     nodes: np.ndarray, binned: np.ndarray, entering: np.ndarray | None = None
 ) -> np.ndarray:
@@ -107,7 +119,7 @@ def memberships(
     everyone = np.ones((1, binned.shape[1]), bool)
     members[nodes["depth"] == 0] = _as_bitmaps(everyone if entering is None else entering)
     tests, test_of = np.unique(_test_numbers(nodes), return_inverse=True)
-    goes_right = _as_bitmaps(binned[tests >> 8] > tests.astype(np.uint8)[:, None])
+    goes_right = _outcomes(tests, binned)
     step = max(_WORDS_AT_ONCE // max(members.shape[1], 1), 1)
     for level in inner_levels(nodes):
         for parents in np.split(level, range(step, len(level), step)):

@@ -290,6 +290,22 @@ def test_replaying_many_trees_needs_little_more_than_their_bitmaps():
     assert peak < 1.3 * len(many) * 6400 / 8
 
 
+def test_many_different_tests_are_not_held_as_a_byte_per_row():
+    stump = nodes.plant(np.zeros(3, int), np.zeros(3))
+    stump["depth"], stump["left"][0] = [0, 1, 1], 1
+    many = nodes.join([stump] * 1000)
+    channel, limit = np.divmod(np.arange(1000), 25)
+    many["channel"][::3], many["bin"][::3] = channel, limit
+    binned = np.random.default_rng(0).integers(0, 26, (40, 6401), np.uint8)
+    tracemalloc.start()
+    members = nodes.memberships(many, binned)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    found = nodes.as_flags(members[2::3], 6401)
+    np.testing.assert_array_equal(found, binned[channel] > limit[:, None])
+    assert peak < found.size
+
+
 def test_the_few_sums_of_small_sparse_nodes_need_no_shuffle(frame, monkeypatch):
     random = np.random.default_rng(0)
     x = random.uniform(1, 9, (40, 600)) * (random.random((40, 600)) < 0.1)
