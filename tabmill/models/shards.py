@@ -238,20 +238,26 @@ def _zip_singly(first: RDD, second: RDD) -> RDD:
     """
     blanks = [None] * (_ZIPPED_AT_ONCE - 1)
     first, second = (side.flatMap(lambda record: [record, *blanks]) for side in (first, second))
-    return first.zip(second).filter(lambda pair: pair[0] is not None)
+    return first.zip(second)
+
+
+def _with_states(pairs: Iterator[tuple]) -> Iterator[Block]:
+    """The blocks with the states that they are paired with, and without the blanks between."""
+    return (replace(block, state=state) for block, state in pairs if block is not None)
 
 
 class Shards:
     """Stored blocks, cached together with the state of one training.
 
     Checkpoints hold the state alone, and a lost shard is zipped together again from the two parts.
+    The pairs are cached as they are: merging them first would take a third Python worker per task.
     The blocks are an RDD, because planning a query would take longer than most passes do.
     """
 
     def __init__(self, stored: RDD, bins: Bins, start: Sequence[float]) -> None:
         """``stored`` comes from :func:`store_blocks`, and ``start`` is each model's first state."""
         self._stored, self._bins, self._count = stored, bins, stored.getNumPartitions()
-        self._blocks = stored.map(partial(Block.starting_from, start=start)).persist(_CACHED)
+        self._blocks = stored.map(lambda b: (b, b.starting_from(start).state)).persist(_CACHED)
 
     def __enter__(self) -> Shards:
         return self
@@ -259,23 +265,26 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    @property
+    def _current(self) -> RDD:
+        return self._blocks.mapPartitions(_with_states)
+
     def store_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
         """Replace every block's state, which spares later passes the trees behind it."""
-        states = self._blocks.map(new_state).persist(_CACHED)
+        states = self._current.map(new_state).persist(_CACHED)
         states.checkpoint()
         states.count()
         states.unpersist()
         self._blocks.unpersist()
-        paired = _zip_singly(self._stored, states)
-        self._blocks = paired.map(lambda pair: replace(pair[0], state=pair[1])).persist(_CACHED)
+        self._blocks = _zip_singly(self._stored, states).persist(_CACHED)
 
     def summarize(self, summary: Callable[[Iterator[Block]], Any]) -> list[Any]:
         """One small result for the blocks of each shard."""
-        return self._blocks.mapPartitions(lambda blocks: [summary(blocks)]).collect()
+        return self._current.mapPartitions(lambda blocks: [summary(blocks)]).collect()
 
     def flat_map(self, records: Callable[[Block], Iterable]) -> RDD:
         """The records that are made from each block."""
-        return self._blocks.flatMap(records)
+        return self._current.flatMap(records)
 
     def _run_pass(
         self,
@@ -297,7 +306,7 @@ class Shards:
         reducers = 1 if is_small else min(math.ceil(size / BYTES_PER_REDUCER), len(nodes))
         first_nodes = nodes[np.arange(1, reducers) * len(nodes) // reducers]
 
-        measured = self._blocks.mapPartitions(partial(_measure, search, first_nodes))
+        measured = self._current.mapPartitions(partial(_measure, search, first_nodes))
         conclude = partial(_conclude, conclusion)
         if is_small:
             return list(conclude(_collect_promptly(measured)))

@@ -2,6 +2,7 @@ import pickle
 import tracemalloc
 import weakref
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -265,6 +266,17 @@ def test_a_shard_is_rejoined_with_its_state_without_being_held_whole(spark, amou
     assert max(held) <= 2 and states == (3,) * 30
 
 
+def test_no_python_step_stands_between_the_rejoined_rows_and_their_cache(amounts):
+    with shards.Shards(shards.store_blocks(amounts, 1), amounts.bins, [2.0]) as training:
+        for _ in range(2):
+            training.store_state(lambda block: block.state + 1)
+        states = training.flat_map(lambda block: block.state[0].tolist())
+        assert states.collect() == [4] * len(X)
+        lineage = states.toDebugString().decode().splitlines()
+    cached = next(step for step, note in pairwise(lineage) if "CachedPartitions" in note)
+    assert "Zipped" in cached
+
+
 def test_trees_are_replayed_on_chosen_sparse_rows_from_the_tested_channels_alone(amounts):
     model = fit_booster(amounts, BoostingSettings(SQUARED, 3, 0.5, max_depth=2))
     bins, binned, chosen = amounts.bins, amounts.bins.encode(X), np.arange(5, len(X), 7)
