@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from tabmill.functions.draws import as_share, remix
-from tabmill.models import boosting, nodes, shards
+from tabmill.models import boosting, nodes, shards, splits
 from tabmill.models.adaboost import AdaBoostModel, fit_adaboost
-from tabmill.models.bins import fit_bins
+from tabmill.models.bins import Bins, fit_bins
 from tabmill.models.booster import Booster
 from tabmill.models.boosting import fit_booster, fit_boosters
 from tabmill.models.importance import gain_shares, rank_importances, split_counts
@@ -236,6 +236,56 @@ def test_summing_only_the_lighter_siblings_gives_the_same_trees(
     assert sum(spared) > 4
 
 
+def test_features_with_few_bins_are_summed_together_like_sparse_ones(monkeypatch):
+    random, counts = np.random.default_rng(0), [1, 4, 0, 2, 40, 3, 2, 16, 14, 250]
+    edges = np.concatenate([np.arange(count) - 0.5 for count in counts])
+    bins, pull = Bins(map(str, counts), edges, counts), random.integers(-9, 9, 6000) / 4
+    binned = bins.encode(random.integers(-1, np.maximum(counts, 1), (6000, len(counts))))
+    roots, bundles, made = nodes.plant(np.arange(2), np.zeros(2)), splits._bundles, []
+    members = nodes.memberships(roots, binned, np.arange(6000) % 2 == np.arange(2)[:, None])
+    monkeypatch.setattr(splits, "_bundles", lambda sizes: made.append(bundles(sizes)) or made[-1])
+
+    def own_amounts(node, row):
+        return [pull[row], node + 0.5, np.ones(len(row))]
+
+    for summed in (np.arange(2), np.array([1])):
+        dense, sparse = (
+            sum_by_cell(rows, bins, members, summed, own_amounts).sums
+            for rows in (binned, bins.to_sparse(binned))
+        )
+        np.testing.assert_array_equal(dense, sparse)
+    assert list(map(len, made)) == [5, 5]
+
+
+def test_filled_blocks_are_joined_up_to_a_bound(frame):
+    x = np.arange(130_000) % 7 + 1
+    data = training_set(frame(id=np.arange(len(x)), x=x, y=x), "id", "y", ["x"])
+    for models, most_rows in [(1, 40_000), (5, 10_000)]:
+        blocks = shards.store_blocks(data, models, slots=2).collect()
+        sizes = [len(block.label) for block in blocks]
+        assert max(sizes) == most_rows and sum(sizes) == len(x)
+        assert all((block.binned[1] + 1 == block.label).all() for block in blocks)
+
+
+@pytest.mark.parametrize("patience", [None, 9])
+def test_refreshed_scores_spare_replays_and_survive_a_lost_cache(events, monkeypatch, patience):
+    settings = BoostingSettings(trees=6, max_depth=2, row_share=0.6, patience=patience)
+    expected = fit_booster(events, settings, 0)
+    find_splits, replayed = shards.Shards.find_splits, []
+
+    def after_losing_the_cache(self, search, *arguments):
+        replayed.append(len(set(search.unstored["tree"])))
+        self._blocks.unpersist(blocking=True)
+        return find_splits(self, search, *arguments)
+
+    monkeypatch.setattr(shards.Shards, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "REFRESH_FROM_SHARD_ROWS", 0)
+    monkeypatch.setattr(boosting, "PASSES_BETWEEN_REFRESHES", 3)
+    monkeypatch.setattr(boosting, "PASSES_BETWEEN_CHECKPOINTS", 8)
+    assert fit_booster(events, settings, 0).nodes["value"] == pytest.approx(expected.nodes["value"])
+    assert max(replayed) == 1
+
+
 def test_sums_travel_without_their_empty_cells():
     random = np.random.default_rng(0)
     sums = random.integers(-3, 4, (2, 6, 5001)) * (random.random((6, 5001)) < 0.02)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabmill.operators.census import take_census
+from tabmill.operators.census import _maybe_constant, take_census
 from tabmill.operators.cleaning import (
     ConstantColumnDropper,
     SparseColumnDropper,
@@ -97,3 +97,18 @@ def test_tables_are_split_joined_aligned_and_widened_by_name(table):
     left, right = widen_to_match(df, table("n double, id bigint, t int", []))
     assert dict(left.dtypes) == dict(right.dtypes) | {"flag": "boolean"}
     assert right.dtypes == [("n", "double"), ("id", "bigint"), ("t", "string")]
+
+
+def test_only_columns_that_start_constant_are_compared_in_all_rows(spark):
+    calm = {
+        "fixed": "'a'",
+        "late_change": "IF(id = 4999, 1, 0)",
+        "late_start": "IF(id < 4000, NULL, 7)",
+        "with_nan": "IF(id % 2 = 0, double('NaN'), 2D)",
+        "empty": "CAST(NULL AS INT)",
+    }
+    varying = {f"x{i}": f"id % {i + 2}" for i in range(40)} | {"text": "string(id)"}
+    df = spark.range(5000).selectExpr(*[f"{sql} AS {c}" for c, sql in (varying | calm).items()])
+    assert _maybe_constant(df, df.columns) == list(calm)
+    constants = take_census(df, find_constants=True).constants
+    assert constants == {"fixed": "a", "late_start": 7, "with_nan": 2}

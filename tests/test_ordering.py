@@ -29,6 +29,12 @@ def test_ranges_stay_even_when_one_value_holds_a_third_of_the_rows(spark):
     assert sizes.max() < 30_000 / 10
 
 
+def test_rows_find_their_range_without_an_interpreted_function(spark):
+    placed = with_position(spark.range(5000), [-F.col("id")])
+    assert "lambdafunction" not in plan_of(placed)
+    assert placed.where("position = 4999 - id").count() == 5000
+
+
 def test_positions_follow_code_points_and_avoid_a_single_partition(table):
     placed = with_position(
         table("name string", [("b",), ("É",), ("B",), ("",)]), ["name"], size_as="n"
